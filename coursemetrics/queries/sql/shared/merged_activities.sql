@@ -1,0 +1,9 @@
+-- uses: merged_rows
+SELECT kind, course_id, cmid, source, count(*) AS n_rows,
+    first(title ORDER BY row_no, loaded_at, title) FILTER (WHERE title <> '') AS first_title,
+    CASE WHEN NOT bool_or(lacks_users) THEN count(DISTINCT anon_user) END AS students,
+    @mean(mark) AS mean_mark, median(mark) AS median_mark, @mean(minutes) AS mean_minutes,
+    @count(mark >= 50) AS n_pass, @count(mark < 50) AS n_fail, @round1(@share(mark >= 50)) AS pass_rate_pct,
+    @count(punctual) AS n_ontime, @count(NOT punctual) AS n_late, @round1(@share(punctual)) AS ontime_pct,
+    count(mark + minutes) AS pairs
+FROM merged_rows GROUP BY ALL

@@ -1,0 +1,105 @@
+"""Read CSV files in blocks of whole records, so that no task has to read a large file alone.
+
+Quoted cells may hold line breaks, which is why Spark does not split such files. But whether a line
+break ends a record depends only on the number of quotes before it. A first pass looks at each
+block under both assumptions, and a running sum of the quotes then picks the right one (Ge et al.
+2019, "Speculative distributed CSV data parsing for big data analytics"). This takes the quotes of
+a file larger than one block to be balanced, as every CSV writer leaves them.
+"""
+
+from __future__ import annotations
+
+import codecs
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from coursemetrics.storage.folders import full_uri, open_in_task
+
+BLOCK_BYTES = 16 << 20
+
+_QUOTE, _RETURN, _NEWLINE = b'"\r\n'
+
+
+def read_blocks(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per block of each file ``(path, size)`` below ``folder``.
+
+    ``content`` is a CSV text of its own that starts with the file's header, and ``rows_before``
+    counts the rows of the earlier blocks. Other columns are passed on.
+    """
+    spark = files.sparkSession
+    uri = full_uri(spark, folder)
+    # These rows are tiny but stand for much work, so their partitions must not be coalesced.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    whole = files.where(F.col("size") <= block_bytes).selectExpr(
+        "*", "0L AS header_end", "0L AS start", "size AS end", "0L AS rows_before"
+    )
+    blocks = (
+        files.where(F.col("size") > block_bytes)
+        .selectExpr("path", "size", f"explode(sequence(0L, size - 1, {block_bytes})) AS offset")
+        .repartition(tasks, "path", "offset")
+    )
+    ranges = whole.unionByName(files.join(_record_ranges(blocks, uri, block_bytes), "path"))
+    schema = ranges.withColumn("content", F.lit("")).schema
+    loaded = ranges.repartition(tasks, "path", "start").mapInArrow(partial(_load, uri, block_bytes), schema)
+    return loaded.drop("header_end", "start", "end")
+
+
+def _record_ranges(blocks: DataFrame, uri: str, block_bytes: int) -> DataFrame:
+    """Byte ranges that run from the first record end of one block to that of the next."""
+    in_file = Window.partitionBy("path").orderBy("offset")
+    outline = "path string, size long, offset long, quotes long, first_end array<long>, ends array<long>"
+    return (
+        blocks.mapInArrow(partial(_outline, uri, block_bytes), outline)
+        .withColumn("parity", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
+        .selectExpr("path", "size", "offset", "first_end[parity] AS start", "ends[parity] AS ends")
+        .where("ends > 0")
+        .select(
+            "path",
+            F.first("start").over(in_file).alias("header_end"),
+            "start",
+            F.coalesce(F.lead("start").over(in_file), "size").alias("end"),
+            (F.sum("ends").over(in_file) - F.col("ends")).alias("rows_before"),
+        )
+    )
+
+
+def _outline(uri: str, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each block's quotes, and its record ends if it starts outside and inside a quoted cell."""
+    files, root = open_in_task(uri)
+    for batch in batches:
+        for block in batch.to_pylist():
+            offset = block["offset"]
+            with files.open_input_file(f"{root}/{block['path']}") as source:
+                lead_in = min(offset, 4)
+                raw = source.read_at(lead_in + block_bytes, offset - lead_in)
+            if offset == lead_in and raw.startswith(codecs.BOM_UTF8):
+                raw = b"\n\n\n" + raw[3:]
+            padded = np.frombuffer(b"\n" * (4 - lead_in) + raw, np.uint8)
+            byte, previous, before_previous = padded[4:], padded[3:-1], padded[2:-2]
+            blank = (previous == _NEWLINE) | ((previous == _RETURN) & (before_previous == _NEWLINE))
+            breaks = np.flatnonzero((byte == _NEWLINE) & ~blank)
+            quotes = np.flatnonzero(byte == _QUOTE)
+            ends = [breaks[np.searchsorted(quotes, breaks) % 2 == parity] + offset + 1 for parity in (0, 1)]
+            first_end = [int(found[0]) if len(found) else 0 for found in ends]
+            outline = block | {"quotes": len(quotes), "first_end": first_end, "ends": [len(found) for found in ends]}
+            yield pa.RecordBatch.from_pylist([outline])
+
+
+def _load(uri: str, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Attach the text of each range, handing on about one block's worth at a time."""
+    files, root = open_in_task(uri)
+    for batch in batches:
+        texts, held = [], 0
+        for number, part in enumerate(batch.select(["path", "header_end", "start", "end"]).to_pylist(), 1):
+            with files.open_input_file(f"{root}/{part['path']}") as source:
+                raw = source.read_at(part["header_end"], 0) + source.read_at(part["end"] - part["start"], part["start"])
+            texts.append(raw.decode(errors="replace"))
+            held += len(raw)
+            if held >= block_bytes or number == len(batch):
+                yield batch.slice(number - len(texts), len(texts)).append_column("content", pa.array(texts))
+                texts, held = [], 0
