@@ -10,6 +10,7 @@ from coursemetrics.analysis.statistics import MIN_PAIRS, correlation, pass_rate
 from coursemetrics.functions.rounding import rounded_percentage
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, FORUM, H5P, KIND_AND_ACTIVITY, QUIZ, Kind
 from coursemetrics.operators.distribution import histogram
+from coursemetrics.operators.joins import lookup
 from coursemetrics.operators.sampling import sample_per_key
 
 HISTOGRAM_BINS = 10
@@ -61,7 +62,7 @@ def split_shares(statistics: DataFrame, kind: Kind) -> DataFrame:
 
 def time_score_points(attempts: DataFrame, statistics: DataFrame) -> DataFrame:
     """Every point of each quiz that has enough of them for a scatter chart."""
-    return time_score_pairs(attempts).join(_chartable(statistics).select(*ACTIVITY, "pairs"), ACTIVITY)
+    return lookup(time_score_pairs(attempts), _chartable(statistics).select(*ACTIVITY, "pairs"), ACTIVITY)
 
 
 def scatter_sample(attempts: DataFrame, statistics: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:

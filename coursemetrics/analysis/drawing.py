@@ -13,7 +13,7 @@ from coursemetrics.analysis.findings import FINDINGS
 from coursemetrics.analysis.rows import measured, time_score_pairs
 from coursemetrics.analysis.statistics import correlation, mean_value, median_value
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, FORUM, H5P, QUIZ, Kind
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import lookup, union_all
 
 WIDTH, HEIGHT = 800, 480
 LEFT, RIGHT, TOP, BOTTOM = 80, 760, 120, 380
@@ -161,8 +161,7 @@ def _scatter(rows: DataFrame, statistics: DataFrame, kind: Kind) -> list[DataFra
         .selectExpr(*ACTIVITY, "slope", "intercept", "r", *_range("min_x", "max_x", "x"), *_range("min_y", "max_y", "y"))
     )
     dots = (
-        time_score_pairs(rows)
-        .join(plots, ACTIVITY)
+        lookup(time_score_pairs(rows), plots, ACTIVITY)
         .groupBy(
             *ACTIVITY,
             F.expr(f"int(rint({_x_pixel('duration_minutes')} / {_DOT_SPACING})) * {_DOT_SPACING} AS x"),

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.measures import graded_value, on_time
-from coursemetrics.model import ACTIVITY, ASSIGNMENT, KIND_AND_ACTIVITY, MARKED_KINDS, QUIZ, Facts, Kind
+from coursemetrics.model import ACTIVITY, ASSIGNMENT, KIND_AND_ACTIVITY, MARKED_KINDS, ORIGIN_SCHEMA, QUIZ, Facts, Kind, column_types
+from coursemetrics.operators.columns import conform_columns
 from coursemetrics.operators.joins import union_all
 
 STUDENT_AT_ACTIVITY = [*ACTIVITY, "anon_user"]
 
 
-def measured(rows: DataFrame, kind: Kind) -> DataFrame:
+def analysed_columns(rows: DataFrame, kind: Kind) -> DataFrame:
+    """Just the columns that an activity's report rests on. One that ``rows`` lack is all null."""
+    measures = ["score_pct", "duration_minutes", "grade", "duedate"]
+    wanted = {*STUDENT_AT_ACTIVITY, kind.title_column, kind.time_column, *measures}
+    types = {name: sql_type for name, sql_type in kind.types.items() if name in wanted}
+    return conform_columns(rows, types | column_types(ORIGIN_SCHEMA))
+
+
+def measured(rows: DataFrame, kind: Kind, *further: str) -> DataFrame:
     """Rows of any kind in one layout; a measure that the kind lacks is null.
 
     ``value`` is the score or grade, ``minutes`` the time spent on a quiz, and ``time`` the moment
@@ -29,7 +38,7 @@ def measured(rows: DataFrame, kind: Kind) -> DataFrame:
         "value",
         f"{'duration_minutes' if kind is QUIZ else 'double(NULL)'} AS minutes",
         "on_time",
-        "file_row IS NOT NULL AS from_file",
+        *further,
     )
 
 

@@ -6,13 +6,15 @@ projection needs no median, student count or title, the optimiser drops that par
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, measured
+from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, analysed_columns, measured
 from coursemetrics.functions.measures import PASS_MARK, passes
 from coursemetrics.functions.rounding import round_exact, round_scaled, rounded_mean, rounded_percentage
-from coursemetrics.model import ACTIVITY, Kind
+from coursemetrics.model import ACTIVITY, MARKED_KINDS, Kind
 from coursemetrics.operators.distribution import exact_median
 
 # A student with this many posts in a forum counts as active there.
@@ -21,7 +23,7 @@ ACTIVE_POSTS = 2
 MIN_PAIRS = 3
 
 _TOTALS = {
-    "source": "if(bool_or(from_file), 'file', 'stored')",
+    "source": "if(count(file_row) > 0, 'file', 'stored')",
     "n_rows": "count(*)",
     "n_values": "count(value)",
     "total_value": "sum(value)",
@@ -46,23 +48,24 @@ _TOTALS = {
 
 
 def activity_statistics(rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK) -> DataFrame:
-    """The statistics of every activity in ``rows``, which have the layout of the store."""
-    measures = measured(rows, kind)
+    """The statistics of every activity in ``rows``, which may be stored or freshly exported."""
+    rows = analysed_columns(rows, kind)
+    measures = measured(rows, kind, "file_row")
     totals = measures.groupBy(*ACTIVITY).agg(
         F.count_if(passes("value", pass_mark)).alias("n_pass"),
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()),
     )
-    return (
-        totals.join(exact_median(measures, ACTIVITY, "value", "median_value"), ACTIVITY, "left")
-        .join(_student_counts(rows), ACTIVITY, "left")
-        .join(_first_titles(rows, kind), ACTIVITY, "left")
-        .withColumns(
-            {
-                "kind": F.lit(kind.name),
-                "pass_mark": F.lit(float(pass_mark)),
-                "title": F.coalesce("title", F.lit(kind.untitled)),
-            }
-        )
+    # The first part is always computed, so it is the one that the kind's rate comes from.
+    if kind in MARKED_KINDS:
+        parts = [totals, exact_median(measures, ACTIVITY, "value", "median_value"), _student_counts(rows)]
+    else:
+        parts = [_student_counts(rows), totals]
+    joined = reduce(lambda left, right: left.join(right, ACTIVITY, "left"), [*parts, _first_titles(rows, kind)])
+    return joined.selectExpr(
+        f"'{kind.name}' AS kind",
+        "* EXCEPT (title)",
+        f"ifnull(title, '{kind.untitled}') AS title",
+        f"double({pass_mark}) AS pass_mark",
     )
 
 

@@ -13,6 +13,7 @@ from coursemetrics.functions.times import local_text
 
 SALT_VARIABLE = "COURSEMETRICS_SALT"
 TIME_ZONE_VARIABLE = "COURSEMETRICS_TIME_ZONE"
+TOKEN_VARIABLE = "COURSEMETRICS_TOKEN"
 
 
 class SettingError(ValueError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemetrics.config import Site
 from coursemetrics.functions.measures import graded_value
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, DATABASE, ENROLMENT, FORUM, H5P, QUIZ
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import lookup, union_all
 from coursemetrics.sources import endpoints, entities
 
 SETTINGS_ENDPOINTS = (
@@ -34,7 +34,7 @@ def course_roster(answers: DataFrame, site: Site) -> DataFrame:
     )
     # Counting a column that the roster needs anyway lets both sides share one read of the replies.
     reach = roster.groupBy("anon_user").agg(F.count_if(F.col("listings") > 0).alias("courses"))
-    return roster.join(reach, "anon_user").select(*ENROLMENT, "listings", "courses")
+    return lookup(roster, reach, ["anon_user"]).select(*ENROLMENT, "listings", "courses")
 
 
 def activity_settings(answers: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from coursemetrics.config import Site
 from coursemetrics.exporting.selection import selected
 from coursemetrics.functions import measures
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, DATABASE, FORUM, H5P, QUIZ, Kind
+from coursemetrics.operators.joins import lookup
 from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.sources import entities
 from coursemetrics.sources.entities import INSTANCE
@@ -21,12 +22,8 @@ from coursemetrics.sources.entities import INSTANCE
 def quiz_attempts(selection: DataFrame, answers: DataFrame, site: Site) -> DataFrame:
     """Every attempt, in any state, that an enrolled user made at a selected quiz."""
     quizzes = selected(selection, QUIZ).join(entities.scan_quizzes(answers), INSTANCE, "left")
-    attempts = (
-        entities.scan_quiz_attempts(answers)
-        .join(entities.scan_enrolments(answers), ["course_id", "userid"])
-        .join(quizzes, INSTANCE)
-        .withColumns(_timing(site))
-    )
+    enrolled = lookup(entities.scan_quiz_attempts(answers), entities.scan_enrolments(answers), ["course_id", "userid"])
+    attempts = lookup(enrolled, quizzes.where("instance IS NOT NULL"), INSTANCE).withColumns(_timing(site))
     return _laid_out(
         attempts,
         QUIZ,
@@ -35,6 +32,7 @@ def quiz_attempts(selection: DataFrame, answers: DataFrame, site: Site) -> DataF
         duration_minutes=measures.in_minutes(F.col("duration_seconds")),
         score_pct=measures.score_pct("raw_score", "raw_max"),
         scaled_grade=measures.scaled_grade("raw_score", "raw_max", "scaled_max"),
+        position=F.struct("roster_position", "position"),
     )
 
 
@@ -92,7 +90,14 @@ def forum_posts(selection: DataFrame, answers: DataFrame, site: Site) -> DataFra
         .join(entities.scan_discussions(answers), INSTANCE)
     )
     posts = entities.scan_posts(answers).join(discussions, ["course_id", "discussionid"])
-    return _laid_out(posts, FORUM, site, forum_name=F.col("name"), created_at=site.local_text(F.col("created_unix")))
+    return _laid_out(
+        posts,
+        FORUM,
+        site,
+        forum_name=F.col("name"),
+        created_at=site.local_text(F.col("created_unix")),
+        position=F.struct("discussion_position", "position"),
+    )
 
 
 def database_entries(selection: DataFrame, answers: DataFrame, site: Site) -> DataFrame:

@@ -15,21 +15,22 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # All quantifiers are possessive: matching takes linear time and no stack, however long a cell is.
 _QUOTED = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\uFEFF)?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_CELL = rf'(?:"{_QUOTED}"?+)?+[^,]*+'
+# A quote opens a quoted stretch only at the start of a cell, and a lone carriage return is text.
+_RECORD = rf'(?:\A﻿)?+((?:[^"\r\n]++|(?<![^,\n﻿])"{_QUOTED}"?+|"|\r(?!\n))++)'
 
 
 def split_records(column: str) -> Column:
     """The non-blank records of a file, header first. A quoted line break does not end one."""
-    return F.expr(f"array_remove(regexp_extract_all(`{column}`, r'{_RECORD}'), '')")
+    return F.regexp_extract_all(column, F.lit(_RECORD))
 
 
 def split_cells(record: Column) -> Column:
     """The cells of one record, without their quoting."""
 
     def unquote(cell: Column) -> Column:
-        inside = F.regexp_replace(cell, rf'\A"({_QUOTED})"?', "$1")
-        return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+        inside, after = (F.regexp_extract(cell, rf'(?s)"({_QUOTED})"?(.*)', group) for group in (1, 2))
+        return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
     return F.when(record.contains('"'), F.transform(quoted_cells, unquote)).otherwise(F.split(record, ","))

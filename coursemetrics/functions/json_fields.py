@@ -9,9 +9,10 @@ from __future__ import annotations
 
 def integer(field: str) -> str:
     """A JSON integer, or a string of digits, that fits a bigint."""
+    # Going through the text is several times faster than casting the VARIANT itself.
     return rf"""
         CASE schema_of_variant({field})
-            WHEN 'BIGINT' THEN try_cast({field} AS bigint)
+            WHEN 'BIGINT' THEN bigint(to_json({field}))
             WHEN 'STRING' THEN try_cast(regexp_substr(string({field}), r'^[0-9]+\z') AS bigint)
         END"""
 

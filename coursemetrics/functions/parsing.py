@@ -10,20 +10,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
-_SHORT_INTEGER = r"^-?[0-9]{1,18}\z"
+# Nearly all cells have one of these plain forms, which need no further check.
+_PLAIN_NUMBER = r"^[0-9]{1,18}+\.?+[0-9]*+\z"
+_PLAIN_WHOLE = r"^-?+[0-9]{1,18}+(?:\.0*+)?+\z"
 
 
-def as_number(column: str) -> Column:
+def as_number(column: str, negatives: bool = True) -> Column:
     """A finite decimal with optional sign, point and exponent, as a double."""
-    value = f"CASE WHEN `{column}` RLIKE r'{_NUMBER}' THEN double(`{column}`) END"
-    return F.expr(f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END")
+    value = f"try_cast(`{column}` AS double)"
+    high_enough = "> double('-Infinity')" if negatives else ">= 0"
+    return F.expr(f"""
+        CASE WHEN `{column}` RLIKE r'{_PLAIN_NUMBER}' THEN {value}
+             WHEN `{column}` RLIKE r'{_NUMBER}' AND {value} {high_enough} AND {value} < double('Infinity') THEN {value}
+        END""")
 
 
 def as_whole_number(column: str) -> Column:
     """A number without a fraction that fits a bigint; ``7.0`` is 7."""
     exact = f"try_cast(`{column}` AS decimal(38, 19))"
     return F.expr(f"""
-        CASE WHEN `{column}` RLIKE r'{_SHORT_INTEGER}' THEN bigint(`{column}`)
+        CASE WHEN `{column}` RLIKE r'{_PLAIN_WHOLE}' THEN bigint(substring_index(`{column}`, '.', 1))
              WHEN `{column}` RLIKE r'{_NUMBER}' AND {exact} % 1 = 0
                   AND try_cast(`{column}` AS double) % 1 = 0 THEN try_cast({exact} AS bigint)
         END""")

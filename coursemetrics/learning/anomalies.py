@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY
 from coursemetrics.model import ACTIVITY
+from coursemetrics.operators.joins import lookup
 from coursemetrics.storage.workspace import materialise
 
 # The spread assumed for a quiz until its own attempts outweigh it: in log minutes, and in points.
@@ -37,7 +38,7 @@ def unusual_attempts(attempts: DataFrame, false_alarm_rate: float = 0.001) -> Da
         *(F.var_pop(name).alias(f"{name}_variance") for name in _PRIOR_SPREADS),
     )
     standardised = materialise(
-        finished.join(quizzes.where("n > 1"), ACTIVITY).selectExpr(
+        lookup(finished, quizzes.where("n > 1"), ACTIVITY).selectExpr(
             *finished.columns, *(f"{_against_others(name)} AS {name}_z" for name in _PRIOR_SPREADS)
         )
     )
@@ -53,7 +54,7 @@ def unusual_attempts(attempts: DataFrame, false_alarm_rate: float = 0.001) -> Da
              ELSE if(score_z > 0, 'high', 'low')
         END"""
     return (
-        standardised.join(students, "anon_user")
+        lookup(standardised, students, ["anon_user"])
         .withColumns(deviations)
         .withColumn("distance", F.hypot("pace_z", "score_z"))
         .where(F.col("distance") > math.sqrt(-2 * math.log(false_alarm_rate)))

@@ -14,6 +14,7 @@ from coursemetrics.functions.measures import PASS_MARK, graded_value
 from coursemetrics.functions.times import DAY, HOUR
 from coursemetrics.learning.models import with_estimate, with_probability
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, ENROLMENT, MARKED_KINDS, QUIZ, Facts, Kind
+from coursemetrics.operators.joins import lookup
 from coursemetrics.operators.ordered import with_history
 from coursemetrics.storage.workspace import materialise
 
@@ -83,7 +84,7 @@ def predict_dropout(facts: Facts, train_before: int, watch_days: int = 28, stay_
     )
     watched = f"FILTER (WHERE day < {watch_days})"
     students = materialise(
-        done.join(courses, "course_id")
+        lookup(done, courses, ["course_id"])
         .selectExpr(*ENROLMENT, f"start < {train_before} AS is_earlier", f"(time - start) DIV {DAY} AS day")
         .distinct()
         .groupBy(*ENROLMENT, "is_earlier")
@@ -106,7 +107,7 @@ def predict_dropout(facts: Facts, train_before: int, watch_days: int = 28, stay_
         "silence": f"{watch_days} - last_day",
         "behind_class": "greatest(class_last_day - last_day, 0)",
     }
-    predicted = with_probability(students.join(classes, "course_id"), features, "dropped_out", "dropout_probability")
+    predicted = with_probability(lookup(students, classes, ["course_id"]), features, "dropped_out", "dropout_probability")
     return predicted.select(*ENROLMENT, "dropped_out", "dropout_probability")
 
 

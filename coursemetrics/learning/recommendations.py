@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.model import ACTIVITY, ENROLMENT
 from coursemetrics.operators.distribution import magnitude_band
+from coursemetrics.operators.joins import lookup
 from coursemetrics.operators.ordered import with_preceding
 from coursemetrics.operators.ranking import top_per_key
 from coursemetrics.reports.students import practice_before_quiz
@@ -32,7 +33,7 @@ def recommend_practice(quiz_attempts: DataFrame, h5p_attempts: DataFrame, top: i
     peers = ["course_id", "level"]
     tries = materialise(practice_before_quiz(quiz_attempts, h5p_attempts))
     quizzes = tries.groupBy(*ACTIVITY).agg(F.avg("score_pct").alias("quiz_mean"))
-    leads = tries.join(quizzes, ACTIVITY).withColumn("lead", F.expr("score_pct - quiz_mean"))
+    leads = lookup(tries, quizzes, ACTIVITY).withColumn("lead", F.expr("score_pct - quiz_mean"))
     level = F.lit(list(LEVELS))[F.expr(f"int(usual >= -{_LEVEL_GAP}) + int(usual > {_LEVEL_GAP})")]
     students = materialise(leads.groupBy(*ENROLMENT).agg(F.avg("lead").alias("usual")).withColumn("level", level))
 

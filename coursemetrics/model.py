@@ -10,6 +10,15 @@ ACTIVITY = ["course_id", "cmid"]
 KIND_AND_ACTIVITY = ["kind", *ACTIVITY]
 ENROLMENT = ["course_id", "anon_user"]
 
+# Beyond its kind's columns a stored row says when it was loaded. A row taken from a file also says
+# where it stood there and whether that file had no user column.
+ORIGIN_SCHEMA = "loaded_at timestamp, file_row bigint, users_unknown boolean"
+
+
+def column_types(schema: str) -> dict[str, str]:
+    """The SQL type of each column of a flat schema, in order."""
+    return dict(column.split() for column in schema.split(","))
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -28,8 +37,7 @@ class Kind:
 
     @property
     def types(self) -> dict[str, str]:
-        """The SQL type of each column, in file order."""
-        return dict(column.split() for column in self.schema.split(","))
+        return column_types(self.schema)
 
     @property
     def columns(self) -> list[str]:

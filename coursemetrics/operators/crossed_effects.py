@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.operators.groups import staged_with
-from coursemetrics.storage.workspace import materialise, staging
+from coursemetrics.operators.joins import lookup
+from coursemetrics.storage.workspace import materialise, staged_with, staging
 
 
 def item_effects(
@@ -31,7 +31,7 @@ def item_effects(
             """Per item, the sum over its persons of their shrunken mean ``contribution``."""
             shrunken = F.sum("contribution") / (F.count("*") + penalty)
             persons = contributions.groupBy(person).agg(shrunken.alias("shrunken"))
-            return rows.join(persons, person).groupBy(*item).agg(F.sum("shrunken").alias("passed_back"))
+            return lookup(rows, persons, [person]).groupBy(*item).agg(F.sum("shrunken").alias("passed_back"))
 
         state, lowest = staged_with(
             stage,
@@ -44,7 +44,7 @@ def item_effects(
         residual = F.col("n") * (F.col("raw_mean") - mean) - F.expr(f"passed_back + (n + {penalty}) * effect")
         correction = F.expr(f"residual / (n + {penalty})")
         for momentum, rate in _chebyshev_weights(lowest or 0.5):
-            remainders = rows.join(state, item).withColumn("contribution", F.expr("value - effect") - mean)
+            remainders = lookup(rows, state, item).withColumn("contribution", F.expr("value - effect") - mean)
             checked = state.join(passed_back(remainders), item).withColumn("residual", residual).drop("passed_back")
             checked, error = staged_with(stage, checked, F.expr("zeroifnull(max(abs(residual) / margin))"))
             if error <= tolerance:

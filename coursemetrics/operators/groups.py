@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemetrics.session import shuffle_partitions
 from coursemetrics.storage.workspace import Stage, materialise, staging
 
 MAX_ROWS_IN_TASK = 500_000
@@ -32,7 +33,7 @@ def solve_per_group(
     rows = materialise(rows)
     sizes = rows.groupBy(*keys).count()
     largest, total = sizes.selectExpr("zeroifnull(max(count))", "zeroifnull(sum(count))").first()
-    packs = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // MAX_ROWS_IN_TASK)
+    packs = max(shuffle_partitions(spark), total // MAX_ROWS_IN_TASK)
     schema = f"{rows.select(*keys).schema.toDDL()}, {result_columns}"
 
     def solve_packed(small: DataFrame) -> DataFrame:
@@ -46,13 +47,6 @@ def solve_per_group(
     return solve_packed(rows.join(oversized, list(keys), "left_anti")).unionByName(large)
 
 
-def staged_with(stage: Stage, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Stage one step of an iteration and take an aggregate over it in the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, measure.alias("measure")))
-    return staged, observation.get["measure"]
-
-
 def number_nodes(edges: pd.DataFrame, keys: list[str]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The sorted ``(keys, node)`` of a pack of graphs, and each edge's source and target as row numbers."""
     ends = pd.concat(edges[[*keys, end]].rename(columns={end: "node"}) for end in ("source", "target"))

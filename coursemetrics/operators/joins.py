@@ -14,14 +14,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many ``rows`` to the one row of their key in ``table``; two nulls match.
+
+    Adaptive execution splits a hot key only if the join has shuffles of its own. A plain join to an
+    aggregate on the same key, or before one, shares that aggregate's shuffle and so puts all rows of
+    the key into one task. A null-safe join partitions on other expressions, so it never does.
+    """
+    theirs = table.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    joined = rows.join(theirs, F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)), how)
+    return joined.drop(*(f"_other_{key}" for key in keys))
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; two nulls match."""
-    return _filter_by_keys(rows, others, keys, "left_semi")
+    return lookup(rows, others, keys, "left_semi")
 
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``; two nulls match."""
-    return _filter_by_keys(rows, others, keys, "left_anti")
+    return lookup(rows, others, keys, "left_anti")
 
 
 def replace_groups(stored: DataFrame, incoming: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,8 +49,3 @@ def fan_out(few: DataFrame, many: DataFrame, keys: Sequence[str], spread_by: str
     salted = many.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(lanes)))
     copies = few.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return copies.join(salted, [*keys, "_lane"]).drop("_lane")
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    theirs = others.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))
-    return rows.join(theirs, F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)), how)

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.operators.groups import MAX_ROWS_IN_TASK, number_nodes, solve_per_group, staged_with
-from coursemetrics.storage.workspace import Stage
+from coursemetrics.operators.groups import MAX_ROWS_IN_TASK, number_nodes, solve_per_group
+from coursemetrics.operators.joins import lookup
+from coursemetrics.storage.workspace import Stage, staged_with
 
 
 def pagerank(
@@ -67,4 +68,4 @@ def _with_joins(keys: list[str], damping: float, tolerance: float, links: DataFr
         )
         state, growth = staged_with(stage, summed, F.expr("max(fresh / rank)"))
     totals = state.groupBy(*keys).agg(F.sum("rank").alias("total"))
-    return degrees.join(state, node).join(totals, keys).selectExpr(*node, "sent", "received", "rank / total AS rank")
+    return lookup(degrees.join(state, node), totals, keys).selectExpr(*node, "sent", "received", "rank / total AS rank")

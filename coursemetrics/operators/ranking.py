@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row with the greatest ``order`` per key, nulls being least, plus aggregates over all rows."""
-    values = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(last, *extras).select(*keys, "_last.*", *aggregates)
+    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    ordering = f"struct({', '.join(order)})"
+    # Two aggregates, so that the other columns are not even read where only the order is asked for.
+    picks = {"_order": f"max({ordering})", "_rest": f"max_by(struct({', '.join(rest)}), {ordering})"}
+    wanted = {name: F.expr(pick) for name, pick in picks.items()} | aggregates
+    last = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in wanted.items()))
+    return last.selectExpr(*keys, "_order.*", "_rest.*", *aggregates)
 
 
 def top_per_key(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemetrics.operators.joins import lookup
 from coursemetrics.operators.ordered import with_preceding
 from coursemetrics.storage.workspace import materialise
 
@@ -23,7 +24,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     sets = materialise(
         members.groupBy("set").agg(F.count("*").alias("size"), F.theta_sketch_agg(F.xxhash64("element")).alias("sketch"))
     )
-    ordered = members.join(members.groupBy("element").count(), "element").withColumn("hash", F.xxhash64("element"))
+    ordered = lookup(members, members.groupBy("element").count(), ["element"]).withColumn("hash", F.xxhash64("element"))
     ranked = with_preceding(
         ordered, ["set"], ["count", "hash", "element"], F.expr("count * 256 + (hash >> 56)"), {"before": F.lit(1)}
     )

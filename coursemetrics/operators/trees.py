@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.operators.groups import MAX_ROWS_IN_TASK, solve_per_group, staged_with
-from coursemetrics.storage.workspace import Stage
+from coursemetrics.operators.groups import MAX_ROWS_IN_TASK, solve_per_group
+from coursemetrics.storage.workspace import Stage, staged_with
 
 
 def tree_positions(nodes: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_IN_TASK) -> DataFrame:
@@ -75,3 +75,4 @@ def _with_joins(keys: list[str], nodes: DataFrame, stage: Stage) -> DataFrame:
             .join(gains, [*keys, "node"], "left")
             .selectExpr(*keys, "node", "top", "rooted", "depth", "size + zeroifnull(gain) AS size")
         )
+        reach *= 2

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from coursemetrics.analysis import chart_data
 from coursemetrics.analysis.findings import FINDINGS
-from coursemetrics.analysis.rows import measured
+from coursemetrics.analysis.rows import analysed_columns, measured
 from coursemetrics.analysis.statistics import MIN_PAIRS, activity_statistics
 from coursemetrics.analysis.summaries import SUMMARIES
 from coursemetrics.functions.measures import PASS_MARK
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, CHARTED_KINDS, KIND_AND_ACTIVITY, KINDS, MARKED_KINDS, QUIZ, Kind
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import union_all, without
 from coursemetrics.session import concurrently, run_all
-from coursemetrics.sources.activity_files import CurrentFiles, typed_rows
+from coursemetrics.sources.activity_files import FILE_RECENCY, CurrentFiles, typed_rows
 from coursemetrics.storage import folders
 from coursemetrics.storage.csv_files import write_summary_csv
 from coursemetrics.storage.store import Store
@@ -47,20 +47,25 @@ def run_analysis(
 
 
 def take_in(files: CurrentFiles, store: Store, kind: Kind) -> DataFrame:
-    """Let each current file replace its activity in the store, even if it has no rows.
+    """Let each current file replace its activity in the store, even if it has no rows; return the table.
 
-    Returns the kind's whole table as written.
+    Files that the store has taken in before are not read again, and only the new rows are written.
     """
-    with staging(store.spark) as stage:
-        incoming = stage(typed_rows(files(kind), kind, keep_empty_files=True))
-        activities = incoming.select(*ACTIVITY).distinct()
-        return store.replace_activities(kind, incoming.where("file_row IS NOT NULL"), activities)
+    identity = [*ACTIVITY, *FILE_RECENCY]
+    taken_in = store.taken_in[kind]
+    new = without(files.of(kind), taken_in.read(), identity) if taken_in.exists() else files.of(kind)
+    if not (taken_in.exists() and new.isEmpty()):
+        store.tables[kind].replace(typed_rows(files.load(new), kind), cleared=new)
+        taken_in.replace(new.select(*identity))
+    return store.read(kind)
 
 
 def write_report(rows: DataFrame, kind: Kind, output: str, pass_mark: float = PASS_MARK) -> Report:
     """Replace the kind's folder with the report on ``rows``."""
     spark = rows.sparkSession
-    with folders.publishing(spark, output, kind.plural) as draft:
+    with staging(spark) as stage, folders.publishing(spark, output, kind.plural) as draft:
+        # The report reads these few columns several times, but merges the store's changes only once.
+        rows = stage(analysed_columns(rows, kind))
         statistics = folders.write_table(activity_statistics(rows, kind, pass_mark), f"{draft}/statistics")
         tables = _report_tables(rows, statistics, kind)
         writers: list[Callable] = [partial(table.write.parquet, f"{draft}/{name}") for name, table in tables.items()]

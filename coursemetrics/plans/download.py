@@ -16,7 +16,6 @@ from coursemetrics.config import Site
 from coursemetrics.exporting.requests import PLANNING_ENDPOINTS, request_table, unanswered_requests
 from coursemetrics.exporting.selection import resolve_selection
 from coursemetrics.operators.joins import union_all
-from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.session import run_all
 from coursemetrics.sources.replies import answers_and_failures, parse_tries, quarantined
 from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy, Service, send_requests
@@ -70,9 +69,9 @@ def separate_tries(responses: DataFrame, output: str, site: Site) -> DataFrame:
     return quarantine
 
 
-def request_outcomes(tries: DataFrame) -> DataFrame:
-    """One row per request of one run: how many tries it took, and the good reply if one came."""
-    last = parse_tries(last_per_key(tries, REQUEST_COLUMNS, ["try_no"])).withColumn("ok", F.isnull("reason"))
+def request_outcomes(tries: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """One row per request sent: how many tries it took, and the good reply if one came."""
+    last = parse_tries(tries).withColumn("ok", F.isnull("reason")).where(f"ok OR try_no = {policy.max_tries}")
     return last.selectExpr(
         *REQUEST_COLUMNS, "try_no AS tries", "ok", "if(ok, response_id, NULL) AS response_id", "if(ok, body, NULL) AS body"
     )

@@ -37,7 +37,7 @@ from coursemetrics.storage import csv_files, folders
 from coursemetrics.storage.course_folders import swap_course_folders
 from coursemetrics.storage.table import KeyedTable
 from coursemetrics.storage.text_files import write_text_files
-from coursemetrics.storage.workspace import Stage, staging
+from coursemetrics.storage.workspace import Stage, staged_with, staging
 
 EXPORTS = "exports"
 
@@ -75,14 +75,15 @@ def run_export(
     facts: Facts = {}
     with staging(spark) as stage:
         courses = _with_fingerprint(settings, responses, site, kinds)
+        up_to_date = False
         if ledger.exists():
-            courses = courses.join(ledger.read(), ["course_id", "fingerprint"], "left_anti")
-        courses = stage(courses)
-        outstanding = courses.count()
-        _log.info("export %s: %d courses to do", run, outstanding)
-        if ledger.exists() and outstanding <= _BROADCAST_COURSES:
-            responses = responses.join(F.broadcast(courses.select("course_id")), "course_id", "left_semi")
-        if outstanding or not ledger.exists():
+            outdated = courses.join(ledger.read(), ["course_id", "fingerprint"], "left_anti")
+            courses, outstanding = staged_with(stage, outdated, F.count("*"))
+            _log.info("export %s: %d courses are new, changed or unfinished", run, outstanding)
+            up_to_date = outstanding == 0
+            if outstanding <= _BROADCAST_COURSES:
+                responses = responses.join(F.broadcast(courses.select("course_id")), "course_id", "left_semi")
+        if not up_to_date:
             statuses, facts = _build(courses, responses, f"{output}/runs/{run}", site, kinds, waves, stage)
             for wave in range(waves):
                 with folders.temporary_folder(spark, output, "_draft") as draft:

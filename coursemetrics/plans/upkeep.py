@@ -7,11 +7,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemetrics.analysis.rows import analysed_columns
 from coursemetrics.analysis.statistics import activity_statistics
 from coursemetrics.config import Site
 from coursemetrics.functions.rounding import percentage
 from coursemetrics.model import ACTIVITY, KINDS, QUIZ, Facts, Kind
-from coursemetrics.operators.joins import union_all, without
+from coursemetrics.operators.joins import matching, union_all, without
 from coursemetrics.session import concurrently
 from coursemetrics.storage import folders
 from coursemetrics.storage.csv_files import write_activity_csv
@@ -60,7 +61,7 @@ def refresh_quiz_summary(attempts: DataFrame, summary: KeyedTable) -> None:
         if refreshing:
             if touched.isEmpty():
                 return
-            attempts = attempts.join(touched, ACTIVITY, "left_semi")
+            attempts = stage(matching(analysed_columns(attempts, QUIZ), touched, ACTIVITY))
         reworked = activity_statistics(attempts, QUIZ).select(
             *ACTIVITY,
             F.col("n_rows").alias("attempts"),
@@ -76,8 +77,7 @@ def refresh_quiz_summary(attempts: DataFrame, summary: KeyedTable) -> None:
 def erase_students(store: Store, requests: DataFrame, site: Site) -> DataFrame:
     """Rewrite the five tables without the rows of these users, and account for it per kind and course.
 
-    The erased rows remain in the store's seed and in ``KeyedTable.superseded()`` until the store's
-    owner expires those.
+    The erased rows remain in ``store.superseded()`` until the store's owner deletes those folders.
     """
     codes = materialise(requests.where("userid IS NOT NULL").select(site.code("userid").alias("anon_user")).distinct())
 
@@ -85,8 +85,8 @@ def erase_students(store: Store, requests: DataFrame, site: Site) -> DataFrame:
         before = store.read(kind)
         stages = {
             "before": before.select("course_id"),
-            "erased": before.join(codes, "anon_user", "left_semi").select("course_id", "anon_user"),
-            "after": store.write(kind, without(before, codes, ["anon_user"])).select("course_id"),
+            "erased": matching(before, codes, ["anon_user"]).select("course_id", "anon_user"),
+            "after": store.tables[kind].write(without(before, codes, ["anon_user"])).select("course_id"),
         }
         return union_all(rows.selectExpr("*", f"'{kind.name}' AS kind", f"'{name}' AS stage") for name, rows in stages.items())
 

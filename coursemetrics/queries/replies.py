@@ -27,9 +27,9 @@ def resolve_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every recorded request to the recording, with retries; land the tries and report each outcome."""
-    recording = _responses(spark, data_dir)
-    tries = send_requests(recording.select(*REQUEST_COLUMNS).distinct(), RecordedService(recording), _rehearsal(spark))
-    return download.request_outcomes(AppendTable(spark, new_folder(spark, "landed")).append(tries, "all"))
+    recording, policy = _responses(spark, data_dir), _rehearsal(spark)
+    tries = send_requests(recording.select(*REQUEST_COLUMNS).distinct(), RecordedService(recording), policy)
+    return download.request_outcomes(AppendTable(spark, new_folder(spark, "landed")).append(tries, "all"), policy)
 
 
 def fetch_live_courses(spark: SparkSession, data_dir: str) -> DataFrame:

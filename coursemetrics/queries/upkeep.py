@@ -12,7 +12,7 @@ from coursemetrics.model import ACTIVITY, ASSIGNMENT, KINDS, QUIZ
 from coursemetrics.plans import upkeep
 from coursemetrics.plans.analysis import take_in
 from coursemetrics.reports import quality
-from coursemetrics.sources.activity_files import CurrentFiles, files_in_table, read_activity_csv, typed_rows
+from coursemetrics.sources.activity_files import CurrentFiles, files_in_table, read_activity_csv
 from coursemetrics.sources.tables import read_table
 from coursemetrics.storage.csv_files import unpack_files
 from coursemetrics.storage.folders import publish_table
@@ -26,7 +26,7 @@ FIRST_SUMMARY_UNTIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
 def read_quiz_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the current quiz files into a folder and load them from there into one typed table."""
     folder = new_folder(spark, "quiz-files")
-    unpack_files(_files(spark, data_dir)(QUIZ), QUIZ, f"{folder}/exports")
+    unpack_files(_files(spark, data_dir).of(QUIZ), QUIZ, f"{folder}/exports")
     rows = read_activity_csv(spark, f"{folder}/exports", [QUIZ])[QUIZ]
     return publish_table(rows.selectExpr(*ACTIVITY, "file_row AS row_no", *QUIZ.columns[2:]), folder, "quiz_rows")
 
@@ -45,15 +45,14 @@ def write_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_activity_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored submissions, let each current file replace its assignment, and return the table."""
     store = Store(spark, new_folder(spark, "store"), seed=data_dir)
-    store.write(ASSIGNMENT, store.read(ASSIGNMENT))
+    store.tables[ASSIGNMENT].write(store.read(ASSIGNMENT))
     merged = take_in(_files(spark, data_dir), store, ASSIGNMENT)
     return merged.selectExpr(*ASSIGNMENT.columns, "if(file_row IS NULL, 'stored', 'file') AS source")
 
 
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quiz attempts that the current files would add to the store, remove from it or change."""
-    incoming = typed_rows(_files(spark, data_dir)(QUIZ), QUIZ, keep_empty_files=True)
-    return quality.export_changes(incoming, Store(spark, data_dir).read(QUIZ))
+    return quality.export_changes(_files(spark, data_dir), Store(spark, data_dir).read(QUIZ))
 
 
 def upsert_submissions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from coursemetrics.config import Site
 from coursemetrics.functions.privacy import CODE_PREFIX, pseudonymise
 from coursemetrics.functions.rounding import percentage
 from coursemetrics.functions.times import HOUR, utc_date
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import union_all, without
 from coursemetrics.operators.ordered import with_preceding
 from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.sources import endpoints, entities
@@ -77,7 +77,7 @@ def unmatched_records(answers: DataFrame) -> DataFrame:
         ),
     }
     unmatched = union_all(
-        keys.join(partners.select(*keys.columns).distinct(), keys.columns, "left_anti").selectExpr(
+        without(keys, partners.select(*keys.columns).dropna().distinct(), keys.columns).selectExpr(
             "course_id", f"'{problem}' AS problem"
         )
         for problem, (keys, partners) in checks.items()

@@ -10,6 +10,7 @@ from coursemetrics.functions.times import DAY
 from coursemetrics.model import ACTIVITY, ENROLMENT
 from coursemetrics.operators.components import connected_components
 from coursemetrics.operators.distribution import exact_median
+from coursemetrics.operators.joins import lookup
 from coursemetrics.operators.pagerank import pagerank
 from coursemetrics.operators.ranking import top_per_key
 from coursemetrics.operators.trees import tree_positions
@@ -99,7 +100,7 @@ def discussion_circles(posts: DataFrame) -> DataFrame:
     )
     sizes = members.groupBy("course_id", "circle_id").agg(F.count("*").alias("circle_size"))
     authors = _distinct_posts(posts).where("anon_user IS NOT NULL").select(*ENROLMENT).distinct()
-    in_circles = members.join(sizes, ["course_id", "circle_id"]).join(partners, ENROLMENT)
+    in_circles = lookup(members, sizes, ["course_id", "circle_id"]).join(partners, ENROLMENT)
     return authors.join(in_circles, ENROLMENT, "left").selectExpr(
         *ENROLMENT,
         "zeroifnull(partners) AS partners",
@@ -113,7 +114,7 @@ def reply_links(posts: DataFrame) -> DataFrame:
     authored = _distinct_posts(posts).where("anon_user IS NOT NULL")
     parents = authored.selectExpr(*DISCUSSION, "postid AS parentid", "anon_user AS target")
     return (
-        authored.join(parents, [*DISCUSSION, "parentid"])
+        lookup(authored, parents, [*DISCUSSION, "parentid"])
         .where("anon_user != target")
         .groupBy("course_id", F.col("anon_user").alias("source"), "target")
         .agg(F.count("*").alias("weight"))

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.measures import non_empty
 from coursemetrics.functions.parsing import as_type, as_whole_number
 from coursemetrics.functions.times import DAY
-from coursemetrics.model import ACTIVITY, FORUM, KIND_AND_ACTIVITY, KINDS, Facts, Kind
-from coursemetrics.operators.joins import union_all
+from coursemetrics.model import ACTIVITY, FORUM, KINDS, KIND_AND_ACTIVITY, QUIZ, Facts, Kind
+from coursemetrics.operators.joins import matching, union_all
 from coursemetrics.operators.ranking import last_per_key
-from coursemetrics.sources.activity_files import FILE_RECENCY, text_rows, with_activity, with_header
+from coursemetrics.sources.activity_files import FILE_RECENCY, CurrentFiles, text_rows, with_activity, with_header
 
 LATE_LOAD_SECONDS = 2 * DAY
 
@@ -24,7 +21,7 @@ def validate_export_files(export_files: DataFrame) -> DataFrame:
     files = with_activity(export_files)
     listing = files.drop("content").distinct()
     current = listing.groupBy(*KIND_AND_ACTIVITY).agg(F.max(F.struct(*FILE_RECENCY))["file_id"].alias("file_id"))
-    checks = union_all(_check_layout(files.where(F.col("kind") == kind.name), kind) for kind in KINDS)
+    checks = _check_layouts(files.where("kind IS NOT NULL").select("file_id", "kind", "cmid", "content").distinct())
     return (
         listing.join(current.selectExpr("file_id", "true AS is_current"), "file_id", "left")
         .join(checks, "file_id", "left")
@@ -40,21 +37,18 @@ def validate_export_files(export_files: DataFrame) -> DataFrame:
     )
 
 
-def export_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The quiz attempts that new files would add, remove or change.
-
-    ``incoming`` are typed file rows in which an empty file is kept, since it removes all attempts.
-    """
+def export_changes(files: CurrentFiles, stored: DataFrame) -> DataFrame:
+    """The quiz attempts that the current files would add to the stored ones, remove or change."""
     attempt = [*ACTIVITY, "attemptid"]
 
     def side(rows: DataFrame, name: str, order: list[str]) -> DataFrame:
         versions = rows.where("attemptid IS NOT NULL").select(*attempt, "state", "score_pct", "loaded_at", "file_row")
         return last_per_key(versions, attempt, order).selectExpr(*attempt, f"struct(state, score_pct) AS {name}")
 
-    affected = stored.join(incoming.select(*ACTIVITY).distinct(), ACTIVITY, "left_semi")
+    affected = matching(stored, files.of(QUIZ), ACTIVITY)
     return (
         side(affected, "old", ["loaded_at", "score_pct", "state"])
-        .join(side(incoming, "new", ["file_row"]), attempt, "full")
+        .join(side(files.rows(QUIZ), "new", ["file_row"]), attempt, "full")
         .where("NOT old <=> new")
         .selectExpr(
             *attempt,
@@ -105,27 +99,29 @@ def control_totals(facts: Facts) -> DataFrame:
     )
 
 
-def _check_layout(files: DataFrame, kind: Kind) -> DataFrame:
-    expected = F.lit(kind.columns)
-    described = with_header(files.select("file_id", "cmid", "content").dropDuplicates(["file_id"])).withColumns(
+def _check_layouts(files: DataFrame) -> DataFrame:
+    expected = F.create_map(*(F.lit(part) for kind in KINDS for part in (kind.name, kind.columns)))[F.col("kind")]
+    described = with_header(files).withColumns(
         {
             "width": F.array_size("header"),
             "missing_columns": F.array_join(F.sort_array(F.array_except(expected, "header")), ","),
             "extra_columns": F.array_join(F.sort_array(F.array_except("header", expected)), ","),
+            # Blanking the columns of other kinds lets one pass check the files of all kinds.
+            "header": F.transform("header", lambda name: F.when(F.array_contains(expected, name), name)),
         }
     )
+    numeric = {name: sql_type for kind in KINDS for name, sql_type in kind.types.items() if sql_type in ("bigint", "double")}
     mistyped = (
-        F.nvl2(f"cell_{name}", F.isnull(as_type(f"cell_{name}", sql_type)).cast("int"), F.lit(0))
-        for name, sql_type in kind.types.items()
-        if sql_type in ("bigint", "double")
+        F.nvl2(f"cell_{name}", F.isnull(as_type(f"cell_{name}", sql_type)), F.lit(False)) for name, sql_type in numeric.items()
     )
     return (
-        text_rows(described, kind, ["file_id", "cmid", "width", "missing_columns", "extra_columns"])
+        text_rows(described, list(numeric), ["file_id", "cmid", "width", "missing_columns", "extra_columns"])
+        .withColumn("mistyped", F.array_size(F.array_remove(F.array(*mistyped), False)))
         .groupBy("file_id", "missing_columns", "extra_columns")
         .agg(
             F.count("row_index").alias("n_rows"),
             F.expr("count_if(n_cells < width) AS short_rows"),
-            F.sum(reduce(add, mistyped)).alias("bad_cells"),
+            F.sum("mistyped").alias("bad_cells"),
             F.count_if(as_whole_number("cell_cmid") != F.col("cmid")).alias("foreign_rows"),
         )
         .select("file_id", "n_rows", "missing_columns", "extra_columns", "short_rows", "bad_cells", "foreign_rows")

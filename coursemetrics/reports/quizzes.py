@@ -12,6 +12,7 @@ from coursemetrics.functions.times import DAY, period, utc_date
 from coursemetrics.model import ACTIVITY
 from coursemetrics.operators.crossed_effects import item_effects
 from coursemetrics.operators.distribution import exact_median
+from coursemetrics.operators.joins import lookup
 from coursemetrics.operators.ordered import with_preceding
 from coursemetrics.operators.ranking import top_per_key
 from coursemetrics.storage.workspace import materialise
@@ -27,7 +28,7 @@ def student_pass_rates(attempts: DataFrame) -> DataFrame:
     )
     first, ever = F.expr("tries_to_pass = 1"), F.expr("tries_to_pass > 0")
     return (
-        tries.join(students, STUDENT_AT_ACTIVITY)
+        lookup(tries, students, STUDENT_AT_ACTIVITY)
         .groupBy(*STUDENT_AT_ACTIVITY)
         .agg(F.expr("count_if(started_unix <= first_pass) AS tries_to_pass"))
         .groupBy(*ACTIVITY)

@@ -12,7 +12,7 @@ from coursemetrics.functions.rounding import percentage, share_pct
 from coursemetrics.functions.times import DAY, period
 from coursemetrics.model import ASSIGNMENT, DATABASE, ENROLMENT, FORUM, H5P, KIND_AND_ACTIVITY, QUIZ, Facts
 from coursemetrics.operators.distribution import magnitude_band
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import lookup, union_all
 from coursemetrics.operators.ordered import with_preceding, with_session_start
 from coursemetrics.operators.ranking import top_per_key
 from coursemetrics.storage.workspace import materialise
@@ -65,7 +65,7 @@ def course_gradebook(facts: Facts) -> DataFrame:
         {"behind": F.col("level")},
     )
     courses = students.groupBy("course_id").agg(F.count("*").alias("class_size")).join(offered, "course_id")
-    return students.join(standings.join(courses, "course_id"), ["course_id", "standing"]).select(
+    return lookup(students, lookup(standings, courses, ["course_id"]), ["course_id", "standing"]).select(
         *ENROLMENT,
         "marked",
         "offered",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY
 from coursemetrics.model import ACTIVITY
+from coursemetrics.operators.joins import lookup
 from coursemetrics.storage.workspace import materialise, staging
 
 _PAIR = ["anon_user", "partner"]
@@ -32,7 +33,7 @@ def synchronised_attempts(attempts: DataFrame, max_seconds: int = 60) -> DataFra
         crowding = rows.groupBy(*_CELL).count().groupBy(*ACTIVITY).agg(F.max("count").alias("crowding"))
         taken = rows.groupBy(*STUDENT_AT_ACTIVITY).count()
         students = stage(
-            taken.join(crowding, ACTIVITY)
+            lookup(taken, crowding, ACTIVITY)
             .groupBy("anon_user")
             .agg(F.max(F.struct("crowding", *ACTIVITY)).alias("quiz"), F.sum("count").alias("load"))
             .select("anon_user", "load", "quiz.course_id", "quiz.cmid")

@@ -16,8 +16,12 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Split the hot partitions of a join even where an aggregate on the same key follows it.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Live tables keep their state for good, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every expression triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +33,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("coursemetrics").config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to use for rows that are tiny but stand for much work, and so must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_all(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run a handful of independent jobs at once, so that they share the executors."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

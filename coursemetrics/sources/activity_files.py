@@ -7,29 +7,47 @@ An activity's *current* file is its newest one.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemetrics.config import SettingError
 from coursemetrics.functions.csv_text import split_cells, split_records
 from coursemetrics.functions.parsing import as_type
 from coursemetrics.model import ACTIVITY, KIND_AND_ACTIVITY, KINDS, Facts, Kind
 from coursemetrics.operators.ranking import last_per_key
-from coursemetrics.config import SettingError
-from coursemetrics.sources.file_blocks import BLOCK_BYTES, read_blocks
+from coursemetrics.sources.file_blocks import BLOCK_BYTES, read_blocks, read_whole
+from coursemetrics.sources.file_listing import list_files
 from coursemetrics.storage import folders
 from coursemetrics.storage.csv_files import COURSE_FOLDER
+from coursemetrics.storage.workspace import materialise, staged_with
 
 FILE_RECENCY = ["written_at", "file_id"]
 
-# Gives the current files of a kind as (course_id, cmid, written_at, rows_before, content).
-CurrentFiles = Callable[[Kind], DataFrame]
-
 _ID = "([0-9]{1,18})"
 
 
+@dataclass(frozen=True)
+class CurrentFiles:
+    """The ``listing`` of each activity's current file, and a way to ``load`` the text of some of them.
+
+    ``load`` gives one or more rows per file, each with a ``content`` that starts with the header and
+    with the number of ``rows_before`` it.
+    """
+
+    listing: DataFrame
+    load: Callable[[DataFrame], DataFrame]
+
+    def of(self, kind: Kind) -> DataFrame:
+        return self.listing.where(f"kind = '{kind.name}'")
+
+    def rows(self, kind: Kind) -> DataFrame:
+        return typed_rows(self.load(self.of(kind)), kind)
+
+
 def with_activity(files: DataFrame) -> DataFrame:
     """Add ``kind`` and ``cmid`` from ``file_name``; both are null if it is no activity file."""
     cases = " ".join(
@@ -47,8 +65,7 @@ def current_files(export_files: DataFrame) -> DataFrame:
 
 def files_in_table(export_files: DataFrame) -> CurrentFiles:
     """The current files in a table that holds each arrived file as a row."""
-    current = current_files(export_files).withColumn("rows_before", F.lit(0).cast("long"))
-    return lambda kind: current.where(F.col("kind") == kind.name)
+    return CurrentFiles(current_files(export_files), lambda files: files.selectExpr("*", "0L AS rows_before"))
 
 
 def files_in_folder(
@@ -60,28 +77,23 @@ def files_in_folder(
     """
     if not folders.exists(spark, folder):
         raise SettingError(f"the export folder {folder} does not exist; run the export first")
-    root = unquote(urlsplit(folders.full_uri(spark, folder)).path)
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-        F.regexp_replace("path", rf"^\w+:(//[^/]*)?\Q{root}\E/", "").alias("path"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("written_at"),
-    )
-    in_course_folder = F.regexp_extract("path", f"^{COURSE_FOLDER % '(-?[0-9]+)'}/[^/]+$", 1).try_cast("long")
-    located = listing.withColumns(
+    in_course_folder = F.regexp_extract("path", f"^{COURSE_FOLDER % '(-?[0-9]+)'}/", 1).try_cast("long")
+    located = list_files(spark, folder).withColumns(
         {
             "course_id": F.when(F.col("path").contains("/"), in_course_folder).otherwise(course_id),
             "file_name": F.substring_index("path", "/", -1),
-            "file_id": F.xxhash64("path"),
+            "file_id": F.xxhash64("path", "size"),
         }
     )
-    current = current_files(located.where("course_id IS NOT NULL"))
-    return lambda kind: read_blocks(current.where(F.col("kind") == kind.name), folder, block_bytes)
+    current, largest = staged_with(materialise, current_files(located.where("course_id IS NOT NULL")), F.max("size"))
+    read = partial(read_blocks, block_bytes=block_bytes) if (largest or 0) > block_bytes else read_whole
+    return CurrentFiles(current, partial(read, folder=folder))
 
 
 def read_activity_csv(spark: SparkSession, folder: str, kinds: Iterable[Kind] = KINDS) -> Facts:
     """The typed rows of all activity files of these kinds in an export folder."""
     files = files_in_folder(spark, folder)
-    return {kind: typed_rows(files(kind), kind) for kind in kinds}
+    return {kind: files.rows(kind) for kind in kinds}
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -91,39 +103,35 @@ def with_header(files: DataFrame) -> DataFrame:
     return split.withColumns({"header": header, "rows": F.expr("slice(records, 2, size(records))")}).drop("records")
 
 
-def text_rows(files: DataFrame, kind: Kind, keep: list[str]) -> DataFrame:
-    """One row per file row, with the kind's columns as text in ``cell_<name>``.
+def text_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per file row, with the named ``columns`` as text in ``cell_<name>``.
 
     ``files`` come from ``with_header``, and their columns ``keep`` are passed on. A file without
     rows gives one row whose ``row_index`` is null.
     """
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in kind.columns)
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
     rows = (
         files.selectExpr(*keep, "rows", f"array({places}) AS places")
         .selectExpr(*keep, "places", "posexplode_outer(rows) AS (row_index, line)")
         .withColumn("cells", split_cells(F.col("line")))
     )
-    cells = (f"nullif(get(cells, places[{n}]), '') AS cell_{name}" for n, name in enumerate(kind.columns))
+    cells = (f"nullif(get(cells, places[{n}]), '') AS cell_{name}" for n, name in enumerate(columns))
     return rows.selectExpr(*keep, "row_index", "array_size(cells) AS n_cells", *cells)
 
 
-def typed_rows(files: DataFrame, kind: Kind, keep_empty_files: bool = False) -> DataFrame:
-    """The rows of current files of one kind, in the layout of the store.
+def typed_rows(files: DataFrame, kind: Kind) -> DataFrame:
+    """The rows of loaded files of one kind, in the layout of the store.
 
     Columns are found by name. A missing column, a missing or empty cell and a cell of the wrong
-    type all give null, and no row is dropped. With ``keep_empty_files`` a file without rows is
-    represented by one row whose ``file_row`` is null.
+    type all give null, and no row is dropped.
     """
-    described = with_header(files).withColumn("users_unknown", ~F.array_contains("header", "anon_user"))
-    rows = text_rows(described, kind, [*ACTIVITY, "written_at", "rows_before", "users_unknown"])
-    values = (
-        as_type(f"cell_{name}", sql_type).alias(name) for name, sql_type in kind.types.items() if name not in ACTIVITY
-    )
-    typed = rows.select(
+    types = {name: sql_type for name, sql_type in kind.types.items() if name not in ACTIVITY}
+    described = with_header(files).selectExpr("*", "NOT array_contains(header, 'anon_user') AS users_unknown")
+    rows = text_rows(described, list(types), [*ACTIVITY, "written_at", "rows_before", "users_unknown"])
+    return rows.where("row_index IS NOT NULL").select(
         *ACTIVITY,
-        *values,
-        F.col("written_at").alias("loaded_at"),
+        *(as_type(f"cell_{name}", sql_type).alias(name) for name, sql_type in types.items()),
+        F.expr("written_at AS loaded_at"),
         F.expr("rows_before + row_index + 1 AS file_row"),
         "users_unknown",
     )
-    return typed if keep_empty_files else typed.where("file_row IS NOT NULL")

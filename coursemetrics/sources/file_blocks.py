@@ -17,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from coursemetrics.session import shuffle_partitions
 from coursemetrics.storage.folders import full_uri, open_in_task
 
 BLOCK_BYTES = 16 << 20
@@ -25,6 +27,11 @@ BLOCK_BYTES = 16 << 20
 _QUOTE, _RETURN, _NEWLINE = b'"\r\n'
 
 
+def read_whole(files: DataFrame, folder: str) -> DataFrame:
+    """Like ``read_blocks``, for files that are known to fit into one block."""
+    return _read_ranges(_whole_ranges(files), folder)
+
+
 def read_blocks(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per block of each file ``(path, size)`` below ``folder``.
 
@@ -32,21 +39,25 @@ def read_blocks(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -
     counts the rows of the earlier blocks. Other columns are passed on.
     """
     spark = files.sparkSession
-    uri = full_uri(spark, folder)
-    # These rows are tiny but stand for much work, so their partitions must not be coalesced.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    whole = files.where(F.col("size") <= block_bytes).selectExpr(
-        "*", "0L AS header_end", "0L AS start", "size AS end", "0L AS rows_before"
-    )
+    is_large = F.col("size") > block_bytes
     blocks = (
-        files.where(F.col("size") > block_bytes)
+        files.where(is_large)
         .selectExpr("path", "size", f"explode(sequence(0L, size - 1, {block_bytes})) AS offset")
-        .repartition(tasks, "path", "offset")
+        .repartition(shuffle_partitions(spark), "path", "offset")
     )
-    ranges = whole.unionByName(files.join(_record_ranges(blocks, uri, block_bytes), "path"))
-    schema = ranges.withColumn("content", F.lit("")).schema
-    loaded = ranges.repartition(tasks, "path", "start").mapInArrow(partial(_load, uri, block_bytes), schema)
-    return loaded.drop("header_end", "start", "end")
+    large = files.join(_record_ranges(blocks, full_uri(spark, folder), block_bytes), "path")
+    return _read_ranges(_whole_ranges(files.where(~is_large)).unionByName(large), folder)
+
+
+def _whole_ranges(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "0L AS header_end", "0L AS start", "size AS end", "0L AS rows_before")
+
+
+def _read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    spark = ranges.sparkSession
+    schema = StructType([*ranges.schema, StructField("content", StringType())])
+    spread = ranges.repartition(shuffle_partitions(spark), "path", "start")
+    return spread.mapInArrow(partial(_load, full_uri(spark, folder)), schema).drop("header_end", "start", "end")
 
 
 def _record_ranges(blocks: DataFrame, uri: str, block_bytes: int) -> DataFrame:
@@ -90,7 +101,7 @@ def _outline(uri: str, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> I
             yield pa.RecordBatch.from_pylist([outline])
 
 
-def _load(uri: str, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _load(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Attach the text of each range, handing on about one block's worth at a time."""
     files, root = open_in_task(uri)
     for batch in batches:
@@ -100,6 +111,6 @@ def _load(uri: str, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iter
                 raw = source.read_at(part["header_end"], 0) + source.read_at(part["end"] - part["start"], part["start"])
             texts.append(raw.decode(errors="replace"))
             held += len(raw)
-            if held >= block_bytes or number == len(batch):
+            if held >= BLOCK_BYTES or number == len(batch):
                 yield batch.slice(number - len(texts), len(texts)).append_column("content", pa.array(texts))
                 texts, held = [], 0

@@ -1,0 +1,39 @@
+"""List a folder of very many small files in tasks.
+
+Spark's file sources index every file in the submitting process, which does not hold up with one
+file per activity.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
+
+from coursemetrics.session import shuffle_partitions
+from coursemetrics.storage.folders import full_uri, open_in_task
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, size, written_at)`` of the files in ``folder`` and in its direct subfolders."""
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size", "timestamp(NULL) AS written_at")
+    descend = partial(_descend, full_uri(spark, folder))
+    top_level = root.mapInArrow(descend, root.schema).repartition(shuffle_partitions(spark), "path")
+    return top_level.mapInArrow(descend, root.schema).where("size IS NOT NULL")
+
+
+def _descend(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which has no size, with its entries."""
+    files, root = open_in_task(uri)
+    for batch in batches:
+        is_folder = batch["size"].is_null()
+        entries = [
+            {"path": entry.path[len(root) :].lstrip("/"), "size": entry.size, "written_at": entry.mtime}
+            for path in batch["path"].filter(is_folder).to_pylist()
+            for entry in files.get_file_info(FileSelector(f"{root}/{path}"))
+        ]
+        yield batch.filter(batch["size"].is_valid())
+        yield pa.RecordBatch.from_pylist(entries, batch.schema)

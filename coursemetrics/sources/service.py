@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import secrets
-import time
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
+from time import sleep
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -86,9 +86,9 @@ class HttpService:
             # Error pages sometimes echo the request.
             return Reply(response.status, response.read().decode(errors="replace").replace(self.token, "[token]"))
 
-    def is_reachable(self, timeout: float) -> bool:
+    def is_reachable(self, policy: FetchPolicy) -> bool:
         """Whether the service answers and accepts the token; worth asking before a large download."""
-        return _try_once(self, {"wsfunction": SITE_INFO_FUNCTION, "params": ""}, 1, timeout).is_good()
+        return any(reply.is_good() for reply in _replies(self, policy, {"wsfunction": SITE_INFO_FUNCTION, "params": ""}))
 
 
 @dataclass(frozen=True)
@@ -120,29 +120,29 @@ def _work_through(
         for batch in batches:
             for start in range(0, len(batch), _REQUESTS_PER_BATCH):
                 requests = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
-                outcomes = for_each(partial(_try_until_good, service, policy), requests)
+                outcomes = for_each(partial(_rows, service, policy), requests)
                 yield pa.RecordBatch.from_pylist([row for tries in outcomes for row in tries], schema)
 
 
-def _try_until_good(service: Service, policy: FetchPolicy, request: dict) -> list[dict]:
-    tries = []
-    for try_no in range(1, policy.max_tries + 1):
-        if tries:
-            time.sleep(policy.pause_seconds)
-        reply = _try_once(service, request, try_no, policy.timeout_seconds)
-        if reply.response_id is None:
-            reply = reply._replace(response_id=secrets.randbits(63))
-        tries.append(request | reply._asdict() | {"try_no": try_no, "fetched_at": datetime.now(timezone.utc)})
-        if reply.is_good():
-            break
-    return tries
+def _rows(service: Service, policy: FetchPolicy, request: dict) -> list[dict]:
+    return [
+        request | reply._asdict() | {"try_no": try_no, "fetched_at": datetime.now(timezone.utc)}
+        for try_no, reply in enumerate(_replies(service, policy, request), 1)
+    ]
 
 
-def _try_once(service: Service, request: dict, try_no: int, timeout: float) -> Reply:
-    try:
-        return service.send(request, try_no, timeout)
-    except (OSError, HTTPException) as error:
-        return Reply(error=f"{type(error).__name__}: {error}")
+def _replies(service: Service, policy: FetchPolicy, request: dict) -> Iterator[Reply]:
+    """The replies up to the first good one, each with an id."""
+    for try_no in range(1, policy.max_tries + 1):
+        if try_no > 1:
+            sleep(policy.pause_seconds)
+        try:
+            reply = service.send(request, try_no, policy.timeout_seconds)
+        except (OSError, HTTPException) as error:
+            reply = Reply(error=f"{type(error).__name__}: {error}")
+        yield reply._replace(response_id=secrets.randbits(63)) if reply.response_id is None else reply
+        if reply.is_good():
+            return
 
 
 def _refuse(constant: str) -> None:

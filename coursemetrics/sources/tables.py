@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemetrics.config import SettingError
+from coursemetrics.model import column_types
+from coursemetrics.operators.columns import conform_columns
+from coursemetrics.operators.joins import union_all
 from coursemetrics.storage import folders
 from coursemetrics.storage.table import AppendTable
 
@@ -25,13 +28,22 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, or the table that a download landed at ``<data_dir>/<name>``."""
-    landed = AppendTable(spark, f"{data_dir}/{name}")
-    if landed.exists():
-        return landed.read()
-    if not folders.exists(spark, f"{data_dir}/{name}.parquet"):
+    """All rows of an input table in ``data_dir``.
+
+    They may lie in ``<name>.parquet``, in a hand-written ``<name>.csv`` with a header, and in the
+    folder ``<name>`` where a download lands them.
+    """
+    path = f"{data_dir}/{name}"
+    landed = AppendTable(spark, path)
+    parts = [landed.read()] if landed.exists() else []
+    if folders.exists(spark, f"{path}.parquet"):
+        parts.append(spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet"))
+    if folders.exists(spark, f"{path}.csv"):
+        texts = spark.read.csv(f"{path}.csv", header=True, escape='"')
+        parts.append(conform_columns(texts, column_types(SCHEMAS[name])))
+    if not parts:
         raise SettingError(f"there is no table {name} in {data_dir}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return union_all(parts)
 
 
 def read_export_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coursemetrics.storage.csv_files import COURSE_FOLDER
-from coursemetrics.storage.folders import full_uri, open_in_task
+from coursemetrics.storage.folders import create, full_uri, open_in_task
 
 
 def swap_course_folders(manifest: DataFrame, draft: str, live: str, replaced: str) -> None:
@@ -22,6 +22,7 @@ def swap_course_folders(manifest: DataFrame, draft: str, live: str, replaced: st
 
     The course's earlier folder goes to ``replaced``, also if the course has no files any more.
     """
+    create(manifest.sparkSession, live)
     uris = [full_uri(manifest.sparkSession, folder) for folder in (draft, live, replaced)]
     courses = manifest.groupBy("course_id").agg((F.count("n_rows") > 0).alias("has_files"))
     courses.foreachPartition(partial(_swap, uris))

@@ -31,6 +31,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def create(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()

@@ -3,53 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemetrics.model import ACTIVITY, KINDS, Facts, Kind
-from coursemetrics.operators.joins import replace_groups
+from coursemetrics.model import ACTIVITY, KINDS, ORIGIN_SCHEMA, Facts, Kind
 from coursemetrics.storage import folders
 from coursemetrics.storage.table import KeyedTable
 
-# Beyond its kind's columns a row says when it was loaded. A row taken from a file also says where
-# it stood there and whether that file had no user column.
-ORIGIN_SCHEMA = "loaded_at timestamp, file_row bigint, users_unknown boolean"
-
 
 class Store:
-    """Tables under ``folder``.
+    """The ``tables`` of rows under ``folder``, and for each kind a record of the files ``taken_in``.
 
-    Until a kind's table is first written, its rows come from the plain Parquet table
-    ``<seed>/<table>.parquet``, which is only ever read. ``seed`` defaults to ``folder``.
+    Each table starts from the plain Parquet table ``<seed>/<table>.parquet``, if there is one, which
+    is only ever read. ``seed`` defaults to ``folder``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None):
         self.spark = spark
-        self.seed = seed or folder
-        self.tables = {kind: KeyedTable(spark, f"{folder}/{kind.table}", ACTIVITY) for kind in KINDS}
-
-    def has(self, kind: Kind) -> bool:
-        return self.tables[kind].exists() or folders.exists(self.spark, self._seed_path(kind))
+        self._seeds = {kind: f"{seed or folder}/{kind.table}.parquet" for kind in KINDS}
+        self.tables = {
+            kind: KeyedTable(spark, f"{folder}/{kind.table}", ACTIVITY, partial(self._seed, kind)) for kind in KINDS
+        }
+        self.taken_in = {kind: KeyedTable(spark, f"{folder}/taken_in/{kind.plural}", ACTIVITY) for kind in KINDS}
 
     def read(self, kind: Kind) -> DataFrame:
-        if self.tables[kind].exists():
-            return self.tables[kind].read()
-        return self.spark.read.schema(f"{kind.schema}, {ORIGIN_SCHEMA}").parquet(self._seed_path(kind))
+        return self.tables[kind].read()
 
     def read_all(self, kinds: Iterable[Kind] = KINDS) -> Facts:
         return {kind: self.read(kind) for kind in kinds}
 
-    def write(self, kind: Kind, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the kind's whole table and return them as written."""
-        return self.tables[kind].write(rows)
-
-    def replace_activities(self, kind: Kind, rows: DataFrame, activities: DataFrame) -> DataFrame:
-        """Give each of ``activities`` exactly its ``rows``, and return the whole table."""
-        table = self.tables[kind]
-        if self.has(kind) and not table.exists():
-            return table.write(replace_groups(self.read(kind), rows, activities, ACTIVITY))
-        table.replace(rows, cleared=activities)
-        return table.read()
+    def superseded(self) -> list[str]:
+        """The seeds and earlier versions that this store no longer reads, for its owner to expire."""
+        seeds = [self._seeds[kind] for kind, table in self.tables.items() if table.has_snapshot()]
+        versions = [folder for table in self.tables.values() for folder in table.superseded()]
+        return [seed for seed in seeds if folders.exists(self.spark, seed)] + versions
 
-    def _seed_path(self, kind: Kind) -> str:
-        return f"{self.seed}/{kind.table}.parquet"
+    def _seed(self, kind: Kind) -> DataFrame | None:
+        if not folders.exists(self.spark, self._seeds[kind]):
+            return None
+        return self.spark.read.schema(f"{kind.schema}, {ORIGIN_SCHEMA}").parquet(self._seeds[kind])

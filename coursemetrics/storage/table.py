@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coursemetrics.config import SettingError
 from coursemetrics.operators.joins import matching, replace_groups, union_all
 from coursemetrics.storage import folders
 
@@ -74,12 +75,21 @@ class KeyedTable(_Commits):
     """A table in which all rows of a key are replaced together.
 
     A change writes only the keys it touches. Readers lay the changes over the latest snapshot, and
-    after ``max_changes`` of them the next one is folded into a new snapshot.
+    every ``max_changes`` of them are folded into a new one. Until there is a snapshot, the rows that
+    ``seed`` gives stand in for it, so an existing table need not be copied before it can be changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        seed: Callable[[], DataFrame | None] = lambda: None,
+        max_changes: int = 16,
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
+        self.seed = seed
         self.max_changes = max_changes
 
     def write(self, rows: DataFrame) -> DataFrame:
@@ -91,39 +101,45 @@ class KeyedTable(_Commits):
 
         Keys in ``cleared`` lose their old rows even if there are no new ones.
         """
-        live = self._live()
-        if not live:
+        snapshot, changes = self._live()
+        if not snapshot and self.seed() is None:
             return self.write(rows)
         change = rows.withColumn("_removed", F.lit(False))
         if cleared is not None:
             tombstones = cleared.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
         written = self._commit(change, _CHANGE)
-        if len(live) > self.max_changes:
+        if len(changes) + 1 >= self.max_changes:
             self.write(self.read())
         return written.where("NOT _removed").drop("_removed")
 
     def read(self) -> DataFrame:
-        snapshot, *later = self._live()
-        rows = self._load(snapshot)
-        if later:
-            changes = union_all(self._load(name).withColumn("_commit", F.lit(n)) for n, name in enumerate(later))
-            newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-            if len(later) > 1:
-                changes = matching(changes, newest, [*self.keys, "_commit"])
-            rows = replace_groups(rows, changes.where("NOT _removed").drop("_commit"), newest, self.keys)
-        return rows.drop("_removed")
+        snapshot, later = self._live()
+        rows = self._load(snapshot).drop("_removed") if snapshot else self.seed()
+        if rows is None:
+            raise SettingError(f"there is no table at {self.path}")
+        if not later:
+            return rows
+        changes = union_all(self._load(name).withColumn("_commit", F.lit(n)) for n, name in enumerate(later))
+        newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
+        if len(later) > 1:
+            changes = matching(changes, newest, [*self.keys, "_commit"])
+        return replace_groups(rows, changes.where("NOT _removed").drop("_commit", "_removed"), newest, self.keys)
+
+    def has_snapshot(self) -> bool:
+        """Whether the table can be read without its seed."""
+        return bool(self._live()[0])
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more, for the table's owner to expire."""
-        live = self._live()
-        return [f"{self.path}/{name}" for name in self._names() if live and name < live[0]]
+        snapshot, _ = self._live()
+        return [f"{self.path}/{name}" for name in self._names() if snapshot and name < snapshot]
 
-    def _live(self) -> list[str]:
-        """The latest snapshot and the changes after it, oldest first."""
-        names = []
+    def _live(self) -> tuple[str | None, list[str]]:
+        """The latest snapshot, and the changes after it from the oldest on."""
+        changes = []
         for name in self._newest_first():
-            names.append(name)
             if name.endswith(_SNAPSHOT):
-                break
-        return names[::-1]
+                return name, changes
+            changes.insert(0, name)
+        return None, changes

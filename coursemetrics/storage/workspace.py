@@ -6,13 +6,14 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from coursemetrics.config import SettingError
 from coursemetrics.storage.folders import temporary_folder, unique_name, write_table
 
-Stage = Callable[..., DataFrame]
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,3 +47,10 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """A ``materialise`` whose copies are removed when the block ends."""
     with temporary_folder(spark, shared_folder(spark), "staging") as folder:
         yield partial(materialise, folder=folder)
+
+
+def staged_with(stage: Stage, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Stage ``rows`` and take an aggregate over them in the same pass."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, measure.alias("measure")))
+    return staged, observation.get["measure"]

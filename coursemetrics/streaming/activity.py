@@ -14,6 +14,7 @@ from coursemetrics.functions.measures import on_time, passes
 from coursemetrics.functions.rounding import rounded_percentage
 from coursemetrics.functions.times import DAY, HOUR, period
 from coursemetrics.model import ACTIVITY, ENROLMENT, Facts
+from coursemetrics.operators.joins import lookup
 from coursemetrics.reports.students import fail_streaks
 from coursemetrics.streaming.live import LiveTable, summarised, upserted
 
@@ -96,7 +97,7 @@ def inactivity_alerts(facts: Facts, folder: str, silent_days: int = 21) -> LiveT
     def alerts(students: DataFrame) -> DataFrame:
         clocks = students.groupBy("course_id").agg(F.max("last_unix").alias("clock"))
         return (
-            students.join(clocks, "course_id")
+            lookup(students, clocks, ["course_id"])
             .where(f"clock - last_unix > {silent_days * DAY}")
             .selectExpr(*students.columns, f"(clock - last_unix) DIV {DAY} AS silent_days")
         )

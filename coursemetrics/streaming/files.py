@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.analysis.rows import measured
-from coursemetrics.model import KIND_AND_ACTIVITY, KINDS
+from coursemetrics.functions.measures import graded_value
+from coursemetrics.functions.parsing import as_number
+from coursemetrics.model import ASSIGNMENT, H5P, KIND_AND_ACTIVITY, QUIZ
 from coursemetrics.operators.distribution import exact_median
-from coursemetrics.operators.joins import union_all
-from coursemetrics.sources.activity_files import FILE_RECENCY, current_files, typed_rows
+from coursemetrics.sources.activity_files import FILE_RECENCY, current_files, text_rows, with_header
 from coursemetrics.storage.table import KeyedTable
 from coursemetrics.storage.workspace import Stage, staging
 from coursemetrics.streaming.live import LiveTable
@@ -31,20 +31,22 @@ def file_summaries(export_files: DataFrame, folder: str) -> LiveTable:
             known = table.read().select(*KIND_AND_ACTIVITY, recency.alias("known"))
             files = files.join(known, KIND_AND_ACTIVITY, "left").where(F.isnull("known") | (recency > F.col("known")))
         with staging(spark) as stage:
-            table.replace(_summarise(stage(files.withColumn("rows_before", F.lit(0))), stage))
+            table.replace(_summarise(files, stage))
 
     return LiveTable(folder, export_files, apply, lambda: table.read().drop("written_at"))
 
 
 def _summarise(files: DataFrame, stage: Stage) -> DataFrame:
-    rows = stage(union_all(measured(typed_rows(files.where(F.col("kind") == kind.name), kind), kind) for kind in KINDS))
-    counts = {"n_rows": F.count("*"), "students": F.count_distinct("anon_user"), "n_values": F.count("value")}
-    totals = rows.groupBy(*KIND_AND_ACTIVITY).agg(
-        *(count.alias(name) for name, count in counts.items()), F.avg("value").alias("mean_value")
+    value = F.when(F.col("kind") == ASSIGNMENT.name, graded_value("cell_grade")).when(
+        F.col("kind").isin(QUIZ.name, H5P.name), as_number("cell_score_pct")
     )
-    return (
-        files.select(*KIND_AND_ACTIVITY, *FILE_RECENCY)
-        .join(totals, KIND_AND_ACTIVITY, "left")
-        .join(exact_median(rows, KIND_AND_ACTIVITY, "value", "median_value"), KIND_AND_ACTIVITY, "left")
-        .fillna(0, list(counts))
+    file = [*KIND_AND_ACTIVITY, *FILE_RECENCY]
+    cells = text_rows(with_header(files), ["anon_user", "grade", "score_pct"], file)
+    rows = stage(cells.select(*file, "row_index", "cell_anon_user", value.alias("value")))
+    totals = rows.groupBy(*file).agg(
+        F.expr("count(row_index) AS n_rows"),
+        F.expr("count(DISTINCT cell_anon_user) AS students"),
+        F.expr("count(value) AS n_values"),
+        F.expr("avg(value) AS mean_value"),
     )
+    return totals.join(exact_median(rows, KIND_AND_ACTIVITY, "value", "median_value"), KIND_AND_ACTIVITY, "left")
