@@ -158,7 +158,9 @@ def _scatter(rows: DataFrame, statistics: DataFrame, kind: Kind) -> list[DataFra
     plots = (
         chart_data.with_line(statistics)
         .withColumn("r", correlation())
-        .selectExpr(*ACTIVITY, "slope", "intercept", "r", *_range("min_x", "max_x", "x"), *_range("min_y", "max_y", "y"))
+        .selectExpr(
+            *ACTIVITY, "slope", "intercept", "r", *_range("min_x", "max_x", "x"), *_range("min_y", "max_y", "y")
+        )
     )
     dots = (
         lookup(time_score_pairs(rows), plots, ACTIVITY)
@@ -197,7 +199,7 @@ def _svg(template: str, *values: str | int) -> str:
 
 
 def _escaped(column: str) -> str:
-    printable = rf"regexp_replace({column}, r'[\x00-\x1F￾￿]', ' ')"
+    printable = rf"regexp_replace({column}, r'[\x00-\x1F\ufffe\uffff]', ' ')"
     return f"replace(replace(replace({printable}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
 
 
@@ -218,7 +220,8 @@ def _y_pixel(value: str) -> str:
 def _axes(y_low: str, y_high: str) -> str:
     return _svg(
         f'<path class="axis" d="M{LEFT} {TOP}V{BOTTOM}H{RIGHT}"/>'
-        f'<text class="end" x="{LEFT - 8}" y="{BOTTOM}">%s</text><text class="end" x="{LEFT - 8}" y="{TOP + 4}">%s</text>',
+        f'<text class="end" x="{LEFT - 8}" y="{BOTTOM}">%s</text>'
+        f'<text class="end" x="{LEFT - 8}" y="{TOP + 4}">%s</text>',
         y_low,
         y_high,
     )

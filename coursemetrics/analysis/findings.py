@@ -70,7 +70,10 @@ WORDINGS = {
     "h5p_pass": Wording(
         "%d of %d scored attempts pass (%.1f%%)",
         ("n_pass", "n_values", "rate"),
-        {"low": "so the exercise is too hard or is being clicked through", "engaged": "so the exercise is doing its job"},
+        {
+            "low": "so the exercise is too hard or is being clicked through",
+            "engaged": "so the exercise is doing its job",
+        },
     ),
     "forum_activity": Wording(
         "%d of %d contributors came back to post again (%.1f%%)",
@@ -111,7 +114,9 @@ def h5p_findings(statistics: DataFrame) -> DataFrame:
 
 def forum_findings(statistics: DataFrame) -> DataFrame:
     """Whether each forum's contributors post more than once."""
-    return _findings(statistics, {"rate": figures.active_rate()}, forum_activity=bands.forum_activity_band(F.col("rate")))
+    return _findings(
+        statistics, {"rate": figures.active_rate()}, forum_activity=bands.forum_activity_band(F.col("rate"))
+    )
 
 
 FINDINGS = {QUIZ: quiz_findings, ASSIGNMENT: assignment_findings, H5P: h5p_findings, FORUM: forum_findings}

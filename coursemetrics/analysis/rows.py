@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.measures import graded_value, on_time
-from coursemetrics.model import ACTIVITY, ASSIGNMENT, KIND_AND_ACTIVITY, MARKED_KINDS, ORIGIN_SCHEMA, QUIZ, Facts, Kind, column_types
+from coursemetrics.model import (
+    ACTIVITY,
+    ASSIGNMENT,
+    KIND_AND_ACTIVITY,
+    MARKED_KINDS,
+    ORIGIN_SCHEMA,
+    QUIZ,
+    Facts,
+    Kind,
+    column_types,
+)
 from coursemetrics.operators.columns import conform_columns
 from coursemetrics.operators.joins import union_all
 

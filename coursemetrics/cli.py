@@ -12,7 +12,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemetrics.config import SALT_VARIABLE, TIME_ZONE_VARIABLE, TOKEN_VARIABLE, SettingError, Site, configured_time_zone
+from coursemetrics.config import (
+    SALT_VARIABLE,
+    TIME_ZONE_VARIABLE,
+    TOKEN_VARIABLE,
+    SettingError,
+    Site,
+    configured_time_zone,
+)
 from coursemetrics.functions.measures import PASS_MARK
 from coursemetrics.functions.privacy import CODE_DIGITS
 from coursemetrics.model import CHARTED_KINDS, KINDS, Kind
@@ -82,14 +89,18 @@ def analyse(options: argparse.Namespace) -> None:
     spark = build_session()
     files = files_in_folder(spark, options.exports, options.course_id)
     store = Store(spark, options.store)
-    _finish(run_analysis(files, store, options.output, _kinds(options), options.pass_mark), store, options.output, options)
+    _finish(
+        run_analysis(files, store, options.output, _kinds(options), options.pass_mark), store, options.output, options
+    )
 
 
 def run(options: argparse.Namespace) -> None:
     """Export and then analyse, all below one output folder."""
     site = _site(options)
     spark = build_session()
-    written = flow.run_flow(*read_export_inputs(spark, options.input), options.output, site, options.waves, options.pass_mark)
+    written = flow.run_flow(
+        *read_export_inputs(spark, options.input), options.output, site, options.waves, options.pass_mark
+    )
     _log_statuses(spark, options.output)
     _finish(written, Store(spark, f"{options.output}/{flow.STORE}"), f"{options.output}/{flow.REPORTS}", options)
 
@@ -100,7 +111,10 @@ def erase(options: argparse.Namespace) -> None:
     spark = build_session()
     store = Store(spark, options.store)
     account = erase_students(store, read_table(spark, options.input, "erasure_requests"), site)
-    _log.info("erased %d rows", *publish_table(account, options.output, "erasure").selectExpr("zeroifnull(sum(rows_erased))").first())
+    _log.info(
+        "erased %d rows",
+        *publish_table(account, options.output, "erasure").selectExpr("zeroifnull(sum(rows_erased))").first(),
+    )
     for folder in store.superseded():
         _log.info("to complete the erasure, delete the earlier copy %s", folder)
 

@@ -39,7 +39,9 @@ def course_status(courses: DataFrame, answers: DataFrame, unanswered: DataFrame)
     counts = evidence.groupBy("course_id").agg(F.count("wsfunction").alias("lacking"), F.count("cmid").alias("modules"))
     return (
         courses.join(counts, "course_id", "left")
-        .withColumn("status", F.expr("CASE WHEN course_id = 0 THEN 'invalid' WHEN lacking > 0 THEN 'rejected' ELSE 'done' END"))
+        .withColumn(
+            "status", F.expr("CASE WHEN course_id = 0 THEN 'invalid' WHEN lacking > 0 THEN 'rejected' ELSE 'done' END")
+        )
         .withColumn("modules", F.expr("if(status = 'done', zeroifnull(modules), 0)"))
         .drop("lacking")
     )

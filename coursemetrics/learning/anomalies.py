@@ -46,7 +46,8 @@ def unusual_attempts(attempts: DataFrame, false_alarm_rate: float = 0.001) -> Da
         F.count("*").alias("n"), *(F.sum(f"{name}_z").alias(f"{name}_sum") for name in _PRIOR_SPREADS)
     )
     deviations = {
-        f"{name}_z": F.expr(f"{name}_z - ({name}_sum - {name}_z) / (n - 1 + {_PRIOR_WEIGHT})") for name in _PRIOR_SPREADS
+        f"{name}_z": F.expr(f"{name}_z - ({name}_sum - {name}_z) / (n - 1 + {_PRIOR_WEIGHT})")
+        for name in _PRIOR_SPREADS
     }
     reason = """
         CASE WHEN pace_z < -2 AND score_z > 1 THEN 'fast_and_high'

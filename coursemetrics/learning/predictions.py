@@ -40,7 +40,9 @@ def predict_assignment_grade(facts: Facts, train_before: int) -> DataFrame:
     )
     examples, features = _with_marks_so_far(examples, facts, ASSIGNMENT, train_before)
     predicted = with_estimate(examples, features, "capped_grade", "estimate", default=PASS_MARK)
-    return predicted.selectExpr(*STUDENT_AT_ACTIVITY, "actual_grade", "least(greatest(estimate, 0), 100) AS predicted_grade")
+    return predicted.selectExpr(
+        *STUDENT_AT_ACTIVITY, "actual_grade", "least(greatest(estimate, 0), 100) AS predicted_grade"
+    )
 
 
 def predict_late_submission(submissions: DataFrame, train_before: int, notice_days: int = 3) -> DataFrame:
@@ -107,7 +109,9 @@ def predict_dropout(facts: Facts, train_before: int, watch_days: int = 28, stay_
         "silence": f"{watch_days} - last_day",
         "behind_class": "greatest(class_last_day - last_day, 0)",
     }
-    predicted = with_probability(lookup(students, classes, ["course_id"]), features, "dropped_out", "dropout_probability")
+    predicted = with_probability(
+        lookup(students, classes, ["course_id"]), features, "dropped_out", "dropout_probability"
+    )
     return predicted.select(*ENROLMENT, "dropped_out", "dropout_probability")
 
 
@@ -126,10 +130,14 @@ def _with_marks_so_far(
 
     marks = actions({marked: facts[marked] for marked in MARKED_KINDS}).where("value IS NOT NULL")
     examples = materialise(examples.withColumn("is_earlier", F.col("time") < train_before))
-    own = {name: value for marked in MARKED_KINDS for name, value in tally(marked.name, f"kind = '{marked.name}'").items()}
+    own = {
+        name: value for marked in MARKED_KINDS for name, value in tally(marked.name, f"kind = '{marked.name}'").items()
+    }
     by_student = with_history(examples, marks, ["anon_user"], own, HOUR)
     by_activity = with_history(
-        examples.select(*STUDENT_AT_ACTIVITY, "time"), marks.where(F.col("kind") == kind.name), ACTIVITY, tally("peers", "true"), HOUR
+        examples.select(
+            *STUDENT_AT_ACTIVITY, "time"
+        ), marks.where(F.col("kind") == kind.name), ACTIVITY, tally("peers", "true"), HOUR
     )
     features = {}
     for name in ["peers", *(marked.name for marked in MARKED_KINDS)]:

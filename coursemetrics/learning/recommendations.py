@@ -44,12 +44,19 @@ def recommend_practice(quiz_attempts: DataFrame, h5p_attempts: DataFrame, top: i
         .join(students.withColumnRenamed("level", "own_level"), ENROLMENT)
         .withColumn("level", F.explode(F.lit(list(LEVELS))))
         .groupBy(*practice, "level")
-        .agg(F.expr("sum(if(level = own_level, lead - usual, 0)) AS gain"), F.expr("count_if(level = own_level) AS evidence"))
-        .withColumn("expected_gain", F.round((F.col("gain") + overall * _PRIOR_WEIGHT) / (F.col("evidence") + _PRIOR_WEIGHT), 3))
+        .agg(
+            F.expr("sum(if(level = own_level, lead - usual, 0)) AS gain"),
+            F.expr("count_if(level = own_level) AS evidence"),
+        )
+        .withColumn(
+            "expected_gain", F.round((F.col("gain") + overall * _PRIOR_WEIGHT) / (F.col("evidence") + _PRIOR_WEIGHT), 3)
+        )
         .where("expected_gain > 0")
         .withColumn("loss", -F.col("expected_gain"))
     )
-    ranked = with_preceding(materialise(helpful), peers, ["loss", "practice_cmid"], magnitude_band("loss"), {"rank": F.lit(1)})
+    ranked = with_preceding(
+        materialise(helpful), peers, ["loss", "practice_cmid"], magnitude_band("loss"), {"rank": F.lit(1)}
+    )
 
     # The best untried practices are among the first ``top + tried``, so no more are looked up.
     tried = h5p_attempts.selectExpr(*ENROLMENT, "cmid AS practice_cmid").distinct()

@@ -33,7 +33,9 @@ def student_segments(facts: Facts, segments: int = 5, restarts: int = 3) -> Data
     points = materialise(students.groupBy(*counts).count().orderBy(*counts)).withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01, maxIter=50).fit(points)
+        return KMeans(
+            k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01, maxIter=50
+        ).fit(points)
 
     models = concurrently(students.sparkSession, fit, range(restarts)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -52,5 +52,7 @@ def _with_joins(keys: list[str], edges: DataFrame, stage: Stage) -> DataFrame:
             return nodes.selectExpr(*node, "low AS component")
         large_star = stage(arcs.where("other > node").join(nodes, node).selectExpr(*keys, "other AS high", "low"))
         lowest = large_star.groupBy(*high).agg(F.min("low").alias("lowest"))
-        small_star = lookup(large_star, lowest, high).selectExpr(*keys, "if(low = lowest, high, low) AS high", "lowest AS low")
+        small_star = lookup(large_star, lowest, high).selectExpr(
+            *keys, "if(low = lowest, high, low) AS high", "lowest AS low"
+        )
         edges = stage(small_star.distinct())

@@ -22,7 +22,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """
     members = materialise(members.select("set", "element").distinct())
     sets = materialise(
-        members.groupBy("set").agg(F.count("*").alias("size"), F.theta_sketch_agg(F.xxhash64("element")).alias("sketch"))
+        members.groupBy("set").agg(
+            F.count("*").alias("size"), F.theta_sketch_agg(F.xxhash64("element")).alias("sketch")
+        )
     )
     ordered = lookup(members, members.groupBy("element").count(), ["element"]).withColumn("hash", F.xxhash64("element"))
     ranked = with_preceding(
@@ -39,14 +41,18 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     smaller = prefixes.where(f"left >= {2 * needed} * size - {_SLACK}").alias("s")
     candidates = (
         smaller.join(prefixes.alias("l"), "element")
-        .where(f"(s.size, s.set) < (l.size, l.set) AND least(s.left, l.left) >= {needed} * (s.size + l.size) - {_SLACK}")
+        .where(
+            f"(s.size, s.set) < (l.size, l.set) AND least(s.left, l.left) >= {needed} * (s.size + l.size) - {_SLACK}"
+        )
         .selectExpr("least(s.set, l.set) AS set_a", "greatest(s.set, l.set) AS set_b")
         .distinct()
     )
     return (
         candidates.join(sets.toDF("set_a", "size_a", "sketch_a"), "set_a")
         .join(sets.toDF("set_b", "size_b", "sketch_b"), "set_b")
-        .withColumn("shared", F.expr("least(theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)), size_a, size_b)"))
+        .withColumn(
+            "shared", F.expr("least(theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)), size_a, size_b)")
+        )
         .selectExpr("set_a", "set_b", "size_a", "size_b", "shared / (size_a + size_b - shared) AS overlap")
         .where(F.col("overlap") >= threshold)
     )

@@ -73,7 +73,11 @@ def request_outcomes(tries: DataFrame, policy: FetchPolicy) -> DataFrame:
     """One row per request sent: how many tries it took, and the good reply if one came."""
     last = parse_tries(tries).withColumn("ok", F.isnull("reason")).where(f"ok OR try_no = {policy.max_tries}")
     return last.selectExpr(
-        *REQUEST_COLUMNS, "try_no AS tries", "ok", "if(ok, response_id, NULL) AS response_id", "if(ok, body, NULL) AS body"
+        *REQUEST_COLUMNS,
+        "try_no AS tries",
+        "ok",
+        "if(ok, response_id, NULL) AS response_id",
+        "if(ok, body, NULL) AS body",
     )
 
 

@@ -116,7 +116,9 @@ def _with_fingerprint(settings: DataFrame, responses: DataFrame, site: Site, kin
 
 
 def _build(
-    courses: DataFrame, responses: DataFrame, run_folder: str, site: Site, kinds: Sequence[Kind], waves: int, stage: Stage
+    courses: DataFrame, responses: DataFrame, run_folder: str, site: Site, kinds: Sequence[
+        Kind
+    ], waves: int, stage: Stage
 ) -> tuple[DataFrame, Facts]:
     """Parse the replies once, write the run's folder, and return the courses' statuses and rows."""
     spark = courses.sparkSession

@@ -88,7 +88,9 @@ def erase_students(store: Store, requests: DataFrame, site: Site) -> DataFrame:
             "erased": matching(before, codes, ["anon_user"]).select("course_id", "anon_user"),
             "after": store.tables[kind].write(without(before, codes, ["anon_user"])).select("course_id"),
         }
-        return union_all(rows.selectExpr("*", f"'{kind.name}' AS kind", f"'{name}' AS stage") for name, rows in stages.items())
+        return union_all(
+            rows.selectExpr("*", f"'{kind.name}' AS kind", f"'{name}' AS stage") for name, rows in stages.items()
+        )
 
     rows = union_all(concurrently(store.spark, erase, KINDS).values())
     return rows.groupBy("kind", "course_id").agg(

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursemetrics.analysis import chart_data, findings
+from coursemetrics.analysis import chart_data, findings, summaries
 from coursemetrics.analysis.rows import all_measured
 from coursemetrics.analysis.statistics import activity_statistics
-from coursemetrics.analysis.summaries import posts_per_author
 from coursemetrics.model import ASSIGNMENT, CHARTED_KINDS, DATABASE, FORUM, H5P, KINDS, MARKED_KINDS, QUIZ, Kind
 from coursemetrics.operators.joins import union_all
 from coursemetrics.plans.analysis import Report, activity_index, run_analysis
@@ -50,6 +49,31 @@ def analyse_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analyse(spark, data_dir, DATABASE)[DATABASE]["summary"]
 
 
+def quiz_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every quiz as it is stored, without taking in files or writing anything."""
+    return summaries.quiz_summary(_statistics(spark, data_dir, QUIZ))
+
+
+def assignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every assignment as it is stored, without taking in files or writing anything."""
+    return summaries.assignment_summary(_statistics(spark, data_dir, ASSIGNMENT))
+
+
+def h5p_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every interactive activity as it is stored, without taking in files or writing anything."""
+    return summaries.h5p_summary(_statistics(spark, data_dir, H5P))
+
+
+def forum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every forum as it is stored, without taking in files or writing anything."""
+    return summaries.forum_summary(_statistics(spark, data_dir, FORUM))
+
+
+def database_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every database activity as it is stored, without taking in files or writing anything."""
+    return summaries.database_summary(_statistics(spark, data_dir, DATABASE))
+
+
 def render_activity_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the captioned charts of every stored activity as SVG files; one row per image."""
     return render_charts(Store(spark, data_dir).read_all(CHARTED_KINDS), new_folder(spark, "charts"))
@@ -92,7 +116,7 @@ def trend_line_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each forum's posts per student to a CSV file, and return them."""
-    counts = materialise(posts_per_author(Store(spark, data_dir).read(FORUM)))
+    counts = materialise(summaries.posts_per_author(Store(spark, data_dir).read(FORUM)))
     with publishing(spark, new_folder(spark, "forums"), "posts_per_user") as draft:
         write_posts_per_user_csv(counts, draft)
     return counts.where("anon_user IS NOT NULL")

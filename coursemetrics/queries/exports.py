@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemetrics.config import Site
-from coursemetrics.model import ASSIGNMENT, DATABASE, FORUM, H5P, KIND_AND_ACTIVITY, KINDS, QUIZ, Kind
 from coursemetrics.exporting.status import course_totals
+from coursemetrics.model import ASSIGNMENT, DATABASE, FORUM, H5P, KIND_AND_ACTIVITY, KINDS, QUIZ, Kind
 from coursemetrics.plans.analysis import all_findings
 from coursemetrics.plans.export import EXPORTS, ExportResult, read_manifest, run_export
 from coursemetrics.plans.flow import run_flow
@@ -53,12 +53,16 @@ def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "export")
     _export(spark, data_dir, output, waves=2, should_stop=lambda wave: wave == 1)
     _export(spark, data_dir, output, waves=2)
-    return control_totals(read_activity_csv(spark, f"{output}/{EXPORTS}", KINDS)).select(*KIND_AND_ACTIVITY, "n_rows", "students")
+    return control_totals(read_activity_csv(spark, f"{output}/{EXPORTS}", KINDS)).select(
+        *KIND_AND_ACTIVITY, "n_rows", "students"
+    )
 
 
 def export_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, analyse the exported files into an empty store, and return the findings."""
-    return all_findings(run_flow(*read_export_inputs(spark, data_dir), new_folder(spark, "flow"), Site.from_environment()))
+    return all_findings(
+        run_flow(*read_export_inputs(spark, data_dir), new_folder(spark, "flow"), Site.from_environment())
+    )
 
 
 def _export(spark: SparkSession, data_dir: str, output: str, **options) -> ExportResult:

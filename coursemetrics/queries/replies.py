@@ -25,6 +25,11 @@ def resolve_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.resolve_selection(_settings(spark, data_dir), _answers(spark, data_dir, [MODULES]))
 
 
+def rejected_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cmids in the settings that an export would skip, for their authors to correct."""
+    return selection.rejected_selection(resolve_selection(spark, data_dir))
+
+
 def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every recorded request to the recording, with retries; land the tries and report each outcome."""
     recording, policy = _responses(spark, data_dir), _rehearsal(spark)
@@ -46,7 +51,9 @@ def fetch_live_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the requests that the export still needs, with how often each has failed."""
     with staging(spark) as stage:
-        return _published(download.missing_requests(*read_export_inputs(spark, data_dir), stage), "requests").drop("params")
+        return _published(
+            download.missing_requests(*read_export_inputs(spark, data_dir), stage), "requests"
+        ).drop("params")
 
 
 def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +95,9 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions that each quiz attempt went through over repeated downloads."""
     with staging(spark) as stage:
-        return _published(downloads.attempt_history(_responses(spark, data_dir), Site.from_environment(), stage), "history")
+        return _published(
+            downloads.attempt_history(_responses(spark, data_dir), Site.from_environment(), stage), "history"
+        )
 
 
 def pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

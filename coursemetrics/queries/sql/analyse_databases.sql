@@ -1,3 +1,3 @@
--- uses: merged_activities
+-- uses: activity_figures
 SELECT course_id, cmid, coalesce(first_title, 'Unknown Database') AS database_name, n_rows AS entries
-FROM merged_activities WHERE kind = 'data'
+FROM activity_figures WHERE kind = 'data' AND with_files

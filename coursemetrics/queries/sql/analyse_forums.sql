@@ -1,8 +1,4 @@
--- uses: merged_rows
-SELECT course_id, cmid, sum(n_rows)::BIGINT AS posts, count(anon_user) AS contributors, @count(own >= 2) AS n_active,
-    @count(own = 1) AS n_single, @round1(@share(own >= 2)) AS active_rate_pct
-FROM (
-    SELECT course_id, cmid, anon_user, count(*) AS n_rows, nullif(count(anon_user), 0) AS own
-    FROM merged_rows WHERE kind = 'forum' GROUP BY ALL
-)
-GROUP BY ALL
+-- uses: activity_figures
+SELECT course_id, cmid, n_rows AS posts, contributors, n_active, n_single,
+    @round1(100 * n_active / nullif(contributors, 0)) AS active_rate_pct
+FROM activity_figures WHERE kind = 'forum' AND with_files

@@ -1,4 +1,4 @@
--- uses: merged_activities
+-- uses: activity_figures
 SELECT course_id, cmid, coalesce(first_title, 'Unknown H5P') AS h5p_name, n_rows AS attempts, n_pass, n_fail,
     pass_rate_pct
-FROM merged_activities WHERE kind = 'h5pactivity'
+FROM activity_figures WHERE kind = 'h5pactivity' AND with_files

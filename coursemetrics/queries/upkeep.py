@@ -58,7 +58,9 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_submissions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the stored submissions, in batches by loading time, into a table of their latest versions."""
     folder = new_folder(spark, "submissions")
-    latest, set_aside = KeyedTable(spark, f"{folder}/latest", upkeep.SUBMISSION), AppendTable(spark, f"{folder}/set_aside")
+    latest, set_aside = KeyedTable(spark, f"{folder}/latest", upkeep.SUBMISSION), AppendTable(
+        spark, f"{folder}/set_aside"
+    )
     for number, batch in enumerate(upkeep.loads(Store(spark, data_dir).read(ASSIGNMENT), batches)):
         upkeep.upsert_submissions(batch, str(number), latest, set_aside)
     return latest.read().select(*upkeep.SUBMISSION, "anon_user", "status", "submitted_unix", "grade", "loaded_at")

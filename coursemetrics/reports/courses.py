@@ -38,7 +38,9 @@ def course_scorecard(facts: Facts) -> DataFrame:
     pass_rate = statistics.pass_rate()
     totals = ["n_rows", "n_values", "n_pass", "total_value", "n_ontime", "n_late"]
     activities = union_all(
-        statistics.activity_statistics(rows, kind).select("kind", "course_id", *totals, rates.get(kind, pass_rate).alias("rate"))
+        statistics.activity_statistics(rows, kind).select(
+            "kind", "course_id", *totals, rates.get(kind, pass_rate).alias("rate")
+        )
         for kind, rows in facts.items()
     )
     students = (
@@ -79,7 +81,9 @@ def score_rollup(facts: Facts) -> DataFrame:
         share_pct(F.when(F.col("scope.kind") != ASSIGNMENT.name, passes("value"))).alias("pass_rate_pct"),
     )
     medians = exact_median(values, ["scope"], "value", "median_value")
-    return totals.join(medians, "scope").select("scope.*", "n", "students", "mean_value", "median_value", "pass_rate_pct")
+    return totals.join(medians, "scope").select(
+        "scope.*", "n", "students", "mean_value", "median_value", "pass_rate_pct"
+    )
 
 
 def weekly_retention(facts: Facts) -> DataFrame:

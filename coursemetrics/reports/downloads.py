@@ -101,7 +101,9 @@ def attempt_history(responses: DataFrame, site: Site, stage: Stage) -> DataFrame
     distinct_tries = stage(tries.dropDuplicates(["request", *RECENCY]))
     replies = stage(with_preceding(distinct_tries, ["request"], RECENCY, hour, {"reply_no": F.lit(1)}))
 
-    listed = replies.selectExpr("request", "reply_no", "posexplode(records)").select("request", "reply_no", "pos", "col.*")
+    listed = replies.selectExpr("request", "reply_no", "posexplode(records)").select(
+        "request", "reply_no", "pos", "col.*"
+    )
     marks = (
         last_per_key(listed, [*attempt, "reply_no"], ["pos"])
         .selectExpr(*attempt, *values, "stack(2, reply_no, 1, reply_no + 1, -1) AS (reply_no, mark)")

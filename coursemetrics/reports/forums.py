@@ -69,7 +69,9 @@ def discussion_response_times(posts: DataFrame) -> DataFrame:
 
 def reply_tree_depth(posts: DataFrame) -> DataFrame:
     """The root and depth of every post and the number of posts below it; null in or under a cycle."""
-    nodes = _distinct_posts(posts).selectExpr(*DISCUSSION, "postid AS node", "coalesce(nullifzero(parentid), postid) AS parent")
+    nodes = _distinct_posts(posts).selectExpr(
+        *DISCUSSION, "postid AS node", "coalesce(nullifzero(parentid), postid) AS parent"
+    )
     return tree_positions(nodes, DISCUSSION).withColumnsRenamed({"node": "postid", "root": "root_postid"})
 
 
@@ -96,7 +98,9 @@ def discussion_circles(posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("partners"))
     )
     members = materialise(
-        connected_components(partnerships, ["course_id"]).withColumnsRenamed({"node": "anon_user", "component": "circle_id"})
+        connected_components(partnerships, ["course_id"]).withColumnsRenamed(
+            {"node": "anon_user", "component": "circle_id"}
+        )
     )
     sizes = members.groupBy("course_id", "circle_id").agg(F.count("*").alias("circle_size"))
     authors = _distinct_posts(posts).where("anon_user IS NOT NULL").select(*ENROLMENT).distinct()

@@ -110,9 +110,12 @@ def _check_layouts(files: DataFrame) -> DataFrame:
             "header": F.transform("header", lambda name: F.when(F.array_contains(expected, name), name)),
         }
     )
-    numeric = {name: sql_type for kind in KINDS for name, sql_type in kind.types.items() if sql_type in ("bigint", "double")}
+    numeric = {
+        name: sql_type for kind in KINDS for name, sql_type in kind.types.items() if sql_type in ("bigint", "double")
+    }
     mistyped = (
-        F.nvl2(f"cell_{name}", F.isnull(as_type(f"cell_{name}", sql_type)), F.lit(False)) for name, sql_type in numeric.items()
+        F.nvl2(f"cell_{name}", F.isnull(as_type(f"cell_{name}", sql_type)), F.lit(False))
+        for name, sql_type in numeric.items()
     )
     return (
         text_rows(described, list(numeric), ["file_id", "cmid", "width", "missing_columns", "extra_columns"])

@@ -75,8 +75,12 @@ def retake_gains(attempts: DataFrame) -> DataFrame:
 def hardest_quizzes(attempts: DataFrame, top: int = 3, min_scored: int = 5) -> DataFrame:
     """Each course's quizzes with the lowest pass rate, beside the rate of the whole course."""
     rate = percentage(F.col("passed"), F.col("scored"))
-    quizzes = attempts.groupBy(*ACTIVITY).agg(F.count("score_pct").alias("scored"), F.count_if(passes()).alias("passed"))
-    courses = quizzes.groupBy("course_id").agg(percentage(F.sum("passed"), F.sum("scored")).alias("course_pass_rate_pct"))
+    quizzes = attempts.groupBy(*ACTIVITY).agg(
+        F.count("score_pct").alias("scored"), F.count_if(passes()).alias("passed")
+    )
+    courses = quizzes.groupBy("course_id").agg(
+        percentage(F.sum("passed"), F.sum("scored")).alias("course_pass_rate_pct")
+    )
     rated = quizzes.where(F.col("scored") >= min_scored).withColumn("pass_rate_pct", rate)
     return (
         top_per_key(rated, ["course_id"], ["pass_rate_pct", F.desc("scored"), "cmid"], top)
@@ -97,7 +101,10 @@ def quiz_limit_breaches(attempts: DataFrame) -> DataFrame:
         attempts.where("anon_user IS NOT NULL AND attemptid IS NOT NULL")
         .selectExpr(*STUDENT_AT_ACTIVITY, "attemptid", *(f"if({name} > 0, {name}, NULL) AS {name}" for name in limits))
         .groupBy(*STUDENT_AT_ACTIVITY, "attemptid")
-        .agg(F.max("attempts_allowed").alias("allowed"), *(F.expr(f"bool_or({test}) AS {name}") for name, test in breaches.items()))
+        .agg(
+            F.max("attempts_allowed").alias("allowed"),
+            *(F.expr(f"bool_or({test}) AS {name}") for name, test in breaches.items()),
+        )
         .groupBy(*STUDENT_AT_ACTIVITY)
         .agg(F.expr("count(*) - max(allowed) AS too_many"), *(F.count_if(name).alias(name) for name in breaches))
         .unpivot(STUDENT_AT_ACTIVITY, [*breaches, "too_many"], "breach", "n_attempts")
@@ -119,7 +126,10 @@ def peak_concurrent_attempts(attempts: DataFrame) -> DataFrame:
     return (
         with_preceding(changes, [], ["time"], period("time", DAY), {"before": F.col("change")})
         .groupBy(utc_date(F.col("time")).alias("start_day"))
-        .agg(F.sum("started").alias("started"), F.expr("max(struct(before + change AS running, -time AS earliness)) AS top"))
+        .agg(
+            F.sum("started").alias("started"),
+            F.expr("max(struct(before + change AS running, -time AS earliness)) AS top"),
+        )
         .where("started > 0")
         .selectExpr("start_day", "started", "top.running AS peak", "-top.earliness AS peak_unix")
     )
@@ -146,5 +156,7 @@ def approx_quiz_quantiles(attempts: DataFrame, accuracy: int = 1000) -> DataFram
             F.count("*").alias("n"),
             F.percentile_approx("value", list(QUANTILES.values()), accuracy).alias("found"),
         )
-        .selectExpr("measure", "grain", "course_id", "n", *(f"found[{n}] AS {name}" for n, name in enumerate(QUANTILES)))
+        .selectExpr(
+            "measure", "grain", "course_id", "n", *(f"found[{n}] AS {name}" for n, name in enumerate(QUANTILES))
+        )
     )

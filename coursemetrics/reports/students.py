@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, all_measured, distinct_actions, first_attempts, scored_attempts
+from coursemetrics.analysis.rows import (
+    STUDENT_AT_ACTIVITY,
+    all_measured,
+    distinct_actions,
+    first_attempts,
+    scored_attempts,
+)
 from coursemetrics.functions import bands
 from coursemetrics.functions.measures import passes
 from coursemetrics.functions.rounding import percentage, share_pct
@@ -14,7 +20,6 @@ from coursemetrics.model import ASSIGNMENT, DATABASE, ENROLMENT, FORUM, H5P, KIN
 from coursemetrics.operators.distribution import magnitude_band
 from coursemetrics.operators.joins import lookup, union_all
 from coursemetrics.operators.ordered import with_preceding, with_session_start
-from coursemetrics.operators.ranking import top_per_key
 from coursemetrics.storage.workspace import materialise
 
 SESSION_GAP_SECONDS = 1800
@@ -144,25 +149,25 @@ def fail_streaks(attempts: DataFrame, min_fails: int = 3) -> DataFrame:
 
     ``attempts`` are scored attempts, one row each. ``alert_unix`` is when a run became long enough.
     """
-    order = ["started_unix", "cmid"]
-    run = [*ENROLMENT, "passes_before"]
     # A run's fails and the pass that ends it have the same number of passes before them.
     numbered = with_preceding(
         attempts.withColumn("passed", passes()),
         ENROLMENT,
-        order,
+        ["started_unix", "cmid"],
         period("started_unix", DAY),
-        {"passes_before": F.col("passed").cast("int")},
+        {"place": F.lit(1), "passes_before": F.col("passed").cast("int")},
     )
-    runs = numbered.groupBy(*run).agg(
-        F.min(F.struct(*order)).alias("first"), F.expr("count_if(NOT passed) AS fails"), F.bool_or("passed").alias("recovered")
-    )
-    alerts = top_per_key(numbered, run, order, min_fails).where(f"place = {min_fails} AND NOT passed")
-    return alerts.join(runs, run).selectExpr(
-        *ENROLMENT,
-        "first.started_unix AS first_unix",
-        "first.cmid AS first_cmid",
-        "started_unix AS alert_unix",
-        "fails",
-        "recovered",
+    # Places are consecutive, so the earliest of each remainder are the run's first few attempts.
+    firsts = ", ".join(f"min(started_unix) FILTER (WHERE place % {min_fails} = {n})" for n in range(min_fails))
+    return (
+        numbered.groupBy(*ENROLMENT, "passes_before")
+        .agg(
+            F.expr("min(started_unix) AS first_unix"),
+            F.expr("min_by(cmid, place) AS first_cmid"),
+            F.expr(f"array_max(array({firsts})) AS alert_unix"),
+            F.expr("count_if(NOT passed) AS fails"),
+            F.expr("bool_or(passed) AS recovered"),
+        )
+        .where(F.col("fails") >= min_fails)
+        .drop("passes_before")
     )

@@ -19,7 +19,9 @@ from coursemetrics.storage.folders import full_uri, open_in_task
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, size, written_at)`` of the files in ``folder`` and in its direct subfolders."""
-    root = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size", "timestamp(NULL) AS written_at")
+    root = spark.range(1, numPartitions=1).selectExpr(
+        "'' AS path", "bigint(NULL) AS size", "timestamp(NULL) AS written_at"
+    )
     descend = partial(_descend, full_uri(spark, folder))
     top_level = root.mapInArrow(descend, root.schema).repartition(shuffle_partitions(spark), "path")
     return top_level.mapInArrow(descend, root.schema).where("size IS NOT NULL")

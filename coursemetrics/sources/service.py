@@ -88,7 +88,9 @@ class HttpService:
 
     def is_reachable(self, policy: FetchPolicy) -> bool:
         """Whether the service answers and accepts the token; worth asking before a large download."""
-        return any(reply.is_good() for reply in _replies(self, policy, {"wsfunction": SITE_INFO_FUNCTION, "params": ""}))
+        return any(
+            reply.is_good() for reply in _replies(self, policy, {"wsfunction": SITE_INFO_FUNCTION, "params": ""})
+        )
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from coursemetrics.functions.times import DAY, HOUR, period
 from coursemetrics.model import ACTIVITY, ENROLMENT, Facts
 from coursemetrics.operators.joins import lookup
 from coursemetrics.reports.students import fail_streaks
-from coursemetrics.streaming.live import LiveTable, summarised, upserted
+from coursemetrics.streaming.live import LiveTable, first_sightings, summarised, upserted
 
 
 def quiz_pass_rates(attempts: DataFrame, folder: str) -> LiveTable:
@@ -31,7 +31,11 @@ def quiz_pass_rates(attempts: DataFrame, folder: str) -> LiveTable:
     def rates(scores: DataFrame) -> DataFrame:
         return (
             scores.groupBy(*ACTIVITY)
-            .agg(F.count("*").alias("attempts"), F.count_if(passes()).alias("n_pass"), F.count_if(~passes()).alias("n_fail"))
+            .agg(
+                F.count("*").alias("attempts"),
+                F.count_if(passes()).alias("n_pass"),
+                F.count_if(~passes()).alias("n_fail"),
+            )
             .withColumn("pass_rate_pct", rounded_percentage(F.col("n_pass"), F.expr("n_pass + n_fail")))
             .withColumn("band", bands.quiz_pass_band(F.col("pass_rate_pct")))
         )
@@ -49,29 +53,29 @@ def hourly_submissions(submissions: DataFrame, folder: str) -> LiveTable:
         submissions.where("submissionid IS NOT NULL AND submitted_unix > 0")
         .withColumn("late", F.explode(F.when(~on_time(), F.lit([False, True])).otherwise(F.lit([False]))))
         .select(*ACTIVITY, "submissionid", "submitted_unix", "late")
-        .dropDuplicates()
     )
-    counts = votes.groupBy("course_id", (period("submitted_unix", HOUR) * HOUR).alias("hour_unix")).agg(
-        F.expr("count_if(NOT late) AS submissions"), F.expr("count_if(late) AS overdue")
+    counts = (
+        first_sightings(votes, votes.columns)
+        .groupBy("course_id", (period("submitted_unix", HOUR) * HOUR).alias("hour_unix"))
+        .agg(F.expr("count_if(NOT late) AS submissions"), F.expr("count_if(late) AS overdue"))
     )
     return upserted(counts, folder, ["course_id", "hour_unix"])
 
 
 def forum_engagement(posts: DataFrame, folder: str) -> LiveTable:
     """Each forum's distinct posts and its split of active and single-post contributors."""
-    per_student = (
-        posts.where("postid IS NOT NULL AND anon_user IS NOT NULL")
-        .select(*STUDENT_AT_ACTIVITY, "postid")
-        .dropDuplicates()
-        .groupBy(*STUDENT_AT_ACTIVITY)
-        .count()
-    )
+    authored = posts.select(*STUDENT_AT_ACTIVITY, "postid").dropna()
+    per_student = first_sightings(authored, authored.columns).groupBy(*STUDENT_AT_ACTIVITY).count()
 
     def engagement(students: DataFrame) -> DataFrame:
         active = F.col("count") >= ACTIVE_POSTS
         return (
             students.groupBy(*ACTIVITY)
-            .agg(F.sum("count").alias("posts"), F.count_if(active).alias("n_active"), F.count_if(~active).alias("n_single"))
+            .agg(
+                F.sum("count").alias("posts"),
+                F.count_if(active).alias("n_active"),
+                F.count_if(~active).alias("n_single"),
+            )
             .withColumn("active_rate_pct", active_rate())
             .withColumn("band", bands.forum_activity_band(F.col("active_rate_pct")))
         )
@@ -82,7 +86,8 @@ def forum_engagement(posts: DataFrame, folder: str) -> LiveTable:
 def fail_alerts(attempts: DataFrame, folder: str, min_fails: int = 3) -> LiveTable:
     """Runs of failed quiz attempts per student and course. A late row can split, extend or withdraw one."""
     attempt = [*STUDENT_AT_ACTIVITY, "started_unix"]
-    return summarised(scored_attempts(attempts), folder, attempt, ENROLMENT, partial(fail_streaks, min_fails=min_fails))
+    streaks = partial(fail_streaks, min_fails=min_fails)
+    return summarised(scored_attempts(attempts), folder, attempt, ENROLMENT, streaks, rereads=True)
 
 
 def inactivity_alerts(facts: Facts, folder: str, silent_days: int = 21) -> LiveTable:
@@ -102,4 +107,4 @@ def inactivity_alerts(facts: Facts, folder: str, silent_days: int = 21) -> LiveT
             .selectExpr(*students.columns, f"(clock - last_unix) DIV {DAY} AS silent_days")
         )
 
-    return summarised(last_seen, folder, ENROLMENT, ["course_id"], alerts)
+    return summarised(last_seen, folder, ENROLMENT, ["course_id"], alerts, rereads=True)

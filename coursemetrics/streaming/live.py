@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemetrics.operators.joins import matching
 from coursemetrics.storage.table import KeyedTable
-from coursemetrics.storage.workspace import new_folder
+from coursemetrics.storage.workspace import new_folder, staging
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,16 @@ class LiveTable:
         return self.read()
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str], lanes: int = 64) -> DataFrame:
+    """Each key's first row, however late its repeats come.
+
+    Streaming deduplication does not combine rows before its shuffle, so a flood of copies is first
+    thinned out in ``lanes`` separate tasks.
+    """
+    salted = stream.withColumn("_lane", F.spark_partition_id() % lanes)
+    return salted.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+
+
 def upserted(changes: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:
     """The table of a streaming aggregate by ``keys``; each batch writes only the changed rows."""
     table = KeyedTable(changes.sparkSession, f"{folder}/table", keys)
@@ -49,18 +60,22 @@ def summarised(
     keys: Sequence[str],
     groups: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
+    rereads: bool = False,
 ) -> LiveTable:
     """A summary, by ``groups``, of a streaming aggregate by the finer ``keys``.
 
     Spark cannot chain two aggregates in update mode. So the first is kept as a table, and each batch
     applies ``summarise`` to the groups that it touched; a group may end up with any number of rows.
+    If ``summarise`` ``rereads`` its input, that is staged first.
     """
     details = KeyedTable(changes.sparkSession, f"{folder}/details", keys)
     table = KeyedTable(changes.sparkSession, f"{folder}/table", groups)
 
     def apply(batch: DataFrame, _: int) -> None:
         touched = details.replace(batch).select(*groups).distinct()
-        table.replace(summarise(matching(details.read(), touched, groups)), cleared=touched)
+        rows = matching(details.read(), touched, groups)
+        with staging(changes.sparkSession) as stage:
+            table.replace(summarise(stage(rows) if rereads else rows), cleared=touched)
 
     return LiveTable(folder, changes, apply, table.read)
 

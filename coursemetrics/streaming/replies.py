@@ -14,7 +14,7 @@ from coursemetrics.sources.entities import scan_quiz_attempts
 from coursemetrics.sources.replies import REQUEST, latest_answers, parse_tries
 from coursemetrics.storage.table import AppendTable, KeyedTable
 from coursemetrics.storage.workspace import staging
-from coursemetrics.streaming.live import LiveTable, summarised
+from coursemetrics.streaming.live import LiveTable, first_sightings, summarised
 
 
 def response_intake(responses: DataFrame, folder: str, site: Site) -> LiveTable:
@@ -24,7 +24,9 @@ def response_intake(responses: DataFrame, folder: str, site: Site) -> LiveTable:
     tries and records of each course and function.
     """
     spark = responses.sparkSession
-    records, quarantine, counts = (AppendTable(spark, f"{folder}/{name}") for name in ("records", "quarantine", "counts"))
+    records, quarantine, counts = (
+        AppendTable(spark, f"{folder}/{name}") for name in ("records", "quarantine", "counts")
+    )
     source = ["course_id", "wsfunction"]
     tries = parse_tries(responses, ENDPOINTS).select(
         "response_id",
@@ -40,7 +42,9 @@ def response_intake(responses: DataFrame, folder: str, site: Site) -> LiveTable:
     def apply(batch: DataFrame, number: int) -> None:
         with staging(spark) as stage:
             fresh = stage(batch)
-            unpacked = fresh.selectExpr("* EXCEPT (reason, message, records)", "posexplode(records) AS (position, record)")
+            unpacked = fresh.selectExpr(
+                "* EXCEPT (reason, message, records)", "posexplode(records) AS (position, record)"
+            )
             records.append(unpacked, number)
             quarantine.append(fresh.where("reason IS NOT NULL").drop("item_id", "records"), number)
             tally = fresh.groupBy(*source).agg(
@@ -55,7 +59,7 @@ def response_intake(responses: DataFrame, folder: str, site: Site) -> LiveTable:
         totals = (F.sum(name).alias(name) for name in ("good_tries", "bad_tries", "n_records"))
         return counts.read().groupBy(*source).agg(*totals, F.max("last_good_at").alias("last_good_at"))
 
-    return LiveTable(folder, tries.dropDuplicates(["response_id", *source]), apply, read)
+    return LiveTable(folder, first_sightings(tries, ["response_id", *source]), apply, read)
 
 
 def attempt_upserts(responses: DataFrame, folder: str, site: Site) -> LiveTable:
@@ -88,7 +92,9 @@ def grading_progress(responses: DataFrame, folder: str) -> LiveTable:
             graded_submissions(answers)
             .withColumn("value", graded_value())
             .groupBy("course_id", F.col("instance").alias("assignid"))
-            .agg(F.count("*").alias("submissions"), F.count("value").alias("graded"), F.avg("value").alias("mean_grade"))
+            .agg(
+                F.count("*").alias("submissions"), F.count("value").alias("graded"), F.avg("value").alias("mean_grade")
+            )
         )
 
     answers = latest_answers(responses, [endpoints.SUBMISSIONS, endpoints.GRADES])

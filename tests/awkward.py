@@ -18,7 +18,21 @@ COURSES = range(1, 13)
 USERS = [0, 1, 1, 1, 2, 3, 4, 5]
 TEXTS = ["Plain", "a,b", 'say "hi"', '""', "two\nlines", "cr\r\nlf", " padded ", "back\\slash", "NA", "null", "=1+1"]
 TEXTS += ["Übung 練習 🧪", "<b>&amp;</b>", "", None]
-GRADES = ["0", "12.50000", "49.5", "50", "71.00000", " 88 ", "1.2e2", "+.5", "-1.00000", "-0.5", "NaN", "Infinity", "1d"]
+GRADES = [
+    "0",
+    "12.50000",
+    "49.5",
+    "50",
+    "71.00000",
+    " 88 ",
+    "1.2e2",
+    "+.5",
+    "-1.00000",
+    "-0.5",
+    "NaN",
+    "Infinity",
+    "1d",
+]
 GRADES += ["7,5", "80%", "1e999", "5\n", "", None]
 SCORES = [0.0, 2.675, 10.0, 33.333, 49.999, 50.0, 50.0, 75.5, 100.0, 100.0, 101.0, 120.0]
 # Around the hour that Berlin repeats when its clocks go back.
@@ -33,9 +47,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "ws_responses": draw.with_repeats([row for course in (*COURSES, 77) for row in draw.replies(course)]),
         "export_files": draw.with_repeats([draw.file(number) for number in range(90)]),
         "erasure_requests": [
-            {"request_id": number, "userid": user, "requested_at": START} for number, user in enumerate([2, 2, 0, None, 404])
+            {"request_id": number, "userid": user, "requested_at": START}
+            for number, user in enumerate([2, 2, 0, None, 404])
         ],
-        **{kind.table: draw.with_repeats([draw.row(kind) for _ in range(1500 if kind is QUIZ else 600)]) for kind in KINDS},
+        **{
+            kind.table: draw.with_repeats([draw.row(kind) for _ in range(1500 if kind is QUIZ else 600)])
+            for kind in KINDS
+        },
     }
 
 
@@ -66,21 +84,35 @@ class _Draw(random.Random):
                         ids = {endpoint.item_parameter: item, endpoint.user_parameter: user, "page": self.randint(0, 1)}
                         pairs = [f"{name}={value}" for name, value in ids.items() if name]
                         yield self.one_try(endpoint, course, "&".join(self.sample(pairs, len(pairs))))
-        yield reply(endpoints.ROSTER, [{"id": 1}], course, "userid=3", wsfunction="core_unknown", http_status=self.choice([200, 500]))
+        yield reply(
+            endpoints.ROSTER,
+            [{"id": 1}],
+            course,
+            "userid=3",
+            wsfunction="core_unknown",
+            http_status=self.choice([200, 500]),
+        )
 
     def one_try(self, endpoint: endpoints.Endpoint, course: int, params: str) -> dict:
         content = self.body(endpoint)
         text = json.dumps(content)
         faults = [{"http_status": None, "error": "timed out", "body": None}, {"http_status": 400}, {"http_status": 399}]
-        faults += [{"body": body} for body in (None, "", text[:-1], text + " x", text + "]", f"{text},{text}", f" {text}\n")]
-        faults += [{"body": json.dumps({"exception": flag, "message": self.choice(["Refusé", 7])})} for flag in ("e", "0", 1, [0])]
+        faults += [
+            {"body": body} for body in (None, "", text[:-1], text + " x", text + "]", f"{text},{text}", f" {text}\n")
+        ]
+        faults += [
+            {"body": json.dumps({"exception": flag, "message": self.choice(["Refusé", 7])})}
+            for flag in ("e", "0", 1, [0])
+        ]
         fault = self.sometimes({}, *faults, rate=0.15)
         return reply(endpoint, content, course, params, 700 * self.randint(0, 3), try_no=self.randint(1, 3), **fault)
 
     def body(self, endpoint: endpoints.Endpoint):
         def records() -> list:
             count = self.randint(12, 24) if endpoint is endpoints.MODULES else self.randint(0, 7)
-            return [self.sometimes(self.record(endpoint), None, 5, "text", [{"id": 1}], {}, rate=0.05) for _ in range(count)]
+            return [
+                self.sometimes(self.record(endpoint), None, 5, "text", [{"id": 1}], {}, rate=0.05) for _ in range(count)
+            ]
 
         outer, *inner = endpoint.path
         listed = records()
@@ -102,7 +134,11 @@ class _Draw(random.Random):
         return {name: self.field(endpoint, name) for name in endpoint.fields if self.random() > 0.05}
 
     def field(self, endpoint: endpoints.Endpoint, name: str):
-        words = {"state": ["finished", "finished", "Finished"], "status": ["submitted", "Submitted", "new"], "grade": GRADES}
+        words = {
+            "state": ["finished", "finished", "Finished"],
+            "status": ["submitted", "Submitted", "new"],
+            "grade": GRADES,
+        }
         match endpoint.fields[name].__name__:
             case "text":
                 return self.sometimes(self.choice(words.get(name, TEXTS)), 5, True, ["x"], rate=0.05)
@@ -116,7 +152,9 @@ class _Draw(random.Random):
         return self.integer(self.choice(REPLY_TIMES[: 2 if name == "timefinish" else 6] if is_time else USERS[:6]))
 
     def integer(self, value: int):
-        return self.sometimes(value, str(value), f"0{value}", f" {value}", "-1", float(value), True, None, "guest", 10**19)
+        return self.sometimes(
+            value, str(value), f"0{value}", f" {value}", "-1", float(value), True, None, "guest", 10**19
+        )
 
     def row(self, kind: Kind) -> dict:
         course = self.choice([1, 1, 1, 2, 3])
@@ -164,11 +202,21 @@ class _Draw(random.Random):
             cells = [self.sometimes(row.get(column), "7.0", "1e2", *GRADES[:-2]) for column in header] + ["surplus"]
             writer.writerow(cells[: self.sometimes(-1, 1, 3, None)])
             text.write(self.sometimes("", line_end))
-        content = self.choice(["", "﻿"]) + self.sometimes(text.getvalue(), text.getvalue().rstrip(), "", line_end + text.getvalue())
+        content = self.choice(["", "\ufeff"]) + self.sometimes(
+            text.getvalue(), text.getvalue().rstrip(), "", line_end + text.getvalue()
+        )
         return {
             "file_id": number,
             "course_id": self.randint(1, 4),
-            "file_name": self.sometimes(name, name.upper(), f"{name}.bak", f"{name}\n", "quiz_.csv", "forum_2_summary.csv", kind.file_name % ("1" * 19)),
+            "file_name": self.sometimes(
+                name,
+                name.upper(),
+                f"{name}.bak",
+                f"{name}\n",
+                "quiz_.csv",
+                "forum_2_summary.csv",
+                kind.file_name % ("1" * 19),
+            ),
             "written_at": START + timedelta(days=self.randint(0, 1)),
             "content": content,
         }

@@ -13,8 +13,17 @@ def settings(course_id: int, **lists: str) -> dict:
 
 def replies(course_id: int) -> list[dict]:
     kinds = ["quiz", "assign", "h5pactivity", "forum", "data"]
-    modules = [{"id": cmid, "modname": kind, "instance": 1, "name": f"Module {cmid}"} for cmid, kind in enumerate(kinds, 11)]
-    attempt = {"id": 1, "attempt": 1, "state": "finished", "timestart": 1760083239, "timefinish": 1760083393, "sumgrades": 5.75}
+    modules = [
+        {"id": cmid, "modname": kind, "instance": 1, "name": f"Module {cmid}"} for cmid, kind in enumerate(kinds, 11)
+    ]
+    attempt = {
+        "id": 1,
+        "attempt": 1,
+        "state": "finished",
+        "timestart": 1760083239,
+        "timefinish": 1760083393,
+        "sumgrades": 5.75,
+    }
     assignment = {"id": 1, "allowsubmissionsfromdate": 1755036000, "duedate": 1755640800, "cutoffdate": 0}
     submission = {"id": 1, "userid": ANNA, "status": "new", "timemodified": 1758005189}
     posts = [
@@ -44,6 +53,10 @@ def replies(course_id: int) -> list[dict]:
         (endpoints.DISCUSSIONS, "forumid=1", {"discussions": [{"id": 1, "discussion": 5}]}),
         (endpoints.POSTS, "discussionid=5", {"posts": posts}),
         (endpoints.DATABASES, courses, {"databases": [{"id": 1, "name": "Collection"}]}),
-        (endpoints.ENTRIES, "databaseid=1", {"entries": [{"id": 1, "userid": BEN, "timecreated": 100, "approved": True}]}),
+        (
+            endpoints.ENTRIES,
+            "databaseid=1",
+            {"entries": [{"id": 1, "userid": BEN, "timecreated": 100, "approved": True}]},
+        ),
     ]
     return [reply(endpoint, content, course_id, params) for endpoint, params, content in answers]

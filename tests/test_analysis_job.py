@@ -62,7 +62,8 @@ def output(spark, tmp_path_factory):
 
 def test_the_quiz_summary_file_is_ordered_like_the_file_names(output):
     assert (output / "quizzes/quizzes_summary.csv").read_text(encoding="utf-8").splitlines() == [
-        "﻿course_id,quiz_name,cmid,attempts,unique_students,mean_score_%,median_score_%,pass_rate_%,mean_duration_min",
+        "\ufeffcourse_id,quiz_name,cmid,attempts,unique_students,"
+        "mean_score_%,median_score_%,pass_rate_%,mean_duration_min",
         "5,Unknown Quiz,10,6,4,48.89,46.67,50.0,11.16",
         "5,Odd count,9,5,4,53.89,52.78,60.0,1.85",
     ]
@@ -86,7 +87,9 @@ def test_chart_data_and_findings_are_written(output):
 
 def test_charts_show_the_data_and_the_finding(output):
     histogram = ElementTree.parse(output / "charts/course_5/quiz_10_score_histogram.svg").getroot()
-    bars = sorted((float(bar.get("x")), float(bar.get("height"))) for bar in histogram.findall(f"{SVG}rect[@class='first']"))
+    bars = sorted(
+        (float(bar.get("x")), float(bar.get("height"))) for bar in histogram.findall(f"{SVG}rect[@class='first']")
+    )
     assert [height / 130 for _, height in bars] == [1, 0, 0, 0, 2, 1, 1, 0, 0, 1]
     texts = [text.text for text in histogram.iter(f"{SVG}text")]
     assert {"Unknown Quiz", "Mean 48.9", "Median 46.7", "Pass mark 50, reached by 50.0%"} <= set(texts)
@@ -142,8 +145,12 @@ def test_the_bands_of_all_findings(spark, request, data):
 
 def test_passing_through_files_changes_no_finding(spark, small_data, tmp_path):
     exported = stated_result(small_data, "exported_rows").to_pylist()
-    as_store = write_tables(tmp_path, **{kind.table: [row for row in exported if row["kind"] == kind.name] for kind in KINDS})
-    assert_rows(exports.export_and_analyse(spark, small_data).drop("message"), rows_of(stated_result(as_store, "finding_bands")))
+    as_store = write_tables(
+        tmp_path, **{kind.table: [row for row in exported if row["kind"] == kind.name] for kind in KINDS}
+    )
+    assert_rows(
+        exports.export_and_analyse(spark, small_data).drop("message"), rows_of(stated_result(as_store, "finding_bands"))
+    )
 
 
 def test_every_finding_has_a_well_formed_chart(spark, awkward_data, tmp_path):
@@ -159,8 +166,12 @@ def test_every_finding_has_a_well_formed_chart(spark, awkward_data, tmp_path):
     }
     index = rows_of(render_charts(Store(spark, awkward_data).read_all(CHARTED_KINDS), str(tmp_path)))
     findings = rows_of(stated_result(awkward_data, "finding_bands"))
-    assert [row[:4] for row in index] == sorted((*activity, chart) for *activity, rule, _ in findings for chart in charts_of_rule[rule])
-    assert {Path(row[4]) for row in index} == {path.relative_to(tmp_path / "charts") for path in tmp_path.rglob("*.svg")}
+    assert [row[:4] for row in index] == sorted(
+        (*activity, chart) for *activity, rule, _ in findings for chart in charts_of_rule[rule]
+    )
+    assert {Path(row[4]) for row in index} == {
+        path.relative_to(tmp_path / "charts") for path in tmp_path.rglob("*.svg")
+    }
     for path in tmp_path.rglob("*.svg"):
         attributes = [value for element in ElementTree.parse(path).iter() for value in element.attrib.values()]
         assert not any(bad in value for value in attributes for bad in ("NaN", "Infinity", "null")), path

@@ -8,8 +8,6 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs
 from urllib.response import addinfourl
 
-import pytest
-
 from coursemetrics import cli
 from coursemetrics.config import TOKEN_VARIABLE
 from coursemetrics.plans.download import run_download, separate_tries
@@ -40,7 +38,9 @@ def test_a_request_is_a_form_post_with_the_token_in_its_body(monkeypatch):
     monkeypatch.setattr(service, "urlopen", answer)
     assert SERVICE.send({"wsfunction": "f", "params": "ids[0]=1&ids[1]=2"}, 1, 60) == Reply(200, '[1, "é"]')
     form = {"ids[0]": "1", "ids[1]": "2", "wstoken": TOKEN, "wsfunction": "f", **service.JSON_FORMAT}
-    assert calls == [("https://courses.invalid" + service.REST_PATH, {name: [value] for name, value in form.items()}, 60)]
+    assert calls == [
+        ("https://courses.invalid" + service.REST_PATH, {name: [value] for name, value in form.items()}, 60)
+    ]
 
 
 def test_the_token_is_kept_out_of_replies_and_messages(monkeypatch):
@@ -84,7 +84,9 @@ def test_requests_are_retried_and_few_are_in_flight(spark):
                 raise ConnectionResetError("dropped")
             return Reply(200, str(under_way))
 
-    requests = frame(spark, "course_id bigint, wsfunction string, params string", [(n, "f", str(n % 5)) for n in range(40)])
+    requests = frame(
+        spark, "course_id bigint, wsfunction string, params string", [(n, "f", str(n % 5)) for n in range(40)]
+    )
     tries = send_requests(requests, Flaky(), HASTY).toArrow().to_pandas()
     assert tries.groupby("course_id").try_no.max().tolist() == [1, 2, 3, 3, 3] * 8
     assert tries.groupby("course_id").body.count().tolist() == [1, 1, 1, 0, 0] * 8
@@ -93,7 +95,9 @@ def test_requests_are_retried_and_few_are_in_flight(spark):
 
 
 def test_sender_and_reader_agree_on_what_a_good_reply_is(spark, awkward_data):
-    tries = parse_tries(read_table(spark, awkward_data, "ws_responses")).select("http_status", "body", "reason").collect()
+    tries = parse_tries(read_table(spark, awkward_data, "ws_responses")).select(
+        "http_status", "body", "reason"
+    ).collect()
     assert all(Reply(status, body).is_good() == (reason is None) for status, body, reason in tries)
 
 
@@ -101,7 +105,7 @@ def test_a_download_asks_for_what_is_needed_once_and_resumes(spark, tmp_path):
     recording = sample_site.replies(1)
     needed = {(row["wsfunction"], row["params"]) for row in recording if str(sample_site.LEFT) not in row["params"]}
     landed = AppendTable(spark, f"{tmp_path}/ws_responses")
-    (tmp_path / "course_settings.csv").write_text(",".join(sample_site.settings(1)) + '\n1,"11, 404",12,14,13,15\n')
+    (tmp_path / "course_settings.csv").write_text(",".join(sample_site.settings(1)) + '\n1,"11, 404",12,13,14,15\n')
 
     def download(replies: list[dict], **options) -> list[tuple]:
         recorded = RecordedService(table(spark, "ws_responses", replies))
@@ -117,9 +121,13 @@ def test_a_download_asks_for_what_is_needed_once_and_resumes(spark, tmp_path):
 
 
 def test_a_rehearsed_download_reaches_the_posts_in_its_third_wave(spark, tmp_path):
-    folder = write_tables(tmp_path, course_settings=[sample_site.settings(n) for n in (0, 1, 2)], ws_responses=sample_site.replies(1))
+    folder = write_tables(
+        tmp_path, course_settings=[sample_site.settings(n) for n in (0, 1, 2)], ws_responses=sample_site.replies(1)
+    )
     waves = queries.fetch_live_courses(spark, folder).groupBy("course_id", "wave").sum("requests", "tries", "answered")
-    assert_rows(waves, [(1, "lists", 5, 5, 5), (1, "records", 10, 10, 10), (1, "posts", 1, 1, 1), (2, "lists", 5, 15, 0)])
+    assert_rows(
+        waves, [(1, "lists", 5, 5, 5), (1, "records", 10, 10, 10), (1, "posts", 1, 1, 1), (2, "lists", 5, 15, 0)]
+    )
 
 
 def test_every_try_is_either_good_or_quarantined(spark, awkward_data, tmp_path):

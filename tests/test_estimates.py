@@ -47,7 +47,10 @@ def test_active_students_are_within_five_percent(spark, data):
         students[kind, time // 86400].add(student)
         students["all", time // 86400].add(student)
     found = reports.approx_active_students(spark, data)
-    estimates = {(kind, day): rest for kind, day, *rest in rows_of(found.selectExpr("kind", "unix_date(active_day)", *found.columns[2:]))}
+    estimates = {
+        (kind, day): rest
+        for kind, day, *rest in rows_of(found.selectExpr("kind", "unix_date(active_day)", *found.columns[2:]))
+    }
     assert estimates.keys() == students.keys()
     for (kind, day), counts in estimates.items():
         exact = [len(set().union(*(students.get((kind, day - age), ()) for age in range(span)))) for span in (1, 7, 28)]
@@ -56,7 +59,9 @@ def test_active_students_are_within_five_percent(spark, data):
 
 def test_quantiles_are_within_one_percent_in_rank(spark, data):
     values = defaultdict(list)
-    for course, score, minutes in rows_of(run_sql(data, "SELECT course_id, score_pct, duration_minutes FROM stored_quiz_attempts")):
+    for course, score, minutes in rows_of(
+        run_sql(data, "SELECT course_id, score_pct, duration_minutes FROM stored_quiz_attempts")
+    ):
         for grain in (("course", course), ("site", None)):
             if score is not None:
                 values["score_pct", *grain].append(score)
@@ -74,7 +79,9 @@ def test_quantiles_are_within_one_percent_in_rank(spark, data):
 
 def test_course_overlap_finds_every_pair(spark, data):
     sets = defaultdict(set)
-    for course, student in rows_of(run_sql(data, "SELECT course_id, anon_user FROM stored_quiz_attempts WHERE anon_user IS NOT NULL")):
+    for course, student in rows_of(
+        run_sql(data, "SELECT course_id, anon_user FROM stored_quiz_attempts WHERE anon_user IS NOT NULL")
+    ):
         sets[course].add(student)
     assert_rows(reports.approx_course_overlap(spark, data), brute_force.similar_pairs(sets, 0.5))
 
@@ -88,5 +95,7 @@ def test_scatter_sample_is_a_fair_part_of_the_points(spark, data):
     for quiz, whole in points.to_pandas().groupby(["course_id", "cmid"]):
         assert len(drawn[quiz]) == min(len(whole), 200)
         for axis in ("duration_minutes", "score_pct"):
-            shares = [np.searchsorted(np.sort(part[axis]), whole[axis], "right") / len(part) for part in (whole, drawn[quiz])]
+            shares = [
+                np.searchsorted(np.sort(part[axis]), whole[axis], "right") / len(part) for part in (whole, drawn[quiz])
+            ]
             assert np.abs(shares[0] - shares[1]).max() <= 0.2

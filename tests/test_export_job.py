@@ -33,7 +33,9 @@ def output(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("flow")
     replies = [row for course in (1, 2, 3) for row in sample_site.replies(course)]
     for row in replies:
-        if (row["course_id"], row["wsfunction"]) == (2, endpoints.ROSTER.function) or (row["course_id"] == 3 and str(BEN) in row["params"]):
+        if (row["course_id"], row["wsfunction"]) == (2, endpoints.ROSTER.function) or (
+            row["course_id"] == 3 and str(BEN) in row["params"]
+        ):
             row["http_status"] = 503
     settings = [sample_site.settings(1, quiz_cmids="11, 12, 404"), *map(sample_site.settings, (0, 2, 3))]
     tables = write_tables(folder / "in", course_settings=settings, ws_responses=replies)
@@ -57,7 +59,10 @@ def test_a_quiz_file_lists_the_enrolled_users_in_roster_order(output):
 
 def test_grades_stay_text_and_posts_are_counted_per_user(output):
     assert lines(output / "exports/course_1/assign_12.csv")[1].endswith(",2969189,824.775,-1.00000")
-    assert lines(output / "exports/course_1/forum_14_summary.csv") == ["anon_user,posts", *sorted([f"{code(ANNA)},2", f"{code(BEN)},1"])]
+    assert lines(output / "exports/course_1/forum_14_summary.csv") == [
+        "anon_user,posts",
+        *sorted([f"{code(ANNA)},2", f"{code(BEN)},1"]),
+    ]
 
 
 def test_the_manifest_has_every_course_and_file(output):
@@ -86,7 +91,9 @@ def test_bad_tries_are_quarantined(output):
 def test_nothing_personal_is_in_any_output(output):
     private = re.compile(rf"\b({ANNA}|{BEN}|{LEFT})\b|Example|private words|{SITE.salt}")
     for path in (output / name for name in files_below(output)):
-        text = str(pq.ParquetFile(path).read().to_pylist()) if path.suffix == ".parquet" else path.read_text(errors="replace")
+        text = str(
+            pq.ParquetFile(path).read().to_pylist()
+        ) if path.suffix == ".parquet" else path.read_text(errors="replace")
         assert not private.search(text), path
 
 
@@ -119,7 +126,10 @@ def test_a_stopped_export_is_finished_and_a_later_one_redoes_only_what_changed(s
     settings[0]["data_cmids"] = ""
     replies.append(reply(endpoints.ENTRIES, {"entries": [{"id": 8}, {"id": 9}]}, 2, "databaseid=1", minute=5))
     refreshed = export()
-    assert {name for name, _ in finished.items() - refreshed.items()} == {"course_1/data_15.csv", "course_2/data_15.csv"}
+    assert {name for name, _ in finished.items() - refreshed.items()} == {
+        "course_1/data_15.csv",
+        "course_2/data_15.csv",
+    }
     assert "course_1/data_15.csv" not in refreshed
     assert len(lines(tmp_path / "exports/course_2/data_15.csv")) == 3
 

@@ -52,7 +52,9 @@ def test_codes(apply):
     assert apply(Site(SITE.salt, code_digits=4).code(A), "a bigint", [101]) == ["u_57f5"]
 
 
-@pytest.mark.parametrize("settings", [{"salt": ""}, {"salt": "s", "time_zone": "Mars/Olympus"}, {"salt": "s", "code_digits": 0}])
+@pytest.mark.parametrize(
+    "settings", [{"salt": ""}, {"salt": "s", "time_zone": "Mars/Olympus"}, {"salt": "s", "code_digits": 0}]
+)
 def test_unusable_site_settings_are_refused(settings):
     with pytest.raises(SettingError):
         Site(**settings)
@@ -76,7 +78,9 @@ def test_local_text_follows_summer_time(apply):
 
 def test_an_unfinished_attempt_has_a_negative_duration_unless_asked_otherwise(apply):
     rows = [(1700000000, 0), (-5, 2**63 - 1)]
-    assert apply(measures.in_minutes(measures.duration_seconds(A, B)), "a bigint, b bigint", rows) == [-28333333.333, None]
+    assert apply(
+        measures.in_minutes(measures.duration_seconds(A, B)), "a bigint, b bigint", rows
+    ) == [-28333333.333, None]
     assert apply(measures.duration_seconds(A, B, zero_is_missing=True), "a bigint, b bigint", rows) == [None, None]
 
 
@@ -86,7 +90,9 @@ def test_percentages_are_not_clamped(apply):
 
 
 def test_zero_counts_as_not_set(apply):
-    assert apply(measures.first_set(A, B), "a bigint, b bigint", [(3, 7), (0, 7), (None, 0), (0, None)]) == [3, 7, 0, None]
+    assert apply(
+        measures.first_set(A, B), "a bigint, b bigint", [(3, 7), (0, 7), (None, 0), (0, None)]
+    ) == [3, 7, 0, None]
 
 
 def test_meeting_a_deadline_exactly_is_on_time(apply):
@@ -145,7 +151,7 @@ def test_splitting_csv_agrees_with_python_even_on_malformed_text(apply):
     expected = [[row for row in csv.reader(io.StringIO(text, newline="")) if row] for text in texts]
     cells = F.transform(split_records(A), split_cells)
     assert apply(cells, "a string", texts) == expected
-    assert apply(cells, "a string", ["﻿" + text for text in texts]) == expected
+    assert apply(cells, "a string", ["\ufeff" + text for text in texts]) == expected
 
 
 def test_a_very_long_cell_survives_writing_and_reading(apply):

@@ -15,7 +15,7 @@ from coursemetrics.queries.models import TRAIN_BEFORE
 from coursemetrics.storage.store import Store
 from tests.brute_force import area_under_curve
 from tests.building import stored
-from tests.comparing import assert_rows, rows_of, run_sql, stated_result
+from tests.comparing import assert_rows, rows_of, stated_result
 
 DAY = 86400
 
@@ -43,7 +43,9 @@ def test_held_out_grades_beat_the_training_mean(spark, large_data):
     grades = result.to_pandas()
     assert grades.predicted_grade.between(0, 100).all()
     training_mean = work.actual_grade[work.moment < TRAIN_BEFORE].mean()
-    model_error, plain_error = (((grades.actual_grade - guess) ** 2).mean() ** 0.5 for guess in (grades.predicted_grade, training_mean))
+    model_error, plain_error = (
+        ((grades.actual_grade - guess) ** 2).mean() ** 0.5 for guess in (grades.predicted_grade, training_mean)
+    )
     assert model_error <= 0.97 * plain_error
 
 
@@ -75,7 +77,12 @@ def test_a_quiz_prediction_ignores_its_own_and_later_scores(spark, small_data):
     moment = TRAIN_BEFORE + 60 * DAY
 
     def predicted(score: float) -> float:
-        rows = [(1, "a", moment - DAY, 70.0), (2, "a", moment, score), (2, "b", moment, score), (3, "a", moment + 1, score)]
+        rows = [
+            (1, "a", moment - DAY, 70.0),
+            (2, "a", moment, score),
+            (2, "b", moment, score),
+            (3, "a", moment + 1, score),
+        ]
         attempts = facts[QUIZ].unionByName(stored(spark, QUIZ, "cmid anon_user started_unix score_pct", rows))
         result = predictions.predict_quiz_pass(facts | {QUIZ: attempts}, TRAIN_BEFORE)
         return result.where("cmid = 2 AND anon_user = 'a'").first().pass_probability
@@ -85,15 +92,21 @@ def test_a_quiz_prediction_ignores_its_own_and_later_scores(spark, small_data):
 
 def test_a_lateness_prediction_ignores_work_already_handed_in_for_that_assignment(spark, small_data):
     due = TRAIN_BEFORE + 60 * DAY
-    added = stored(spark, ASSIGNMENT, "anon_user submitted_unix duedate", [("early", due - 9 * DAY, due), ("late", due + 1, due)])
-    result = predictions.predict_late_submission(Store(spark, small_data).read(ASSIGNMENT).unionByName(added), TRAIN_BEFORE)
+    added = stored(
+        spark, ASSIGNMENT, "anon_user submitted_unix duedate", [("early", due - 9 * DAY, due), ("late", due + 1, due)]
+    )
+    result = predictions.predict_late_submission(
+        Store(spark, small_data).read(ASSIGNMENT).unionByName(added), TRAIN_BEFORE
+    )
     early, late = result.where(F.col("anon_user").isin("early", "late")).select("late_probability").collect()
     assert early == late
 
 
 def test_segments_explain_half_of_the_variance(spark, large_data):
     students = models.student_segments(spark, large_data).toArrow().to_pandas().set_index("anon_user").sort_index()
-    counts = stated_result(large_data, "actions").to_pandas().groupby(["anon_user", "kind"]).size().unstack(fill_value=0)
+    counts = stated_result(
+        large_data, "actions"
+    ).to_pandas().groupby(["anon_user", "kind"]).size().unstack(fill_value=0)
     np.testing.assert_array_equal(students.iloc[:, :5], counts[[kind.name for kind in KINDS]])
     points = np.log1p(counts).apply(lambda axis: (axis - axis.mean()) / axis.std(ddof=0))
     centres = points.groupby(students.segment).mean()
@@ -111,8 +124,15 @@ def test_planted_oddities_are_flagged_and_a_habitually_quick_student_is_not(spar
         for student in range(40)
     ]
     planted = [(1, "s1", 200, 0.5, 100.0), (2, "s2", 200, 900.0, 50.0)]
-    unusable = [(1, None, 300, 0.1, 100.0), (1, "s3", 300, -2.9e7, 0.0), (1, "s3", 400, 5.0, None), (99, "s3", 100, 1.0, 1.0)]
-    attempts = stored(spark, QUIZ, "cmid anon_user started_unix duration_minutes score_pct", usual + planted * 2 + unusable)
+    unusable = [
+        (1, None, 300, 0.1, 100.0),
+        (1, "s3", 300, -2.9e7, 0.0),
+        (1, "s3", 400, 5.0, None),
+        (99, "s3", 100, 1.0, 1.0),
+    ]
+    attempts = stored(
+        spark, QUIZ, "cmid anon_user started_unix duration_minutes score_pct", usual + planted * 2 + unusable
+    )
     flagged = unusual_attempts(attempts).select("cmid", "anon_user", "started_unix", "reason")
     assert_rows(flagged, [(1, "s1", 200, "fast_and_high"), (2, "s2", 200, "slow")])
 
@@ -120,13 +140,20 @@ def test_planted_oddities_are_flagged_and_a_habitually_quick_student_is_not(spar
 def test_the_practice_that_helped_is_recommended_to_those_who_have_not_tried_it(spark):
     second_score = {10: 90.0, 11: 40.0, 12: 75.0, None: 50.0}
     students = [(f"{practice}-{number}", practice) for practice in second_score for number in range(8)]
-    tries = [(1, name, 100, 50.0) for name, _ in students] + [(2, name, 300, second_score[practice]) for name, practice in students]
+    tries = [(1, name, 100, 50.0) for name, _ in students] + [
+        (2, name, 300, second_score[practice]) for name, practice in students
+    ]
     practices = [(practice, name, 200, 70.0) for name, practice in students if practice] + [(13, None, 200, 70.0)]
     columns = "cmid anon_user started_unix score_pct"
     result = recommend_practice(stored(spark, QUIZ, columns, tries * 2), stored(spark, H5P, columns, practices), top=1)
-    assert_rows(result.select("anon_user", "practice_cmid"), [(name, 12 if practice == 10 else 10) for name, practice in students])
+    assert_rows(
+        result.select("anon_user", "practice_cmid"),
+        [(name, 12 if practice == 10 else 10) for name, practice in students],
+    )
 
 
-@pytest.mark.parametrize("query", [models.student_segments, models.unusual_attempts, models.recommend_practice, models.predict_dropout])
+@pytest.mark.parametrize(
+    "query", [models.student_segments, models.unusual_attempts, models.recommend_practice, models.predict_dropout]
+)
 def test_an_empty_store_gives_an_empty_result(spark, empty_data, query):
     assert query(spark, empty_data).count() == 0

@@ -28,7 +28,12 @@ both_ways = pytest.mark.parametrize("max_rows", [10, 10_000])
 @pytest.fixture(scope="module")
 def groups():
     draw = random.Random(0)
-    styles = [lambda: draw.gauss(0, 100), lambda: 50 + draw.random() / 1000, lambda: draw.randint(-3, 10) / 10, lambda: 5.0]
+    styles = [
+        lambda: draw.gauss(0, 100),
+        lambda: 50 + draw.random() / 1000,
+        lambda: draw.randint(-3, 10) / 10,
+        lambda: 5.0,
+    ]
     return {key: [styles[key % 4]() for _ in range(draw.randint(1, 30))] for key in range(400)}
 
 
@@ -54,7 +59,9 @@ def test_histogram_equals_numpy(groups, values, bins):
 
 
 def test_last_per_key_takes_the_whole_last_row(spark):
-    rows = frame(spark, "key int, place int, grade string", [(1, 1, "80"), (1, 2, None), (None, 1, "a"), (None, None, "b")])
+    rows = frame(
+        spark, "key int, place int, grade string", [(1, 1, "80"), (1, 2, None), (None, 1, "a"), (None, None, "b")]
+    )
     assert_rows(last_per_key(rows, ["key"], ["place"], n=F.count("*")), [(1, 2, None, 2), (None, 1, "a", 2)])
 
 
@@ -81,7 +88,9 @@ def test_with_preceding_carries_across_segments(spark):
     expected = []
     for key, time, _ in rows:
         earlier = [row for row in rows if row[0] == key and row[1] < time]
-        expected.append((key, time, sum(x or 0 for *_, x in earlier), max((t for _, t, x in earlier if x == 5), default=None)))
+        expected.append(
+            (key, time, sum(x or 0 for *_, x in earlier), max((t for _, t, x in earlier if x == 5), default=None))
+        )
     assert_rows(result.select("key", "time", "total", "five.time"), expected)
 
 
@@ -112,7 +121,9 @@ def test_sampling_gives_every_copy_the_same_chance(spark):
 def test_similar_sets_misses_no_pair(spark, threshold):
     draw = random.Random(2)
     sets = {number: {"common", *map(str, draw.sample(range(14), draw.randint(0, 10)))} for number in range(80)}
-    members = frame(spark, "set bigint, element string", [(number, element) for number in sets for element in sets[number]] * 2)
+    members = frame(
+        spark, "set bigint, element string", [(number, element) for number in sets for element in sets[number]] * 2
+    )
     assert_rows(similar_sets(members, threshold), brute_force.similar_pairs(sets, threshold))
 
 
@@ -128,7 +139,11 @@ def test_tree_positions(spark, max_rows):
     bush = {node: draw.randint(1, node - 1) for node in range(34, 80)}
     cycles = {100: 101, 101: 100, 102: 100, 110: 111, 111: 112, 112: 110, 120: 120, 121: 120}
     forests = {1: chain | bush | cycles, 2: {1: 1, 2: 1, 3: 50}}
-    nodes = frame(spark, "key bigint, node bigint, parent bigint", [(key, *link) for key in forests for link in forests[key].items()])
+    nodes = frame(
+        spark,
+        "key bigint, node bigint, parent bigint",
+        [(key, *link) for key in forests for link in forests[key].items()],
+    )
     expected = [(key, *row) for key, parents in forests.items() for row in brute_force.tree_positions(parents)]
     assert_rows(tree_positions(nodes, ["key"], max_rows), expected)
 
@@ -149,5 +164,12 @@ def test_connected_components(spark, max_rows):
     names = [f"n{number:02d}" for number in range(60)]
     random.Random(5).shuffle(names)
     parts = [(1, names[:40]), (1, [*names[40:58], names[40]]), (1, names[58:]), (2, names[38:42])]
-    edges = frame(spark, "key bigint, source string, target string", [(key, *pair) for key, part in parts for pair in itertools.pairwise(part)])
-    assert_rows(connected_components(edges, ["key"], max_rows), [(key, node, min(part)) for key, part in parts for node in set(part)])
+    edges = frame(
+        spark,
+        "key bigint, source string, target string",
+        [(key, *pair) for key, part in parts for pair in itertools.pairwise(part)],
+    )
+    assert_rows(
+        connected_components(edges, ["key"], max_rows),
+        [(key, node, min(part)) for key, part in parts for node in set(part)],
+    )

@@ -35,7 +35,9 @@ def cluster_like(spark):
 
 
 def test_a_lookup_between_aggregates_lets_a_hot_key_be_split(cluster_like):
-    rows = cluster_like.range(0, 300_000, 1, 8).selectExpr("nullif(if(id % 3 = 0, 0, id % 1000), -1) AS key", "hash(id) AS x")
+    rows = cluster_like.range(0, 300_000, 1, 8).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id % 1000), -1) AS key", "hash(id) AS x"
+    )
     means = rows.groupBy("key").agg(F.avg("x").alias("mean"))
     result = lookup(rows, means, ["key"]).groupBy("key").agg(F.expr("count_if(x > mean)"))
     result.collect()
@@ -61,7 +63,9 @@ def test_a_lookup_between_aggregates_lets_a_hot_key_be_split(cluster_like):
     ],
 )
 def test_reports_stay_in_the_jvm_and_force_no_broadcast(cluster_like, small_data, name):
-    assert not re.search("Python|Arrow|Pandas|Cartesian|Broadcast|SinglePartition", plan_of(QUERIES[name](cluster_like, small_data)))
+    assert not re.search(
+        "Python|Arrow|Pandas|Cartesian|Broadcast|SinglePartition", plan_of(QUERIES[name](cluster_like, small_data))
+    )
 
 
 @pytest.mark.parametrize("name", ["hardest_quizzes", "scatter_sample", "discussion_response_times"])
@@ -70,7 +74,9 @@ def test_top_rows_are_picked_before_the_shuffle(cluster_like, small_data, name):
 
 
 def test_unused_statistics_are_not_computed(spark, small_data):
-    assert columns_read(QUERIES["time_score_trend"](spark, small_data)) == [{"course_id", "cmid", "duration_minutes", "score_pct"}]
+    assert columns_read(QUERIES["time_score_trend"](spark, small_data)) == [
+        {"course_id", "cmid", "duration_minutes", "score_pct"}
+    ]
     assert len(columns_read(QUERIES["split_shares"](spark, small_data))) == 4
 
 

@@ -96,7 +96,9 @@ def test_every_value_survives_the_round_trip_through_csv(spark, tmp_path, awkwar
 @pytest.mark.parametrize("block_bytes", [5, 64, 1 << 20])
 def test_reading_in_blocks_finds_the_same_rows(spark, tmp_path, block_bytes):
     draw = random.Random(0)
-    subjects = ["".join(draw.choices(["é", "🧪", ",", '"', "\n", "\n\n", "word"], k=draw.randint(1, 30))) for _ in range(60)]
+    subjects = [
+        "".join(draw.choices(["é", "🧪", ",", '"', "\n", "\n\n", "word"], k=draw.randint(1, 30))) for _ in range(60)
+    ]
     (tmp_path / "course_7").mkdir()
     for cmid, line_end in enumerate(["\n", "\r\n"]):
         with open(tmp_path / f"course_7/forum_{cmid}_posts.csv", "w", encoding="utf-8-sig", newline="") as file:

@@ -32,7 +32,9 @@ def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, awkward_d
     (tmp_path / "arrivals").mkdir()
     for half in (0, 1):
         pq.write_table(rows[half::2], tmp_path / f"arrivals/{half}.parquet")
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/arrivals")
+    stream = spark.readStream.schema(
+        spark.read.parquet(path).schema
+    ).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/arrivals")
     live = job(stream, f"{tmp_path}/live")
 
     def write_and_crash(batch, number):
@@ -65,7 +67,9 @@ def test_intake_unpacks_records_with_codes_for_user_ids(spark, tmp_path):
 
     records = AppendTable(spark, f"{tmp_path}/records").read()
     roster = records.where(records.wsfunction == endpoints.ROSTER.function).select("position", "record")
-    assert_rows(roster, [(place, f'{{"id":"{code(user)}"}}') for place, user in enumerate([sample_site.BEN, sample_site.ANNA])])
+    assert_rows(
+        roster, [(place, f'{{"id":"{code(user)}"}}') for place, user in enumerate([sample_site.BEN, sample_site.ANNA])]
+    )
     assert not any(str(user) in str(rows_of(records)) for user in (sample_site.ANNA, sample_site.BEN))
     quarantine = AppendTable(spark, f"{tmp_path}/quarantine").read()
     assert_rows(quarantine.select("reason", "anon_user"), [("bad_json", code(sample_site.BEN))])

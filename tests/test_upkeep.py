@@ -15,7 +15,9 @@ from tests.comparing import assert_rows, assert_same_table, rows_of, stated_resu
 
 def test_loads_may_come_twice_and_in_any_order(spark, awkward_data, tmp_path):
     submissions = Store(spark, awkward_data).read(ASSIGNMENT)
-    latest, set_aside = KeyedTable(spark, f"{tmp_path}/latest", upkeep.SUBMISSION), AppendTable(spark, f"{tmp_path}/aside")
+    latest, set_aside = KeyedTable(spark, f"{tmp_path}/latest", upkeep.SUBMISSION), AppendTable(
+        spark, f"{tmp_path}/aside"
+    )
     batches = upkeep.loads(submissions, 3)
     for number in (2, 0, 2, 1):
         upkeep.upsert_submissions(batches[number], str(number), latest, set_aside)
