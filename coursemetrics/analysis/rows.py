@@ -21,6 +21,8 @@ from coursemetrics.operators.columns import conform_columns
 from coursemetrics.operators.joins import union_all
 
 STUDENT_AT_ACTIVITY = [*ACTIVITY, "anon_user"]
+# Rows that agree in these columns record the same action.
+ACTION = [*KIND_AND_ACTIVITY, "anon_user", "time"]
 
 
 def analysed_columns(rows: DataFrame, kind: Kind) -> DataFrame:
@@ -62,7 +64,7 @@ def actions(facts: Facts) -> DataFrame:
 
 
 def distinct_actions(facts: Facts) -> DataFrame:
-    return actions(facts).select(*KIND_AND_ACTIVITY, "anon_user", "time").distinct()
+    return actions(facts).select(*ACTION).distinct()
 
 
 def scored_attempts(attempts: DataFrame) -> DataFrame:

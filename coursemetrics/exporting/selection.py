@@ -25,7 +25,7 @@ def select_activities(settings: DataFrame, kinds: Sequence[Kind] = KINDS) -> Dat
     return (
         filled_in(settings)
         .selectExpr("course_id", f"stack({len(kinds)}, {lists}) AS (kind, cmids)")
-        .select("course_id", "kind", F.posexplode(as_id_list("cmids")).alias("position", "cmid"))
+        .selectExpr("course_id", "kind", f"posexplode({as_id_list('cmids')}) AS (position, cmid)")
         .groupBy("course_id", "kind", "cmid")
         .agg((F.max("position") + 1).alias("list_position"))
     )

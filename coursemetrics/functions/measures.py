@@ -52,7 +52,7 @@ def score_pct(score: Column | str, full_marks: Column | str) -> Column:
 
 def graded_value(column: str = "grade") -> Column:
     """A grade text as a double; null for the "not graded" marker -1 and any other negative."""
-    return as_number(column, negatives=False)
+    return F.expr(as_number(column, negatives=False))
 
 
 def passes(column: str = "score_pct", pass_mark: float = PASS_MARK) -> Column:

@@ -1,57 +1,53 @@
 """Typed values from hand-edited text. Anything that does not fit gives null, never an error.
 
-Each function takes the name of a text column. A pattern decides before Spark's cast does, since
-the cast also accepts ``NaN``, ``Infinity`` and ``1d``.
+A pattern decides before Spark's cast does, since the cast also accepts ``NaN``, ``Infinity`` and
+``1d``. Like those in ``json_fields`` the readers map SQL text to SQL text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _NUMBER = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 # Nearly all cells have one of these plain forms, which need no further check.
-_PLAIN_NUMBER = r"^[0-9]{1,18}+\.?+[0-9]*+\z"
+_PLAIN_NUMBER = r"^[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
 _PLAIN_WHOLE = r"^-?+[0-9]{1,18}+(?:\.0*+)?+\z"
 
 
-def as_number(column: str, negatives: bool = True) -> Column:
+def as_number(text: str, negatives: bool = True) -> str:
     """A finite decimal with optional sign, point and exponent, as a double."""
-    value = f"try_cast(`{column}` AS double)"
+    value = f"try_cast({text} AS double)"
     high_enough = "> double('-Infinity')" if negatives else ">= 0"
-    return F.expr(f"""
-        CASE WHEN `{column}` RLIKE r'{_PLAIN_NUMBER}' THEN {value}
-             WHEN `{column}` RLIKE r'{_NUMBER}' AND {value} {high_enough} AND {value} < double('Infinity') THEN {value}
-        END""")
+    return f"""
+        CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {value}
+             WHEN {text} RLIKE r'{_NUMBER}' AND {value} {high_enough} AND {value} < double('Infinity') THEN {value}
+        END"""
 
 
-def as_whole_number(column: str) -> Column:
+def as_whole_number(text: str) -> str:
     """A number without a fraction that fits a bigint; ``7.0`` is 7."""
-    exact = f"try_cast(`{column}` AS decimal(38, 19))"
-    return F.expr(f"""
-        CASE WHEN `{column}` RLIKE r'{_PLAIN_WHOLE}' THEN bigint(substring_index(`{column}`, '.', 1))
-             WHEN `{column}` RLIKE r'{_NUMBER}' AND {exact} % 1 = 0
-                  AND try_cast(`{column}` AS double) % 1 = 0 THEN try_cast({exact} AS bigint)
-        END""")
+    exact = f"try_cast({text} AS decimal(38, 19))"
+    return f"""
+        CASE WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN bigint(substring_index({text}, '.', 1))
+             WHEN {text} RLIKE r'{_NUMBER}' AND {exact} % 1 = 0 AND try_cast({text} AS double) % 1 = 0
+             THEN try_cast({exact} AS bigint)
+        END"""
 
 
-def as_flag(column: str) -> Column:
+def as_flag(text: str) -> str:
     """``true`` or ``false`` in any case, or 1 or 0."""
-    return F.expr(f"""
-        CASE WHEN lower(trim(`{column}`)) IN ('true', '1') THEN true
-             WHEN lower(trim(`{column}`)) IN ('false', '0') THEN false
-        END""")
+    return f"""
+        CASE WHEN lower(trim({text})) IN ('true', '1') THEN true
+             WHEN lower(trim({text})) IN ('false', '0') THEN false
+        END"""
 
 
-def as_type(column: str, sql_type: str) -> Column:
-    """The column read as one of the four types that activity rows use."""
-    readers = {"string": F.col, "bigint": as_whole_number, "double": as_number, "boolean": as_flag}
-    return readers[sql_type](column)
+def as_type(text: str, sql_type: str) -> str:
+    """The text read as one of the four types that activity rows use."""
+    readers = {"string": str, "bigint": as_whole_number, "double": as_number, "boolean": as_flag}
+    return readers[sql_type](text)
 
 
-def as_id_list(column: str) -> Column:
+def as_id_list(text: str) -> str:
     """The ids in a comma-separated list, in order; tokens that are not all digits are left out."""
-    return F.expr(rf"""
+    return rf"""
         array_compact(transform(
-            regexp_extract_all(`{column}`, r'(?:^|,)\s*+([0-9]++)\s*+(?=,|\z)'),
-            token -> try_cast(token AS bigint)))""")
+            regexp_extract_all({text}, r'(?:^|,)\s*+([0-9]++)\s*+(?=,|\z)'), token -> try_cast(token AS bigint)))"""

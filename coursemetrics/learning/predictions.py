@@ -14,10 +14,13 @@ from coursemetrics.functions.measures import PASS_MARK, graded_value
 from coursemetrics.functions.times import DAY, HOUR
 from coursemetrics.learning.models import with_estimate, with_probability
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, ENROLMENT, MARKED_KINDS, QUIZ, Facts, Kind
-from coursemetrics.operators.joins import lookup
+from coursemetrics.operators.joins import lookup, union_all
 from coursemetrics.operators.ordered import with_history
 from coursemetrics.storage.workspace import materialise
 
+# A student's level starts at the pass mark, as if they had scored exactly that this many times.
+_PRIOR_MARKS = 3
+
 
 def predict_quiz_pass(facts: Facts, train_before: int) -> DataFrame:
     """Whether a student will pass a quiz at the first try, from their marks and the quiz's results so far."""
@@ -45,9 +48,9 @@ def predict_assignment_grade(facts: Facts, train_before: int) -> DataFrame:
     )
 
 
-def predict_late_submission(submissions: DataFrame, train_before: int, notice_days: int = 3) -> DataFrame:
-    """Who will miss a deadline, judged ``notice_days`` before it from their other assignments."""
-    dated = submissions.where("anon_user IS NOT NULL AND submitted_unix > 0 AND duedate > 0")
+def predict_late_submission(facts: Facts, train_before: int, notice_days: int = 3) -> DataFrame:
+    """Who will miss a deadline, judged ``notice_days`` before it from their quizzes and other assignments."""
+    dated = facts[ASSIGNMENT].where("anon_user IS NOT NULL AND submitted_unix > 0 AND duedate > 0")
     examples = materialise(
         dated.groupBy(*STUDENT_AT_ACTIVITY).agg(
             F.expr(f"max(duedate) - {notice_days * DAY} AS time"),
@@ -55,16 +58,20 @@ def predict_late_submission(submissions: DataFrame, train_before: int, notice_da
             F.expr(f"max(duedate) < {train_before} AS is_earlier"),
         )
     )
-    events = dated.withColumn("time", F.col("submitted_unix"))
-    # Whole numbers, so that taking the assignment's own rows back out leaves no trace of them.
-    habits = {
-        "n": F.lit(1),
-        "late": F.expr("int(submitted_unix > duedate)"),
-        "hours": F.expr(f"least(greatest((submitted_unix - duedate) DIV {HOUR}, -72), 72)"),
-    }
-    own = with_history(examples, events, STUDENT_AT_ACTIVITY, _prefixed("own", habits), DAY)
-    known = with_history(materialise(own), events, ["anon_user"], _prefixed("all", habits), DAY)
-    features = {
+    handed_in = dated.selectExpr(*STUDENT_AT_ACTIVITY, "submitted_unix AS time", "submitted_unix - duedate AS delay")
+
+    def habits(name: str) -> dict[str, Column]:
+        """Whole numbers, so that taking the assignment's own rows back out leaves no trace of them."""
+        return {
+            f"{name}_n": F.expr("int(delay IS NOT NULL)"),
+            f"{name}_late": F.expr("int(delay > 0)"),
+            f"{name}_hours": F.expr(f"least(greatest(zeroifnull(delay) DIV {HOUR}, -72), 72)"),
+        }
+
+    own = materialise(with_history(examples, handed_in, STUDENT_AT_ACTIVITY, habits("own"), DAY))
+    events = union_all([handed_in, actions({QUIZ: facts[QUIZ]})])
+    known = with_history(own, events, ["anon_user"], habits("all") | _mark_sums("quiz"), DAY)
+    features = _level_features("quiz") | {
         "late_share": "(all_late - own_late) / (all_n - own_n + 2)",
         "usual_hours": "(all_hours - own_hours) / (all_n - own_n + 2)",
         "ignorance": "2 / (all_n - own_n + 2)",
@@ -76,74 +83,63 @@ def predict_late_submission(submissions: DataFrame, train_before: int, notice_da
 def predict_dropout(facts: Facts, train_before: int, watch_days: int = 28, stay_days: int = 49) -> DataFrame:
     """Who, of those seen in a course's first ``watch_days``, will do nothing there from day ``stay_days`` on.
 
-    Courses that have not yet run that long are left out. A course starts with its first action.
+    It goes by their presence in those days and their marks until then in any course. A course starts
+    with its first action; those that have not yet run for ``stay_days`` are left out.
     """
-    done = actions(facts).select(*ENROLMENT, "time")
+    done = actions(facts)
     courses = (
         done.groupBy("course_id")
         .agg(F.min("time").alias("start"), F.max("time").alias("end"))
         .where(f"end - start >= {stay_days * DAY}")
     )
     watched = f"FILTER (WHERE day < {watch_days})"
-    students = materialise(
+    examples = materialise(
         lookup(done, courses, ["course_id"])
-        .selectExpr(*ENROLMENT, f"start < {train_before} AS is_earlier", f"(time - start) DIV {DAY} AS day")
-        .distinct()
-        .groupBy(*ENROLMENT, "is_earlier")
+        .selectExpr(*ENROLMENT, "start", f"(time - start) DIV {DAY} AS day")
+        .groupBy(*ENROLMENT, "start")
         .agg(
             F.expr(f"max(day) < {stay_days} AS dropped_out"),
-            F.expr(f"count(*) {watched} AS days"),
+            F.expr(f"count(*) {watched} AS seen"),
+            F.expr(f"count_if(day >= {watch_days // 2}) {watched} AS seen_lately"),
             F.expr(f"max(day) {watched} AS last_day"),
-            F.expr(f"count_if(day >= {watch_days // 2}) {watched} AS recent_days"),
         )
-        .where("days > 0")
+        .where("seen > 0")
+        .selectExpr("*", f"start < {train_before} AS is_earlier", f"start + {watch_days * DAY} AS time")
     )
-    classes = students.groupBy("course_id").agg(
-        *(F.avg(name).alias(f"class_{name}") for name in ("days", "last_day", "recent_days"))
-    )
-    features = {
-        "presence": "log1p(days)",
-        "recent_presence": "log1p(recent_days)",
-        "class_presence": "log1p(class_days)",
-        "class_recent_presence": "log1p(class_recent_days)",
+    known = with_history(examples, done.where("value IS NOT NULL"), ["anon_user"], _mark_sums("marks"), DAY)
+    features = _level_features("marks") | {
+        "presence": "log1p(seen)",
+        "recent_presence": "log1p(seen_lately)",
         "silence": f"{watch_days} - last_day",
-        "behind_class": "greatest(class_last_day - last_day, 0)",
     }
-    predicted = with_probability(
-        lookup(students, classes, ["course_id"]), features, "dropped_out", "dropout_probability"
-    )
+    predicted = with_probability(known, features, "dropped_out", "dropout_probability")
     return predicted.select(*ENROLMENT, "dropped_out", "dropout_probability")
 
 
 def _with_marks_so_far(
     examples: DataFrame, facts: Facts, kind: Kind, train_before: int
 ) -> tuple[DataFrame, dict[str, str]]:
-    """Add the student's earlier marks of each kind and everyone's earlier marks at the activity.
-
-    The features are mean distances from the pass mark, shrunk towards 0 where marks are few, and
-    for each the weight of that shrinking, from which the model learns what to assume instead.
-    """
-
-    def tally(name: str, included: str) -> dict[str, Column]:
-        lead = f"if({included}, least(greatest(value, 0), 100) - {PASS_MARK}, 0)"
-        return _prefixed(name, {"n": F.expr(f"int({included})"), "lead": F.expr(lead)})
-
+    """Add the student's earlier marks of each kind and everyone's earlier marks at the activity."""
     marks = actions({marked: facts[marked] for marked in MARKED_KINDS}).where("value IS NOT NULL")
     examples = materialise(examples.withColumn("is_earlier", F.col("time") < train_before))
-    own = {
-        name: value for marked in MARKED_KINDS for name, value in tally(marked.name, f"kind = '{marked.name}'").items()
+    at_same_kind = marks.where(F.col("kind") == kind.name)
+    examples = materialise(with_history(examples, at_same_kind, ACTIVITY, _mark_sums("peers"), HOUR))
+    sums, features = {}, _level_features("peers")
+    for marked in MARKED_KINDS:
+        sums |= _mark_sums(marked.name, f"kind = '{marked.name}'")
+        features |= _level_features(marked.name)
+    return with_history(examples, marks, ["anon_user"], sums, DAY), features
+
+
+def _mark_sums(name: str, included: str = "value IS NOT NULL") -> dict[str, Column]:
+    """What to add up over earlier marks: their number and their lead over the pass mark."""
+    return {
+        f"{name}_n": F.expr(f"int({included})"),
+        f"{name}_lead": F.expr(f"if({included}, least(greatest(value, 0), 100) - {PASS_MARK}, 0)"),
     }
-    by_student = with_history(examples, marks, ["anon_user"], own, HOUR)
-    by_activity = with_history(
-        examples.select(
-            *STUDENT_AT_ACTIVITY, "time"
-        ), marks.where(F.col("kind") == kind.name), ACTIVITY, tally("peers", "true"), HOUR
-    )
-    features = {}
-    for name in ["peers", *(marked.name for marked in MARKED_KINDS)]:
-        features |= {f"{name}_level": f"{name}_lead / ({name}_n + 3)", f"{name}_ignorance": f"3 / ({name}_n + 3)"}
-    return by_student.join(by_activity.drop("time"), STUDENT_AT_ACTIVITY), features
 
 
-def _prefixed(prefix: str, columns: dict[str, Column]) -> dict[str, Column]:
-    return {f"{prefix}_{name}": column for name, column in columns.items()}
+def _level_features(name: str) -> dict[str, str]:
+    """The shrunken mean lead, and the weight of that shrinking, from which a model learns what to assume."""
+    marks = f"({name}_n + {_PRIOR_MARKS})"
+    return {f"{name}_level": f"{name}_lead / {marks}", f"{name}_ignorance": f"{_PRIOR_MARKS} / {marks}"}

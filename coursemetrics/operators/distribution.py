@@ -1,9 +1,4 @@
-"""Exact medians and histograms of groups of any size.
-
-Spark's ``median`` holds all distinct values of a group in one task's memory. Here values are first
-counted, then sorted into narrow bands by magnitude. Only the band totals of a group ever meet in
-one task, and the range of a double bounds their number.
-"""
+"""Exact medians and histograms of groups of any size."""
 
 from __future__ import annotations
 
@@ -12,35 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A band spans about 1/256 of its values' magnitude.
-_BANDS_PER_E_FOLD = 256
+from coursemetrics.operators.joins import lookup
+from coursemetrics.operators.skew import ORDINARY_ROWS, ordinary_and_huge
 
+# A band spans about 1/1024 of its values' magnitude.
+_BANDS_PER_E_FOLD = 1024
 
-def magnitude_band(value: Column | str) -> Column:
-    """An integer that never falls as the finite ``value`` rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
+def magnitude_band(column: str) -> Column:
+    """An integer that never falls as the column's finite value rises."""
+    return F.expr(f"floor(signum(`{column}`) * log1p(abs(`{column}`)) * {_BANDS_PER_E_FOLD})")
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """The median of each group's non-null values: the midpoint for an even count."""
-    counts = _value_counts(rows, keys, value)
-    band = [*keys, "band"]
-    group = Window.partitionBy(*keys)
-    holds_middle = "2 * (up_to - n) <= total AND total <= 2 * up_to"
-    middle_bands = (
-        counts.groupBy(*band)
-        .agg(F.sum("n").alias("n"))
-        .withColumns({"up_to": F.sum("n").over(group.orderBy("band")), "total": F.sum("n").over(group)})
-        .where(holds_middle)
-        .selectExpr(*band, "total", "up_to - n AS below")
-    )
-    return (
-        counts.join(middle_bands, band)
-        .withColumn("up_to", F.col("below") + F.sum("n").over(Window.partitionBy(*band).orderBy("value")))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.expr("min(value) / 2 + max(value) / 2").alias(name))
-    )
+
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str = "median", max_rows: int = ORDINARY_ROWS
+) -> DataFrame:
+    """The median of each group's non-null values: the midpoint for an even count.
+
+    Spark's ``median`` holds a whole group in one task's memory, so it is used for ordinary groups only.
+    """
+    values = rows.selectExpr(*keys, f"double(`{value}`) AS value")
+    ordinary, huge = (part.where("value IS NOT NULL") for part in ordinary_and_huge(values, keys, max_rows))
+    # Plain rows are cheaper to shuffle than the partial results of ``median``.
+    medians = ordinary.repartition(*keys).groupBy(*keys).agg(F.expr("median(value) AS value"))
+    middles = medians.unionByName(_middle_values(huge, keys))
+    return middles.groupBy(*keys).agg(F.expr(f"min(value) / 2 + max(value) / 2 AS `{name}`"))
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int = 10) -> DataFrame:
@@ -48,39 +39,54 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int = 10)
 
     The edges are NumPy's: the last bin is closed, and a single value is widened by 0.5 each way.
     """
-    counts = _value_counts(rows, keys, value)
-    band = [*keys, "band"]
-    group = Window.partitionBy(*keys)
+    values = rows.selectExpr(*keys, f"double(`{value}`) AS value")
     ranges = (
-        counts.groupBy(*band)
-        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-        .select(*band, F.min("lo").over(group).alias("lo"), F.max("hi").over(group).alias("hi"))
-        .selectExpr(*band, "if(lo = hi, lo - 0.5D, lo) AS lo", "if(lo = hi, hi + 0.5D, hi) AS hi")
+        values.groupBy(*keys)
+        .agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+        .where("lo IS NOT NULL")
+        .selectExpr(*keys, "if(lo = hi, lo - 0.5D, lo) AS lo", "if(lo = hi, hi + 0.5D, hi) AS hi")
     )
 
     def edge(number: int | str) -> str:
         return f"lo + {number} * ((hi - lo) / {bins})"
 
     # Dividing by the width would misplace values next to an edge, so the edges are compared.
-    bin_number = " + ".join(["0", *(f"int(value >= {edge(number)})" for number in range(1, bins))])
-    totals = ", ".join(f"sum(if(bin = {number}, n, 0))" for number in range(bins))
+    reaching = ["count(value)", *(f"count_if(value >= {edge(number)})" for number in range(1, bins)), "0"]
     return (
-        counts.join(ranges, band)
-        .withColumn("bin", F.expr(bin_number))
+        lookup(values, ranges, keys)
         .groupBy(*keys, "lo", "hi")
-        .agg(F.expr(f"array({totals})").alias("totals"))
-        .selectExpr(*keys, "lo", "hi", "posexplode(totals) AS (bin, n)")
+        .agg(F.expr(f"array({', '.join(reaching)}) AS reaching"))
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
         .selectExpr(
-            *keys, "bin", f"{edge('bin')} AS bin_lo", f"if(bin = {bins - 1}, hi, {edge('(bin + 1)')}) AS bin_hi", "n"
+            *keys,
+            "bin",
+            f"{edge('bin')} AS bin_lo",
+            f"if(bin = {bins - 1}, hi, {edge('(bin + 1)')}) AS bin_hi",
+            "reaching[bin] - reaching[bin + 1] AS n",
         )
     )
 
 
-def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _middle_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The one or two values in the middle of each group.
+
+    Values are counted and sorted into narrow bands by magnitude. Only a group's band totals, whose
+    number the range of a double bounds, and then the distinct values of its middle band meet in a task.
+    """
+    band = [*keys, "band"]
+    group = Window.partitionBy(*keys)
+    holds_middle = "2 * (up_to - n) <= total AND total <= 2 * up_to"
+    counts = values.groupBy(*keys, "value").agg(F.expr("count(*) AS n")).withColumn("band", magnitude_band("value"))
+    middle_bands = (
+        counts.groupBy(*band)
+        .agg(F.expr("sum(n) AS n"))
+        .withColumns({"up_to": F.sum("n").over(group.orderBy("band")), "total": F.sum("n").over(group)})
+        .where(holds_middle)
+        .selectExpr(*band, "total", "up_to - n AS below")
+    )
     return (
-        rows.selectExpr(*keys, f"double(`{value}`) AS value")
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("band", magnitude_band("value"))
+        lookup(counts, middle_bands, band)
+        .withColumn("up_to", F.col("below") + F.sum("n").over(Window.partitionBy(*band).orderBy("value")))
+        .where(holds_middle)
+        .select(*keys, "value")
     )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursemetrics.functions.times import period
+from coursemetrics.operators.joins import lookup, union_all
+from coursemetrics.operators.skew import ORDINARY_ROWS, ordinary_and_huge
 
 
 def with_preceding(
@@ -17,50 +19,73 @@ def with_preceding(
     segment: Column,
     sums: Mapping[str, Column],
     latest: Mapping[str, Column] | None = None,
+    max_rows: int = ORDINARY_ROWS,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come strictly before each row.
 
     ``sums`` are added up, from 0. ``latest`` are structs that start with the ordering columns; the
     greatest one so far is taken, so they serve as ``lag`` and as the right side of an as-of join.
 
-    ``segment`` cuts the order into stretches and must never fall along it. Each stretch is sorted
-    on its own and starts from the totals of the earlier ones. Keys and segment must not be null.
+    An ordinary key is a plain window. A huge one is cut into stretches by ``segment``, which must
+    never fall along the order; each is sorted on its own and starts from the totals of the earlier ones.
     """
-    latest = latest or {}
-    stretch = [*keys, "_segment"]
-    rows = rows.withColumn("_segment", segment)
-    earlier = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-    nearby = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
     folds = [(name, F.sum, value) for name, value in sums.items()]
-    folds += [(name, F.max, value) for name, value in latest.items()]
+    folds += [(name, F.max, value) for name, value in (latest or {}).items()]
+
+    def fold_within(part: DataFrame, window: Sequence[str]) -> DataFrame:
+        """Continue the folds from the values that ``part`` starts them with."""
+        nearby = _before(window, order)
+        own = {name: fold(value).over(nearby) for name, fold, value in folds}
+        return part.withColumns(
+            {
+                name: F.zeroifnull(value) + F.zeroifnull(name) if name in sums else F.coalesce(value, name)
+                for name, value in own.items()
+            }
+        )
+
+    ordinary, huge = ordinary_and_huge(rows, keys, max_rows)
+    stretch = [*keys, "_segment"]
+    huge = huge.withColumn("_segment", segment)
     carried = (
-        rows.groupBy(*stretch)
+        huge.groupBy(*stretch)
         .agg(*(fold(value).alias(name) for name, fold, value in folds))
-        .select(*stretch, *(fold(name).over(earlier).alias(name) for name, fold, _ in folds))
+        .select(*stretch, *(fold(name).over(_before(keys, ["_segment"])).alias(name) for name, fold, _ in folds))
     )
-    combined = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(nearby)) for name, value in sums.items()}
-    combined |= {name: F.coalesce(F.max(value).over(nearby), name) for name, value in latest.items()}
-    return rows.join(carried, stretch).withColumns(combined).drop("_segment")
+    from_scratch = ordinary.withColumns({name: F.lit(None) for name, _, _ in folds})
+    in_stretches = fold_within(lookup(huge, carried, stretch), stretch).drop("_segment")
+    return fold_within(from_scratch, keys).unionByName(in_stretches)
 
 
-def with_session_start(rows: DataFrame, keys: Sequence[str], time: str, max_gap: int) -> DataFrame:
-    """Add ``session_start``: a pause of more than ``max_gap`` seconds starts a new session.
+def sessions(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    max_gap: int,
+    aggregates: Sequence[Column],
+    max_rows: int = ORDINARY_ROWS,
+) -> DataFrame:
+    """``session_start`` and ``aggregates`` over the distinct rows of each key's sessions.
 
-    No session can begin inside a slot of ``max_gap`` seconds except at its first row, so only one
-    row per occupied slot is sorted. The calendar bounds these, however many rows a key has.
+    A pause of more than ``max_gap`` seconds starts a new session. None can start inside a slot of that
+    length except at its first row, so for a huge key just one row per occupied slot is sorted.
     """
+
+    def with_start(spans: DataFrame, first: str, last: str) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy(first)
+        pause = F.col(first) - F.lag(last).over(timeline)
+        opened = spans.withColumn("session_start", F.when(pause.isNull() | (pause > max_gap), F.col(first)))
+        return opened.withColumn("session_start", F.max("session_start").over(timeline))
+
+    ordinary, huge = ordinary_and_huge(rows, keys, max_rows)
     slot = [*keys, "_slot"]
-    rows = rows.withColumn("_slot", period(time, max_gap))
-    timeline = Window.partitionBy(*keys).orderBy("_slot")
-    pause = F.col("first") - F.lag("last").over(timeline)
-    starts = (
-        rows.groupBy(*slot)
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        .withColumn("opening", F.when(pause.isNull() | (pause > max_gap), F.col("first")))
-        .select(*slot, F.max("opening").over(timeline).alias("session_start"))
-    )
-    return rows.join(starts, slot).drop("_slot")
+    huge = huge.withColumn("_slot", period(time, max_gap))
+    slots = huge.groupBy(*slot).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    parts = [
+        # One shuffle by key serves the removal of repeats, the window and the aggregates.
+        with_start(ordinary.repartition(*keys).distinct(), time, time),
+        lookup(huge.distinct(), with_start(slots, "_first", "_last"), slot),
+    ]
+    return union_all(part.groupBy(*keys, "session_start").agg(*aggregates) for part in parts)
 
 
 def with_history(
@@ -77,7 +102,7 @@ def with_history(
     timeline = events.select(*keys, period("time", step).alias("_step"), *values).unionByName(
         rows.select(*slot, F.lit(True).alias("_asked")), allowMissingColumns=True
     )
-    earlier = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _before(keys, ["_step"])
     history = (
         timeline.groupBy(*slot)
         .agg(F.bool_or("_asked").alias("_asked"), *(F.sum(name).alias(name) for name in sums))
@@ -85,3 +110,7 @@ def with_history(
         .where("_asked")
     )
     return rows.join(history, slot).drop("_step", "_asked")
+
+
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

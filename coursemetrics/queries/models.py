@@ -21,7 +21,7 @@ def predict_quiz_pass(spark: SparkSession, data_dir: str, train_before: int = TR
 
 def predict_late_submission(spark: SparkSession, data_dir: str, train_before: int = TRAIN_BEFORE) -> DataFrame:
     """The probability, three days before a deadline, that a student will submit late."""
-    return predictions.predict_late_submission(Store(spark, data_dir).read(ASSIGNMENT), train_before)
+    return predictions.predict_late_submission(Store(spark, data_dir).read_all([QUIZ, ASSIGNMENT]), train_before)
 
 
 def predict_assignment_grade(spark: SparkSession, data_dir: str, train_before: int = TRAIN_BEFORE) -> DataFrame:

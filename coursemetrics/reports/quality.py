@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from coursemetrics.functions.times import DAY
 from coursemetrics.model import ACTIVITY, FORUM, KINDS, KIND_AND_ACTIVITY, QUIZ, Facts, Kind
 from coursemetrics.operators.joins import matching, union_all
 from coursemetrics.operators.ranking import last_per_key
-from coursemetrics.sources.activity_files import FILE_RECENCY, CurrentFiles, text_rows, with_activity, with_header
+from coursemetrics.sources.activity_files import FILE_RECENCY, CurrentFiles, cell_rows, with_activity, with_header
 
 LATE_LOAD_SECONDS = 2 * DAY
 
@@ -100,32 +102,32 @@ def control_totals(facts: Facts) -> DataFrame:
 
 
 def _check_layouts(files: DataFrame) -> DataFrame:
-    expected = F.create_map(*(F.lit(part) for kind in KINDS for part in (kind.name, kind.columns)))[F.col("kind")]
-    described = with_header(files).withColumns(
-        {
-            "width": F.array_size("header"),
-            "missing_columns": F.array_join(F.sort_array(F.array_except(expected, "header")), ","),
-            "extra_columns": F.array_join(F.sort_array(F.array_except("header", expected)), ","),
-            # Blanking the columns of other kinds lets one pass check the files of all kinds.
-            "header": F.transform("header", lambda name: F.when(F.array_contains(expected, name), name)),
-        }
+    layouts = F.from_json(
+        F.lit(json.dumps({kind.name: kind.types for kind in KINDS})), "map<string, map<string, string>>"
     )
-    numeric = {
-        name: sql_type for kind in KINDS for name, sql_type in kind.types.items() if sql_type in ("bigint", "double")
-    }
-    mistyped = (
-        F.nvl2(f"cell_{name}", F.isnull(as_type(f"cell_{name}", sql_type)), F.lit(False))
-        for name, sql_type in numeric.items()
+    described = (
+        with_header(files)
+        .withColumn("layout", layouts[F.col("kind")])
+        .selectExpr(
+            "file_id",
+            "cmid",
+            "array_join(sort_array(array_except(map_keys(layout), header)), ',') AS missing_columns",
+            "array_join(sort_array(array_except(header, map_keys(layout))), ',') AS extra_columns",
+            "transform(header, (name, n) -> if(array_position(header, name) = n + 1, layout[name], NULL)) AS types",
+            "int(array_position(header, 'cmid')) - 1 AS cmid_place",
+            "rows",
+        )
     )
+    cases = " ".join(f"WHEN '{sql_type}' THEN {as_type('cell', sql_type)} IS NULL" for sql_type in ("bigint", "double"))
+    mistyped = f"filter(cells, (cell, n) -> cell != '' AND CASE get(types, n) {cases} END)"
     return (
-        text_rows(described, list(numeric), ["file_id", "cmid", "width", "missing_columns", "extra_columns"])
-        .withColumn("mistyped", F.array_size(F.array_remove(F.array(*mistyped), False)))
+        cell_rows(described, described.columns[:-1])
         .groupBy("file_id", "missing_columns", "extra_columns")
         .agg(
-            F.count("row_index").alias("n_rows"),
-            F.expr("count_if(n_cells < width) AS short_rows"),
-            F.sum("mistyped").alias("bad_cells"),
-            F.count_if(as_whole_number("cell_cmid") != F.col("cmid")).alias("foreign_rows"),
+            F.expr("count(row_index) AS n_rows"),
+            F.expr("count_if(array_size(cells) < array_size(types)) AS short_rows"),
+            F.expr(f"zeroifnull(sum(array_size({mistyped}))) AS bad_cells"),
+            F.expr(f"count_if({as_whole_number('get(cells, cmid_place)')} != cmid) AS foreign_rows"),
         )
         .select("file_id", "n_rows", "missing_columns", "extra_columns", "short_rows", "bad_cells", "foreign_rows")
     )
@@ -135,8 +137,12 @@ def _versions(rows: DataFrame, kind: Kind) -> DataFrame:
     """One row per distinct content, whenever it was loaded, with counts over its copies."""
     time = kind.time_column
     late = f"CASE WHEN {time} > 0 THEN unix_micros(loaded_at) > try_multiply({time} + {LATE_LOAD_SECONDS}, 1000000) END"
+    # Versions of one record are told apart by two 64-bit hashes, which keeps the wide rows out of the
+    # shuffle. Hashing skips nulls, so where they stand is hashed as well.
+    content = ", ".join(f"{name}, {name} IS NULL" for name in kind.columns)
+    digests = (F.expr(f"xxhash64({seed}, {content}) AS digest_{seed}") for seed in (1, 2))
     return (
-        rows.groupBy(*kind.columns)
+        rows.groupBy(*ACTIVITY, kind.id_column, "anon_user", time, *digests)
         .agg(F.count("*").alias("n_rows"), F.expr(f"count_if({late}) AS late_rows"))
         .selectExpr(
             f"'{kind.name}' AS kind",

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.analysis.rows import (
+    ACTION,
     STUDENT_AT_ACTIVITY,
+    actions,
     all_measured,
-    distinct_actions,
     first_attempts,
     scored_attempts,
 )
@@ -19,7 +20,7 @@ from coursemetrics.functions.times import DAY, period
 from coursemetrics.model import ASSIGNMENT, DATABASE, ENROLMENT, FORUM, H5P, KIND_AND_ACTIVITY, QUIZ, Facts
 from coursemetrics.operators.distribution import magnitude_band
 from coursemetrics.operators.joins import lookup, union_all
-from coursemetrics.operators.ordered import with_preceding, with_session_start
+from coursemetrics.operators.ordered import sessions, with_preceding
 from coursemetrics.storage.workspace import materialise
 
 SESSION_GAP_SECONDS = 1800
@@ -104,16 +105,14 @@ def students_needing_support(attempts: DataFrame, submissions: DataFrame, min_si
 
 def study_sessions(facts: Facts, max_gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each student's actions, of all kinds and courses, grouped into sittings."""
-    return (
-        with_session_start(distinct_actions(facts), ["anon_user"], "time", max_gap)
-        .groupBy("anon_user", F.col("session_start").alias("start_unix"))
-        .agg(
-            F.max("time").alias("end_unix"),
-            F.count("*").alias("actions"),
-            F.count_distinct("course_id").alias("courses"),
-            F.expr(" + ".join(f"max(bigint(kind = '{kind.name}'))" for kind in facts)).alias("kinds"),
-        )
-    )
+    figures = [
+        F.max("time").alias("end_unix"),
+        F.count("*").alias("actions"),
+        F.count_distinct("course_id").alias("courses"),
+        F.expr(" + ".join(f"max(bigint(kind = '{kind.name}'))" for kind in facts)).alias("kinds"),
+    ]
+    sittings = sessions(actions(facts).select(*ACTION), ["anon_user"], "time", max_gap, figures)
+    return sittings.withColumnRenamed("session_start", "start_unix")
 
 
 def practice_before_quiz(quiz_attempts: DataFrame, h5p_attempts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and concurrent submission of independent jobs."""
+"""The Spark session that the command line uses, and small helpers for submitting jobs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -38,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compute(rows: DataFrame) -> None:
+    """Run all tasks behind ``rows`` for what they do, and discard the rows."""
+    rows.write.format("noop").mode("append").save()
+
+
 def run_all(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run a handful of independent jobs at once, so that they share the executors."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

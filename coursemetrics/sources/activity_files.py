@@ -103,20 +103,21 @@ def with_header(files: DataFrame) -> DataFrame:
     return split.withColumns({"header": header, "rows": F.expr("slice(records, 2, size(records))")}).drop("records")
 
 
-def text_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per file row, with the named ``columns`` as text in ``cell_<name>``.
+def cell_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per row of files from ``with_header``, with its ``cells`` and the files' columns ``keep``.
 
-    ``files`` come from ``with_header``, and their columns ``keep`` are passed on. A file without
-    rows gives one row whose ``row_index`` is null.
+    A file without rows gives one row whose ``row_index`` is null.
     """
+    lines = files.selectExpr(*keep, "posexplode_outer(rows) AS (row_index, line)")
+    return lines.withColumn("cells", split_cells(F.col("line"))).drop("line")
+
+
+def text_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like ``cell_rows``, with the cells of the named ``columns`` in ``cell_<name>``; null if empty or absent."""
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
-    rows = (
-        files.selectExpr(*keep, "rows", f"array({places}) AS places")
-        .selectExpr(*keep, "places", "posexplode_outer(rows) AS (row_index, line)")
-        .withColumn("cells", split_cells(F.col("line")))
-    )
+    rows = cell_rows(files.selectExpr("*", f"array({places}) AS places"), [*keep, "places"])
     cells = (f"nullif(get(cells, places[{n}]), '') AS cell_{name}" for n, name in enumerate(columns))
-    return rows.selectExpr(*keep, "row_index", "array_size(cells) AS n_cells", *cells)
+    return rows.selectExpr(*keep, "row_index", *cells)
 
 
 def typed_rows(files: DataFrame, kind: Kind) -> DataFrame:
@@ -128,10 +129,10 @@ def typed_rows(files: DataFrame, kind: Kind) -> DataFrame:
     types = {name: sql_type for name, sql_type in kind.types.items() if name not in ACTIVITY}
     described = with_header(files).selectExpr("*", "NOT array_contains(header, 'anon_user') AS users_unknown")
     rows = text_rows(described, list(types), [*ACTIVITY, "written_at", "rows_before", "users_unknown"])
-    return rows.where("row_index IS NOT NULL").select(
+    return rows.where("row_index IS NOT NULL").selectExpr(
         *ACTIVITY,
-        *(as_type(f"cell_{name}", sql_type).alias(name) for name, sql_type in types.items()),
-        F.expr("written_at AS loaded_at"),
-        F.expr("rows_before + row_index + 1 AS file_row"),
+        *(f"{as_type(f'cell_{name}', sql_type)} AS {name}" for name, sql_type in types.items()),
+        "written_at AS loaded_at",
+        "rows_before + row_index + 1 AS file_row",
         "users_unknown",
     )

@@ -6,13 +6,15 @@ therefore be on a file system that renames folders, such as HDFS or a shared POS
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemetrics.session import compute
 from coursemetrics.storage.csv_files import COURSE_FOLDER
 from coursemetrics.storage.folders import create, full_uri, open_in_task
 
@@ -25,22 +27,28 @@ def swap_course_folders(manifest: DataFrame, draft: str, live: str, replaced: st
     create(manifest.sparkSession, live)
     uris = [full_uri(manifest.sparkSession, folder) for folder in (draft, live, replaced)]
     courses = manifest.groupBy("course_id").agg((F.count("n_rows") > 0).alias("has_files"))
-    courses.foreachPartition(partial(_swap, uris))
+    compute(courses.mapInArrow(partial(_swap, uris), courses.schema))
 
 
-def _swap(uris: list[str], courses: Iterable[Row]) -> None:
+def _swap(uris: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, _ = open_in_task(uris[0])
     roots = [open_in_task(uri)[1] for uri in uris]
-    for course_id, has_files in courses:
-        draft, live, replaced = (f"{root}/{COURSE_FOLDER % course_id}" for root in roots)
-        # A draft that is gone was moved by an earlier attempt at this task.
-        waiting = _exists(files, draft)
-        if (waiting or not has_files) and _exists(files, live):
-            _move_folder(files, live, replaced)
-        if waiting:
-            _move_folder(files, draft, live)
-        if has_files and not _exists(files, live):
-            raise OSError(f"the files of course {course_id} went missing before they were published")
+    for batch in batches:
+        for course in batch.to_pylist():
+            name = COURSE_FOLDER % course["course_id"]
+            _swap_course(files, course["has_files"], *(f"{root}/{name}" for root in roots))
+        yield batch
+
+
+def _swap_course(files: arrow_fs.FileSystem, has_files: bool, draft: str, live: str, replaced: str) -> None:
+    # A draft that is gone was moved by an earlier attempt at this task.
+    waiting = _exists(files, draft)
+    if (waiting or not has_files) and _exists(files, live):
+        _move_folder(files, live, replaced)
+    if waiting:
+        _move_folder(files, draft, live)
+    if has_files and not _exists(files, live):
+        raise OSError(f"{draft} went missing before it was published")
 
 
 def _exists(files: arrow_fs.FileSystem, path: str) -> bool:

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
+from coursemetrics.session import compute
 from coursemetrics.storage.folders import full_uri, open_in_task, temporary_folder
 
 _PIECES_SCHEMA = "path string, place long, piece string"
@@ -46,8 +47,7 @@ def write_text_files(
     with temporary_folder(spark, folder, "_pieces") as scratch:
         target = partial(_Target, full_uri(spark, folder), posixpath.basename(scratch), head.encode(), tail.encode())
         pieces = lines.mapInArrow(lambda batches: target().write_partition(batches), _PIECES_SCHEMA)
-        joined = pieces.groupBy("path").applyInArrow(lambda group: target().join_pieces(group), _PIECES_SCHEMA)
-        joined.write.format("noop").mode("append").save()
+        compute(pieces.groupBy("path").applyInArrow(lambda group: target().join_pieces(group), _PIECES_SCHEMA))
 
 
 class _Target:

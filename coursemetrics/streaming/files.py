@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.functions.measures import graded_value
 from coursemetrics.functions.parsing import as_number
 from coursemetrics.model import ASSIGNMENT, H5P, KIND_AND_ACTIVITY, QUIZ
 from coursemetrics.operators.distribution import exact_median
@@ -37,12 +36,13 @@ def file_summaries(export_files: DataFrame, folder: str) -> LiveTable:
 
 
 def _summarise(files: DataFrame, stage: Stage) -> DataFrame:
-    value = F.when(F.col("kind") == ASSIGNMENT.name, graded_value("cell_grade")).when(
-        F.col("kind").isin(QUIZ.name, H5P.name), as_number("cell_score_pct")
-    )
+    value = f"""
+        CASE WHEN kind = '{ASSIGNMENT.name}' THEN {as_number("cell_grade", negatives=False)}
+             WHEN kind IN ('{QUIZ.name}', '{H5P.name}') THEN {as_number("cell_score_pct")}
+        END"""
     file = [*KIND_AND_ACTIVITY, *FILE_RECENCY]
     cells = text_rows(with_header(files), ["anon_user", "grade", "score_pct"], file)
-    rows = stage(cells.select(*file, "row_index", "cell_anon_user", value.alias("value")))
+    rows = stage(cells.selectExpr(*file, "row_index", "cell_anon_user", f"{value} AS value"))
     totals = rows.groupBy(*file).agg(
         F.expr("count(row_index) AS n_rows"),
         F.expr("count(DISTINCT cell_anon_user) AS students"),

@@ -12,9 +12,10 @@ from tests.comparing import SITE
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # No result may depend on the session's time zone, so the tests run in an unlikely one.
+    # As on a cluster, a task that fails is tried again.
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

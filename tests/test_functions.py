@@ -102,20 +102,22 @@ def test_meeting_a_deadline_exactly_is_on_time(apply):
 
 def test_numbers(apply):
     expected = {" 5 ": 5.0, "-.5": -0.5, "7.": 7.0, "+1e2": 100.0}
-    expected |= dict.fromkeys(["NaN", "Infinity", "1d", "7,5", "80%", "", ".", "1e999", "-1e999", "5\n", "0x10", None])
-    assert apply(parsing.as_number(A), "a string", expected) == list(expected.values())
+    expected |= dict.fromkeys(
+        ["NaN", "Infinity", "1d", "7,5", "80%", "", ".", "1e999", "-1e999", "5\n", "0x10", "9" * 400, None]
+    )
+    assert apply(F.expr(parsing.as_number(A)), "a string", expected) == list(expected.values())
     assert apply(measures.graded_value(A), "a string", ["-1.00000", "-0.5", "0", " 120"]) == [None, None, 0.0, 120.0]
 
 
 def test_whole_numbers_are_exact(apply):
     expected = {"7.0": 7, " -7 ": -7, "1e3": 1000, "9007199254740993": 2**53 + 1, "9223372036854775807.0": 2**63 - 1}
     expected |= dict.fromkeys(["7.5", "1e-30", "9223372036854775808", "1e999999999", "7d", ""])
-    assert apply(parsing.as_whole_number(A), "a string", expected) == list(expected.values())
+    assert apply(F.expr(parsing.as_whole_number(A)), "a string", expected) == list(expected.values())
 
 
 def test_id_lists(apply):
     lists = ["123, 456,,x,-7,8.0,007,123", "\t1\n,1 2," + "9" * 20, ""]
-    assert apply(parsing.as_id_list(A), "a string", lists) == [[123, 456, 7, 123], [1], []]
+    assert apply(F.expr(parsing.as_id_list(A)), "a string", lists) == [[123, 456, 7, 123], [1], []]
 
 
 @pytest.mark.parametrize(

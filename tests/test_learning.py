@@ -95,9 +95,9 @@ def test_a_lateness_prediction_ignores_work_already_handed_in_for_that_assignmen
     added = stored(
         spark, ASSIGNMENT, "anon_user submitted_unix duedate", [("early", due - 9 * DAY, due), ("late", due + 1, due)]
     )
-    result = predictions.predict_late_submission(
-        Store(spark, small_data).read(ASSIGNMENT).unionByName(added), TRAIN_BEFORE
-    )
+    facts = Store(spark, small_data).read_all()
+    facts[ASSIGNMENT] = facts[ASSIGNMENT].unionByName(added)
+    result = predictions.predict_late_submission(facts, TRAIN_BEFORE)
     early, late = result.where(F.col("anon_user").isin("early", "late")).select("late_probability").collect()
     assert early == late
 

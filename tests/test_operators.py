@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coursemetrics.operators.components import connected_components
 from coursemetrics.operators.distribution import exact_median, histogram
 from coursemetrics.operators.joins import fan_out, lookup, matching, without
-from coursemetrics.operators.ordered import with_history, with_preceding, with_session_start
+from coursemetrics.operators.ordered import sessions, with_history, with_preceding
 from coursemetrics.operators.pagerank import pagerank
 from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.operators.sampling import sample_per_key
@@ -21,7 +21,7 @@ from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
-# Under the first limit the larger test graph is solved with joins, under the second inside a task.
+# Under the first limit the larger test groups count as huge, under the second all are ordinary.
 both_ways = pytest.mark.parametrize("max_rows", [10, 10_000])
 
 
@@ -43,8 +43,10 @@ def values(spark, groups):
     return frame(spark, "key bigint, x double", [*rows, (-1, None)])
 
 
-def test_exact_median(groups, values):
-    assert rows_of(exact_median(values, ["key"], "x")) == [(key, np.median(group)) for key, group in groups.items()]
+@both_ways
+def test_exact_median(groups, values, max_rows):
+    expected = [(key, np.median(group)) for key, group in groups.items()]
+    assert rows_of(exact_median(values, ["key"], "x", max_rows=max_rows)) == expected
 
 
 @pytest.mark.parametrize("bins", [1, 10])
@@ -74,9 +76,11 @@ def test_joins_match_null_keys(spark):
     assert_rows(fan_out(table, rows, ["key"], spread_by="x"), [(1, "one", 1), (1, "one", 2)])
 
 
-def test_with_preceding_carries_across_segments(spark):
+@both_ways
+def test_with_preceding(spark, max_rows):
     draw = random.Random(1)
-    rows = [(key, time, draw.choice([None, 1, 5])) for key in range(3) for time in sorted(draw.sample(range(200), 40))]
+    sizes = {0: 40, None: 40, 2: 5}
+    rows = [(key, time, draw.choice([None, 1, 5])) for key in sizes for time in draw.sample(range(200), sizes[key])]
     result = with_preceding(
         frame(spark, "key int, time int, x int", rows),
         ["key"],
@@ -84,6 +88,7 @@ def test_with_preceding_carries_across_segments(spark):
         F.expr("time DIV 10"),
         sums={"total": F.col("x")},
         latest={"five": F.expr("if(x = 5, struct(time), NULL)")},
+        max_rows=max_rows,
     )
     expected = []
     for key, time, _ in rows:
@@ -94,10 +99,11 @@ def test_with_preceding_carries_across_segments(spark):
     assert_rows(result.select("key", "time", "total", "five.time"), expected)
 
 
-def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
-    times = {1: 1, 11: 1, 21: 1, 32: 32, 39: 32, 49: 32, 500: 500}
-    result = with_session_start(frame(spark, "key int, time int", [(0, time) for time in times]), ["key"], "time", 10)
-    assert_rows(result.select("time", "session_start"), list(times.items()))
+@both_ways
+def test_a_pause_of_exactly_the_gap_continues_a_session(spark, max_rows):
+    rows = frame(spark, "key int, time int", [(0, time) for time in (1, 11, 21, 32, 39, 49, 500)] * 2 + [(1, 25)])
+    result = sessions(rows, ["key"], "time", 10, [F.max("time"), F.count("*")], max_rows)
+    assert_rows(result, [(0, 1, 21, 3), (0, 32, 49, 3), (0, 500, 500, 1), (1, 25, 25, 1)])
 
 
 def test_history_stops_before_the_rows_own_step(spark):

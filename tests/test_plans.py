@@ -62,10 +62,10 @@ def test_a_lookup_between_aggregates_lets_a_hot_key_be_split(cluster_like):
         "validate_export_files",
     ],
 )
-def test_reports_stay_in_the_jvm_and_force_no_broadcast(cluster_like, small_data, name):
-    assert not re.search(
-        "Python|Arrow|Pandas|Cartesian|Broadcast|SinglePartition", plan_of(QUERIES[name](cluster_like, small_data))
-    )
+def test_reports_stay_in_the_jvm_and_broadcast_only_bounded_lists(cluster_like, small_data, name):
+    plan = plan_of(QUERIES[name](cluster_like, small_data))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    assert set(re.findall(r"BroadcastExchange \(\d+\)\W+(\w+)", plan)) <= {"TakeOrderedAndProject"}
 
 
 @pytest.mark.parametrize("name", ["hardest_quizzes", "scatter_sample", "discussion_response_times"])

@@ -1,7 +1,10 @@
 import csv
 import random
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from coursemetrics.config import SettingError
@@ -82,6 +85,20 @@ def test_a_large_file_is_written_by_many_tasks_and_still_in_order(spark, tmp_pat
         assert (folder / f"sub/{file}.txt").read_text().split() == ["head", *numbers, "tail"]
 
 
+def test_files_are_whole_although_every_task_dies_once_while_writing(spark, tmp_path):
+    lines = spark.range(200_000).selectExpr("id DIV 1000 AS file", "id")
+
+    @F.arrow_udf("string")
+    def text(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in ids:
+            yield pa.array([f"{number}\n" for number in batch.to_pylist()])
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, for the test")
+
+    write_text_files(lines, str(tmp_path), F.format_string("%03d", "file"), text("id"), ["file", "id"])
+    assert "".join(path.read_text() for path in sorted(tmp_path.iterdir())).split() == list(map(str, range(200_000)))
+
+
 def test_every_value_survives_the_round_trip_through_csv(spark, tmp_path, awkward_data):
     facts = Store(spark, awkward_data).read_all()
     read_back = read_activity_csv(spark, write_activity_files(facts, str(tmp_path)))
