@@ -122,8 +122,7 @@ def erase(options: argparse.Namespace) -> None:
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query; without a name, list them."""
     if not options.name:
-        for name, function in QUERIES.items():
-            print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
+        print("\n".join(f"{name:30} {inspect.getdoc(each).splitlines()[0]}" for name, each in QUERIES.items()))
         return
     if not options.input:
         raise SettingError("a query needs --input")
