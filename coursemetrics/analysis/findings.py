@@ -1,4 +1,4 @@
-"""One sentence per activity and rule, for teachers. The rules judge the figures as they are shown."""
+"""One sentence per activity and rule, for teachers. The rules see the figures as they are shown."""
 
 from __future__ import annotations
 
@@ -128,9 +128,9 @@ def _centre() -> dict[str, Column]:
 
 def _findings(statistics: DataFrame, shown: dict[str, Column], **rules: Column) -> DataFrame:
     """One row for each rule that gives a band to an activity's ``shown`` figures."""
-    judged = statistics.withColumns(shown).withColumns(rules)
+    banded = statistics.withColumns(shown).withColumns(rules)
     rows = ", ".join(f"'{rule}', {rule}, {_sentence(rule)}" for rule in rules)
-    stacked = judged.selectExpr(*KIND_AND_ACTIVITY, f"stack({len(rules)}, {rows}) AS (rule, band, message)")
+    stacked = banded.selectExpr(*KIND_AND_ACTIVITY, f"stack({len(rules)}, {rows}) AS (rule, band, message)")
     return stacked.where("band IS NOT NULL")
 
 

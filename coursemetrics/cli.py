@@ -63,9 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def download(options: argparse.Namespace) -> None:
     """Fetch all that the selected activities still need, and land it in INPUT/ws_responses."""
-    if not os.environ.get(TOKEN_VARIABLE):
-        raise SettingError(f"an access token is required; set {TOKEN_VARIABLE}")
-    service = HttpService(options.service_url, os.environ[TOKEN_VARIABLE])
+    service = HttpService(options.service_url, os.environ.get(TOKEN_VARIABLE, ""))
     policy = FetchPolicy(options.tasks, options.threads, timeout_seconds=options.timeout, pause_seconds=options.pause)
     if not service.is_reachable(policy):
         raise SettingError(f"{options.service_url} does not answer or does not accept the token")
@@ -89,9 +87,8 @@ def analyse(options: argparse.Namespace) -> None:
     spark = build_session()
     files = files_in_folder(spark, options.exports, options.course_id)
     store = Store(spark, options.store)
-    _finish(
-        run_analysis(files, store, options.output, _kinds(options), options.pass_mark), store, options.output, options
-    )
+    written = run_analysis(files, store, options.output, _kinds(options), options.pass_mark)
+    _count_and_draw(written, store, options.output, options)
 
 
 def run(options: argparse.Namespace) -> None:
@@ -102,7 +99,7 @@ def run(options: argparse.Namespace) -> None:
         *read_export_inputs(spark, options.input), options.output, site, options.waves, options.pass_mark
     )
     _log_statuses(spark, options.output)
-    _finish(written, Store(spark, f"{options.output}/{flow.STORE}"), f"{options.output}/{flow.REPORTS}", options)
+    _count_and_draw(written, Store(spark, f"{options.output}/{flow.STORE}"), f"{options.output}/{flow.REPORTS}", options)
 
 
 def erase(options: argparse.Namespace) -> None:
@@ -111,10 +108,8 @@ def erase(options: argparse.Namespace) -> None:
     spark = build_session()
     store = Store(spark, options.store)
     account = erase_students(store, read_table(spark, options.input, "erasure_requests"), site)
-    _log.info(
-        "erased %d rows",
-        *publish_table(account, options.output, "erasure").selectExpr("zeroifnull(sum(rows_erased))").first(),
-    )
+    written = publish_table(account, options.output, "erasure")
+    _log.info("erased %d rows", *written.selectExpr("zeroifnull(sum(rows_erased))").first())
     for folder in store.superseded():
         _log.info("to complete the erasure, delete the earlier copy %s", folder)
 
@@ -146,7 +141,7 @@ def _log_statuses(spark: SparkSession, output: str) -> None:
     _log.info("courses: %d done, %d rejected, %d invalid", *read_manifest(spark, output).selectExpr(*counts).first())
 
 
-def _finish(written: dict[Kind, Report], store: Store, output: str, options: argparse.Namespace) -> None:
+def _count_and_draw(written: dict[Kind, Report], store: Store, output: str, options: argparse.Namespace) -> None:
     for kind, report in written.items():
         _log.info("%s/%s: %d activities", output, kind.plural, report["summary"].count())
     charted = [kind for kind in written if kind in CHARTED_KINDS]

@@ -62,16 +62,11 @@ def graded_submissions(answers: DataFrame) -> DataFrame:
 def h5p_attempts(selection: DataFrame, answers: DataFrame, site: Site) -> DataFrame:
     """Every attempt at a selected interactive activity, with the score of its last result."""
     activities = _last_listed(selection, H5P).join(entities.scan_h5p_activities(answers), INSTANCE)
-    # Inside a struct two nulls are equal, so an attempt without an id finds a result without one.
-    attempt = F.struct("attemptid").alias("attempt")
-    results = last_per_key(entities.scan_h5p_results(answers), [*INSTANCE, "attemptid"], ["position"])
-    attempts = (
-        entities.scan_h5p_attempts(answers)
-        .select("*", attempt)
-        .join(results.select(*INSTANCE, attempt, "score", "maxscore"), [*INSTANCE, "attempt"], "left")
-        .join(activities, INSTANCE)
-        .withColumns(_timing(site))
-    )
+    # Nulls match here, so an attempt without an id finds a result without one.
+    attempt = [*INSTANCE, "attemptid"]
+    results = last_per_key(entities.scan_h5p_results(answers), attempt, ["position"]).drop("position")
+    scored = lookup(entities.scan_h5p_attempts(answers), results, attempt, "left")
+    attempts = scored.join(activities, INSTANCE).withColumns(_timing(site))
     return _laid_out(attempts, H5P, site, h5p_name=F.col("name"), score_pct=measures.score_pct("score", "maxscore"))
 
 

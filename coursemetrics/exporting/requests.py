@@ -44,18 +44,20 @@ def unanswered_requests(
     proper instance to ask for.
     """
     needs = union_all(_needs(settings, selection, outcomes.where("reason IS NULL"), kinds))
-    answers_it = "reason IS NULL AND tried"
+    tries = outcomes.selectExpr(*REQUEST, "reason IS NULL AS good")
+    # A reply to a request without an id does not answer for a module without an instance.
+    without_instance = "NOT sendable AND item_id IS NULL"
     return (
-        union_all([needs, outcomes.selectExpr(*REQUEST, "reason", "true AS tried")])
+        union_all([needs, tries])
         .groupBy(*REQUEST)
         .agg(
-            F.bool_or("sendable").alias("sendable"),
-            F.expr(f"count_if({answers_it}) > 0").alias("answered"),
-            F.count("reason").alias("failed_tries"),
+            F.expr("bool_or(sendable) AS sendable"),
+            F.expr("count_if(good) AS good_tries"),
+            F.expr("count_if(NOT good) AS failed_tries"),
         )
-        # A reply to a request without an id does not answer for a module without an instance.
-        .where("sendable IS NOT NULL AND (NOT answered OR NOT sendable AND item_id IS NULL)")
-        .drop("answered")
+        .where("sendable IS NOT NULL")
+        .where(f"good_tries = 0 OR {without_instance}")
+        .drop("good_tries")
     )
 
 

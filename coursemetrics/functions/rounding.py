@@ -58,7 +58,7 @@ def percentage(part: Column, whole: Column) -> Column:
 
 
 def rounded_percentage(part: Column, whole: Column) -> Column:
-    """A rate as reports show it and findings judge it: to one place."""
+    """A rate as reports show it and findings compare it: to one place."""
     return round_exact(percentage(part, whole), 1)
 
 

@@ -49,7 +49,7 @@ def predict_assignment_grade(facts: Facts, train_before: int) -> DataFrame:
 
 
 def predict_late_submission(facts: Facts, train_before: int, notice_days: int = 3) -> DataFrame:
-    """Who will miss a deadline, judged ``notice_days`` before it from their quizzes and other assignments."""
+    """Who will miss a deadline, predicted ``notice_days`` before it from their quizzes and other assignments."""
     dated = facts[ASSIGNMENT].where("anon_user IS NOT NULL AND submitted_unix > 0 AND duedate > 0")
     examples = materialise(
         dated.groupBy(*STUDENT_AT_ACTIVITY).agg(

@@ -16,9 +16,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """``(set_a, set_b, size_a, size_b, overlap)`` for the ``(set, element)`` rows, by Jaccard similarity.
 
     With elements ordered from rare to common, two sets this similar must share one of their first
-    few (Xiao et al. 2008, "Efficient similarity joins for near duplicate detection"). So no pair is
-    missed, and an element that nearly all sets have proposes none. Proposed pairs are measured with
-    theta sketches, which have a fixed size, are exact up to 4096 elements and within about 2% beyond.
+    few (Xiao et al. 2008, "Efficient similarity joins for near duplicate detection"). Only those
+    propose pairs, which misses none and leaves out the elements that nearly all sets have. Proposed
+    pairs are measured with theta sketches, which are exact up to 4096 elements and estimate beyond.
     """
     members = materialise(members.select("set", "element").distinct())
     sets = materialise(

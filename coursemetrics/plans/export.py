@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.analysis.summaries import posts_per_author
-from coursemetrics.config import Site
+from coursemetrics.config import SettingError, Site
 from coursemetrics.exporting.facts import BUILDERS
 from coursemetrics.exporting.requests import unanswered_requests
 from coursemetrics.exporting.selection import resolve_selection
@@ -69,30 +69,21 @@ def run_export(
     Courses are published and recorded in ``waves`` groups, so a crash loses the files of at most
     one. ``should_stop`` is asked with the wave's number just before each is published.
     """
+    if waves < 1:
+        raise SettingError("an export needs at least one wave")
     spark = settings.sparkSession
-    ledger = _ledger(spark, output)
-    run = folders.unique_name()
     facts: Facts = {}
     with staging(spark) as stage:
-        courses = _with_fingerprint(settings, responses, site, kinds)
-        up_to_date = False
-        if ledger.exists():
-            outdated = courses.join(ledger.read(), ["course_id", "fingerprint"], "left_anti")
-            courses, outstanding = staged_with(stage, outdated, F.count("*"))
-            _log.info("export %s: %d courses are new, changed or unfinished", run, outstanding)
-            up_to_date = outstanding == 0
-            if outstanding <= _BROADCAST_COURSES:
-                responses = responses.join(F.broadcast(courses.select("course_id")), "course_id", "left_semi")
-        if not up_to_date:
-            statuses, facts = _build(courses, responses, f"{output}/runs/{run}", site, kinds, waves, stage)
+        run = _Run(spark, output, site, kinds, waves, stage)
+        if outstanding := run.outstanding(settings, responses):
+            statuses, facts = run.build(*outstanding)
             for wave in range(waves):
                 with folders.temporary_folder(spark, output, "_draft") as draft:
-                    entries = _write_wave(statuses, facts, wave, draft, stage)
+                    entries = run.write_wave(statuses, facts, wave, draft)
                     if should_stop(wave):
                         return ExportResult(facts, finished=False)
-                    swap_course_folders(entries, draft, f"{output}/{EXPORTS}", f"{output}/{folders.REPLACED}/{run}")
-                ledger.replace(entries)
-                _log.info("export %s: wave %d of %d is finished", run, wave + 1, waves)
+                    run.publish_wave(entries, draft)
+                _log.info("export %s: wave %d of %d is finished", run.name, wave + 1, waves)
     _publish_manifest(spark, output)
     return ExportResult(facts, finished=True)
 
@@ -102,66 +93,92 @@ def read_manifest(spark: SparkSession, output: str) -> DataFrame:
     return _ledger(spark, output).read().select("course_id", "status", "modules", "kind", "cmid", "n_rows")
 
 
+@dataclass(frozen=True)
+class _Run:
+    """The steps of one start of the job."""
+
+    spark: SparkSession
+    output: str
+    site: Site
+    kinds: Sequence[Kind]
+    waves: int
+    stage: Stage
+    name: str = field(default_factory=folders.unique_name)
+
+    def outstanding(self, settings: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """The settings of the courses to do, with their fingerprint, and at least their replies."""
+        courses = self._with_fingerprint(settings, responses)
+        ledger = _ledger(self.spark, self.output)
+        if not ledger.exists():
+            return courses, responses
+        outdated = courses.join(ledger.read(), ["course_id", "fingerprint"], "left_anti")
+        courses, count = staged_with(self.stage, outdated, F.count("*"))
+        _log.info("export %s: %d courses are new, changed or unfinished", self.name, count)
+        if count <= _BROADCAST_COURSES:
+            responses = responses.join(F.broadcast(courses.select("course_id")), "course_id", "left_semi")
+        return (courses, responses) if count else None
+
+    def build(self, courses: DataFrame, responses: DataFrame) -> tuple[DataFrame, Facts]:
+        """Parse the replies once, write the run's folder, and return the courses' statuses and rows."""
+        folder = f"{self.output}/runs/{self.name}"
+        endpoints = [MODULES, *(endpoint for kind in self.kinds for endpoint in ENDPOINTS_BY_KIND[kind.name])]
+        wave = F.pmod(F.xxhash64("course_id"), F.lit(self.waves)).cast("int").alias("wave")
+
+        outcomes = self.stage(answers_and_failures(responses, endpoints))
+        answers = outcomes.where("reason IS NULL")
+        selection = self.stage(resolve_selection(courses, answers, self.kinds))
+        unanswered = self.stage(unanswered_requests(courses, selection, outcomes, self.kinds))
+        statuses = self.stage(course_status(courses.select("course_id", "fingerprint", wave), answers, unanswered))
+        exportable = selection.join(statuses.where("status = 'done'"), "course_id", "left_semi")
+
+        def write_rows(kind: Kind) -> DataFrame:
+            rows = BUILDERS[kind](exportable, answers, self.site).select("*", wave)
+            return folders.write_table(rows, f"{folder}/{kind.plural}", partition_by=["wave"])
+
+        facts, _, _ = run_all(
+            self.spark,
+            lambda: concurrently(self.spark, write_rows, self.kinds),
+            lambda: folders.write_table(quarantined(outcomes, self.site), f"{folder}/quarantine"),
+            lambda: _write_log(notices(courses, selection, unanswered, self.site), folder),
+        )
+        return statuses, facts
+
+    def write_wave(self, statuses: DataFrame, facts: Facts, wave: int, draft: str) -> DataFrame:
+        """Write the files of one wave's courses into ``draft`` and return their manifest entries."""
+        in_wave = F.col("wave") == wave
+        rows = {kind: table.where(in_wave) for kind, table in facts.items()}
+        writers = [partial(csv_files.write_activity_csv, table, kind, draft) for kind, table in rows.items()]
+        if FORUM in rows:
+            writers.append(partial(csv_files.write_posts_per_user_csv, posts_per_author(rows[FORUM]), draft))
+        entries = export_manifest(statuses.where(in_wave).drop("wave"), rows)
+        return run_all(self.spark, partial(self.stage, entries), *writers)[0]
+
+    def publish_wave(self, entries: DataFrame, draft: str) -> None:
+        """Put the courses' folders in place, and only then record them as finished."""
+        replaced = f"{self.output}/{folders.REPLACED}/{self.name}"
+        swap_course_folders(entries, draft, f"{self.output}/{EXPORTS}", replaced)
+        _ledger(self.spark, self.output).replace(entries)
+
+    def _with_fingerprint(self, settings: DataFrame, responses: DataFrame) -> DataFrame:
+        """Add a digest of all that a course's files depend on. Replies never change, so no body is read."""
+        options = repr((*astuple(self.site), sorted(kind.name for kind in self.kinds)))
+        replies = F.sum(F.xxhash64(*RECENCY).cast("decimal(28)")).alias("replies")
+        inputs = F.to_json(F.struct(*(kind.selection_column for kind in self.kinds), "replies"))
+        digest = F.sha2(F.concat(F.lit(hashlib.sha256(options.encode()).hexdigest()), inputs), 256)
+        landed = responses.groupBy("course_id").agg(replies)
+        return settings.join(landed, "course_id", "left").withColumn("fingerprint", digest).drop("replies")
+
+
 def _ledger(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/_ledger", ["course_id"])
 
 
-def _with_fingerprint(settings: DataFrame, responses: DataFrame, site: Site, kinds: Sequence[Kind]) -> DataFrame:
-    """Add a digest of all that a course's files depend on. Replies never change, so no body is read."""
-    options = repr((site.salt, site.time_zone, site.code_digits, sorted(kind.name for kind in kinds)))
-    landed = responses.groupBy("course_id").agg(F.sum(F.xxhash64(*RECENCY).cast("decimal(28)")).alias("replies"))
-    inputs = F.to_json(F.struct(*(kind.selection_column for kind in kinds), "replies"))
-    digest = F.sha2(F.concat(F.lit(hashlib.sha256(options.encode()).hexdigest()), inputs), 256)
-    return settings.join(landed, "course_id", "left").withColumn("fingerprint", digest).drop("replies")
-
-
-def _build(
-    courses: DataFrame, responses: DataFrame, run_folder: str, site: Site, kinds: Sequence[
-        Kind
-    ], waves: int, stage: Stage
-) -> tuple[DataFrame, Facts]:
-    """Parse the replies once, write the run's folder, and return the courses' statuses and rows."""
-    spark = courses.sparkSession
-    endpoints = [MODULES, *(endpoint for kind in kinds for endpoint in ENDPOINTS_BY_KIND[kind.name])]
-    wave = F.pmod(F.xxhash64("course_id"), F.lit(waves)).cast("int").alias("wave")
-
-    outcomes = stage(answers_and_failures(responses, endpoints))
-    answers = outcomes.where("reason IS NULL")
-    selection = stage(resolve_selection(courses, answers, kinds))
-    unanswered = stage(unanswered_requests(courses, selection, outcomes, kinds))
-    statuses = stage(course_status(courses.select("course_id", "fingerprint", wave), answers, unanswered))
-    exportable = selection.join(statuses.where("status = 'done'"), "course_id", "left_semi")
-
-    def write_rows(kind: Kind) -> DataFrame:
-        rows = BUILDERS[kind](exportable, answers, site).select("*", wave)
-        return folders.write_table(rows, f"{run_folder}/{kind.plural}", partition_by=["wave"])
-
-    facts, _, _ = run_all(
-        spark,
-        lambda: concurrently(spark, write_rows, kinds),
-        lambda: folders.write_table(quarantined(outcomes, site), f"{run_folder}/quarantine"),
-        lambda: _write_log(notices(courses, selection, unanswered, site), run_folder),
-    )
-    return statuses, facts
-
-
-def _write_log(left_out: DataFrame, run_folder: str) -> None:
+def _write_log(left_out: DataFrame, folder: str) -> None:
     stamp = f"[{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}]"
     text = F.format_string(f"{stamp} course %s %s: %s\n", "course_id", "effect", "notice")
     opening = left_out.sparkSession.range(1).select(F.lit(None), F.lit(f"{stamp} export started\n"))
     lines = left_out.select("course_id", text.alias("text")).union(opening)
-    write_text_files(lines, run_folder, F.lit("run.log"), F.col("text"), ["course_id", "text"])
-
-
-def _write_wave(statuses: DataFrame, facts: Facts, wave: int, draft: str, stage: Stage) -> DataFrame:
-    """Write the files of one wave's courses into ``draft`` and return their manifest entries."""
-    in_wave = F.col("wave") == wave
-    rows = {kind: table.where(in_wave) for kind, table in facts.items()}
-    writers = [partial(csv_files.write_activity_csv, table, kind, draft) for kind, table in rows.items()]
-    if FORUM in rows:
-        writers.append(partial(csv_files.write_posts_per_user_csv, posts_per_author(rows[FORUM]), draft))
-    entries = export_manifest(statuses.where(in_wave).drop("wave"), rows)
-    return run_all(statuses.sparkSession, partial(stage, entries), *writers)[0]
+    write_text_files(lines, folder, F.lit("run.log"), F.col("text"), ["course_id", "text"])
 
 
 def _publish_manifest(spark: SparkSession, output: str) -> None:

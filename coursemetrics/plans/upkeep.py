@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from coursemetrics.analysis.rows import analysed_columns
 from coursemetrics.analysis.statistics import activity_statistics
-from coursemetrics.config import Site
+from coursemetrics.config import SettingError, Site
 from coursemetrics.functions.rounding import percentage
-from coursemetrics.model import ACTIVITY, KINDS, QUIZ, Facts, Kind
+from coursemetrics.model import ACTIVITY, QUIZ, Facts, Kind
 from coursemetrics.operators.joins import matching, union_all, without
 from coursemetrics.session import concurrently
 from coursemetrics.storage import folders
@@ -75,10 +75,13 @@ def refresh_quiz_summary(attempts: DataFrame, summary: KeyedTable) -> None:
 
 
 def erase_students(store: Store, requests: DataFrame, site: Site) -> DataFrame:
-    """Rewrite the five tables without the rows of these users, and account for it per kind and course.
+    """Rewrite the store's tables without the rows of these users, and account for it per kind and course.
 
     The erased rows remain in ``store.superseded()`` until the store's owner deletes those folders.
     """
+    kinds = store.kinds()
+    if not kinds:
+        raise SettingError("the store has no tables")
     codes = materialise(requests.where("userid IS NOT NULL").select(site.code("userid").alias("anon_user")).distinct())
 
     def erase(kind: Kind) -> DataFrame:
@@ -92,7 +95,7 @@ def erase_students(store: Store, requests: DataFrame, site: Site) -> DataFrame:
             rows.selectExpr("*", f"'{kind.name}' AS kind", f"'{name}' AS stage") for name, rows in stages.items()
         )
 
-    rows = union_all(concurrently(store.spark, erase, KINDS).values())
+    rows = union_all(concurrently(store.spark, erase, kinds).values())
     return rows.groupBy("kind", "course_id").agg(
         *(F.expr(f"count_if(stage = '{name}') AS rows_{name}") for name in ("before", "erased", "after")),
         F.count_distinct("anon_user").alias("students_erased"),

@@ -105,7 +105,7 @@ def attempt_history(responses: DataFrame, site: Site, stage: Stage) -> DataFrame
         "request", "reply_no", "pos", "col.*"
     )
     marks = (
-        last_per_key(listed, [*attempt, "reply_no"], ["pos"])
+        last_per_key(listed.where("id IS NOT NULL"), [*attempt, "reply_no"], ["pos"])
         .selectExpr(*attempt, *values, "stack(2, reply_no, 1, reply_no + 1, -1) AS (reply_no, mark)")
         .groupBy(*attempt, *values, "reply_no")
         .agg(F.sum("mark").alias("mark"))

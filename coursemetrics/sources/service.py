@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coursemetrics.config import TOKEN_VARIABLE, SettingError
 from coursemetrics.sources.tables import SCHEMAS
 
 REQUEST_COLUMNS = ["course_id", "wsfunction", "params"]
@@ -72,6 +73,12 @@ class HttpService:
     base_url: str
     token: str = field(repr=False)
 
+    def __post_init__(self) -> None:
+        if not self.token:
+            raise SettingError(f"an access token is required; set {TOKEN_VARIABLE}")
+        if not self.base_url.startswith(("https://", "http://")):
+            raise SettingError(f"{self.base_url} is not an http or https address")
+
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests
 

@@ -27,6 +27,10 @@ class Store:
         }
         self.taken_in = {kind: KeyedTable(spark, f"{folder}/taken_in/{kind.plural}", ACTIVITY) for kind in KINDS}
 
+    def kinds(self) -> list[Kind]:
+        """The kinds that have a table."""
+        return [kind for kind, table in self.tables.items() if table.exists() or table.seed() is not None]
+
     def read(self, kind: Kind) -> DataFrame:
         return self.tables[kind].read()
 

@@ -81,9 +81,9 @@ def summarised(
 
 
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A stream that delivers the rows of ``table`` in about ``batches`` batches, to backfill a live table."""
+    """The rows of ``table`` as a stream of ``batches`` batches or a few more, to backfill a live table."""
     spark = table.sparkSession
     folder = new_folder(spark, "arrivals")
     table.write.option("maxRecordsPerFile", -(-table.count() // batches)).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", -(-files // batches)).parquet(folder)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
