@@ -6,8 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from coursemetrics.cli import QUERIES
 from coursemetrics.config import Site
 from coursemetrics.queries import sql
 
@@ -50,6 +51,10 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     assert_rows(found, rows_of(expected))
 
 
+def assert_query_equals_its_sql(spark: SparkSession, data_dir: str, name: str) -> None:
+    assert_same_table(QUERIES[name](spark, data_dir), stated_result(data_dir, name))
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_").partition("[")[0]) for field in table.schema]
 

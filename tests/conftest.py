@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,7 +7,7 @@ from coursemetrics.config import SALT_VARIABLE, TIME_ZONE_VARIABLE
 from coursemetrics.session import build_session
 from tests import awkward
 from tests.building import write_tables
-from tests.comparing import SITE
+from tests.comparing import SITE, assert_query_equals_its_sql
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
-            # On tiny tables the optimising compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -51,3 +50,20 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request):
+    """The outcomes of the selected cases of ``test_queries``, which run beside the other tests.
+
+    On tables this small a Spark job mostly waits, so running them one by one would leave the cores idle.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.path.name == "test_queries.py"]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            assert_query_equals_its_sql, *map(request.getfixturevalue, ["spark", case["data"]]), case["name"]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)

@@ -1,6 +1,9 @@
 """What the export job leaves on disk, and how it behaves when it is run again."""
 
+import os
 import re
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +13,7 @@ from coursemetrics import cli
 from coursemetrics.config import SALT_VARIABLE
 from coursemetrics.model import DATABASE, QUIZ
 from coursemetrics.plans.export import read_manifest, run_export
+from coursemetrics.queries import exports
 from coursemetrics.sources import endpoints
 from tests import sample_site
 from tests.building import code, reply, table, write_tables
@@ -134,10 +138,20 @@ def test_a_stopped_export_is_finished_and_a_later_one_redoes_only_what_changed(s
     assert len(lines(tmp_path / "exports/course_2/data_15.csv")) == 3
 
 
-def test_nothing_is_written_without_a_salt_or_without_input(spark, tmp_path, small_data, monkeypatch, capsys):
+def test_nothing_is_written_without_input(spark, tmp_path, capsys):
     assert cli.main(["export", "--input", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 1
     assert "no table course_settings" in capsys.readouterr().err
-    monkeypatch.delenv(SALT_VARIABLE)
-    assert cli.main(["export", "--input", small_data, "--output", str(tmp_path / "out")]) == 1
-    assert "salt is required" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_nothing_is_written_without_a_salt(tmp_path, small_data):
+    command = [sys.executable, "-m", "coursemetrics", "export", "--input", small_data, "--output", str(tmp_path)]
+    ended = subprocess.run(
+        command, cwd=Path(cli.__file__).parents[1], env=os.environ | {SALT_VARIABLE: ""}, capture_output=True, text=True
+    )
+    assert ended.returncode == 1 and "salt is required" in ended.stderr
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_flow_copes_with_no_courses_at_all(spark, empty_data):
+    assert exports.export_and_analyse(spark, empty_data).count() == 0

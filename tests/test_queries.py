@@ -1,29 +1,11 @@
 """Every query with an exact result must equal its statement in SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from coursemetrics.cli import QUERIES
 from coursemetrics.queries import sql
-from tests.comparing import assert_same_table, stated_result
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, small_data, awkward_data):
-    """The selected comparisons, started a few at a time: alone, none of them keeps the cores busy."""
-    folders = {"small": small_data, "awkward": awkward_data}
-
-    def compare(name: str, data: str) -> None:
-        assert_same_table(QUERIES[name](spark, folders[data]), stated_result(folders[data], name))
-
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["small", "awkward"])
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_equals_its_sql(comparisons, name, data):
-    comparisons[name, data].result()
+def test_query_equals_its_sql(sql_comparisons, name, data):
+    sql_comparisons[name, data].result()
