@@ -6,16 +6,15 @@ projection needs no median, student count or title, the optimiser drops that par
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, analysed_columns, measured
+from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, all_measured, analysed_columns, measured
 from coursemetrics.functions.measures import PASS_MARK, passes
 from coursemetrics.functions.rounding import round_exact, round_scaled, rounded_mean, rounded_percentage
-from coursemetrics.model import ACTIVITY, MARKED_KINDS, Kind
+from coursemetrics.model import ACTIVITY, FORUM, KIND_AND_ACTIVITY, MARKED_KINDS, Facts, Kind
 from coursemetrics.operators.distribution import exact_median
+from coursemetrics.operators.joins import union_all
 
 # A student with this many posts in a forum counts as active there.
 ACTIVE_POSTS = 2
@@ -50,23 +49,26 @@ _TOTALS = {
 def activity_statistics(rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK) -> DataFrame:
     """The statistics of every activity in ``rows``, which may be stored or freshly exported."""
     rows = analysed_columns(rows, kind)
-    measures = measured(rows, kind, "file_row")
-    totals = measures.groupBy(*ACTIVITY).agg(
-        F.count_if(passes("value", pass_mark)).alias("n_pass"),
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()),
-    )
-    # The first part is always computed, so it is the one that the kind's rate comes from.
+    parts = [_totals(rows, kind, pass_mark) if kind is FORUM else _student_counts(rows), _first_titles(rows, kind)]
     if kind in MARKED_KINDS:
-        parts = [totals, exact_median(measures, ACTIVITY, "value", "median_value"), _student_counts(rows)]
-    else:
-        parts = [_student_counts(rows), totals]
-    joined = reduce(lambda left, right: left.join(right, ACTIVITY, "left"), [*parts, _first_titles(rows, kind)])
-    return joined.selectExpr(
-        f"'{kind.name}' AS kind",
-        "* EXCEPT (title)",
-        f"ifnull(title, '{kind.untitled}') AS title",
-        f"double({pass_mark}) AS pass_mark",
-    )
+        parts.append(exact_median(measured(rows, kind), ACTIVITY, "value", "median_value"))
+    statistics = basic_statistics(rows, kind, pass_mark)
+    for part in parts:
+        statistics = statistics.join(part.drop("n_rows"), ACTIVITY, "left")
+    return statistics.fillna(kind.untitled, ["title"])
+
+
+def basic_statistics(rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK) -> DataFrame:
+    """The part of ``activity_statistics`` that one pass gives: enough for rates, splits and trends."""
+    counts = _student_counts(analysed_columns(rows, kind)) if kind is FORUM else _totals(rows, kind, pass_mark)
+    return counts.selectExpr(f"'{kind.name}' AS kind", "*", f"double({pass_mark}) AS pass_mark")
+
+
+def value_statistics(facts: Facts, pass_mark: float = PASS_MARK) -> DataFrame:
+    """The basic statistics and the median for several kinds with scores or grades at once."""
+    basics = union_all(basic_statistics(rows, kind, pass_mark) for kind, rows in facts.items())
+    medians = exact_median(all_measured(facts), KIND_AND_ACTIVITY, "value", "median_value")
+    return basics.join(medians, KIND_AND_ACTIVITY, "left")
 
 
 def mean_value(digits: int) -> Column:
@@ -96,16 +98,25 @@ def correlation() -> Column:
     return round_exact(r, 2)
 
 
+def _totals(rows: DataFrame, kind: Kind, pass_mark: float) -> DataFrame:
+    measures = measured(analysed_columns(rows, kind), kind, "file_row")
+    return measures.groupBy(*ACTIVITY).agg(
+        F.count_if(passes("value", pass_mark)).alias("n_pass"),
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()),
+    )
+
+
 def _student_counts(rows: DataFrame) -> DataFrame:
     """Distinct students, null if the activity's file had no user column, and how many came back."""
     return (
         rows.groupBy(*STUDENT_AT_ACTIVITY)
-        .agg(F.count("anon_user").alias("n"), F.bool_or("users_unknown").alias("users_unknown"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("bool_or(users_unknown) AS users_unknown"))
         .groupBy(*ACTIVITY)
         .agg(
+            F.expr("sum(n_rows) AS n_rows"),
             F.expr("if(bool_or(users_unknown), NULL, count(anon_user)) AS students"),
-            F.expr(f"count_if(n >= {ACTIVE_POSTS}) AS n_active"),
-            F.expr(f"count_if(n > 0 AND n < {ACTIVE_POSTS}) AS n_single"),
+            F.expr(f"count_if(anon_user IS NOT NULL AND n_rows >= {ACTIVE_POSTS}) AS n_active"),
+            F.expr(f"count_if(anon_user IS NOT NULL AND n_rows < {ACTIVE_POSTS}) AS n_single"),
         )
     )
 

@@ -99,7 +99,9 @@ def run(options: argparse.Namespace) -> None:
         *read_export_inputs(spark, options.input), options.output, site, options.waves, options.pass_mark
     )
     _log_statuses(spark, options.output)
-    _count_and_draw(written, Store(spark, f"{options.output}/{flow.STORE}"), f"{options.output}/{flow.REPORTS}", options)
+    _count_and_draw(
+        written, Store(spark, f"{options.output}/{flow.STORE}"), f"{options.output}/{flow.REPORTS}", options
+    )
 
 
 def erase(options: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursemetrics.analysis import chart_data, findings, summaries
 from coursemetrics.analysis.rows import all_measured
-from coursemetrics.analysis.statistics import activity_statistics
+from coursemetrics.analysis.statistics import activity_statistics, basic_statistics, value_statistics
 from coursemetrics.model import ASSIGNMENT, CHARTED_KINDS, DATABASE, FORUM, H5P, KINDS, MARKED_KINDS, QUIZ, Kind
 from coursemetrics.operators.joins import union_all
 from coursemetrics.plans.analysis import Report, activity_index, run_analysis
@@ -86,32 +86,32 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean, median and pass line of each histogram."""
-    return chart_data.histogram_markers(union_all(_statistics(spark, data_dir, kind) for kind in MARKED_KINDS))
+    return chart_data.histogram_markers(value_statistics(Store(spark, data_dir).read_all(MARKED_KINDS)))
 
 
 def split_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of every split: pass and fail, on time and late, active and single-post."""
-    return union_all(chart_data.split_shares(_statistics(spark, data_dir, kind), kind) for kind in CHARTED_KINDS)
+    return union_all(chart_data.split_shares(_basics(spark, data_dir, kind), kind) for kind in CHARTED_KINDS)
 
 
 def time_score_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points of each quiz's scatter chart of minutes against score."""
-    return chart_data.time_score_points(Store(spark, data_dir).read(QUIZ), _statistics(spark, data_dir, QUIZ))
+    return chart_data.time_score_points(Store(spark, data_dir).read(QUIZ), _basics(spark, data_dir, QUIZ))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, reproducible sample of at most 200 scatter points per quiz."""
-    return chart_data.scatter_sample(Store(spark, data_dir).read(QUIZ), _statistics(spark, data_dir, QUIZ))
+    return chart_data.scatter_sample(Store(spark, data_dir).read(QUIZ), _basics(spark, data_dir, QUIZ))
 
 
 def time_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation and least-squares line of score on minutes for each quiz."""
-    return chart_data.time_score_trend(_statistics(spark, data_dir, QUIZ))
+    return chart_data.time_score_trend(_basics(spark, data_dir, QUIZ))
 
 
 def trend_line_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quiz's fitted line as 200 evenly spaced points."""
-    return chart_data.trend_line_points(_statistics(spark, data_dir, QUIZ))
+    return chart_data.trend_line_points(_basics(spark, data_dir, QUIZ))
 
 
 def posts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def assignment_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentence on whether each interactive activity is passed and each forum holds a discussion."""
-    return union_all(findings.FINDINGS[kind](_statistics(spark, data_dir, kind)) for kind in (H5P, FORUM))
+    return union_all(findings.FINDINGS[kind](_basics(spark, data_dir, kind)) for kind in (H5P, FORUM))
 
 
 def _analyse(spark: SparkSession, data_dir: str, *kinds: Kind) -> dict[Kind, Report]:
@@ -145,3 +145,7 @@ def _analyse(spark: SparkSession, data_dir: str, *kinds: Kind) -> dict[Kind, Rep
 
 def _statistics(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
     return activity_statistics(Store(spark, data_dir).read(kind), kind)
+
+
+def _basics(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
+    return basic_statistics(Store(spark, data_dir).read(kind), kind)

@@ -36,11 +36,8 @@ def course_scorecard(facts: Facts) -> DataFrame:
     )
     rates = {ASSIGNMENT: statistics.on_time_rate(), FORUM: statistics.active_rate()}
     pass_rate = statistics.pass_rate()
-    totals = ["n_rows", "n_values", "n_pass", "total_value", "n_ontime", "n_late"]
     activities = union_all(
-        statistics.activity_statistics(rows, kind).select(
-            "kind", "course_id", *totals, rates.get(kind, pass_rate).alias("rate")
-        )
+        statistics.basic_statistics(rows, kind).withColumn("rate", rates.get(kind, pass_rate))
         for kind, rows in facts.items()
     )
     students = (

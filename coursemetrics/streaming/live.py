@@ -41,8 +41,8 @@ class LiveTable:
 def first_sightings(stream: DataFrame, keys: Sequence[str], lanes: int = 64) -> DataFrame:
     """Each key's first row, however late its repeats come.
 
-    Streaming deduplication does not combine rows before its shuffle, so a flood of copies is first
-    thinned out in ``lanes`` separate tasks.
+    Streaming deduplication does not combine rows before its shuffle, so the copies from different
+    input partitions are first thinned out in up to ``lanes`` separate tasks.
     """
     salted = stream.withColumn("_lane", F.spark_partition_id() % lanes)
     return salted.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
