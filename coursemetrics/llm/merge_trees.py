@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from coursemetrics.llm.sequences import SPREAD
+from coursemetrics.llm.keys import KeyIndex
 
 # Pieces up to this length are merged side by side, in forests of so many leaves that they fit the CPU's cache.
 _FOREST_WIDTH = 64
@@ -22,35 +22,14 @@ class MergeTable:
     """The rank of each pair of tokens, from rows ``(left, right, merged)`` in the order of their ranks."""
 
     def __init__(self, merges: np.ndarray):
-        self.no_rank = len(merges)
-        self.merged = merges[:, 2]
         pairs = _pair(merges[:, 0], merges[:, 1])
+        self._index = KeyIndex(pairs)
+        self.no_rank = self._index.absent
+        self.merged = merges[:, 2]
         self.rank_of = dict(zip(pairs.tolist(), range(len(merges))))
-        # The same dictionary with open addressing, to look up whole arrays.
-        self._bits = len(merges).bit_length() + 3
-        self._pairs = np.append(pairs, 0)
-        self._ranks = np.full((1 << self._bits) + len(merges), self.no_rank, np.int32)
-        waiting = np.fromiter(self.rank_of.values(), np.int32)
-        slots = self._slots(pairs[waiting])
-        while len(waiting):
-            free = self._ranks[slots] == self.no_rank
-            self._ranks[slots[free]] = waiting[free]
-            displaced = self._ranks[slots] != waiting
-            waiting, slots = waiting[displaced], slots[displaced] + 1
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = _pair(left, right)
-        slots = self._slots(pairs)
-        ranks = self._ranks[slots].astype(np.int64)
-        unsure = np.flatnonzero((ranks != self.no_rank) & (self._pairs[ranks] != pairs))
-        while len(unsure):
-            slots[unsure] += 1
-            found = ranks[unsure] = self._ranks[slots[unsure]]
-            unsure = unsure[(found != self.no_rank) & (self._pairs[found] != pairs[unsure])]
-        return ranks
-
-    def _slots(self, pairs: np.ndarray) -> np.ndarray:
-        return (pairs.view(np.uint64) * SPREAD >> np.uint64(64 - self._bits)).view(np.int64)
+        return self._index.find(_pair(left, right))
 
 
 def merge_pieces(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:

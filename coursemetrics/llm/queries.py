@@ -7,8 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemetrics.llm import bpe, licenses, mixing, quality_rules
+from coursemetrics.llm import bpe, licenses, mixing, quality_rules, repeats
+from coursemetrics.llm.frames import lean_staging, text_bytes
 from coursemetrics.llm.license_templates import BASE_TEMPLATES
+from coursemetrics.llm.minhash import MinHash
+from coursemetrics.llm.near_duplicates import with_components
+from coursemetrics.llm.ppm import bits_per_byte, train_ppm
+from coursemetrics.llm.quality_classifier import train_quality_model, with_quality
+from coursemetrics.llm.scoring import score_texts, train_unigrams
+from coursemetrics.llm.toxicity import train_toxicity_model, with_toxicity
 from coursemetrics.storage.workspace import materialise
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -20,11 +27,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """``(doc_id, label)`` from the column ``kind`` of the labels: ``quality`` or ``toxic``."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(kind).alias("label"))
+
+
 def read_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return bpe.Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by both co-trained views and by each alone."""
+    docs = read_documents(spark, data_dir)
+    model = train_quality_model(docs, read_labels(spark, data_dir, "quality"))
+    return with_quality(docs, model).select("doc_id", "score", "kept", "content_score", "metadata_score")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document quotes. The ``base`` columns cover only the names of the three commonest."""
     found = F.col("licenses")
@@ -41,6 +60,32 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and its worst sentence. A fifth are held out of training."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0)
+    model = train_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    worst = F.array_max(F.transform("offending", lambda found: F.struct(found["score"], found["sentence"])))
+    return with_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("offending").alias("n_offending"),
+        worst["sentence"].alias("worst_sentence"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, with a checksum of the rest."""
+    return repeats.with_repeated_spans(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the base rules and all rules."""
     base_rules = F.lit([rule.name for rule in quality_rules.BASE_RULES])
@@ -57,6 +102,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under PPM and, as a base, under word frequencies. A fifth are held out."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", _in_fold(1).alias("held_out"))
+    with lean_staging(spark) as stage:
+        words = train_unigrams(docs.where("NOT held_out"), stage=stage)
+        scored = score_texts(docs, {"words": words, "ppm": train_ppm(docs.where("NOT held_out"), stage=stage)})
+    return scored.select(
+        "doc_id",
+        "held_out",
+        F.col("words.n_events").alias("n_tokens"),
+        F.col("words.n_seen").alias("n_known"),
+        F.lit(words.total).cast("long").alias("train_tokens"),
+        F.col("words.log_probability").alias("base_score"),
+        F.col("ppm.log_probability").alias("score"),
+        bits_per_byte(F.col("ppm")).alias("bits_per_byte"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of their ids and of the text that they decode to."""
     vocabulary = read_vocabulary()
@@ -68,6 +131,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where two documents are linked if 80% of their four-word shingles are common."""
+    grouped = with_components(read_documents(spark, data_dir), MinHash(shingle_words=4))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document by a mix as large as the corpus, whose sources weigh 5, 2, 1, 5, ..."""
     sized = materialise(mixing.with_sizes(read_documents(spark, data_dir)).select("doc_id", "source", "size", "draw"))
@@ -75,5 +144,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.with_taken(sized, plan).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def _in_fold(fold: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in that one of five folds; a row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
+
+
 def _listed(names: Column) -> Column:
     return F.concat_ws(",", F.sort_array(F.array_distinct(names)))

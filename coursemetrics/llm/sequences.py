@@ -32,6 +32,15 @@ def word_hashes(data: bytes) -> np.ndarray:
         start = gap.end()
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` consecutive word hashes; fewer words make one run, and none make none."""
+    size = max(min(size, len(words)), 1)
+    runs = words[: len(words) - size + 1]
+    for offset in range(1, size):
+        runs = (runs ^ runs >> np.uint64(29)) * SPREAD + words[offset : offset + len(runs)]
+    return runs
+
+
 def byte_windows(data: bytes, width: int) -> np.ndarray:
     """Each run of ``width`` bytes, eight at most, as one number whose lowest byte is the last."""
     count = max(len(data) - width + 1, 0)
