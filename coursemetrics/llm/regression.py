@@ -66,21 +66,23 @@ def fit_noisy_or(
     labels: np.ndarray,
     sizes: np.ndarray,
     cells: tuple[np.ndarray, np.ndarray, np.ndarray],
-    n_features: int,
-    sparsity: float = 0.1,
+    support: np.ndarray,
+    sparsity: float = 0.2,
     steps: int = 600,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of a logistic model of instances, from the labels of the bags that hold them.
 
     A bag is positive if any of its instances is. ``sizes`` counts each bag's instances, and ``cells`` lists
     the bag, the instance within it and the feature of every occurrence of a feature. Weights are never
-    negative and cost ``sparsity`` each, so that features which merely accompany a cause get none.
+    negative and cost ``sparsity`` each, so that features which merely accompany a cause get none. A
+    true cause that never occurs alone would get none either; so each feature also counts as a positive
+    instance by itself, with the weight of its ``support``.
     """
     bags, instances, features = cells
     _, firsts, rows = np.unique(bags.astype(np.int64) << 32 | instances, return_index=True, return_inverse=True)
     owners = bags[firsts]
     plain = sizes - np.bincount(owners, minlength=len(sizes))
-    values = np.append(np.zeros(n_features), np.log((labels.sum() + 0.1) / (sizes.sum() + 1000)))
+    values = np.append(np.zeros(len(support)), np.log((labels.sum() + 0.1) / (sizes.sum() + 1000)))
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(steps):
         margins = np.bincount(rows, values[features], len(owners)) + values[-1]
@@ -88,8 +90,9 @@ def fit_noisy_or(
         hazard = np.bincount(owners, np.logaddexp(0, margins), len(sizes)) + plain * np.logaddexp(0, values[-1])
         pull = np.where(labels, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1.0)
         blame = pull[owners] * sigmoid(margins)
-        bias_gradient = blame.sum() + pull @ plain * sigmoid(values[-1])
-        gradient = np.append(np.bincount(features, blame[rows], n_features) + sparsity, bias_gradient)
+        prior = -support * sigmoid(-values[:-1] - values[-1])
+        bias_gradient = blame.sum() + pull @ plain * sigmoid(values[-1]) + prior.sum()
+        gradient = np.append(np.bincount(features, blame[rows], len(support)) + prior + sparsity, bias_gradient)
         # Adam, with a rate that falls to nothing.
         momentum, scale = 0.8 * momentum + 0.2 * gradient, 0.95 * scale + 0.05 * gradient**2
         values -= 0.3 * (1 - step / steps) * momentum / (np.sqrt(scale) + 1e-3)

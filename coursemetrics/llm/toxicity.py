@@ -22,11 +22,14 @@ from coursemetrics.llm.examples import sample_labels
 from coursemetrics.llm.frames import batched, lean_staging, text_bytes, with_fields
 from coursemetrics.llm.keys import KeyIndex, count_keys, distinct_keys
 from coursemetrics.llm.regression import fit_noisy_or, sigmoid
-from coursemetrics.llm.sequences import ALPHANUMERIC, SPREAD, byte_windows, word_hashes
+from coursemetrics.llm.sequences import ALPHANUMERIC, SPREAD, byte_windows, run_hashes, word_hashes
 
 # A word's cues are the word itself and its first so many bytes, which its other forms share.
 STEM_BYTES = (4, 6)
 
+# Chance gives a cue this log-likelihood ratio about once in a million, so a higher one speaks for a cause.
+_CONVINCING = 12
+
 _SENTENCE_END = re.compile(rb"[.!?]\s|\n")
 _RESULT = "struct<score: double, offending: array<struct<start: long, sentence: string, score: double>>>"
 
@@ -45,7 +48,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``(doc_id, label)``, where 1 means toxic.
 
-    At most ``max_examples`` labelled documents are used, equal texts once. Spark counts their cues and
+    At most ``max_examples`` labelled documents are used, close copies once. Spark counts their cues and
     picks the ``max_cues`` that lean most clearly towards toxic ones. Only the occurrences of those are
     collected for the fit; should they exceed ``max_cells``, fewer documents are. Without toxic
     examples every score is near 0.
@@ -53,8 +56,9 @@ def train_toxicity_model(
     with lean_staging(docs.sparkSession) as stage:
         texts = docs.select("doc_id", text_bytes().alias("data"))
         labelled = texts.join(sample_labels(docs, labels, max_examples, stage), "doc_id")
-        examples = stage(labelled.selectExpr("data", "label", "xxhash64(data, label) AS draw").dropDuplicates(["draw"]))
-        cues = _leaning_cues(examples, max_cues)
+        families = labelled.groupBy(batched(_least_shingle, "long")("data"), "label").agg(F.min("data").alias("data"))
+        examples = stage(families.selectExpr("data", "label", "xxhash64(data, label) AS draw"))
+        cues, evidence = _leaning_cues(examples, max_cues)
 
         occurrences = batched(partial(_bag, KeyIndex(cues)), "struct<size: int, rows: array<int>, cues: array<int>>")
         bags = stage(with_fields(examples, occurrences("data")).drop("data"))
@@ -62,7 +66,8 @@ def train_toxicity_model(
         sample = bags.where(f"size > 0 AND pmod(draw, {every}) = 0").orderBy("draw").limit(max_examples).toArrow()
     owners = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["cues"]).to_numpy())
     cells = owners, pc.list_flatten(sample["rows"]).to_numpy(), pc.list_flatten(sample["cues"]).to_numpy()
-    weights, bias = fit_noisy_or(sample["label"].to_numpy(), sample["size"].to_numpy(), cells, len(cues))
+    support = sigmoid(evidence - _CONVINCING)
+    weights, bias = fit_noisy_or(sample["label"].to_numpy(), sample["size"].to_numpy(), cells, support)
     return ToxicityModel(KeyIndex(cues[weights > 0]), np.append(weights[weights > 0], 0.0), bias)
 
 
@@ -76,8 +81,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: flo
     return with_fields(docs, batched(partial(_judge, model, min_sentence_score), _RESULT)(text_bytes()))
 
 
-def _leaning_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues in two toxic documents or more, and in twice the share of them, by their log-likelihood ratio."""
+def _leaning_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cues in two toxic documents or more, and in twice the share of them, with their log-likelihood ratios."""
     toxic, clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     share = (toxic + 1) / (toxic + clean + 2)
     counts = count_keys(examples.select("data", "label"), _labelled_cues)
@@ -89,7 +94,13 @@ def _leaning_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         + clean * ln(greatest(clean, 1) / (toxic + clean) / {1 - share}D)"""
     )
     leaning = by_cue.where(f"toxic >= 2 AND toxic * {clean} >= 2 * clean * {toxic}")
-    return leaning.orderBy(F.desc(evidence), "cue").limit(max_cues).toArrow()["cue"].to_numpy()
+    best = leaning.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    return best["cue"].to_numpy(), best["evidence"].to_numpy()
+
+
+def _least_shingle(data: bytes) -> int:
+    """Close copies mostly share it. Counted one by one, they would make all of their words look like causes."""
+    return int(run_hashes(word_hashes(data), 16).view(np.int64).min(initial=2**63 - 1))
 
 
 def _sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
