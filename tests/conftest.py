@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
