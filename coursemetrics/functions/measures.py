@@ -55,9 +55,9 @@ def graded_value(column: str = "grade") -> Column:
     return F.expr(as_number(column, negatives=False))
 
 
-def passes(column: str = "score_pct", pass_mark: float = PASS_MARK) -> Column:
+def passes(column: Column | str = "score_pct", pass_mark: float = PASS_MARK) -> Column:
     """Whether a score reaches the pass mark; null without a score."""
-    return F.col(column) >= pass_mark
+    return (F.col(column) if isinstance(column, str) else column) >= pass_mark
 
 
 def on_time(submitted: str = "submitted_unix", due: str = "duedate") -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from pyarrow import fs as arrow_fs
@@ -41,6 +42,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}-{unique_name()}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    _rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which take some characters as wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -1,82 +1,79 @@
-"""Parquet tables that jobs can change safely: every change is a new, numbered folder.
+"""Parquet tables that jobs can change safely: every change is a new folder.
 
-A folder counts once it holds a marker, so a job that stops halfway leaves the table as it was.
-A table has one writer at a time.
+A folder counts only once it is committed, so a job that stops halfway leaves the table as it was.
+A table has one writer at a time, and no change lists the table's history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coursemetrics.config import SettingError
 from coursemetrics.operators.joins import matching, replace_groups, union_all
+from coursemetrics.session import shuffle_partitions
 from coursemetrics.storage import folders
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
+_PARTITION = "partition"
 
 
-class _Commits:
-    """The numbered folders of one table."""
+class AppendTable:
+    """A table that only grows, by named batches. A batch that comes again is not added again."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return self.version() is not None
-
-    def version(self) -> str | None:
-        """The name of the latest commit."""
-        return next(self._newest_first(), None)
+        return any(map(self._is_committed, folders.children(self.spark, self.path)))
 
-    def _names(self) -> list[str]:
-        return [name for name in folders.children(self.spark, self.path) if name[0].isdigit()]
-
-    def _newest_first(self, label: str = "") -> Iterator[str]:
-        for name in reversed(self._names()):
-            if name.endswith(label) and folders.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                yield name
-
-    def _commit(self, rows: DataFrame, label: str) -> DataFrame:
-        number = max((int(name.partition("_")[0]) for name in self._names()), default=0) + 1
-        name = f"{number:08d}_{label}"
-        rows.write.parquet(f"{self.path}/{name}")
-        folders.touch(self.spark, f"{self.path}/{name}/{_MARKER}")
-        self._schema = rows.schema
-        return self._load(name)
+    def append(self, rows: DataFrame, batch: str | int) -> DataFrame:
+        """Add a batch and return its rows as written."""
+        for attempt in count(1):
+            name = f"batch-{batch}_attempt-{attempt}"
+            if not folders.exists(self.spark, f"{self.path}/{name}"):
+                rows.write.parquet(f"{self.path}/{name}")
+                folders.touch(self.spark, f"{self.path}/{name}/{_MARKER}")
+            if self._is_committed(name):
+                return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
 
-    def _load(self, *names: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
-        self._schema = rows.schema
-        return rows
+    def read(self) -> DataFrame:
+        names = filter(self._is_committed, folders.children(self.spark, self.path))
+        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in names))
 
+    def _is_committed(self, name: str) -> bool:
+        return folders.exists(self.spark, f"{self.path}/{name}/{_MARKER}")
 
-class AppendTable(_Commits):
-    """A table that only grows, by named batches. A batch that comes again is not added again."""
 
-    def append(self, rows: DataFrame, batch: str | int) -> DataFrame:
-        """Add a batch and return its rows as written."""
-        earlier = next(self._newest_first(f"_batch-{batch}"), None)
-        return self._load(earlier) if earlier else self._commit(rows, f"batch-{batch}")
+@dataclass(frozen=True)
+class _Commit:
+    """The state of a keyed table: for each partition's subfolder, the ``live`` folders from the oldest on."""
 
-    def read(self) -> DataFrame:
-        return self._load(*self._newest_first())
+    number: int = 0
+    name: str | None = None
+    schema: str = ""
+    partitions: int = 0
+    live: dict[str, list[str]] = field(default_factory=dict)
 
 
-class KeyedTable(_Commits):
+class KeyedTable:
     """A table in which all rows of a key are replaced together.
 
     A change writes only the keys it touches. Readers lay the changes over the latest snapshot, and
     every ``max_changes`` of them are folded into a new one. Until there is a snapshot, the rows that
     ``seed`` gives stand in for it, so an existing table need not be copied before it can be changed.
+
+    Instead of having a seed, a table may be ``partitioned_by`` a hash of some of its keys, into as many
+    partitions as its first session has shuffle partitions. Each is then read and folded on its own.
     """
 
     def __init__(
@@ -86,60 +83,119 @@ class KeyedTable(_Commits):
         keys: Sequence[str],
         seed: Callable[[], DataFrame | None] = lambda: None,
         max_changes: int = 16,
+        partitioned_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.path = path
         self.keys = list(keys)
         self.seed = seed
         self.max_changes = max_changes
+        self.partitioned_by = list(partitioned_by)
+        self._known = _Commit(partitions=shuffle_partitions(spark) if partitioned_by else 0)
+
+    def exists(self) -> bool:
+        return self.version() is not None
+
+    def version(self) -> str | None:
+        """The name of the latest commit."""
+        return self._latest().name
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        return self._commit(rows.withColumn("_removed", F.lit(False)), _SNAPSHOT).drop("_removed")
+        return self._snapshot(rows, self._latest().live)
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace the keys in ``rows`` and return these rows as written.
 
         Keys in ``cleared`` lose their old rows even if there are no new ones.
         """
-        snapshot, changes = self._live()
-        if not snapshot and self.seed() is None:
+        if not self.exists() and self.seed() is None:
             return self.write(rows)
         change = rows.withColumn("_removed", F.lit(False))
         if cleared is not None:
             tombstones = cleared.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        written = self._commit(change, _CHANGE)
-        if len(changes) + 1 >= self.max_changes:
-            self.write(self.read())
+        written = self._commit(change, _CHANGE, ends=())
+        changes = {part: sum(name.endswith(_CHANGE) for name in names) for part, names in self._known.live.items()}
+        if due := [part for part in changes if changes[part] >= self.max_changes]:
+            self._snapshot(self._read(due), due)
         return written.where("NOT _removed").drop("_removed")
 
-    def read(self) -> DataFrame:
-        snapshot, later = self._live()
-        rows = self._load(snapshot).drop("_removed") if snapshot else self.seed()
-        if rows is None:
-            raise SettingError(f"there is no table at {self.path}")
-        if not later:
-            return rows
-        changes = union_all(self._load(name).withColumn("_commit", F.lit(n)) for n, name in enumerate(later))
-        newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-        if len(later) > 1:
-            changes = matching(changes, newest, [*self.keys, "_commit"])
-        return replace_groups(rows, changes.where("NOT _removed").drop("_commit", "_removed"), newest, self.keys)
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """All rows, or just those of the partitions that the keys of the rows ``around`` fall into."""
+        parts = set(self._latest().live)
+        if around is not None and self.partitioned_by:
+            parts &= {f"{_PARTITION}={number}" for number in around.agg(F.collect_set(self._partition())).first()[0]}
+        return self._read(parts)
 
     def has_snapshot(self) -> bool:
         """Whether the table can be read without its seed."""
-        return bool(self._live()[0])
+        return any(names[0].endswith(_SNAPSHOT) for names in self._latest().live.values())
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more, for the table's owner to expire."""
-        snapshot, _ = self._live()
-        return [f"{self.path}/{name}" for name in self._names() if snapshot and name < snapshot]
-
-    def _live(self) -> tuple[str | None, list[str]]:
-        """The latest snapshot, and the changes after it from the oldest on."""
-        changes = []
-        for name in self._newest_first():
-            if name.endswith(_SNAPSHOT):
-                return name, changes
-            changes.insert(0, name)
-        return None, changes
+        latest = self._latest()
+        needed = {name for names in latest.live.values() for name in names}
+        written = [name for name in folders.children(self.spark, self.path) if name[0].isdigit()]
+        return [f"{self.path}/{name}" for name in written if name < (latest.name or "") and name not in needed]
+
+    def _read(self, parts: Collection[str]) -> DataFrame:
+        paths = defaultdict(list)
+        for part in parts:
+            for name in self._known.live[part]:
+                paths[_SNAPSHOT if name.endswith(_SNAPSHOT) else name].append(f"{name}/{part}")
+        rows = self._load(paths.pop(_SNAPSHOT)) if _SNAPSHOT in paths else self.seed()
+        if rows is None and not self._known.number:
+            raise SettingError(f"there is no table at {self.path}")
+        rows = (self._load([]) if rows is None else rows).drop("_removed")
+        if not paths:
+            return rows
+        later = [self._load(paths[name]) for name in sorted(paths)]
+        changes = union_all(change.withColumn("_commit", F.lit(number)) for number, change in enumerate(later))
+        newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
+        if len(paths) > 1:
+            changes = matching(changes, newest, [*self.keys, "_commit"])
+        return replace_groups(rows, changes.where("NOT _removed").drop("_commit", "_removed"), newest, self.keys)
+
+    def _load(self, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._known.schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _partition(self) -> Column:
+        return F.pmod(F.xxhash64(*self.partitioned_by), F.lit(self._known.partitions))
+
+    def _snapshot(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        return self._commit(rows.withColumn("_removed", F.lit(False)), _SNAPSHOT, ends=parts).drop("_removed")
+
+    def _commit(self, rows: DataFrame, label: str, ends: Collection[str]) -> DataFrame:
+        """Add a folder. For the partitions in ``ends`` it takes the place of all earlier ones."""
+        before = self._latest()
+        name = f"{before.number + 1:08d}-{folders.unique_name()}_{label}"
+        folder, parts = f"{self.path}/{name}", [""]
+        if self.partitioned_by:
+            placed = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(folder)
+            parts = [part for part in folders.children(self.spark, folder) if part.startswith(_PARTITION)]
+        else:
+            rows.write.parquet(folder)
+        live = {part: names for part, names in before.live.items() if part not in ends}
+        live |= {part: [*live.get(part, []), name] for part in parts}
+        commit = replace(before, number=before.number + 1, name=name, schema=rows.schema.toDDL(), live=live)
+        folders.write_note(self.spark, self._entry(commit.number), json.dumps(asdict(commit)))
+        self._known = commit
+        return self._load([f"{name}/{part}" for part in parts])
+
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so steps that double and then halve find the last from any known one."""
+        number, step, growing = self._known.number, 1, True
+        while step:
+            if folders.exists(self.spark, self._entry(number + step)):
+                number += step
+            else:
+                growing = False
+            step = 2 * step if growing else step // 2
+        if number > self._known.number:
+            self._known = _Commit(**json.loads(folders.read_note(self.spark, self._entry(number))))
+        return self._known
+
+    def _entry(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"

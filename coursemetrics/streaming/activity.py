@@ -16,31 +16,23 @@ from coursemetrics.functions.times import DAY, HOUR, period
 from coursemetrics.model import ACTIVITY, ENROLMENT, Facts
 from coursemetrics.operators.joins import lookup
 from coursemetrics.reports.students import fail_streaks
-from coursemetrics.streaming.live import LiveTable, first_sightings, summarised, upserted
+from coursemetrics.streaming.live import LiveTable, first_sightings, summarised, tallied, upserted
 
 
 def quiz_pass_rates(attempts: DataFrame, folder: str) -> LiveTable:
     """Each quiz's pass rate over the latest version of its attempts."""
-    attempt = [*ACTIVITY, "attemptid"]
-    latest = (
-        attempts.where("attemptid IS NOT NULL")
-        .groupBy(*attempt)
-        .agg(F.expr("max(struct(loaded_at, score_pct)).score_pct AS score_pct"))
-    )
-
-    def rates(scores: DataFrame) -> DataFrame:
-        return (
-            scores.groupBy(*ACTIVITY)
-            .agg(
-                F.count("*").alias("attempts"),
-                F.count_if(passes()).alias("n_pass"),
-                F.count_if(~passes()).alias("n_fail"),
-            )
-            .withColumn("pass_rate_pct", rounded_percentage(F.col("n_pass"), F.expr("n_pass + n_fail")))
-            .withColumn("band", bands.quiz_pass_band(F.col("pass_rate_pct")))
-        )
-
-    return summarised(latest, folder, attempt, ACTIVITY, rates)
+    counts = {
+        "attempts": lambda version: version.isNotNull(),
+        "n_pass": lambda version: passes(version["score_pct"]),
+        "n_fail": lambda version: ~passes(version["score_pct"]),
+    }
+
+    def with_rates(totals: DataFrame) -> DataFrame:
+        rated = totals.withColumn("pass_rate_pct", rounded_percentage(F.col("n_pass"), F.expr("n_pass + n_fail")))
+        return rated.withColumn("band", bands.quiz_pass_band(F.col("pass_rate_pct")))
+
+    known = attempts.where("attemptid IS NOT NULL")
+    return tallied(known, folder, [*ACTIVITY, "attemptid"], ["loaded_at", "score_pct"], ACTIVITY, counts, with_rates)
 
 
 def hourly_submissions(submissions: DataFrame, folder: str) -> LiveTable:

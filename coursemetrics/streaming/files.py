@@ -21,13 +21,13 @@ def file_summaries(export_files: DataFrame, folder: str) -> LiveTable:
     not newer is never parsed.
     """
     spark = export_files.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", KIND_AND_ACTIVITY)
+    table = KeyedTable(spark, f"{folder}/table", KIND_AND_ACTIVITY, partitioned_by=["course_id"])
     recency = F.struct(*FILE_RECENCY)
 
     def apply(batch: DataFrame, _: int) -> None:
         files = current_files(batch)
         if table.exists():
-            known = table.read().select(*KIND_AND_ACTIVITY, recency.alias("known"))
+            known = table.read(around=batch).select(*KIND_AND_ACTIVITY, recency.alias("known"))
             files = files.join(known, KIND_AND_ACTIVITY, "left").where(F.isnull("known") | (recency > F.col("known")))
         with staging(spark) as stage:
             table.replace(_summarise(files, stage))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coursemetrics.operators.joins import matching
+from coursemetrics.operators.joins import lookup, matching
 from coursemetrics.storage.table import KeyedTable
 from coursemetrics.storage.workspace import new_folder, staging
 
@@ -50,10 +50,47 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], lanes: int = 64) ->
 
 def upserted(changes: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:
     """The table of a streaming aggregate by ``keys``; each batch writes only the changed rows."""
-    table = KeyedTable(changes.sparkSession, f"{folder}/table", keys)
+    table = KeyedTable(changes.sparkSession, f"{folder}/table", keys, partitioned_by=keys)
     return LiveTable(folder, changes, lambda batch, _: table.replace(batch), table.read)
 
 
+def tallied(
+    rows: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    version: Sequence[str],
+    groups: Sequence[str],
+    counts: Mapping[str, Callable[[Column], Column]],
+    derived: Callable[[DataFrame], DataFrame],
+) -> LiveTable:
+    """For each of the ``groups``, how many ``keys`` meet each condition in their greatest ``version``.
+
+    A key's state notes the batch in which each version came, so it tells what the key counted for
+    before and after. A batch adds those differences to the totals and never reads an earlier key.
+    Totals note their last batch, which keeps one that is run again from adding twice.
+    """
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", groups, partitioned_by=groups)
+    # In a stream, the current timestamp is that of the batch, and stays the same when the batch is run again.
+    arrival = F.struct(F.struct(*version).alias("version"), F.current_timestamp().alias("batch"))
+    versions = rows.withColumn("arrival", arrival).groupBy(*keys).agg(F.collect_set("arrival").alias("arrivals"))
+    earlier = F.filter("arrivals", lambda arrived: arrived["batch"] != F.col("now"))
+    changes = versions.withColumn("now", F.current_timestamp()).select(
+        *groups, F.array_max(earlier)["version"].alias("old"), F.array_max("arrivals")["version"].alias("new")
+    )
+
+    def apply(batch: DataFrame, number: int) -> None:
+        gains = ((F.count_if(met(batch["new"])) - F.count_if(met(batch["old"]))).alias(n) for n, met in counts.items())
+        with staging(rows.sparkSession) as stage:
+            totals = stage(batch.groupBy(*groups).agg(*gains))
+            if table.exists():
+                stored = table.read(around=totals).select(*groups, F.struct("_batch", *counts).alias("stored"))
+                pending = lookup(totals, stored, groups, "left").where(f"NOT stored._batch <=> {number}")
+                totals = pending.selectExpr(*groups, *(f"{n} + zeroifnull(stored.{n}) AS {n}" for n in counts))
+            table.replace(derived(totals).withColumn("_batch", F.lit(number).cast("long")))
+
+    return LiveTable(folder, changes, apply, lambda: table.read().drop("_batch"))
+
+
 def summarised(
     changes: DataFrame,
     folder: str,
@@ -66,14 +103,14 @@ def summarised(
 
     Spark cannot chain two aggregates in update mode. So the first is kept as a table, and each batch
     applies ``summarise`` to the groups that it touched; a group may end up with any number of rows.
-    If ``summarise`` ``rereads`` its input, that is staged first.
+    Only the partitions of those groups are read. If ``summarise`` ``rereads`` its input, that is staged first.
     """
-    details = KeyedTable(changes.sparkSession, f"{folder}/details", keys)
-    table = KeyedTable(changes.sparkSession, f"{folder}/table", groups)
+    details = KeyedTable(changes.sparkSession, f"{folder}/details", keys, partitioned_by=groups)
+    table = KeyedTable(changes.sparkSession, f"{folder}/table", groups, partitioned_by=groups)
 
     def apply(batch: DataFrame, _: int) -> None:
         touched = details.replace(batch).select(*groups).distinct()
-        rows = matching(details.read(), touched, groups)
+        rows = matching(details.read(around=touched), touched, groups)
         with staging(changes.sparkSession) as stage:
             table.replace(summarise(stage(rows) if rereads else rows), cleared=touched)
 

@@ -66,7 +66,7 @@ def attempt_upserts(responses: DataFrame, folder: str, site: Site) -> LiveTable:
     """Each student's attempts at each quiz according to the newest good reply, which may be empty."""
     spark = responses.sparkSession
     request = ["course_id", "quizid", "anon_user"]
-    table = KeyedTable(spark, f"{folder}/table", request)
+    table = KeyedTable(spark, f"{folder}/table", request, partitioned_by=request)
 
     def apply(batch: DataFrame, _: int) -> None:
         with staging(spark) as stage:

@@ -1,12 +1,13 @@
 """Live tables resume after a crash and correct themselves when late rows arrive."""
 
 from dataclasses import replace
+from functools import cache
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coursemetrics.model import QUIZ
+from coursemetrics.model import ASSIGNMENT, FORUM, KINDS, QUIZ
 from coursemetrics.sources import endpoints
 from coursemetrics.storage.table import AppendTable
 from coursemetrics.streaming import activity, files, replies
@@ -14,27 +15,34 @@ from tests import sample_site
 from tests.building import code, reply, stored, table
 from tests.comparing import SITE, assert_rows, assert_same_table, rows_of, stated_result
 
-# One job for each way of writing: appending, clearing keys, without state, upserting, summarising.
+# Each job gets a function that streams a table, and its folder.
 JOBS = {
-    "stream_response_intake": ("ws_responses", lambda rows, folder: replies.response_intake(rows, folder, SITE)),
-    "stream_attempt_upserts": ("ws_responses", lambda rows, folder: replies.attempt_upserts(rows, folder, SITE)),
-    "stream_file_summaries": ("export_files", files.file_summaries),
-    "stream_hourly_submissions": ("stored_submissions", activity.hourly_submissions),
-    "stream_forum_engagement": ("stored_posts", activity.forum_engagement),
+    "stream_response_intake": lambda stream, folder: replies.response_intake(stream("ws_responses"), folder, SITE),
+    "stream_attempt_upserts": lambda stream, folder: replies.attempt_upserts(stream("ws_responses"), folder, SITE),
+    "stream_graded_submissions": lambda stream, folder: replies.grading_progress(stream("ws_responses"), folder),
+    "stream_file_summaries": lambda stream, folder: files.file_summaries(stream("export_files"), folder),
+    "stream_quiz_pass_rates": lambda stream, folder: activity.quiz_pass_rates(stream(QUIZ.table), folder),
+    "stream_fail_alerts": lambda stream, folder: activity.fail_alerts(stream(QUIZ.table), folder),
+    "stream_hourly_submissions": lambda stream, folder: activity.hourly_submissions(stream(ASSIGNMENT.table), folder),
+    "stream_forum_engagement": lambda stream, folder: activity.forum_engagement(stream(FORUM.table), folder),
+    "stream_inactivity_alerts": lambda stream, folder: activity.inactivity_alerts(
+        {kind: stream(kind.table) for kind in KINDS}, folder
+    ),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, awkward_data, tmp_path, name):
-    source, job = JOBS[name]
-    path = f"{awkward_data}/{source}.parquet"
-    rows = pq.read_table(path)
-    (tmp_path / "arrivals").mkdir()
-    for half in (0, 1):
-        pq.write_table(rows[half::2], tmp_path / f"arrivals/{half}.parquet")
-    stream = spark.readStream.schema(
-        spark.read.parquet(path).schema
-    ).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/arrivals")
+    @cache
+    def stream(source: str):
+        path = f"{awkward_data}/{source}.parquet"
+        (tmp_path / source).mkdir()
+        for half in (0, 1):
+            pq.write_table(pq.read_table(path)[half::2], tmp_path / f"{source}/{half}.parquet")
+        reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+        return reader.parquet(f"{tmp_path}/{source}")
+
+    job = JOBS[name]
     live = job(stream, f"{tmp_path}/live")
 
     def write_and_crash(batch, number):
