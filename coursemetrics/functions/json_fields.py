@@ -6,6 +6,11 @@ of every record in a list.
 
 from __future__ import annotations
 
+import secrets
+
+# A text that is too long for Spark's parser arrives as a list of parts under this key, which no reply can know.
+TEXT_PARTS = f"parts_{secrets.token_hex(16)}"
+
 
 def integer(field: str) -> str:
     """A JSON integer, or a string of digits, that fits a bigint."""
@@ -27,7 +32,8 @@ def number(field: str) -> str:
 
 
 def text(field: str) -> str:
-    return f"CASE schema_of_variant({field}) WHEN 'STRING' THEN string({field}) END"
+    parts = f"try_variant_get({field}, '$.{TEXT_PARTS}', 'array<string>')"
+    return f"if(schema_of_variant({field}) = 'STRING', string({field}), array_join({parts}, ''))"
 
 
 def flag(field: str) -> str:

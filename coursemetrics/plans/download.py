@@ -59,19 +59,19 @@ def missing_requests(settings: DataFrame, responses: DataFrame, stage: Stage) ->
 
 def separate_tries(responses: DataFrame, output: str, site: Site) -> DataFrame:
     """Write the tables ``good_tries`` and ``quarantine`` below ``output``, each try once; return the latter."""
-    good = parse_tries(responses).where("reason IS NULL").select(*responses.columns).distinct()
     with staging(responses.sparkSession) as stage:
+        tries = stage(parse_tries(responses.dropDuplicates(["response_id"])))
         _, quarantine = run_all(
             responses.sparkSession,
-            lambda: publish_table(good, output, "good_tries"),
-            lambda: publish_table(quarantined(stage(answers_and_failures(responses, [])), site), output, "quarantine"),
+            lambda: publish_table(tries.where("reason IS NULL").select(*responses.columns), output, "good_tries"),
+            lambda: publish_table(quarantined(tries, site), output, "quarantine"),
         )
     return quarantine
 
 
-def request_outcomes(tries: DataFrame, policy: FetchPolicy) -> DataFrame:
-    """One row per request sent: how many tries it took, and the good reply if one came."""
-    last = parse_tries(tries).withColumn("ok", F.isnull("reason")).where(f"ok OR try_no = {policy.max_tries}")
+def request_outcomes(tries: DataFrame) -> DataFrame:
+    """One row per request, from the sender's verdict on its last try: how many it took, and the good reply if any."""
+    last = tries.where("outcome != 'retried'").withColumn("ok", F.col("outcome") == "answered")
     return last.selectExpr(
         *REQUEST_COLUMNS,
         "try_no AS tries",
@@ -83,14 +83,10 @@ def request_outcomes(tries: DataFrame, policy: FetchPolicy) -> DataFrame:
 
 def wave_totals(tries: DataFrame) -> DataFrame:
     """What a download sent and got, per course, wave and function."""
-    return (
-        parse_tries(tries)
-        .groupBy("course_id", "wave", "wsfunction")
-        .agg(
-            F.expr("count_if(try_no = 1) AS requests"),
-            F.expr("count(*) AS tries"),
-            F.expr("count_if(reason IS NULL) AS answered"),
-        )
+    return tries.groupBy("course_id", "wave", "wsfunction").agg(
+        F.expr("count_if(try_no = 1) AS requests"),
+        F.expr("count(*) AS tries"),
+        F.expr("count_if(outcome = 'answered') AS answered"),
     )
 
 

@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coursemetrics.functions import json_fields
 from coursemetrics.sources.endpoints import Endpoint
+from coursemetrics.sources.json_text import trimmed
 
-# Spark's JSON parser ignores whatever follows the first value. A body is therefore parsed as the
-# first element of a list; it was exactly one value if this mark comes out as the second.
-_END_MARK = "coursemetrics: end of body"
+# Spark's JSON parser ignores whatever follows the first value. A body is therefore parsed as the first
+# element of a list; it was exactly one value if this mark, which it cannot know, comes out as the second.
+_END_MARK = secrets.token_hex(16)
 # Spark 4.1 decodes VARIANT strings in the JVM's default charset, which on Java 17 is ASCII wherever
 # no locale is set. A third element shows whether this executor garbles text; see ``_repaired``.
 _PROBE = "é"
 _BODY = "$[0]"
+# Spark's parser limits the depth of a value and the length of its numbers and texts. A shorter body meets no limit.
+_WITHIN_LIMITS = 900
 _NO_EXCEPTION = """('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
 
 
 def parse_bodies(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """Add the ``reason`` and ``message`` of bad tries, and one column of records for each endpoint."""
+    """Add the ``reason`` and ``message`` of bad tries, and one column of records for each endpoint.
+
+    Any number in a message may be a user id, so each becomes ``#``.
+    """
     # An object that repeats a key is valid JSON, in which the last value counts.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rejected = F.expr(f"if(reply IS NULL AND http_status < 400 AND octet_length(body) > {_WITHIN_LIMITS}, body, NULL)")
     # Filters cannot be pushed through a generator, so they do not parse the body a second time.
-    parsed = responses.selectExpr(
-        "*", f"""explode(array(try_parse_json('[' || body || ',"{_END_MARK}","{_PROBE}"]'))) AS reply"""
+    parsed = (
+        responses.selectExpr("*", f"explode(array({_enclosed('body')})) AS reply")
+        .withColumn("trimmed", _trimmed(rejected, endpoints))
+        .selectExpr("* EXCEPT (reply)", f"explode(array(coalesce(reply, {_enclosed('trimmed')}))) AS reply")
     )
     classified = parsed.selectExpr(
         "*",
@@ -37,9 +49,10 @@ def parse_bodies(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFra
         f"try_variant_get(reply, '$[2]', 'string') != '{_PROBE}' AS garbled",
     )
     message = _repaired(json_fields.text(f"try_variant_get(reply, '{_BODY}.message')"), ["'$.message'"])
+    told = f"CASE reason WHEN 'transport' THEN error WHEN 'exception' THEN {message} END"
     return classified.selectExpr(
-        "* EXCEPT (reply, garbled)",
-        f"CASE reason WHEN 'transport' THEN error WHEN 'exception' THEN {message} END AS message",
+        "* EXCEPT (reply, trimmed, garbled)",
+        f"regexp_replace({told}, '[0-9]+', '#') AS message",
         *(
             f"CASE WHEN reason IS NULL AND wsfunction = '{each.function}' THEN {_record_list(each)} END AS {each.name}"
             for each in endpoints
@@ -47,6 +60,20 @@ def parse_bodies(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFra
     )
 
 
+def _enclosed(body: str) -> str:
+    return f"""try_parse_json('[' || {body} || ',"{_END_MARK}","{_PROBE}"]')"""
+
+
+def _trimmed(rejected: Column, endpoints: Sequence[Endpoint]) -> Column:
+    """Of a body that Spark's parser rejected, a version that it takes; null if the body really is no JSON."""
+    keys = {"exception", "message", "id"}.union(*({*each.path, *each.fields, each.parent_id} for each in endpoints))
+
+    def trim_rejected(bodies: pa.Array) -> pa.Array:
+        return pa.array([trimmed(body, keys) for body in bodies.to_pylist()], pa.string())
+
+    return F.arrow_udf(trim_rejected, "string")(rejected)
+
+
 def _record_list(endpoint: Endpoint) -> str:
     """SQL for the typed records of ``reply``; a reply of any other shape has none."""
     outer, *inner = endpoint.path
@@ -79,5 +106,8 @@ def _record_list(endpoint: Endpoint) -> str:
 
 def _repaired(text: str, paths: Sequence[str]) -> str:
     """SQL for ``text``, read again from its path in the body if this executor has garbled it."""
-    again = ", ".join(f"get_json_object(body, {path})" for path in paths)
+    body = "ifnull(trimmed, body)"
+    parts = [f"get_json_object(trimmed, {path} || '.{json_fields.TEXT_PARTS}')" for path in paths]
+    joined = [f"array_join(from_json({listed}, 'array<string>'), '')" for listed in parts]
+    again = ", ".join([*joined, *(f"get_json_object({body}, {path})" for path in paths)])
     return rf"if(garbled AND ({text}) RLIKE r'\P{{ASCII}}', coalesce({again}), {text})"

@@ -43,10 +43,14 @@ def parse_tries(responses: DataFrame, endpoints: Sequence[Endpoint] = ()) -> Dat
     return parse_bodies(with_request_ids(responses), endpoints)
 
 
+def of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """The tries of these endpoints, by a filter that reaches the scan."""
+    return responses.where(F.col("wsfunction").isin([each.function for each in endpoints]))
+
+
 def good_tries(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """The request, recency and records of the good tries of these endpoints."""
-    wanted = responses.where(F.col("wsfunction").isin([each.function for each in endpoints]))
-    tries = parse_tries(wanted, endpoints).where("reason IS NULL")
+    tries = parse_tries(of_endpoints(responses, endpoints), endpoints).where("reason IS NULL")
     return tries.select(*REQUEST, *RECENCY, *(each.name for each in endpoints))
 
 
@@ -69,8 +73,8 @@ def answers_and_failures(responses: DataFrame, endpoints: Sequence[Endpoint]) ->
 
 
 def quarantined(outcomes: DataFrame, site: Site) -> DataFrame:
-    """The bad tries in ``answers_and_failures``, without parameters, bodies or raw user ids."""
-    recovered = outcomes.where("reason IS NULL").selectExpr(*REQUEST, "true AS recovered")
+    """The bad tries among parsed ones, without parameters, bodies or raw user ids."""
+    recovered = outcomes.where("reason IS NULL").selectExpr(*REQUEST, "true AS recovered").distinct()
     return lookup(outcomes.where("reason IS NOT NULL"), recovered, REQUEST, "left").select(
         "response_id",
         "course_id",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import secrets
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coursemetrics.config import TOKEN_VARIABLE, SettingError
+from coursemetrics.sources.json_text import parsed
 from coursemetrics.sources.tables import SCHEMAS
 
 REQUEST_COLUMNS = ["course_id", "wsfunction", "params"]
@@ -50,8 +50,8 @@ class Reply(NamedTuple):
         if self.http_status is None or self.http_status >= 400 or self.body is None:
             return False
         try:
-            value = json.loads(self.body, parse_constant=_refuse)
-        except (ValueError, RecursionError):
+            value = parsed(self.body)
+        except ValueError:
             return False
         return not (isinstance(value, dict) and value.get("exception"))
 
@@ -95,9 +95,8 @@ class HttpService:
 
     def is_reachable(self, policy: FetchPolicy) -> bool:
         """Whether the service answers and accepts the token; worth asking before a large download."""
-        return any(
-            reply.is_good() for reply in _replies(self, policy, {"wsfunction": SITE_INFO_FUNCTION, "params": ""})
-        )
+        tries = _replies(self, policy, {"wsfunction": SITE_INFO_FUNCTION, "params": ""})
+        return any(outcome == "answered" for _, outcome in tries)
 
 
 @dataclass(frozen=True)
@@ -114,9 +113,10 @@ class FetchPolicy:
 def send_requests(requests: DataFrame, service: Service, policy: FetchPolicy) -> DataFrame:
     """One ``ws_responses`` row per try of each request. A failure is a row, never an error.
 
+    A request's last try has the ``outcome`` ``answered`` or ``failed``, and any before it ``retried``.
     Evaluating the result sends the requests, so write it once and read the written table.
     """
-    schema = StructType.fromDDL(SCHEMAS["ws_responses"])
+    schema = StructType.fromDDL(SCHEMAS["ws_responses"] + ", outcome string")
     queues = service.prepare(requests.select(*REQUEST_COLUMNS)).repartition(policy.tasks, *REQUEST_COLUMNS)
     return queues.mapInArrow(partial(_work_through, service, policy, to_arrow_schema(schema)), schema)
 
@@ -135,13 +135,13 @@ def _work_through(
 
 def _rows(service: Service, policy: FetchPolicy, request: dict) -> list[dict]:
     return [
-        request | reply._asdict() | {"try_no": try_no, "fetched_at": datetime.now(timezone.utc)}
-        for try_no, reply in enumerate(_replies(service, policy, request), 1)
+        request | reply._asdict() | {"try_no": try_no, "fetched_at": datetime.now(timezone.utc), "outcome": outcome}
+        for try_no, (reply, outcome) in enumerate(_replies(service, policy, request), 1)
     ]
 
 
-def _replies(service: Service, policy: FetchPolicy, request: dict) -> Iterator[Reply]:
-    """The replies up to the first good one, each with an id."""
+def _replies(service: Service, policy: FetchPolicy, request: dict) -> Iterator[tuple[Reply, str]]:
+    """The replies up to the first good one, each with an id and its outcome."""
     for try_no in range(1, policy.max_tries + 1):
         if try_no > 1:
             sleep(policy.pause_seconds)
@@ -149,10 +149,9 @@ def _replies(service: Service, policy: FetchPolicy, request: dict) -> Iterator[R
             reply = service.send(request, try_no, policy.timeout_seconds)
         except (OSError, HTTPException) as error:
             reply = Reply(error=f"{type(error).__name__}: {error}")
-        yield reply._replace(response_id=secrets.randbits(63)) if reply.response_id is None else reply
+        if reply.response_id is None:
+            reply = reply._replace(response_id=secrets.randbits(63))
         if reply.is_good():
+            yield reply, "answered"
             return
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+        yield reply, "retried" if try_no < policy.max_tries else "failed"

@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = f"{data_dir}/{name}"
     landed = AppendTable(spark, path)
-    parts = [landed.read()] if landed.exists() else []
+    parts = [conform_columns(landed.read(), column_types(SCHEMAS[name]))] if landed.exists() else []
     if folders.exists(spark, f"{path}.parquet"):
         parts.append(spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet"))
     if folders.exists(spark, f"{path}.csv"):

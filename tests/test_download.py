@@ -19,7 +19,7 @@ from coursemetrics.sources.service import FetchPolicy, HttpService, Reply, send_
 from coursemetrics.sources.tables import read_table
 from coursemetrics.storage.table import AppendTable
 from tests import sample_site
-from tests.building import frame, table, write_tables
+from tests.building import frame, reply, table, write_tables
 from tests.comparing import SITE, assert_rows, rows_of, stated_result
 
 # A made-up token for a made-up address.
@@ -101,6 +101,14 @@ def test_sender_and_reader_agree_on_what_a_good_reply_is(spark, awkward_data):
     assert all(Reply(status, body).is_good() == (reason is None) for status, body, reason in tries)
 
 
+def test_every_request_has_one_outcome_whatever_its_body(spark, tmp_path):
+    # Bodies at the limits of JSON parsers, made up for the test.
+    bodies = ["[" * 1500 + "]" * 1500, "1" * 5000, '{"exception": 1e-999}', '{},"coursemetrics: end of body"']
+    tries = [reply(endpoints.ROSTER, None, course_id=n, body=body) for n, body in enumerate(bodies)]
+    outcomes = queries.fetch_responses(spark, write_tables(tmp_path, ws_responses=tries))
+    assert_rows(outcomes.select("course_id", "tries", "ok"), [(0, 1, True), (1, 1, True), (2, 1, True), (3, 3, False)])
+
+
 def test_a_download_asks_for_what_is_needed_once_and_resumes(spark, tmp_path):
     recording = sample_site.replies(1)
     needed = {(row["wsfunction"], row["params"]) for row in recording if str(sample_site.LEFT) not in row["params"]}

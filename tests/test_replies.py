@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import coursemetrics
 from coursemetrics.sources import endpoints
 from coursemetrics.sources.replies import latest_answers, parse_tries, records
+from coursemetrics.sources.service import Reply
 from tests.building import reply, table, write_tables
 from tests.comparing import assert_rows
 
@@ -19,11 +20,31 @@ def test_the_reason_of_a_try(spark):
     # Deliberately corrupted bodies, made up for the test.
     good = ["null", "[]", " 1 ", '{"a": 1, "a": 2}', '{"exception": 0.0}', '{"exception": {}}', '[{"exception": "e"}]']
     bad_json = [None, "", "oops", "{} x", "1] x", "1, 2", '{"a": 1', "NaN", "{'a': 1}", "[1,]"]
+    bad_json += ['{},"coursemetrics: end of body"', "[" * 50_000 + "1,]" + "]" * 49_999, "[" + "1," * 1000]
+    good += ["[" * 50_000 + '"]"' + "]" * 50_000, "9" * 5000]
     exceptions = ['{"exception": "e"}', '{"exception": "false"}', '{"exception": null, "exception": true}']
+    exceptions.append('{"exception": ' + '{"cause": ' * 2000 + "0" + "}" * 2001)
     expected = [(200, body, None) for body in good] + [(200, body, "bad_json") for body in bad_json]
     expected += [(200, body, "exception") for body in exceptions] + [(None, "[]", "transport"), (400, "oops", "http")]
     tries = [reply(endpoints.ROSTER, None, http_status=status, body=body) for status, body, _ in expected]
     assert_rows(parse_tries(table(spark, "ws_responses", tries)).select("http_status", "body", "reason"), expected)
+    assert all(Reply(status, body).is_good() == (reason is None) for status, body, reason in expected)
+
+
+def test_a_reply_beyond_the_limits_of_the_parser_keeps_its_records(spark):
+    posts = [{"id": 1, "subject": "Übung", "message": "x" * 20_100_000}, {"id": 2, "subject": "y" * 20_100_000 + "é"}]
+    answers = latest_answers(table(spark, "ws_responses", [reply(endpoints.POSTS, posts)]), [endpoints.POSTS])
+    found = records(answers, endpoints.POSTS).selectExpr("id", "length(subject)", "right(subject, 5)")
+    assert_rows(found, [(1, 5, "Übung"), (2, 20_100_001, "yyyyé")])
+
+
+def test_numbers_in_messages_are_masked(spark):
+    tries = [
+        reply(endpoints.ROSTER, {"exception": "e", "message": "User 770009 is not in course 4."}),
+        reply(endpoints.ROSTER, None, http_status=None, error="no route to 10.0.0.1"),
+    ]
+    messages = parse_tries(table(spark, "ws_responses", tries)).select("message")
+    assert_rows(messages, [("User # is not in course #.",), ("no route to #.#.#.#",)])
 
 
 def test_the_newest_good_try_answers_whatever_its_other_parameters(spark):
