@@ -20,7 +20,7 @@ _CELL = rf'(?:"{_QUOTED}"?+)?+[^,]*+'
 _RECORD = rf'(?:\A\ufeff)?+((?:[^"\r\n]++|(?<![^,\n\ufeff])"{_QUOTED}"?+|"|\r(?!\n))++)'
 
 
-def split_records(column: str) -> Column:
+def split_records(column: Column | str) -> Column:
     """The non-blank records of a file, header first. A quoted line break does not end one."""
     return F.regexp_extract_all(column, F.lit(_RECORD))
 

@@ -21,13 +21,13 @@ from coursemetrics.analysis.statistics import MIN_PAIRS, activity_statistics
 from coursemetrics.analysis.summaries import SUMMARIES
 from coursemetrics.functions.measures import PASS_MARK
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, CHARTED_KINDS, KIND_AND_ACTIVITY, KINDS, MARKED_KINDS, QUIZ, Kind
-from coursemetrics.operators.joins import union_all, without
+from coursemetrics.operators.joins import lookup, union_all, without
 from coursemetrics.session import concurrently, run_all
-from coursemetrics.sources.activity_files import FILE_RECENCY, CurrentFiles, typed_rows
+from coursemetrics.sources.activity_files import FILE_RECENCY, CurrentFiles
 from coursemetrics.storage import folders
 from coursemetrics.storage.csv_files import write_summary_csv
 from coursemetrics.storage.store import Store
-from coursemetrics.storage.workspace import staging
+from coursemetrics.storage.workspace import staged_with, staging
 
 SUMMARY_FILES = {QUIZ: "quizzes_summary.csv", ASSIGNMENT: "assignments_summary.csv"}
 
@@ -49,17 +49,34 @@ def run_analysis(
 def take_in(files: CurrentFiles, store: Store, kind: Kind) -> DataFrame:
     """Let each current file replace its activity in the store, even if it has no rows; return the table.
 
-    Files that the store has taken in before are not read again, and only the new rows are written.
+    Only a file that is newer than the one last taken in counts, and only its rows are written,
+    without those of erased students.
     """
-    identity = [*ACTIVITY, *FILE_RECENCY]
-    taken_in = store.taken_in[kind]
-    new = without(files.of(kind), taken_in.read(), identity) if taken_in.exists() else files.of(kind)
-    if not (taken_in.exists() and new.isEmpty()):
-        store.tables[kind].replace(typed_rows(files.load(new), kind), cleared=new)
-        taken_in.replace(new.select(*identity))
+    taken_in, new, recency = store.taken_in[kind], files.of(kind), F.struct(*FILE_RECENCY)
+    if taken_in.exists():
+        known = taken_in.read().select(*ACTIVITY, recency.alias("known"))
+        new = lookup(new, known, ACTIVITY, "left").where(F.isnull("known") | (recency > F.col("known"))).drop("known")
+    with staging(store.spark) as stage:
+        new, count = staged_with(stage, new, F.count("*"))
+        if count or not taken_in.exists():
+            rows = files.rows(kind, new, stage)
+            if store.erased.exists():
+                rows = without(rows, store.erased.read(), ["anon_user"])
+            store.tables[kind].replace(rows, cleared=new)
+            taken_in.replace(new.select(*ACTIVITY, *FILE_RECENCY))
     return store.read(kind)
 
 
+def forget_missing(files: CurrentFiles, store: Store, kind: Kind) -> None:
+    """Remove the activities that were taken in from a file which is no longer among ``files``."""
+    taken_in, table = store.taken_in[kind], store.tables[kind]
+    if taken_in.exists():
+        gone = without(taken_in.read(), files.of(kind), ACTIVITY)
+        if not gone.isEmpty():
+            table.replace(table.read().limit(0), cleared=gone)
+            taken_in.replace(gone.limit(0), cleared=gone)
+
+
 def write_report(rows: DataFrame, kind: Kind, output: str, pass_mark: float = PASS_MARK) -> Report:
     """Replace the kind's folder with the report on ``rows``."""
     spark = rows.sparkSession

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from coursemetrics.config import Site
 from coursemetrics.functions.measures import PASS_MARK
-from coursemetrics.model import Kind
-from coursemetrics.plans.analysis import Report, run_analysis
+from coursemetrics.model import KINDS, Kind
+from coursemetrics.plans.analysis import Report, forget_missing, run_analysis
 from coursemetrics.plans.export import EXPORTS, run_export
+from coursemetrics.session import concurrently
 from coursemetrics.sources.activity_files import files_in_folder
 from coursemetrics.storage.store import Store
 
@@ -19,8 +22,12 @@ REPORTS = "reports"
 def run_flow(
     settings: DataFrame, responses: DataFrame, output: str, site: Site, waves: int = 1, pass_mark: float = PASS_MARK
 ) -> dict[Kind, Report]:
-    """Besides what the export writes, ``output`` gets the folders ``store`` and ``reports``."""
+    """Besides what the export writes, ``output`` gets the folders ``store`` and ``reports``.
+
+    The store mirrors the exported files, so a later run reports exactly what a first one would.
+    """
     spark = settings.sparkSession
     run_export(settings, responses, output, site, waves=waves)
-    files = files_in_folder(spark, f"{output}/{EXPORTS}")
-    return run_analysis(files, Store(spark, f"{output}/{STORE}"), f"{output}/{REPORTS}", pass_mark=pass_mark)
+    files, store = files_in_folder(spark, f"{output}/{EXPORTS}"), Store(spark, f"{output}/{STORE}")
+    concurrently(spark, partial(forget_missing, files, store), KINDS)
+    return run_analysis(files, store, f"{output}/{REPORTS}", pass_mark=pass_mark)

@@ -18,7 +18,7 @@ from coursemetrics.storage import folders
 from coursemetrics.storage.csv_files import write_activity_csv
 from coursemetrics.storage.store import Store
 from coursemetrics.storage.table import AppendTable, KeyedTable
-from coursemetrics.storage.workspace import materialise, staging
+from coursemetrics.storage.workspace import staging
 
 SUBMISSION = [*ACTIVITY, "submissionid"]
 # Versions of a submission are ranked by these columns in turn, nulls being least.
@@ -78,11 +78,13 @@ def erase_students(store: Store, requests: DataFrame, site: Site) -> DataFrame:
     """Rewrite the store's tables without the rows of these users, and account for it per kind and course.
 
     The erased rows remain in ``store.superseded()`` until the store's owner deletes those folders.
+    The store keeps the codes, and takes in no further rows with them.
     """
     kinds = store.kinds()
     if not kinds:
         raise SettingError("the store has no tables")
-    codes = materialise(requests.where("userid IS NOT NULL").select(site.code("userid").alias("anon_user")).distinct())
+    demanded = requests.where("userid IS NOT NULL").select(site.code("userid").alias("anon_user"))
+    codes = store.erased.replace(demanded.distinct())
 
     def erase(kind: Kind) -> DataFrame:
         before = store.read(kind)

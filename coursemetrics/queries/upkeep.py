@@ -18,7 +18,7 @@ from coursemetrics.storage.csv_files import unpack_files
 from coursemetrics.storage.folders import publish_table
 from coursemetrics.storage.store import Store
 from coursemetrics.storage.table import AppendTable, KeyedTable
-from coursemetrics.storage.workspace import new_folder
+from coursemetrics.storage.workspace import new_folder, staging
 
 FIRST_SUMMARY_UNTIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
@@ -26,7 +26,9 @@ FIRST_SUMMARY_UNTIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
 def read_quiz_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the current quiz files into a folder and load them from there into one typed table."""
     folder = new_folder(spark, "quiz-files")
-    unpack_files(_files(spark, data_dir).of(QUIZ), QUIZ, f"{folder}/exports")
+    files = _files(spark, data_dir)
+    with staging(spark) as stage:
+        unpack_files(stage(files.load(files.of(QUIZ), QUIZ, stage)), QUIZ, f"{folder}/exports")
     rows = read_activity_csv(spark, f"{folder}/exports", [QUIZ])[QUIZ]
     return publish_table(rows.selectExpr(*ACTIVITY, "file_row AS row_no", *QUIZ.columns[2:]), folder, "quiz_rows")
 

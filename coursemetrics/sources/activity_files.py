@@ -9,43 +9,45 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.config import SettingError
 from coursemetrics.functions.csv_text import split_cells, split_records
 from coursemetrics.functions.parsing import as_type
 from coursemetrics.model import ACTIVITY, KIND_AND_ACTIVITY, KINDS, Facts, Kind
+from coursemetrics.operators.joins import lookup, matching
 from coursemetrics.operators.ranking import last_per_key
-from coursemetrics.sources.file_blocks import BLOCK_BYTES, read_blocks, read_whole
-from coursemetrics.sources.file_listing import list_files
+from coursemetrics.session import concurrently
+from coursemetrics.sources.csv_pieces import LINES_PER_RUN, csv_pieces
 from coursemetrics.storage import folders
 from coursemetrics.storage.csv_files import COURSE_FOLDER
-from coursemetrics.storage.workspace import materialise, staged_with
+from coursemetrics.storage.workspace import Stage, materialise
 
 FILE_RECENCY = ["written_at", "file_id"]
+FILE = [*KIND_AND_ACTIVITY, *FILE_RECENCY]
 
 _ID = "([0-9]{1,18})"
 
 
 @dataclass(frozen=True)
 class CurrentFiles:
-    """The ``listing`` of each activity's current file, and a way to ``load`` the text of some of them.
+    """The ``listing`` of each activity's current file, and a way to ``load`` the text of some listed files of a kind.
 
     ``load`` gives one or more rows per file, each with a ``content`` that starts with the header and
-    with the number of ``rows_before`` it.
+    with the number of ``rows_before`` it. A file that arrived twice may give its rows twice.
     """
 
     listing: DataFrame
-    load: Callable[[DataFrame], DataFrame]
+    load: Callable[[DataFrame, Kind, Stage], DataFrame]
 
     def of(self, kind: Kind) -> DataFrame:
         return self.listing.where(f"kind = '{kind.name}'")
 
-    def rows(self, kind: Kind) -> DataFrame:
-        return typed_rows(self.load(self.of(kind)), kind)
+    def rows(self, kind: Kind, files: DataFrame | None = None, stage: Stage = materialise) -> DataFrame:
+        """The typed rows of some of the kind's ``files``, by default of all."""
+        return typed_rows(self.load(self.of(kind) if files is None else files, kind, stage), kind)
 
 
 def with_activity(files: DataFrame) -> DataFrame:
@@ -64,36 +66,54 @@ def current_files(export_files: DataFrame) -> DataFrame:
 
 
 def files_in_table(export_files: DataFrame) -> CurrentFiles:
-    """The current files in a table that holds each arrived file as a row."""
-    return CurrentFiles(current_files(export_files), lambda files: files.selectExpr("*", "0L AS rows_before"))
+    """The current files in a table that holds each arrived file as a row. They are chosen without their content."""
+
+    def load(files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
+        of_kind = with_activity(export_files.where(_named_like("file_name", kind)))
+        return matching(of_kind, files, FILE).selectExpr("*", "0L AS rows_before")
+
+    return CurrentFiles(current_files(export_files).select(*FILE), load)
 
 
 def files_in_folder(
-    spark: SparkSession, folder: str, course_id: int | None = None, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, folder: str, course_id: int | None = None, lines_per_run: int = LINES_PER_RUN
 ) -> CurrentFiles:
-    """The activity files in the ``course_<id>`` folders of an export folder.
+    """The activity files in the ``course_<id>`` folders of an export folder. A file of no bytes has not arrived yet.
 
     With ``course_id``, files that lie directly in the folder are taken as that course's.
     """
     if not folders.exists(spark, folder):
         raise SettingError(f"the export folder {folder} does not exist; run the export first")
-    in_course_folder = F.regexp_extract("path", f"^{COURSE_FOLDER % '(-?[0-9]+)'}/", 1).try_cast("long")
-    located = list_files(spark, folder).withColumns(
-        {
-            "course_id": F.when(F.col("path").contains("/"), in_course_folder).otherwise(course_id),
-            "file_name": F.substring_index("path", "/", -1),
-            "file_id": F.xxhash64("path", "size"),
-        }
+    depth = len(re.findall("[^/]+", folders.full_uri(spark, folder)))
+    path = F.regexp_replace("_metadata.file_path", f"^([^/]++/++){{{depth}}}", "")
+    in_course_folder = F.regexp_extract(path, f"^{COURSE_FOLDER % '(-?[0-9]+)'}/[^/]*$", 1).try_cast("long")
+
+    def scan(source: str) -> DataFrame:
+        reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+        return reader.load(folders.literal(folder))
+
+    located = scan("binaryFile").select(
+        F.when(path.contains("/"), in_course_folder).otherwise(course_id).alias("course_id"),
+        F.col("modificationTime").alias("written_at"),
+        F.xxhash64(path, "length").alias("file_id"),
+        "_metadata.file_name",
+        "_metadata.file_path",
     )
-    current, largest = staged_with(materialise, current_files(located.where("course_id IS NOT NULL")), F.max("size"))
-    read = partial(read_blocks, block_bytes=block_bytes) if (largest or 0) > block_bytes else read_whole
-    return CurrentFiles(current, partial(read, folder=folder))
+    lines = scan("text")
+
+    def load(files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
+        # Conditions on a file's name and time keep Spark from opening it.
+        since = files.agg(F.unix_micros(F.min("written_at"))).first()[0]
+        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since).cast("long"))
+        wanted = lines.where(recent & _named_like("_metadata.file_name", kind))
+        return lookup(csv_pieces(wanted, stage, lines_per_run), files, ["file_path"])
+
+    return CurrentFiles(materialise(current_files(located.where("course_id IS NOT NULL"))), load)
 
 
 def read_activity_csv(spark: SparkSession, folder: str, kinds: Iterable[Kind] = KINDS) -> Facts:
     """The typed rows of all activity files of these kinds in an export folder."""
-    files = files_in_folder(spark, folder)
-    return {kind: files.rows(kind) for kind in kinds}
+    return concurrently(spark, files_in_folder(spark, folder).rows, list(kinds))
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -106,9 +126,10 @@ def with_header(files: DataFrame) -> DataFrame:
 def cell_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per row of files from ``with_header``, with its ``cells`` and the files' columns ``keep``.
 
-    A file without rows gives one row whose ``row_index`` is null.
+    A file without rows gives one row whose ``row_index`` is null, and a file that is there twice counts
+    once. Dropping its repeats also spreads the rows, so that many tasks cut up those of a large file.
     """
-    lines = files.selectExpr(*keep, "posexplode_outer(rows) AS (row_index, line)")
+    lines = files.selectExpr(*keep, "posexplode_outer(rows) AS (row_index, line)").distinct()
     return lines.withColumn("cells", split_cells(F.col("line"))).drop("line")
 
 
@@ -136,3 +157,8 @@ def typed_rows(files: DataFrame, kind: Kind) -> DataFrame:
         "rows_before + row_index + 1 AS file_row",
         "users_unknown",
     )
+
+
+def _named_like(column: str, kind: Kind) -> Column:
+    """A condition, simple enough to reach the scan, that holds for the names of all files of the kind."""
+    return F.col(column).startswith(kind.file_name.partition("%s")[0])

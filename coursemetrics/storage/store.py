@@ -13,7 +13,7 @@ from coursemetrics.storage.table import KeyedTable
 
 
 class Store:
-    """The ``tables`` of rows under ``folder``, and for each kind a record of the files ``taken_in``.
+    """The ``tables`` of rows under ``folder``, a record of the files ``taken_in``, and the ``erased`` codes.
 
     Each table starts from the plain Parquet table ``<seed>/<table>.parquet``, if there is one, which
     is only ever read. ``seed`` defaults to ``folder``.
@@ -26,6 +26,7 @@ class Store:
             kind: KeyedTable(spark, f"{folder}/{kind.table}", ACTIVITY, partial(self._seed, kind)) for kind in KINDS
         }
         self.taken_in = {kind: KeyedTable(spark, f"{folder}/taken_in/{kind.plural}", ACTIVITY) for kind in KINDS}
+        self.erased = KeyedTable(spark, f"{folder}/erased", ["anon_user"])
 
     def kinds(self) -> list[Kind]:
         """The kinds that have a table."""

@@ -1,6 +1,8 @@
 import csv
+import json
 import random
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -37,6 +39,38 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, rows, max_changes):
     assert len(reopened.superseded()) == (3 if max_changes == 2 else 0)
 
 
+def test_a_change_of_one_key_reads_and_folds_only_its_partition(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2, partitioned_by=["key"])
+    table.write(rows(*((key, "old") for key in range(80))))
+    everything, own = (set(table.read(around).inputFiles()) for around in (None, rows((7, ""))))
+    assert len(own) == 1 and len(everything) == 8
+
+    table.replace(rows((7, "new")))
+    table.replace(rows((7, "newer")))
+    folded = set(table.read().inputFiles())
+    assert everything - folded == own and len(folded - everything) == 1
+    table.replace(rows(), cleared=rows((0, "")))
+    assert_rows(table.read(), [(key, "newer" if key == 7 else "old") for key in range(1, 80)])
+
+
+def test_finding_the_latest_commit_does_not_go_through_the_history(spark, tmp_path, rows):
+    KeyedTable(spark, str(tmp_path), ["key"]).write(rows((1, "a")))
+    first = json.loads((tmp_path / "_commits/00000001.json").read_text())
+    for number in range(2, 3001):
+        (tmp_path / f"_commits/{number:08d}.json").write_text(json.dumps(first | {"number": number, "name": number}))
+    probes = []
+
+    class Watched(KeyedTable):
+        def _entry(self, number: int) -> str:
+            probes.append(number)
+            return super()._entry(number)
+
+    table = Watched(spark, str(tmp_path), ["key"])
+    assert table.version() == 3000 and len(probes) <= 25
+    probes.clear()
+    assert table.version() == 3000 and len(probes) == 1
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), ["key"], seed=lambda: rows((1, "seed"), (2, "seed")))
     # What a job leaves behind if it is killed between writing and committing.
@@ -110,19 +144,35 @@ def test_every_value_survives_the_round_trip_through_csv(spark, tmp_path, awkwar
     assert first_line == b"\xef\xbb\xbf" + ",".join(QUIZ.columns).encode()
 
 
-@pytest.mark.parametrize("block_bytes", [5, 64, 1 << 20])
-def test_reading_in_blocks_finds_the_same_rows(spark, tmp_path, block_bytes):
+def python_rows(path: Path) -> list[tuple]:
+    """The numbered rows of a file of two text columns, as Python's own reader sees them."""
+    with open(path, encoding="utf-8-sig", newline="") as file:
+        _, *rows = filter(None, csv.reader(file))
+    return [(number, *(cell or None for cell in [*row, ""][:2])) for number, row in enumerate(rows, 1)]
+
+
+@pytest.mark.parametrize("lines_per_run", [1, 3, 10_000])
+def test_reading_in_pieces_finds_the_rows_that_python_does(spark, tmp_path, lines_per_run):
+    # Deliberately corrupted files, made up for the test: stray quotes, unclosed ones, and no last line break.
     draw = random.Random(0)
-    subjects = [
-        "".join(draw.choices(["é", "🧪", ",", '"', "\n", "\n\n", "word"], k=draw.randint(1, 30))) for _ in range(60)
-    ]
-    (tmp_path / "course_7").mkdir()
-    for cmid, line_end in enumerate(["\n", "\r\n"]):
-        with open(tmp_path / f"course_7/forum_{cmid}_posts.csv", "w", encoding="utf-8-sig", newline="") as file:
-            for row in [("postid", "subject"), *enumerate(subjects)]:
-                file.write(line_end * draw.randint(0, 2))
-                csv.writer(file, lineterminator=line_end).writerow(row)
-            file.write("60,no line end")
-    found = files_in_folder(spark, str(tmp_path), block_bytes=block_bytes).rows(FORUM)
-    expected = [(7, cmid, n + 1, n, subject) for cmid in (0, 1) for n, subject in enumerate([*subjects, "no line end"])]
-    assert_rows(found.select("course_id", "cmid", "file_row", "postid", "subject"), expected)
+    folder = tmp_path / "odd [name] ü*" / "course_7"
+    folder.mkdir(parents=True)
+    for cmid in range(30):
+        body = "".join(draw.choices(["é", "🧪", ",", '"', ',"', '""', "\n", "\r\n", "\n\n", "word"], k=10 * cmid))
+        start = "\ufeff" * (cmid % 2) + "\n" * (cmid % 5)
+        (folder / f"forum_{cmid}_posts.csv").write_bytes(f"{start}anon_user,subject\r\n{body}".encode())
+    found = files_in_folder(spark, str(folder.parent), lines_per_run=lines_per_run).rows(FORUM)
+    expected = [(7, cmid, *row) for cmid in range(30) for row in python_rows(folder / f"forum_{cmid}_posts.csv")]
+    assert_rows(found.select("course_id", "cmid", "file_row", "anon_user", "subject"), expected)
+
+
+def test_a_file_that_many_tasks_read_has_the_rows_that_python_finds(spark, tmp_path):
+    subjects = {0: '5" disk', 1: '"two\nlines, ""quoted"""'}
+    rows = (f"s{n},{subjects.get(n % 9_001, subjects[1] if n % 3 == 0 else 'x' * 300)}\n" for n in range(90_000))
+    path = tmp_path / "forum_1_posts.csv"
+    path.write_text("anon_user,subject\n" + "".join(rows))
+    assert path.stat().st_size > 16 << 20
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    found = files_in_folder(session, str(tmp_path), course_id=7).rows(FORUM)
+    assert_rows(found.select("file_row", "anon_user", "subject"), python_rows(path))
