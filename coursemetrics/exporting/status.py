@@ -1,12 +1,10 @@
-"""How each course fared in an export: its status, what was skipped, and the manifest."""
+"""How each course fared in an export: its status and the manifest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.config import Site
-from coursemetrics.exporting.selection import rejected_selection
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, DATABASE, FORUM, H5P, KIND_AND_ACTIVITY, QUIZ, Facts
 from coursemetrics.operators.joins import union_all
 from coursemetrics.sources import endpoints
@@ -47,22 +45,6 @@ def course_status(courses: DataFrame, answers: DataFrame, unanswered: DataFrame)
     )
 
 
-def notices(courses: DataFrame, selection: DataFrame, unanswered: DataFrame, site: Site) -> DataFrame:
-    """One sentence per thing that an export leaves out. Users appear by their code."""
-    request = F.concat_ws(
-        " ", "wsfunction", F.concat(F.lit("for id "), "item_id"), F.concat(F.lit("and user "), site.code("user_id"))
-    )
-    effect = F.when(F.col("wsfunction").isin(ESSENTIAL_FUNCTIONS), "rejected").otherwise("skipped")
-    parts = [
-        courses.where("course_id = 0").select("course_id", F.lit("invalid"), F.lit("the settings name no course")),
-        rejected_selection(selection).select(
-            "course_id", F.lit("skipped"), F.format_string("%s cmid %s: %s", "kind", "cmid", "verdict")
-        ),
-        unanswered.select("course_id", effect, F.concat(F.lit("no answer to "), request)),
-    ]
-    return union_all(part.toDF("course_id", "effect", "notice") for part in parts)
-
-
 def export_manifest(statuses: DataFrame, facts: Facts) -> DataFrame:
     """Each course's status with one row per activity file; a course without files has a null kind."""
     rows = union_all(rows.select(F.lit(kind.name).alias("kind"), *ACTIVITY) for kind, rows in facts.items())
@@ -74,3 +56,17 @@ def course_totals(manifest: DataFrame) -> DataFrame:
     """The manifest as one row per course, with the rows of each kind and the number of files."""
     row_counts = (F.expr(f"sum(if(kind = '{kind.name}', n_rows, 0)) AS {name}") for kind, name in _ROW_COUNTS.items())
     return manifest.groupBy("course_id", "status", "modules").agg(*row_counts, F.count("kind").alias("activity_files"))
+
+
+def refresh_outcomes(before: DataFrame, after: DataFrame, files: DataFrame) -> DataFrame:
+    """Per course: its status in two states of the ledger, whether another run redid it, and what its ``files`` hold."""
+    earlier = before.selectExpr("course_id", "status AS earlier_status", "run AS earlier_run").distinct()
+    totals = files.groupBy("course_id").agg(F.count("*").alias("activity_files"), F.sum("n_rows").alias("n_rows"))
+    return (
+        after.select("course_id", "status", "run")
+        .distinct()
+        .join(earlier, "course_id", "left")
+        .selectExpr("course_id", "earlier_status", "status", "NOT run <=> earlier_run AS refreshed")
+        .join(totals, "course_id", "left")
+        .fillna(0, ["activity_files", "n_rows"])
+    )

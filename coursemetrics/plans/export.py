@@ -4,11 +4,11 @@ Below the output folder it writes::
 
     exports/course_<id>/    one CSV per activity with rows, and the posts per user of each forum
     manifest/manifest.csv   every course's status and the rows of each of its files
-    runs/<run>/             run.log, the quarantined tries, and the run's rows as Parquet
-    _ledger/                which courses are finished, and from which input
+    runs/<run>/             the log, the quarantined tries, and the run's rows as Parquet
+    _ledger/                which courses are finished, by which run and from which input
 
-A course is exported again only if its settings, its replies or the job's options have changed.
-So the same command finishes a stopped export, refreshes an outdated one, or does nothing.
+A course is exported again only if its settings, the job's options or the answers that it needs have
+changed. So the same command finishes a stopped export, refreshes an outdated one, or does nothing.
 """
 
 from __future__ import annotations
@@ -16,32 +16,34 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass, field
-from datetime import datetime, timezone
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.analysis.summaries import posts_per_author
 from coursemetrics.config import SettingError, Site
+from coursemetrics.exporting import events
 from coursemetrics.exporting.facts import BUILDERS
 from coursemetrics.exporting.requests import unanswered_requests
 from coursemetrics.exporting.selection import resolve_selection
-from coursemetrics.exporting.status import course_status, export_manifest, notices
+from coursemetrics.exporting.status import course_status, export_manifest
+from coursemetrics.functions.parsing import as_id_list
 from coursemetrics.model import FORUM, KINDS, Facts, Kind
+from coursemetrics.operators.joins import union_all
 from coursemetrics.session import concurrently, run_all
-from coursemetrics.sources.endpoints import ENDPOINTS_BY_KIND, MODULES
-from coursemetrics.sources.replies import RECENCY, answers_and_failures, quarantined
+from coursemetrics.sources.endpoints import ENDPOINTS_BY_KIND, MODULES, Endpoint
+from coursemetrics.sources.replies import answers_and_failures, of_endpoints, quarantined
 from coursemetrics.storage import csv_files, folders
 from coursemetrics.storage.course_folders import swap_course_folders
+from coursemetrics.storage.run_log import RunLog, read_logs
 from coursemetrics.storage.table import KeyedTable
-from coursemetrics.storage.text_files import write_text_files
 from coursemetrics.storage.workspace import Stage, staged_with, staging
 
 EXPORTS = "exports"
 
-# Up to this many course ids, 8 bytes each, are broadcast to skip the replies of finished courses.
+# Up to this many course ids, 8 bytes each, are broadcast to pick their replies; more are joined.
 _BROADCAST_COURSES = 2_000_000
 
 _log = logging.getLogger(__name__)
@@ -49,8 +51,9 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExportResult:
-    """``facts`` are the rows of the courses that this start took on; ``finished`` is false after a stop."""
+    """``facts`` are the rows of the courses that the start named ``run`` took on; a stopped one is not ``finished``."""
 
+    run: str
     facts: Facts
     finished: bool
 
@@ -66,125 +69,175 @@ def run_export(
 ) -> ExportResult:
     """Export the courses that are not up to date in ``output``.
 
-    Courses are published and recorded in ``waves`` groups, so a crash loses the files of at most
-    one. ``should_stop`` is asked with the wave's number just before each is published.
+    Courses are parsed, published and recorded in ``waves`` groups, one after another, so a crash loses
+    the work on at most one. ``should_stop`` is asked with the wave's number just before each is published.
     """
     if waves < 1:
         raise SettingError("an export needs at least one wave")
     spark = settings.sparkSession
-    facts: Facts = {}
+    _claim_kinds(spark, output, kinds)
+    run = _Run(spark, output, site, kinds)
+    responses = of_endpoints(responses, run.endpoints)
+    wave_of_row = F.pmod(F.xxhash64("course_id"), F.lit(waves))
     with staging(spark) as stage:
-        run = _Run(spark, output, site, kinds, waves, stage)
-        if outstanding := run.outstanding(settings, responses):
-            statuses, facts = run.build(*outstanding)
-            for wave in range(waves):
-                with folders.temporary_folder(spark, output, "_draft") as draft:
-                    entries = run.write_wave(statuses, facts, wave, draft)
-                    if should_stop(wave):
-                        return ExportResult(facts, finished=False)
-                    run.publish_wave(entries, draft)
-                _log.info("export %s: wave %d of %d is finished", run.name, wave + 1, waves)
-    _publish_manifest(spark, output)
-    return ExportResult(facts, finished=True)
+        per_wave = F.array(*(F.count_if(wave_of_row == wave) for wave in range(waves)))
+        suspects, counts = staged_with(stage, run.suspects(settings, responses), per_wave)
+        _log.info("export %s: %d courses are new or unfinished, or may have changed", run.name, sum(counts))
+        for wave in (wave for wave in range(waves) if counts[wave]):
+            courses = suspects.where(wave_of_row == wave)
+            ids = F.broadcast(courses.select("course_id")) if counts[wave] <= _BROADCAST_COURSES else courses
+            replies = responses.where(wave_of_row == wave).join(ids, "course_id", "left_semi")
+            if not run.export_wave(courses, replies, wave, should_stop):
+                return run.result(finished=False)
+            _log.info("export %s: wave %d of %d is finished", run.name, wave + 1, waves)
+        if not run.ledger.exists():
+            run.export_wave(suspects, responses.limit(0), 0, lambda wave: False)
+    if _publish_manifest(spark, output):
+        run.log.note("run_completed")
+    return run.result(finished=True)
+
+
+def read_ledger(spark: SparkSession, output: str) -> DataFrame:
+    """The manifest, with the ``run`` that exported each course and the digests of its input."""
+    return _ledger(spark, output).read()
 
 
 def read_manifest(spark: SparkSession, output: str) -> DataFrame:
     """The finished courses of all starts, with one row per activity file."""
-    return _ledger(spark, output).read().select("course_id", "status", "modules", "kind", "cmid", "n_rows")
+    return read_ledger(spark, output).select("course_id", "status", "modules", "kind", "cmid", "n_rows")
+
+
+def read_log(spark: SparkSession, output: str, run: str = "*") -> DataFrame:
+    """The log of one run, or of all. That of a run which was not stopped ends with ``run_completed``."""
+    return read_logs(spark, f"{folders.literal(output)}/runs/{run}/log")
 
 
-@dataclass(frozen=True)
 class _Run:
     """The steps of one start of the job."""
 
-    spark: SparkSession
-    output: str
-    site: Site
-    kinds: Sequence[Kind]
-    waves: int
-    stage: Stage
-    name: str = field(default_factory=folders.unique_name)
-
-    def outstanding(self, settings: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame] | None:
-        """The settings of the courses to do, with their fingerprint, and at least their replies."""
-        courses = self._with_fingerprint(settings, responses)
-        ledger = _ledger(self.spark, self.output)
-        if not ledger.exists():
-            return courses, responses
-        outdated = courses.join(ledger.read(), ["course_id", "fingerprint"], "left_anti")
-        courses, count = staged_with(self.stage, outdated, F.count("*"))
-        _log.info("export %s: %d courses are new, changed or unfinished", self.name, count)
-        if count <= _BROADCAST_COURSES:
-            responses = responses.join(F.broadcast(courses.select("course_id")), "course_id", "left_semi")
-        return (courses, responses) if count else None
-
-    def build(self, courses: DataFrame, responses: DataFrame) -> tuple[DataFrame, Facts]:
-        """Parse the replies once, write the run's folder, and return the courses' statuses and rows."""
-        folder = f"{self.output}/runs/{self.name}"
-        endpoints = [MODULES, *(endpoint for kind in self.kinds for endpoint in ENDPOINTS_BY_KIND[kind.name])]
-        wave = F.pmod(F.xxhash64("course_id"), F.lit(self.waves)).cast("int").alias("wave")
-
-        outcomes = self.stage(answers_and_failures(responses, endpoints))
+    def __init__(self, spark: SparkSession, output: str, site: Site, kinds: Sequence[Kind]):
+        self.spark, self.output, self.site, self.kinds = spark, output, site, kinds
+        self.endpoints = [MODULES, *(endpoint for kind in kinds for endpoint in ENDPOINTS_BY_KIND[kind.name])]
+        self.name = folders.unique_name()
+        self.folder = f"{output}/runs/{self.name}"
+        self.log = RunLog(spark, f"{self.folder}/log")
+        self.ledger = _ledger(spark, output)
+        self._facts: list[Facts] = []
+
+    def result(self, finished: bool) -> ExportResult:
+        facts = {kind: union_all(wave[kind] for wave in self._facts) for kind in self.kinds if self._facts}
+        return ExportResult(self.name, facts, finished)
+
+    def suspects(self, settings: DataFrame, responses: DataFrame) -> DataFrame:
+        """The settings of the courses whose ``tries`` are not the recorded ones, found without reading a body."""
+        tries = responses.select("course_id", "wsfunction", "response_id").distinct()
+        return self._unrecorded(self._with_digest(settings, tries, "tries"), "tries")
+
+    def export_wave(
+        self, suspects: DataFrame, responses: DataFrame, wave: int, should_stop: Callable[[int], bool]
+    ) -> bool:
+        """Export those of the ``suspects`` whose answers have changed; false if stopped before publishing them."""
+        if not self._facts:
+            self.log.note("run_started")
+        with staging(self.spark) as stage, folders.temporary_folder(self.spark, self.output, "_draft") as draft:
+            outcomes = stage(answers_and_failures(responses, self.endpoints))
+            checked = self._with_digest(suspects, outcomes.where("reason IS NULL"), "answers")
+            statuses, facts = self._build(stage(self._unrecorded(checked, "answers")), outcomes, wave, stage)
+            self._facts.append(facts)
+
+            writers = [partial(csv_files.write_activity_csv, rows, kind, draft) for kind, rows in facts.items()]
+            if FORUM in facts:
+                writers.append(partial(csv_files.write_posts_per_user_csv, posts_per_author(facts[FORUM]), draft))
+            entries = export_manifest(statuses.withColumn("run", F.lit(self.name)), facts)
+            entries = run_all(self.spark, partial(stage, entries), *writers)[0]
+            if should_stop(wave):
+                return False
+            self._publish(entries, checked, draft)
+            self.log.add(events.closed(statuses))
+        return True
+
+    def _build(self, courses: DataFrame, outcomes: DataFrame, wave: int, stage: Stage) -> tuple[DataFrame, Facts]:
+        """Write the wave's part of the run's folder, and return the courses' statuses and rows."""
         answers = outcomes.where("reason IS NULL")
-        selection = self.stage(resolve_selection(courses, answers, self.kinds))
-        unanswered = self.stage(unanswered_requests(courses, selection, outcomes, self.kinds))
-        statuses = self.stage(course_status(courses.select("course_id", "fingerprint", wave), answers, unanswered))
+        _, _, selection = run_all(
+            self.spark,
+            lambda: self.log.add(events.started(courses)),
+            # A service's message may name a person, so not even a masked one leaves the landed replies.
+            lambda: quarantined(outcomes, self.site).drop("message").write.parquet(self._part("quarantine", wave)),
+            lambda: stage(resolve_selection(courses, answers, self.kinds)),
+        )
+        unanswered = stage(unanswered_requests(courses, selection, outcomes, self.kinds))
+        statuses = stage(course_status(courses.select("course_id", "tries", "answers"), answers, unanswered))
         exportable = selection.join(statuses.where("status = 'done'"), "course_id", "left_semi")
 
         def write_rows(kind: Kind) -> DataFrame:
-            rows = BUILDERS[kind](exportable, answers, self.site).select("*", wave)
-            return folders.write_table(rows, f"{folder}/{kind.plural}", partition_by=["wave"])
+            return folders.write_table(BUILDERS[kind](exportable, answers, self.site), self._part(kind.plural, wave))
 
-        facts, _, _ = run_all(
+        facts, _ = run_all(
             self.spark,
             lambda: concurrently(self.spark, write_rows, self.kinds),
-            lambda: folders.write_table(quarantined(outcomes, self.site), f"{folder}/quarantine"),
-            lambda: _write_log(notices(courses, selection, unanswered, self.site), folder),
+            lambda: self.log.add(events.found_and_skipped(statuses, selection, unanswered, self.kinds, self.site)),
         )
         return statuses, facts
 
-    def write_wave(self, statuses: DataFrame, facts: Facts, wave: int, draft: str) -> DataFrame:
-        """Write the files of one wave's courses into ``draft`` and return their manifest entries."""
-        in_wave = F.col("wave") == wave
-        rows = {kind: table.where(in_wave) for kind, table in facts.items()}
-        writers = [partial(csv_files.write_activity_csv, table, kind, draft) for kind, table in rows.items()]
-        if FORUM in rows:
-            writers.append(partial(csv_files.write_posts_per_user_csv, posts_per_author(rows[FORUM]), draft))
-        entries = export_manifest(statuses.where(in_wave).drop("wave"), rows)
-        return run_all(self.spark, partial(self.stage, entries), *writers)[0]
-
-    def publish_wave(self, entries: DataFrame, draft: str) -> None:
-        """Put the courses' folders in place, and only then record them as finished."""
+    def _publish(self, entries: DataFrame, checked: DataFrame, draft: str) -> None:
+        """Put the courses' folders in place, and only then record them as finished.
+
+        A checked course whose answers are unchanged gets its new tries recorded, so it is not parsed again.
+        """
         replaced = f"{self.output}/{folders.REPLACED}/{self.name}"
         swap_course_folders(entries, draft, f"{self.output}/{EXPORTS}", replaced)
-        _ledger(self.spark, self.output).replace(entries)
+        self.log.add(events.saved(entries))
+        if self.ledger.exists():
+            digests = checked.select("course_id", "tries", "answers")
+            entries = entries.unionByName(self.ledger.read().drop("tries").join(digests, ["course_id", "answers"]))
+        self.ledger.replace(entries)
+
+    def _part(self, table: str, wave: int) -> str:
+        return f"{self.folder}/{table}/wave={wave}"
+
+    def _unrecorded(self, courses: DataFrame, digest: str) -> DataFrame:
+        return courses.join(self.ledger.read(), ["course_id", digest], "left_anti") if self.ledger.exists() else courses
+
+    def _with_digest(self, settings: DataFrame, replies: DataFrame, name: str) -> DataFrame:
+        """Add a digest of the options, the course's settings and those of its ``replies`` that these settings need."""
+
+        def summed(endpoints: Sequence[Endpoint]) -> Column:
+            wanted = F.col("wsfunction").isin([endpoint.function for endpoint in endpoints])
+            return F.bit_xor(F.when(wanted, F.xxhash64("response_id")))
 
-    def _with_fingerprint(self, settings: DataFrame, responses: DataFrame) -> DataFrame:
-        """Add a digest of all that a course's files depend on. Replies never change, so no body is read."""
-        options = repr((*astuple(self.site), sorted(kind.name for kind in self.kinds)))
-        replies = F.sum(F.xxhash64(*RECENCY).cast("decimal(28)")).alias("replies")
-        inputs = F.to_json(F.struct(*(kind.selection_column for kind in self.kinds), "replies"))
-        digest = F.sha2(F.concat(F.lit(hashlib.sha256(options.encode()).hexdigest()), inputs), 256)
-        landed = responses.groupBy("course_id").agg(replies)
-        return settings.join(landed, "course_id", "left").withColumn("fingerprint", digest).drop("replies")
+        kinds = [kind for kind in KINDS if kind in self.kinds]
+        groups = {"modules": [MODULES]} | {kind.name: ENDPOINTS_BY_KIND[kind.name] for kind in kinds}
+        sums = F.struct(*(summed(endpoints).alias(group) for group, endpoints in groups.items()))
+        listing = {kind.name: f"size({as_id_list(kind.selection_column)}) > 0" for kind in kinds}
+        needed = [f"if({lists_any}, sums.{group}, NULL) AS {group}" for group, lists_any in listing.items()]
+        inputs = F.struct(*(kind.selection_column for kind in kinds), "sums.modules", *map(F.expr, needed))
+        options = hashlib.sha256(repr((*astuple(self.site), [kind.name for kind in kinds])).encode()).hexdigest()
+        landed = replies.where("course_id != 0").groupBy("course_id").agg(sums.alias("sums"))
+        digest = F.sha2(F.concat(F.lit(options), F.to_json(inputs)), 256)
+        return settings.join(landed, "course_id", "left").withColumn(name, digest).drop("sums")
 
 
 def _ledger(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/_ledger", ["course_id"])
 
 
-def _write_log(left_out: DataFrame, folder: str) -> None:
-    stamp = f"[{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}]"
-    text = F.format_string(f"{stamp} course %s %s: %s\n", "course_id", "effect", "notice")
-    opening = left_out.sparkSession.range(1).select(F.lit(None), F.lit(f"{stamp} export started\n"))
-    lines = left_out.select("course_id", text.alias("text")).union(opening)
-    write_text_files(lines, folder, F.lit("run.log"), F.col("text"), ["course_id", "text"])
+def _claim_kinds(spark: SparkSession, output: str, kinds: Sequence[Kind]) -> None:
+    """A course's folder is replaced as a whole, so leaving out a kind that ``output`` holds would drop its files."""
+    folder, chosen = f"{output}/_ledger/_kinds", {kind.name for kind in kinds}
+    held = set(folders.children(spark, folder))
+    if held - chosen:
+        raise SettingError(f"{output} also holds {', '.join(sorted(held - chosen))}; export these too, or elsewhere")
+    for name in chosen - held:
+        folders.touch(spark, f"{folder}/{name}")
 
 
-def _publish_manifest(spark: SparkSession, output: str) -> None:
-    """Write the manifest unless it already reflects the ledger."""
+def _publish_manifest(spark: SparkSession, output: str) -> bool:
+    """Write the manifest, unless it already reflects the ledger; true if it was written."""
     marker = f"_ledger_{_ledger(spark, output).version()}"
-    if not folders.exists(spark, f"{output}/manifest/{marker}"):
-        with folders.publishing(spark, output, "manifest") as draft:
-            csv_files.write_csv(read_manifest(spark, output), draft, "manifest.csv", ["course_id", "kind", "cmid"])
-            folders.touch(spark, f"{draft}/{marker}")
+    if folders.exists(spark, f"{output}/manifest/{marker}"):
+        return False
+    with folders.publishing(spark, output, "manifest") as draft:
+        csv_files.write_csv(read_manifest(spark, output), draft, "manifest.csv", ["course_id", "kind", "cmid"])
+        folders.touch(spark, f"{draft}/{marker}")
+    return True

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemetrics.config import Site
-from coursemetrics.exporting.status import course_totals
+from coursemetrics.exporting.events import course_stories
+from coursemetrics.exporting.status import course_totals, refresh_outcomes
 from coursemetrics.model import ASSIGNMENT, DATABASE, FORUM, H5P, KIND_AND_ACTIVITY, KINDS, QUIZ, Kind
 from coursemetrics.plans.analysis import all_findings
-from coursemetrics.plans.export import EXPORTS, ExportResult, read_manifest, run_export
+from coursemetrics.plans.export import EXPORTS, ExportResult, read_ledger, read_log, read_manifest, run_export
 from coursemetrics.plans.flow import run_flow
 from coursemetrics.reports.quality import control_totals
 from coursemetrics.sources.activity_files import read_activity_csv
 from coursemetrics.sources.tables import read_export_inputs
 from coursemetrics.storage.workspace import new_folder
 
+FIRST_EXPORT_UNTIL = datetime(2025, 12, 11, tzinfo=timezone.utc)
+
 
 def export_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all five kinds; one row per course with its status and the rows and files written."""
@@ -58,6 +63,23 @@ def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_refresh(spark: SparkSession, data_dir: str, first_until: datetime = FIRST_EXPORT_UNTIL) -> DataFrame:
+    """Export the replies fetched before ``first_until``, refresh with all, and tell which courses were redone."""
+    settings, responses = read_export_inputs(spark, data_dir)
+    output, site = new_folder(spark, "export"), Site.from_environment()
+    run_export(settings, responses.where(responses["fetched_at"] < first_until), output, site)
+    before = read_ledger(spark, output)
+    run_export(settings, responses, output, site)
+    files = control_totals(read_activity_csv(spark, f"{output}/{EXPORTS}", KINDS))
+    return refresh_outcomes(before, read_ledger(spark, output), files)
+
+
+def export_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all five kinds, and read from the log what was found, skipped and saved for each course."""
+    output = new_folder(spark, "export")
+    return course_stories(read_log(spark, output, _export(spark, data_dir, output).run))
+
+
 def export_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, analyse the exported files into an empty store, and return the findings."""
     return all_findings(

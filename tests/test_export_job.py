@@ -1,23 +1,31 @@
 """What the export job leaves on disk, and how it behaves when it is run again."""
 
+import json
 import os
 import re
+import shutil
 import subprocess
 import sys
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from coursemetrics import cli
-from coursemetrics.config import SALT_VARIABLE
+from coursemetrics.config import SALT_VARIABLE, SettingError, Site
 from coursemetrics.model import DATABASE, QUIZ
+from coursemetrics.plans.analysis import all_findings
 from coursemetrics.plans.export import read_manifest, run_export
+from coursemetrics.plans.flow import run_flow
 from coursemetrics.queries import exports
 from coursemetrics.sources import endpoints
+from coursemetrics.sources.tables import read_export_inputs
 from tests import sample_site
 from tests.building import code, reply, table, write_tables
-from tests.comparing import SITE, assert_rows
+from tests.comparing import SITE, assert_rows, rows_of, stated_result
 from tests.sample_site import ANNA, BEN, LEFT
 
 
@@ -31,6 +39,10 @@ def files_below(folder: Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def log_of(run: Path) -> list[dict]:
+    return [json.loads(line) for path in sorted(run.glob("log/*/*.json")) for line in path.read_text().splitlines()]
+
+
 @pytest.fixture(scope="module")
 def output(spark, tmp_path_factory):
     """The output of the whole flow. Course 2 lacks its roster, and in course 3 one user's attempts failed."""
@@ -41,6 +53,11 @@ def output(spark, tmp_path_factory):
             row["course_id"] == 3 and str(BEN) in row["params"]
         ):
             row["http_status"] = 503
+    asked = f"quizid=1&userid={ANNA}"
+    replies += [
+        reply(endpoints.QUIZ_ATTEMPTS, {"exception": "e", "message": f"Anna Example ({ANNA}) is away"}, 1, asked),
+        reply(endpoints.QUIZ_ATTEMPTS, None, 1, asked, http_status=None, error=f"timed out on userid={ANNA}"),
+    ]
     settings = [sample_site.settings(1, quiz_cmids="11, 12, 404"), *map(sample_site.settings, (0, 2, 3))]
     tables = write_tables(folder / "in", course_settings=settings, ws_responses=replies)
     assert cli.main(["run", "--input", tables, "--output", str(folder / "out")]) == 0
@@ -75,21 +92,40 @@ def test_the_manifest_has_every_course_and_file(output):
     assert {"1,done,5,quiz,11,2", "2,rejected,0,,,", "3,done,5,quiz,11,1"} <= set(manifest) and len(manifest) == 13
 
 
-def test_the_log_names_what_was_left_out(output):
-    log = next(output.glob("runs/*/run.log")).read_text().splitlines()
-    assert [re.fullmatch(r"\[\d{4}-\d\d-\d\dT[\d:]{8}Z\] (.*)", line)[1] for line in log] == [
-        "export started",
-        "course 0 invalid: the settings name no course",
-        "course 1 skipped: quiz cmid 12: wrong_kind",
-        "course 1 skipped: quiz cmid 404: unknown",
-        f"course 2 rejected: no answer to {endpoints.ROSTER.function}",
-        f"course 3 skipped: no answer to {endpoints.QUIZ_ATTEMPTS.function} for id 1 and user {code(BEN)}",
-    ]
+def test_the_log_names_what_was_left_out_and_ends_with_the_run(output):
+    log = log_of(next(output.glob("runs/*")))
+    left_out = {
+        tuple(entry.get(name) for name in ("course_id", "event", "cmid", "detail"))
+        for entry in log
+        if entry["event"] in ("invalid", "rejected", "cmid_skipped", "no_answer")
+    }
+    assert left_out == {
+        (0, "invalid", None, None),
+        (1, "cmid_skipped", 12, "wrong_kind"),
+        (1, "cmid_skipped", 404, "unknown"),
+        (2, "no_answer", None, endpoints.ROSTER.function),
+        (2, "rejected", None, None),
+        (3, "no_answer", None, f"{endpoints.QUIZ_ATTEMPTS.function} for id 1 and user {code(BEN)}"),
+    }
+    assert (log[0]["event"], log[-1]["event"]) == ("run_started", "run_completed")
+    times = [datetime.fromisoformat(entry["time"]).timestamp() for entry in log]
+    assert times == sorted(times) and len(set(times)) == 6
+    newest_file = max(files_below(output / "exports").values()) / 1e9
+    assert all(time >= newest_file for time, entry in zip(times, log) if entry["event"] in ("saved", "completed"))
+
+
+def test_the_log_tells_each_course_from_start_to_close(spark, awkward_data):
+    entries = exports.export_log(spark, awkward_data).toArrow()
+    assert_rows(entries.drop("entry_no"), rows_of(stated_result(awkward_data, "logged_events")))
+    for _, story in entries.to_pandas().sort_values("entry_no").groupby("course_id"):
+        assert story.entry_no.tolist() == list(range(1, len(story) + 1))
+        assert story.event.iloc[0] == "started" and story.event.iloc[-1] in ("completed", "rejected", "invalid")
 
 
 def test_bad_tries_are_quarantined(output):
     quarantine = pq.read_table(next(output.glob("runs/*/quarantine")), columns=["course_id", "reason", "anon_user"])
-    assert_rows(quarantine, [(2, "http", None), (3, "http", code(BEN))])
+    anna = [(1, reason, code(ANNA)) for reason in ("exception", "transport")]
+    assert_rows(quarantine, [(2, "http", None), (3, "http", code(BEN)), *anna])
 
 
 def test_nothing_personal_is_in_any_output(output):
@@ -118,6 +154,9 @@ def test_a_stopped_export_is_finished_and_a_later_one_redoes_only_what_changed(s
 
     stopped = export(should_stop=lambda wave: wave == 1)
     assert 0 < len(stopped) == read_manifest(spark, str(tmp_path)).count() < len(courses)
+    told = [entry["event"] for entry in log_of(next(tmp_path.glob("runs/*")))]
+    assert told.count("completed") == told.count("saved") == len(stopped) and "run_completed" not in told
+    assert "started" in told[told.index("completed") :]
 
     finished = export()
     assert stopped.items() < finished.items() and len(finished) == len(courses)
@@ -138,6 +177,68 @@ def test_a_stopped_export_is_finished_and_a_later_one_redoes_only_what_changed(s
     assert len(lines(tmp_path / "exports/course_2/data_15.csv")) == 3
 
 
+def test_a_refresh_redoes_just_the_courses_with_another_answer_that_they_need(spark, tmp_path):
+    only_data = dict.fromkeys(["quiz_cmids", "assign_cmids", "h5p_cmids", "forum_cmids"], "junk")
+    replies = [row for course in range(7) for row in sample_site.replies(course) if course != 5]
+    late = {"fetched_at": exports.FIRST_EXPORT_UNTIL}
+    replies += [
+        *[row for row in replies if row["course_id"] == 1],
+        reply(endpoints.MODULES, [], 0, **late),
+        reply(endpoints.ENTRIES, None, 2, "databaseid=1", http_status=500, **late),
+        reply(endpoints.ROSTER, [], 3, **late),
+        reply(endpoints.ENTRIES, {"entries": [{"id": 8}, {"id": 8}]}, 4, "databaseid=1", **late),
+        *(row | late for row in sample_site.replies(5)),
+        reply(endpoints.ENTRIES, {"entries": []}, 6, "databaseid=1", **late),
+    ]
+    settings = [sample_site.settings(course, **only_data) for course in range(7)]
+    assert_rows(
+        exports.export_refresh(spark, write_tables(tmp_path, course_settings=settings, ws_responses=replies)),
+        [
+            (0, "invalid", "invalid", False, 0, 0),
+            *((course, "done", "done", False, 1, 1) for course in (1, 2, 3)),
+            (4, "done", "done", True, 1, 2),
+            (5, "rejected", "done", True, 1, 1),
+            (6, "done", "done", True, 0, 0),
+        ],
+    )
+
+
+def test_later_starts_after_a_crash_a_repeated_reply_other_kinds_and_another_salt(spark, tmp_path):
+    replies = sample_site.replies(1)
+
+    def export(site: Site = SITE, kinds: tuple = (DATABASE,)) -> dict[str, int]:
+        inputs = table(spark, "course_settings", [sample_site.settings(1)]), table(spark, "ws_responses", replies)
+        run_export(*inputs, str(tmp_path), site, kinds)
+        return files_below(tmp_path)
+
+    # A file in the way of the ledger makes the job fail just after it has swapped the course's folder in.
+    (tmp_path / "_ledger").mkdir()
+    (tmp_path / "_ledger/_commits").touch()
+    with pytest.raises(Py4JJavaError):
+        export()
+    assert (tmp_path / "exports/course_1/data_15.csv").exists() and not (tmp_path / "manifest").exists()
+    (tmp_path / "_ledger/_commits").unlink()
+    finished = export()
+    assert lines(tmp_path / "manifest/manifest.csv")[1:] == ["1,done,5,data,15,1"]
+
+    replies += [*replies, reply(endpoints.ROSTER, [], minute=9)]
+    assert export() == finished
+    with pytest.raises(SettingError, match="also holds data"):
+        export(kinds=(QUIZ,))
+    assert files_below(tmp_path) == finished
+
+    export(Site("another made-up salt", SITE.time_zone))
+    assert code(BEN) not in lines(tmp_path / "exports/course_1/data_15.csv")[1]
+
+
+def test_a_second_flow_forgets_a_deselected_activity(spark, output, tmp_path):
+    shutil.copytree(output, tmp_path, dirs_exist_ok=True)
+    settings, responses = read_export_inputs(spark, str(output.parent / "in"))
+    fewer = settings.withColumn("quiz_cmids", F.expr("if(course_id = 1, NULL, quiz_cmids)"))
+    findings = all_findings(run_flow(fewer, responses, str(tmp_path), SITE))
+    assert_rows(findings.where("cmid < 13").select("course_id", "cmid").distinct(), [(1, 12), (3, 11), (3, 12)])
+
+
 def test_nothing_is_written_without_input(spark, tmp_path, capsys):
     assert cli.main(["export", "--input", str(tmp_path / "nowhere"), "--output", str(tmp_path / "out")]) == 1
     assert "no table course_settings" in capsys.readouterr().err
