@@ -18,6 +18,7 @@ from coursemetrics.session import shuffle_partitions
 from coursemetrics.storage.workspace import Stage, materialise, staging
 
 MAX_ROWS_IN_TASK = 500_000
+_MAX_ROWS_PACKED = MAX_ROWS_IN_TASK // 10
 
 
 def solve_per_group(
@@ -37,7 +38,12 @@ def solve_per_group(
     schema = f"{rows.select(*keys).schema.toDDL()}, {result_columns}"
 
     def solve_packed(small: DataFrame) -> DataFrame:
-        return small.groupBy(F.pmod(F.xxhash64(*keys), F.lit(packs))).applyInPandas(lambda pack: in_task(pack), schema)
+        """Packs are dealt by hash, which balances only small groups; a larger one is a pack by itself."""
+        pack = F.pmod(F.xxhash64(*keys), F.lit(packs))
+        if largest > _MAX_ROWS_PACKED:
+            small = small.join(sizes.selectExpr(*keys, f"count > {_MAX_ROWS_PACKED} AS _alone"), list(keys))
+            pack = F.when(F.col("_alone"), F.xxhash64(*keys)).otherwise(pack)
+        return small.groupBy(pack).applyInPandas(lambda packed: in_task(packed), schema)
 
     if largest <= max_rows:
         return solve_packed(rows)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,10 @@ from coursemetrics.operators.groups import MAX_ROWS_IN_TASK, number_nodes, solve
 from coursemetrics.operators.joins import lookup
 from coursemetrics.storage.workspace import Stage, staged_with
 
+# A large graph runs this many rounds in one job, which shuffles its links once, and then extrapolates.
+_ROUNDS_PER_JOB = 8
+_FRESH = [f"fresh_{done}" for done in range(_ROUNDS_PER_JOB + 1)]
+
 
 def pagerank(
     links: DataFrame,
@@ -53,19 +58,54 @@ def _with_joins(keys: list[str], damping: float, tolerance: float, links: DataFr
     node = [*keys, "node"]
     ends = links.selectExpr(*keys, "stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, received)")
     degrees = stage(ends.groupBy(*node).agg(F.sum("sent").alias("sent"), F.sum("received").alias("received")))
+    outgoing = links.withColumnRenamed("source", "node").join(degrees, node)
+    # Besides its links, each node has a row by which it keeps its own figures from round to round.
     shares = stage(
-        links.withColumnRenamed("source", "node")
-        .join(degrees, node)
-        .selectExpr(*node, "target", f"double({damping}) * weight / sent AS share")
-    )
-    state, growth = degrees.selectExpr(*node, "1D AS rank", "1D AS fresh"), 1.0
-    while growth > tolerance:
-        passed = shares.join(state, node).selectExpr(*keys, "target AS node", "0D AS rank", "share * fresh AS fresh")
-        summed = (
-            passed.unionByName(state.withColumn("fresh", F.lit(0.0)))
-            .groupBy(*node)
-            .agg(F.expr("sum(rank + fresh) AS rank"), F.sum("fresh").alias("fresh"))
+        outgoing.selectExpr(*node, "target", f"double({damping}) * weight / sent AS share", "0D AS kept").union(
+            degrees.selectExpr(*node, "node", "0D", "1D")
         )
-        state, growth = staged_with(stage, summed, F.expr("max(fresh / rank)"))
-    totals = state.groupBy(*keys).agg(F.sum("rank").alias("total"))
-    return lookup(degrees.join(state, node), totals, keys).selectExpr(*node, "sent", "received", "rank / total AS rank")
+    )
+    progress = F.struct(F.bool_or(F.abs("fresh") > F.abs("rank") * tolerance), F.sum(F.abs("fresh")))
+    state, unsettled = degrees.selectExpr(*node, "0D AS rank", "1D AS fresh"), True
+    while unsettled:
+        rounds, left_by_rounds = staged_with(stage, _run_rounds(shares, state, keys), F.sum(F.abs(_FRESH[-1])))
+        state, (unsettled, left) = staged_with(stage, _extrapolated(rounds, keys), progress)
+        if not left <= left_by_rounds:
+            plain = rounds.selectExpr(*node, f"rank + {' + '.join(_FRESH[:-1])} AS rank", f"{_FRESH[-1]} AS fresh")
+            state, (unsettled, _) = staged_with(stage, plain, progress)
+    totals = state.groupBy(*keys).agg(F.expr("sum(rank + fresh) AS total"))
+    ranked = lookup(degrees.join(state, node), totals, keys)
+    return ranked.selectExpr(*node, "sent", "received", "(rank + fresh) / total AS rank")
+
+
+def _run_rounds(shares: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
+    """Each node's ``rank``, which does not yet include what is fresh, and what is fresh after each round."""
+    node = [*keys, "node"]
+    state = state.withColumnRenamed("fresh", _FRESH[0])
+    for done in range(_ROUNDS_PER_JOB):
+        kept = (F.expr(f"sum(kept * {name}) AS {name}") for name in ["rank", *_FRESH[: done + 1]])
+        passed = F.expr(f"sum(share * {_FRESH[done]}) AS {_FRESH[done + 1]}")
+        state = shares.join(state, node).groupBy(*keys, F.col("target").alias("node")).agg(*kept, passed)
+    return state
+
+
+def _extrapolated(rounds: DataFrame, keys: list[str]) -> DataFrame:
+    """The state after taking each round as many times over as leaves the least fresh rank, by least squares.
+
+    This is restarted GMRES; see Saad and Schultz (1986). It is exact for any weights, so poor ones cost only time.
+    """
+    drops = [f"({before} - {after})" for before, after in pairwise(_FRESH)]
+    products = F.array(*(F.expr(f"sum({drop} * {other})") for drop in drops for other in [*drops, _FRESH[0]]))
+
+    def least_squares(sums: pd.Series) -> pd.Series:
+        systems = (np.reshape(flat, (len(drops), -1)) for flat in sums)
+        return pd.Series([np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-14)[0] for system in systems])
+
+    weights = rounds.groupBy(*keys).agg(F.pandas_udf(least_squares, "array<double>")(products).alias("weights"))
+
+    def weighted(terms: Sequence[str]) -> str:
+        return " + ".join(f"weights[{number}] * {term}" for number, term in enumerate(terms))
+
+    return lookup(rounds, weights, keys).selectExpr(
+        *keys, "node", f"rank + {weighted(_FRESH[:-1])} AS rank", f"{_FRESH[0]} - ({weighted(drops)}) AS fresh"
+    )

@@ -11,6 +11,9 @@ from coursemetrics.storage.workspace import materialise
 
 _SLACK = 1e-9
 
+# The pairs of an element are spread over one lane for each so many sets that have it.
+_SETS_PER_LANE = 1000
+
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """``(set_a, set_b, size_a, size_b, overlap)`` for the ``(set, element)`` rows, by Jaccard similarity.
@@ -34,13 +37,16 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     prefixes = materialise(
         ranked.where("count > 1")
         .join(sets.select("set", "size"), "set")
-        .selectExpr("element", "size", "set", "size - before AS left")
+        .selectExpr("element", "size", "set", "size - before AS left", f"ceil(count / {_SETS_PER_LANE}) AS lanes")
         .where(f"left >= {threshold} * size - {_SLACK}")
     )
     needed = threshold / (1 + threshold)
-    smaller = prefixes.where(f"left >= {2 * needed} * size - {_SLACK}").alias("s")
+    smaller = prefixes.where(f"left >= {2 * needed} * size - {_SLACK}")
+    larger = prefixes.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
     candidates = (
-        smaller.join(prefixes.alias("l"), "element")
+        smaller.withColumn("lane", F.expr("pmod(xxhash64(set), lanes)"))
+        .alias("s")
+        .join(larger.alias("l"), ["element", "lane"])
         .where(
             f"(s.size, s.set) < (l.size, l.set) AND least(s.left, l.left) >= {needed} * (s.size + l.size) - {_SLACK}"
         )

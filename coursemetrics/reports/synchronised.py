@@ -2,57 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY
 from coursemetrics.model import ACTIVITY
-from coursemetrics.operators.joins import lookup
-from coursemetrics.storage.workspace import materialise, staging
+from coursemetrics.operators.joins import fan_out, lookup, union_all
+from coursemetrics.storage.workspace import Stage, materialise, staging
+
+# A quiz is crowded if a cell holds more attempts than this, and a student busy with more attempts at crowded quizzes.
+CROWDED_CELL = 8
+BUSY_STUDENT = 32
 
 _PAIR = ["anon_user", "partner"]
-_CELL = [*ACTIVITY, "score_pct", "start_cell", "finish_cell"]
+_TIMES = ("start", "finish")
+_ATTEMPT = [*ACTIVITY, "score_pct", *_TIMES]
+_LANES = 8
 
 
 def synchronised_attempts(attempts: DataFrame, max_seconds: int = 60) -> DataFrame:
-    """Pairs who, in two or more quizzes, got the same score and started and finished within ``max_seconds``.
-
-    Attempts are compared only within neighbouring cells of a grid over start and finish. A large
-    exam can still crowd one cell with chance matches. But a pair needs two quizzes, and the less
-    crowded of them is neither student's most crowded one. So each student's most crowded quiz
-    proposes no pairs, and is only consulted for the pairs that the others propose.
-    """
-    width = 2 * max_seconds
+    """Pairs who, in two or more quizzes, got the same score and started and finished within ``max_seconds``."""
     with staging(attempts.sparkSession) as stage:
-        rows = stage(
-            attempts.where("anon_user IS NOT NULL AND score_pct IS NOT NULL AND started_unix > 0 AND finished_unix > 0")
-            .selectExpr(*STUDENT_AT_ACTIVITY, "score_pct", "started_unix AS start", "finished_unix AS finish")
-            .distinct()
-            .selectExpr("*", f"start DIV {width} AS start_cell", f"finish DIV {width} AS finish_cell")
-        )
-        crowding = rows.groupBy(*_CELL).count().groupBy(*ACTIVITY).agg(F.max("count").alias("crowding"))
-        taken = rows.groupBy(*STUDENT_AT_ACTIVITY).count()
-        students = stage(
-            lookup(taken, crowding, ACTIVITY)
-            .groupBy("anon_user")
-            .agg(F.max(F.struct("crowding", *ACTIVITY)).alias("quiz"), F.sum("count").alias("load"))
-            .select("anon_user", "load", "quiz.course_id", "quiz.cmid")
-        )
-        loads = students.select("anon_user", "load")
-        seeds = stage(rows.join(students, STUDENT_AT_ACTIVITY, "left_anti").join(loads, "anon_user"))
-        # Each pair is led by the student with fewer attempts, whose side is the one expanded below.
-        pairs = stage(
-            _matches(seeds, seeds.withColumnRenamed("load", "partner_load"), max_seconds)
-            .where("load < partner_load OR load = partner_load AND anon_user < partner")
-            .select(*_PAIR)
-            .distinct()
-        )
+        rows = stage(timed_attempts(attempts))
+        pairs = stage(candidate_pairs(rows, max_seconds, stage))
         matched = (
             _matches(pairs.join(rows, "anon_user"), rows, max_seconds)
             .groupBy(*_PAIR)
             .agg(F.count_distinct(*ACTIVITY).alias("matched_quizzes"))
             .where("matched_quizzes >= 2")
         )
+        taken = rows.select(*STUDENT_AT_ACTIVITY).distinct()
         shared = (
             matched.join(taken, "anon_user")
             .join(taken.withColumnRenamed("anon_user", "partner"), [*ACTIVITY, "partner"], "left_semi")
@@ -62,13 +43,61 @@ def synchronised_attempts(attempts: DataFrame, max_seconds: int = 60) -> DataFra
         return materialise(shared)
 
 
-def _matches(own: DataFrame, others: DataFrame, max_seconds: int) -> DataFrame:
-    """``own`` attempts with each matching attempt in ``others``; just the ``partner``'s if one is named."""
+def timed_attempts(attempts: DataFrame) -> DataFrame:
+    """The distinct attempts with a student, a score, a ``start`` and a ``finish``."""
+    return (
+        attempts.where("anon_user IS NOT NULL AND score_pct IS NOT NULL AND started_unix > 0 AND finished_unix > 0")
+        .selectExpr(*STUDENT_AT_ACTIVITY, "score_pct", "started_unix AS start", "finished_unix AS finish")
+        .distinct()
+    )
+
+
+def candidate_pairs(rows: DataFrame, max_seconds: int, stage: Stage) -> DataFrame:
+    """All pairs who match in two quizzes and few others, each led by the student with fewer attempts.
+
+    Attempts are compared only within neighbouring cells of a grid over start and finish. In an
+    ordinary quiz that leaves each a handful of partners, and a student's most crowded quiz can be
+    skipped, since a pair needs another. A large exam crowds its cells with chance matches, so there
+    students must agree on two attempts at once. Only the rare student with too many attempts to
+    pair them up, such as a test account, is matched against the crowds one attempt at a time.
+    """
+    cells = (F.expr(f"{time} DIV {2 * max_seconds}") for time in _TIMES)
+    sizes = rows.groupBy(*ACTIVITY, "score_pct", *cells).count()
+    rated = lookup(rows, sizes.groupBy(*ACTIVITY).agg(F.max("count").alias("crowding")), ACTIVITY)
+    quiz, crowded = F.struct("crowding", *ACTIVITY), F.col("crowding") > CROWDED_CELL
+    students = rated.groupBy("anon_user").agg(
+        F.count("*").alias("load"), F.max(quiz).alias("worst"), (F.count_if(crowded) > BUSY_STUDENT).alias("busy")
+    )
+    described = lookup(rated, students, ["anon_user"])
+    described = stage(described.withColumns({"crowded": crowded, "worst": quiz == F.col("worst")}))
+
+    def attempts(condition: str) -> DataFrame:
+        return described.where(condition).select(F.struct("load", "anon_user").alias("anon_user"), *_ATTEMPT)
+
+    calm, in_crowds = attempts("NOT crowded AND NOT worst"), attempts("crowded AND NOT busy")
+    seconds = in_crowds.withColumnsRenamed({name: f"{name}_2" for name in _ATTEMPT})
+    doubles = in_crowds.join(seconds, "anon_user").where("array(course_id, cmid) < array(course_id_2, cmid_2)")
+    proposals = [
+        _matches(calm, calm, max_seconds),
+        _matches(doubles, doubles, max_seconds, ["", "_2"], _LANES),
+        _matches(attempts("crowded"), attempts("crowded AND busy AND NOT worst"), max_seconds, lanes=_LANES),
+    ]
+    proposed = union_all(matches.select(*_PAIR) for matches in proposals).where("anon_user != partner")
+    return proposed.select(F.least(*_PAIR)["anon_user"], F.greatest(*_PAIR)["anon_user"]).toDF(*_PAIR).distinct()
+
+
+def _matches(
+    own: DataFrame, others: DataFrame, max_seconds: int, suffixes: Sequence[str] = ("",), lanes: int = 1
+) -> DataFrame:
+    """``own`` rows with each row of ``others`` whose attempts all match; just the ``partner``'s if one is named."""
     width = 2 * max_seconds
-    theirs = others.withColumnsRenamed({"anon_user": "partner", "start": "their_start", "finish": "their_finish"})
-    for time in ("start", "finish"):
+    keys = [name + suffix for suffix in suffixes for name in (*ACTIVITY, "score_pct")]
+    times = [time + suffix for suffix in suffixes for time in _TIMES]
+    theirs = others.withColumns({f"{time}_cell": F.expr(f"{time} DIV {width}") for time in times})
+    theirs = theirs.withColumnsRenamed({"anon_user": "partner"} | {time: f"their_{time}" for time in times})
+    for time in times:
         later_cell = f"({time} + {max_seconds}) DIV {width}"
         own = own.withColumn(f"{time}_cell", F.expr(f"explode(array({later_cell} - 1, {later_cell}))"))
-    keys = [*_CELL, "partner"] if "partner" in own.columns else _CELL
-    near = f"abs(start - their_start) <= {max_seconds} AND abs(finish - their_finish) <= {max_seconds}"
-    return own.join(theirs, keys).where(near)
+    keys += [f"{time}_cell" for time in times] + ["partner"] * ("partner" in own.columns)
+    joined = own.join(theirs, keys) if lanes == 1 else fan_out(theirs, own, keys, "anon_user", lanes)
+    return joined.where(" AND ".join(f"abs({time} - their_{time}) <= {max_seconds}" for time in times))

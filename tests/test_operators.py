@@ -161,8 +161,8 @@ def test_pagerank(spark, max_rows):
     graphs = {1: {pair: draw.randint(1, 4) for pair in [*pairs, ("a", "sink")]}, 2: {("a", "b"): 1}}
     rows = [(key, *pair, weight) for key, links in graphs.items() for pair, weight in links.items()]
     links = frame(spark, "key bigint, source string, target string, weight bigint", rows)
-    expected = [(key, *row) for key, graph in graphs.items() for row in brute_force.pagerank(graph, 0.4)]
-    assert_rows(pagerank(links, ["key"], damping=0.4, tolerance=1e-5, max_rows=max_rows), expected, tolerance=1e-5)
+    expected = [(key, *row) for key, graph in graphs.items() for row in brute_force.pagerank(graph, 0.85)]
+    assert_rows(pagerank(links, ["key"], max_rows=max_rows), expected, tolerance=1e-8)
 
 
 @both_ways
