@@ -20,11 +20,12 @@ _PRIOR_WEIGHT = 3
 def unusual_attempts(attempts: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
     """Finished attempts that lie far from what their quiz and their student lead one to expect.
 
-    Log duration (``pace``) and score are standardised against the quiz's other attempts, and the
-    student's usual deviation in their other attempts is taken off. An attempt never shapes its own
-    norm, so a gross outlier cannot hide itself. It is flagged if normally distributed deviations
-    would be this large in no more than ``false_alarm_rate`` of all attempts. That is a reason to
-    look, not evidence of anything.
+    Log duration (``pace``) and score are taken to be jointly normal within a quiz. ``duration_z`` is the
+    standard score of the pace, and ``score_z`` that of the score among attempts of that pace, so
+    ``distance`` is the Mahalanobis distance. The student's usual deviation in their other attempts
+    is taken off both. An attempt never shapes its own norm, so a gross outlier cannot hide itself.
+    It is flagged if no more than ``false_alarm_rate`` of all attempts would lie this far out. That is
+    a reason to look, not evidence of anything.
     """
     finished = materialise(
         attempts.where("anon_user IS NOT NULL AND score_pct IS NOT NULL AND started_unix > 0 AND duration_minutes > 0")
@@ -36,21 +37,21 @@ def unusual_attempts(attempts: DataFrame, false_alarm_rate: float = 0.001) -> Da
         F.count("*").alias("n"),
         *(F.avg(name).alias(f"{name}_mean") for name in _PRIOR_SPREADS),
         *(F.var_pop(name).alias(f"{name}_variance") for name in _PRIOR_SPREADS),
+        F.covar_pop("pace", "score").alias("covariance"),
     )
-    standardised = materialise(
-        lookup(finished, quizzes.where("n > 1"), ACTIVITY).selectExpr(
-            *finished.columns, *(f"{_against_others(name)} AS {name}_z" for name in _PRIOR_SPREADS)
-        )
-    )
+    compared = lookup(finished, quizzes.where("n > 1"), ACTIVITY)
+    standardised = materialise(_against_others(compared).select(*finished.columns, "pace_z", "score_z"))
     students = standardised.groupBy("anon_user").agg(
         F.count("*").alias("n"), *(F.sum(f"{name}_z").alias(f"{name}_sum") for name in _PRIOR_SPREADS)
     )
+    # The usual deviation is itself an estimate, whose noise widens the spread a little.
+    weight = f"(n - 1 + {_PRIOR_WEIGHT})"
     deviations = {
-        f"{name}_z": F.expr(f"{name}_z - ({name}_sum - {name}_z) / (n - 1 + {_PRIOR_WEIGHT})")
+        f"{name}_z": F.expr(f"({name}_z - ({name}_sum - {name}_z) / {weight}) / sqrt(1 + (n - 1) / pow({weight}, 2))")
         for name in _PRIOR_SPREADS
     }
     reason = """
-        CASE WHEN pace_z < -2 AND score_z > 1 THEN 'fast_and_high'
+        CASE WHEN pace_z < -1 AND score_z > 1 THEN 'fast_and_high'
              WHEN abs(pace_z) >= abs(score_z) THEN if(pace_z < 0, 'fast', 'slow')
              ELSE if(score_z > 0, 'high', 'low')
         END"""
@@ -72,9 +73,20 @@ def unusual_attempts(attempts: DataFrame, false_alarm_rate: float = 0.001) -> Da
     )
 
 
-def _against_others(name: str) -> str:
-    """SQL for the standard score of a value among the ``n - 1`` other values of its quiz."""
-    gap = f"({name} - {name}_mean)"
-    squares = f"greatest(n * {name}_variance - {gap} * {gap} * n / (n - 1), 0)"
-    variance = f"({squares} + {_PRIOR_WEIGHT * _PRIOR_SPREADS[name] ** 2}) / (n - 2 + {_PRIOR_WEIGHT})"
-    return f"{gap} * sqrt(n / (n - 1) / ({variance}))"
+def _against_others(attempts: DataFrame) -> DataFrame:
+    """Add ``pace_z`` and ``score_z``, by the means and the covariance of the ``n - 1`` other attempts of the quiz."""
+    gaps = {f"{name}_gap": F.expr(f"({name} - {name}_mean) * sqrt(n / (n - 1))") for name in _PRIOR_SPREADS}
+    squares = {
+        f"{name}_squares": F.expr(f"greatest(n * {name}_variance - pow({name}_gap, 2), 0)") + _PRIOR_WEIGHT * spread**2
+        for name, spread in _PRIOR_SPREADS.items()
+    }
+    products = "(n * covariance - pace_gap * score_gap)"
+    freedom = f"(n - 2 + {_PRIOR_WEIGHT})"
+    # What the line through the other attempts leaves unexplained; far from their pace it is less sure.
+    unexplained = f"(score_squares - pow({products}, 2) / pace_squares) * (1 + pow(pace_gap, 2) / pace_squares)"
+    others = attempts.withColumns(gaps).withColumns(squares)
+    return others.selectExpr(
+        "*",
+        f"pace_gap / sqrt(pace_squares / {freedom}) AS pace_z",
+        f"(score_gap - pace_gap * {products} / pace_squares) / sqrt({unexplained} / {freedom}) AS score_z",
+    )

@@ -137,6 +137,17 @@ def test_planted_oddities_are_flagged_and_a_habitually_quick_student_is_not(spar
     assert_rows(flagged, [(1, "s1", 200, "fast_and_high"), (2, "s2", 200, "slow")])
 
 
+def test_an_attempt_off_the_line_is_flagged_where_score_follows_time(spark):
+    draw = random.Random(0)
+    paces = [draw.gauss(0, 1) for _ in range(10_000)]
+    usual = [(f"s{n}", 1, 20 * 1.5**pace, 50 + 20 * pace + draw.gauss(0, 4)) for n, pace in enumerate(paces)]
+    # Neither this duration nor this score is rare by itself.
+    planted = ("odd", 1, 20 * 1.5**-1.5, 80.0)
+    attempts = stored(spark, QUIZ, "anon_user started_unix duration_minutes score_pct", [*usual, planted])
+    flagged = dict(rows_of(unusual_attempts(attempts, false_alarm_rate=0.005).select("anon_user", "reason")))
+    assert flagged.pop("odd") == "fast_and_high" and 30 <= len(flagged) <= 70
+
+
 def test_the_practice_that_helped_is_recommended_to_those_who_have_not_tried_it(spark):
     second_score = {10: 90.0, 11: 40.0, 12: 75.0, None: 50.0}
     students = [(f"{practice}-{number}", practice) for practice in second_score for number in range(8)]
