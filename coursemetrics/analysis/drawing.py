@@ -15,12 +15,15 @@ from coursemetrics.analysis.statistics import correlation, mean_value, median_va
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, FORUM, H5P, QUIZ, Kind
 from coursemetrics.operators.joins import lookup, union_all
 
-WIDTH, HEIGHT = 800, 480
-LEFT, RIGHT, TOP, BOTTOM = 80, 760, 120, 380
+WIDTH, HEIGHT = 800, 530
+LEFT, RIGHT, TOP, BOTTOM = 80, 760, 150, 410
+
+# A name takes up to so many lines of so many characters; its tooltip always has all of it.
+NAME_LINES, NAME_WIDTH = 3, 60
 
 SVG_HEAD = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 {WIDTH} {HEIGHT}" role="img">
 <style>
-text {{font: 12px sans-serif; fill: #52514e}} .name {{font-weight: bold; fill: #0b0b0b}}
+text {{font: 12px sans-serif; fill: #52514e}} .name {{font-size: 16px; font-weight: bold; fill: #0b0b0b}}
 .middle {{text-anchor: middle}} .end {{text-anchor: end}} .ground {{fill: #fcfcfb}}
 .first {{fill: #2a78d6}} .second {{fill: #eb6834}} circle {{stroke: #fcfcfb}} .axis {{stroke: #898781; fill: none}}
 .mean, .median {{stroke: #0b0b0b; stroke-width: 2}} .median {{stroke-dasharray: 2 4}}
@@ -78,13 +81,17 @@ def chart_elements(rows: DataFrame, statistics: DataFrame, kind: Kind) -> DataFr
 def _frame(findings: DataFrame, heading: str, rules: list[str]) -> DataFrame:
     """The activity's name and the heading above the plot, and its findings below."""
     captions = findings.where(F.col("rule").isin(rules)).withColumn("leading", F.col("rule") == rules[0])
-    name_size = f"least(18, {1.5 * (RIGHT - LEFT)} / length(title))"
-    header = _svg(
-        f'<text class="name" x="{LEFT}" y="38" style="font-size: %.1fpx">%s</text><text x="{LEFT}" y="60">%s</text>',
-        f"double({name_size})",
+    one_line = rf"\S.{{0,{NAME_WIDTH - 1}}}(?=\s|\z)|\S{{{NAME_WIDTH}}}"
+    captions = captions.withColumn("lines", F.regexp_extract_all("title", F.lit(one_line), 0))
+    name_line = _svg(
+        f'<text class="name" x="{LEFT}" y="%d">%s%s<title>%s</title></text>',
+        f"{TOP - 80} - 20 * (least(size(lines), {NAME_LINES}) - 1 - number)",
+        _escaped("line"),
+        f"if(number = {NAME_LINES - 1} AND size(lines) > {NAME_LINES}, '…', '')",
         _escaped("title"),
-        repr(heading),
     )
+    name = f"concat_ws('', transform(slice(lines, 1, {NAME_LINES}), (line, number) -> {name_line}))"
+    header = _svg(f'%s<text x="{LEFT}" y="{TOP - 60}">%s</text>', name, repr(heading))
     caption = _svg(
         f'<text class="middle" x="{WIDTH // 2}" y="%d" style="font-size: 11px">%s</text>',
         f"if(leading, {HEIGHT - 44}, {HEIGHT - 26})",
@@ -95,32 +102,35 @@ def _frame(findings: DataFrame, heading: str, rules: list[str]) -> DataFrame:
 
 def _histogram(rows: DataFrame, statistics: DataFrame, kind: Kind) -> list[DataFrame]:
     bins = chart_data.HISTOGRAM_BINS
-    width = (RIGHT - LEFT) // bins
+    markers = (
+        statistics.select(*ACTIVITY, mean_value(1).alias("mean"), median_value(1).alias("median"))
+        .join(chart_data.histogram_markers(statistics), ACTIVITY)
+        .selectExpr("*", *_range("min_value", "max_value", "x"))
+        # The axis reaches the pass mark even if all scores lie on one side of it.
+        .withColumns({"x_low": F.least("x_low", "pass_threshold"), "x_high": F.greatest("x_high", "pass_threshold")})
+    )
     bars = (
         chart_data.score_histograms(measured(rows, kind), bins)
+        .join(markers.select(*ACTIVITY, "x_low", "x_high"), ACTIVITY)
         .withColumn("tallest", F.max("n").over(Window.partitionBy(*ACTIVITY)))
-        .selectExpr("*", f"{LEFT} + bin * {width} AS x", f"n / tallest * {BOTTOM - TOP} AS height")
+        .selectExpr("*", f"{_x_pixel('bin_lo')} AS x", f"n / tallest * {BOTTOM - TOP} AS height")
     )
     bar = _svg(
-        f'<rect class="first" x="%d" y="%.1f" width="{width - 2}" height="%.1f" rx="2">'
+        '<rect class="first" x="%.1f" y="%.1f" width="%.1f" height="%.1f" rx="2">'
         "<title>%.1f to %.1f: %d</title></rect>",
-        *("x + 1", f"{BOTTOM} - height", "height", "bin_lo", "bin_hi", "n"),
-    )
-    axes = _axes(y_low="0", y_high="tallest") + " || " + _x_label(RIGHT, "bin_hi")
-
-    markers = (
-        statistics.select(*ACTIVITY, mean_value(1).alias("mean"), median_value(1).alias("median"))
-        .join(chart_data.histogram_markers(statistics), ACTIVITY)
-        .selectExpr("*", *_range("min_value", "max_value", "x"))
+        *("x + 1", f"{BOTTOM} - height", f"greatest({_x_pixel('bin_hi')} - x - 2, 1)", "height"),
+        *("bin_lo", "bin_hi", "n"),
     )
+    titles = ("Grade", "Submissions") if kind is ASSIGNMENT else ("Score (%)", "Attempts")
+    axes = _axes("0", "tallest", *titles, ticks=bins)
 
     def line(style: str, value: str) -> str:
         drawn = _svg(f'<path class="{style}" d="M%.1f {TOP - 8}V{BOTTOM}"/>', _x_pixel(value))
-        return f"if({value} BETWEEN x_low AND x_high, {drawn}, NULL)"
+        return f"if({value} IS NULL, NULL, {drawn})"
 
     pass_key = _legend(2, "accent", "Pass mark %.0f, reached by %.1f%%", "pass_threshold", "pass_rate_pct")
     return [
-        _elements(bars, _MARKS, bar, _x_label("x", "bin_lo"), f"if(bin = {bins - 1}, {axes}, NULL)"),
+        _elements(bars, _MARKS, bar, f"if(bin = {bins - 1}, {axes}, NULL)"),
         _elements(
             markers,
             _LINES,
@@ -181,11 +191,10 @@ def _scatter(rows: DataFrame, statistics: DataFrame, kind: Kind) -> list[DataFra
         _y_pixel("intercept + slope * x_high"),
     )
     key = _legend(0, "accent", "Trend%s", "if(r IS NULL, '', format_string(', r = %+.2f', r))")
-    axes = _axes(y_low="round(y_low, 1)", y_high="round(y_high, 1)")
-    labels = _x_label(LEFT, "x_low"), _x_label((LEFT + RIGHT) // 2, "(x_low + x_high) / 2"), _x_label(RIGHT, "x_high")
+    axes = _axes("round(y_low, 1)", "round(y_high, 1)", "Minutes spent", "Score (%)", ticks=2)
     return [
         _elements(dots, _MARKS, dot),
-        _elements(plots, _LINES, axes, *labels, f"if(slope IS NULL, NULL, {trend} || {key})"),
+        _elements(plots, _LINES, axes, f"if(slope IS NULL, NULL, {trend} || {key})"),
     ]
 
 
@@ -217,18 +226,22 @@ def _y_pixel(value: str) -> str:
     return f"({BOTTOM} - zeroifnull(try_divide({value} - y_low, y_high - y_low)) * {BOTTOM - TOP})"
 
 
-def _axes(y_low: str, y_high: str) -> str:
-    return _svg(
+def _axes(y_low: str, y_high: str, x_title: str, y_title: str, ticks: int) -> str:
+    """Both axes with their titles. The upright one is labelled at its ends, the other after each of ``ticks`` steps."""
+    frame = _svg(
         f'<path class="axis" d="M{LEFT} {TOP}V{BOTTOM}H{RIGHT}"/>'
         f'<text class="end" x="{LEFT - 8}" y="{BOTTOM}">%s</text>'
-        f'<text class="end" x="{LEFT - 8}" y="{TOP + 4}">%s</text>',
-        y_low,
-        y_high,
+        f'<text class="end" x="{LEFT - 8}" y="{TOP + 4}">%s</text>'
+        f'<text class="middle" x="{(LEFT + RIGHT) // 2}" y="{BOTTOM + 42}">%s</text>'
+        f'<text class="middle" transform="translate({LEFT - 40} {(TOP + BOTTOM) // 2}) rotate(-90)">%s</text>',
+        *(y_low, y_high, repr(x_title), repr(y_title)),
     )
-
-
-def _x_label(x: str | int, value: str) -> str:
-    return _svg(f'<text class="middle" x="%d" y="{BOTTOM + 20}">%.1f</text>', x, value)
+    label = f'<text class="middle" x="%d" y="{BOTTOM + 20}">%.1f</text>'
+    labels = (
+        _svg(label, LEFT + (RIGHT - LEFT) * step // ticks, f"x_low + {step} * ((x_high - x_low) / {ticks})")
+        for step in range(ticks + 1)
+    )
+    return " || ".join([frame, *labels])
 
 
 def _legend(place: int, style: str, label: str, *values: str) -> str:

@@ -49,13 +49,11 @@ _TOTALS = {
 def activity_statistics(rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK) -> DataFrame:
     """The statistics of every activity in ``rows``, which may be stored or freshly exported."""
     rows = analysed_columns(rows, kind)
-    parts = [_totals(rows, kind, pass_mark) if kind is FORUM else _student_counts(rows), _first_titles(rows, kind)]
-    if kind in MARKED_KINDS:
-        parts.append(exact_median(measured(rows, kind), ACTIVITY, "value", "median_value"))
-    statistics = basic_statistics(rows, kind, pass_mark)
-    for part in parts:
-        statistics = statistics.join(part.drop("n_rows"), ACTIVITY, "left")
-    return statistics.fillna(kind.untitled, ["title"])
+    further = _totals(rows, kind, pass_mark) if kind is FORUM else _student_counts(rows)
+    statistics = basic_statistics(rows, kind, pass_mark).join(further.drop("n_rows"), ACTIVITY, "left")
+    if kind not in MARKED_KINDS:
+        return statistics
+    return statistics.join(exact_median(measured(rows, kind), ACTIVITY, "value", "median_value"), ACTIVITY, "left")
 
 
 def basic_statistics(rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK) -> DataFrame:
@@ -99,8 +97,12 @@ def correlation() -> Column:
 
 
 def _totals(rows: DataFrame, kind: Kind, pass_mark: float) -> DataFrame:
-    measures = measured(analysed_columns(rows, kind), kind, "file_row")
+    """The ``title`` is the first name that is not empty: in file order, or for other rows in loading order."""
+    further = "file_row", "ifnull(file_row, unix_micros(loaded_at)) AS seen", f"{kind.title_column} AS title"
+    first_title = F.expr("min(if(title != '', struct(seen, title), NULL)).title")
+    measures = measured(analysed_columns(rows, kind), kind, *further)
     return measures.groupBy(*ACTIVITY).agg(
+        F.coalesce(first_title, F.lit(kind.untitled)).alias("title"),
         F.count_if(passes("value", pass_mark)).alias("n_pass"),
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()),
     )
@@ -119,15 +121,3 @@ def _student_counts(rows: DataFrame) -> DataFrame:
             F.expr(f"count_if(anon_user IS NOT NULL AND n_rows < {ACTIVE_POSTS}) AS n_single"),
         )
     )
-
-
-def _first_titles(rows: DataFrame, kind: Kind) -> DataFrame:
-    """The first name that is not empty: in file order, or for other rows in loading order."""
-    return (
-        rows.selectExpr(*ACTIVITY, f"{kind.title_column} AS title", "ifnull(file_row, unix_micros(loaded_at)) AS seen")
-        .where("title != ''")
-        .groupBy(*ACTIVITY, "title")
-        .agg(F.min("seen").alias("seen"))
-        .groupBy(*ACTIVITY)
-        .agg(F.expr("min(struct(seen, title)).title AS title"))
-    )

@@ -1,5 +1,6 @@
 """The analysis job on worked examples, and its findings and charts on the test tables."""
 
+from datetime import timedelta
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -7,18 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from coursemetrics import cli
+from coursemetrics.analysis.drawing import LEFT, NAME_WIDTH
 from coursemetrics.analysis.findings import FINDINGS
 from coursemetrics.analysis.statistics import activity_statistics
-from coursemetrics.analysis.summaries import quiz_summary
-from coursemetrics.model import CHARTED_KINDS, DATABASE, KINDS, QUIZ
+from coursemetrics.analysis.summaries import assignment_summary, quiz_summary
+from coursemetrics.model import ASSIGNMENT, CHARTED_KINDS, DATABASE, KINDS, QUIZ
 from coursemetrics.operators.joins import union_all
-from coursemetrics.plans.analysis import run_analysis
+from coursemetrics.plans.analysis import run_analysis, take_in
 from coursemetrics.plans.charts import render_charts
+from coursemetrics.plans.upkeep import erase_students
 from coursemetrics.queries import analyses, exports
-from coursemetrics.sources.activity_files import files_in_folder
+from coursemetrics.sources.activity_files import files_in_folder, files_in_table
 from coursemetrics.storage.store import Store
-from tests.building import frame, stored, write_tables
-from tests.comparing import assert_rows, rows_of, stated_result
+from tests.building import START, code, frame, stored, table, write_tables
+from tests.comparing import SITE, assert_rows, rows_of, stated_result
 
 SVG = "{http://www.w3.org/2000/svg}"
 
@@ -99,6 +102,20 @@ def test_charts_show_the_data_and_the_finding(output):
     assert "Trend, r = +0.51" in [text.text for text in scatter.iter(f"{SVG}text")]
 
 
+def test_charts_have_axis_titles_a_wrapped_name_and_always_their_pass_line(spark, tmp_path):
+    name = "A very long name for a quiz <that> everyone passed, " * 2 + "to the end"
+    rows = [(name, 60.0 + 10 * n, 1.0 + n) for n in range(5)]
+    render_charts({QUIZ: stored(spark, QUIZ, "quiz_name score_pct duration_minutes", rows)}, str(tmp_path))
+    charts = {"time_vs_score": {"Minutes spent", "Score (%)"}, "score_histogram": {"Score (%)", "Attempts", "50.0"}}
+    for chart, labels in charts.items():
+        drawing = ElementTree.parse(tmp_path / f"charts/course_1/quiz_1_{chart}.svg").getroot()
+        assert labels <= {text.text for text in drawing.iter(f"{SVG}text")}
+        lines = [line.text for line in drawing.findall(f"{SVG}text[@class='name']")]
+        assert " ".join(lines) == name and max(map(len, lines)) <= NAME_WIDTH
+    assert any(line.get("d").startswith(f"M{LEFT}.0 ") for line in drawing.findall(f"{SVG}path[@class='accent']"))
+    assert min(float(bar.get("x")) for bar in drawing.findall(f"{SVG}rect[@class='first']")) > LEFT + 100
+
+
 def test_a_missing_export_folder_stops_the_job(spark, tmp_path, capsys):
     assert cli.main(["analyse", *(f"--{name}={tmp_path / name}" for name in ("exports", "store", "output"))]) == 1
     assert "run the export first" in capsys.readouterr().err
@@ -122,6 +139,44 @@ def test_the_store_keeps_activities_and_a_new_file_replaces_one_as_a_whole(spark
     assert analyse("tuesday", data_1="entryid\n9\n", data_2="entryid\n") == [(1, 1), (3, 1)]
 
 
+def test_later_runs_take_in_neither_an_older_file_nor_an_erased_student(spark, tmp_path):
+    def arrive(day: int, **grades: int) -> list[tuple]:
+        content = "anon_user,grade\n" + "".join(f"{student},{grade}\n" for student, grade in grades.items())
+        file = {"file_id": 9 - day, "course_id": 1, "file_name": "assign_1.csv", "content": content}
+        files = files_in_table(table(spark, "export_files", [file | {"written_at": START + timedelta(day)}] * 2))
+        return rows_of(take_in(files, Store(spark, str(tmp_path)), ASSIGNMENT).select("grade"))
+
+    assert arrive(2, **{code(1): 90, code(2): 80}) == arrive(1, other=10) == [("80",), ("90",)]
+    erase_students(Store(spark, str(tmp_path)), table(spark, "erasure_requests", [{"userid": 1}]), SITE)
+    assert arrive(3, **{code(1): 95, code(2): 85}) == [("85",)]
+
+
+def test_a_course_whose_submissions_are_all_new_and_ungraded(spark):
+    submissions = [
+        (2652, "a", 1759220277, 1756591200, None),
+        (2659, "b", 1759132985, 0, None),
+        (2660, "b", 1759220488, 0, None),
+        (2664, "a", 1760189285, 1755640800, None),
+        (2665, "b", 1759214169, 0, None),
+        (2667, "c", 1758005189, 1755640800, "-1.00000"),
+        (2667, "a", 1760347795, 1755640800, None),
+        (2673, "b", 1760347820, 1756591200, None),
+    ]
+    rows = stored(spark, ASSIGNMENT, "cmid anon_user submitted_unix duedate grade", submissions)
+    assert_rows(
+        assignment_summary(activity_statistics(rows, ASSIGNMENT)).drop("course_id", "assign_name"),
+        [
+            (2652, 1, 1, None, None, 0.0, 0, 1),
+            (2659, 1, 1, None, None, None, 0, 0),
+            (2660, 1, 1, None, None, None, 0, 0),
+            (2664, 1, 1, None, None, 0.0, 0, 1),
+            (2665, 1, 1, None, None, None, 0, 0),
+            (2667, 2, 2, None, None, 0.0, 0, 2),
+            (2673, 1, 1, None, None, 0.0, 0, 1),
+        ],
+    )
+
+
 def test_statistics_accept_any_pass_mark_and_absent_columns(spark):
     attempts = frame(spark, "course_id bigint, cmid bigint, score_pct double", [(1, 1, 55.0), (1, 1, 65.0)])
     assert_rows(quiz_summary(activity_statistics(attempts, QUIZ, pass_mark=60)).select("pass_rate_pct"), [(50.0,)])

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.cli import QUERIES
+from coursemetrics.model import QUIZ
 from coursemetrics.operators.joins import lookup
+from coursemetrics.sources.activity_files import files_in_table
+from coursemetrics.sources.tables import read_table
 
 
 def plan_of(result: DataFrame) -> str:
@@ -64,7 +67,9 @@ def test_a_lookup_between_aggregates_lets_a_hot_key_be_split(cluster_like):
 )
 def test_reports_stay_in_the_jvm_and_broadcast_only_bounded_lists(cluster_like, small_data, name):
     plan = plan_of(QUERIES[name](cluster_like, small_data))
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("BatchEvalPython|InArrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+    # Python sees nothing but the bodies that Spark's own JSON parser has rejected.
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) == plan.count("[trim_rejected(if (((isnull(reply")
     assert set(re.findall(r"BroadcastExchange \(\d+\)\W+(\w+)", plan)) <= {"TakeOrderedAndProject"}
 
 
@@ -83,4 +88,15 @@ def test_unused_statistics_are_not_computed(spark, small_data):
 def test_replies_are_filtered_at_the_scan_and_parsed_once(spark, small_data):
     plan = plan_of(QUERIES["assignment_grades"](spark, small_data))
     assert "EqualTo(wsfunction,mod_assign_get_grades)" in plan
-    assert plan.count("parseJson") == 1
+    assert re.findall(r"parseJson\(concat\(\[, (\w+)", plan) == ["body", "trimmed"]
+
+
+def test_files_are_chosen_without_their_content_and_filtered_at_the_scan(cluster_like, small_data):
+    rows = files_in_table(read_table(cluster_like, small_data, "export_files")).rows(QUIZ)
+    assert sum("content" in columns for columns in columns_read(rows)) == 1
+    assert "StringStartsWith(file_name,quiz_)" in plan_of(rows)
+    assert not re.search(r"Aggregate\nInput.*content#", plan_of(rows))
+
+
+def test_the_title_needs_no_scan_of_its_own(spark, small_data):
+    assert len(columns_read(QUERIES["h5p_summary"](spark, small_data))) == 1
