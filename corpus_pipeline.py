@@ -18,6 +18,9 @@ from coursemetrics.llm.quality_classifier import train_quality_model, with_quali
 from coursemetrics.llm.queries import SOURCE_WEIGHTS, read_documents, read_labels, read_vocabulary
 from coursemetrics.storage.workspace import materialise, staging
 
+# Fifty words of prose seldom take fewer bytes, and a stock sentence seldom takes as many.
+MIN_PASSAGE_BYTES = 256
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects. A null text is judged as an empty one; without labels all stay."""
@@ -31,11 +34,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of each repeated string of 400 bytes, and drop documents that lose all their text.
+    """Cut out every occurrence of each repeated passage, and drop documents that lose all their text.
 
     Null and empty texts stay as they are.
     """
-    marked = repeats.with_repeated_spans(_packed(docs))
+    marked = repeats.with_repeated_spans(_packed(docs), MIN_PASSAGE_BYTES)
     emptied = F.exists("spans", lambda span: span["end"] - span["start"] == F.length(text_bytes()))
     return _unpacked(marked.where(~emptied), repeats.remaining_text(), changed=F.size("spans") > 0)
 
