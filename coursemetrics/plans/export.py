@@ -140,7 +140,7 @@ class _Run:
         if not self._facts:
             self.log.note("run_started")
         with staging(self.spark) as stage, folders.temporary_folder(self.spark, self.output, "_draft") as draft:
-            outcomes = stage(answers_and_failures(responses, self.endpoints))
+            outcomes = stage(answers_and_failures(responses, self.endpoints), partition_by=["wsfunction"])
             checked = self._with_digest(suspects, outcomes.where("reason IS NULL"), "answers")
             statuses, facts = self._build(stage(self._unrecorded(checked, "answers")), outcomes, wave, stage)
             self._facts.append(facts)

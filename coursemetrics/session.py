@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Above this many folders Spark lists each in a task of its own, which pays only for far more than the usual 32.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # One job generates more classes than the default cache holds, and streams repeat theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every expression triples the time that building a plan takes.

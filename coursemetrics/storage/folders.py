@@ -32,6 +32,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def create(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -74,6 +79,15 @@ def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """A new folder below ``parent`` that is removed, with all put into it, when the application ends."""
+    path = f"{parent}/{prefix}-{unique_name()}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new folder below ``parent`` that is removed, with all put into it, when the block ends."""

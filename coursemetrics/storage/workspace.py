@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from coursemetrics.config import SettingError
-from coursemetrics.storage.folders import temporary_folder, unique_name, write_table
+from coursemetrics.storage.folders import session_folder, temporary_folder, unique_name, write_table
 
-Stage = Callable[[DataFrame], DataFrame]
+Stage = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,13 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{unique_name()}"
 
 
-def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialise(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. Without a ``folder``, the copy lasts as long as the application.
 
     Unlike an RDD checkpoint, a Parquet copy lets later steps prune columns and partitions and
     tells the optimiser its true size.
     """
-    return write_table(rows, f"{folder or shared_folder(rows.sparkSession)}/rows-{unique_name()}")
+    spark = rows.sparkSession
+    folder = folder or session_folder(spark, shared_folder(spark), "result")
+    return write_table(rows, f"{folder}/rows-{unique_name()}", partition_by)
 
 
 @contextmanager

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursemetrics.operators.joins import lookup, matching
+from coursemetrics.storage import folders
 from coursemetrics.storage.table import KeyedTable
-from coursemetrics.storage.workspace import new_folder, staging
+from coursemetrics.storage.workspace import shared_folder, staging
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def summarised(
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     """The rows of ``table`` as a stream of ``batches`` batches or a few more, to backfill a live table."""
     spark = table.sparkSession
-    folder = new_folder(spark, "arrivals")
-    table.write.option("maxRecordsPerFile", -(-table.count() // batches)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    folder = folders.session_folder(spark, shared_folder(spark), "arrivals")
+    table.write.mode("append").option("maxRecordsPerFile", -(-table.count() // batches)).parquet(folder)
+    files = folders.count_files(spark, folder) - folders.exists(spark, f"{folder}/_SUCCESS")
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
