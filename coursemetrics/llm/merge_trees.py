@@ -7,6 +7,8 @@ and each change climbs to the root in logarithmic time.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 
 from coursemetrics.llm.keys import KeyIndex
@@ -49,25 +51,22 @@ def merge_pieces(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) ->
             tokens[places] = _merge_forest(rows, table)[filled]
         width *= 2
     for start, end in zip(starts[lengths > _FOREST_WIDTH], ends[lengths > _FOREST_WIDTH]):
-        tokens[start:end] = _merge_tree(tokens[start:end].tolist(), table)
+        tokens[start:end] = _merge_tree(tokens[start:end], table)
     remaining = np.flatnonzero(tokens != _GONE)
     return tokens[remaining], np.diff(np.searchsorted(remaining, ends), prepend=0)
 
 
-def _merge_tree(tokens: list[int], table: MergeTable) -> list[int]:
+def _merge_tree(piece: np.ndarray, table: MergeTable) -> array:
     """One long piece. A merged token takes the place of its left half; the right half is marked as gone."""
-    count = len(tokens)
+    count = len(piece)
     width = 1 << (count - 1).bit_length()
-    tokens.append(_GONE)
-    before, after = list(range(-1, count)), list(range(1, count + 2))
+    row = np.pad(piece, (0, width + 1 - count), constant_values=_GONE)
+    tree, tokens = memoryview(_plant(row[None], table)[0]), array("i", row[: count + 1].astype(np.int32).tobytes())
+    before, after = array("i", range(-1, count)), array("i", range(1, count + 2))
 
     def leaf(place: int) -> int:
         return table.rank_of.get(_pair(tokens[place], tokens[after[place]]), table.no_rank) * width + place
 
-    tree = [table.no_rank * width] * (2 * width)
-    tree[width : width + count] = map(leaf, range(count))
-    for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
     while tree[1] < table.no_rank * width:
         rank, left = divmod(tree[1], width)
         right = after[left]
@@ -87,13 +86,7 @@ def _merge_forest(rows: np.ndarray, table: MergeTable) -> np.ndarray:
     depth = width.bit_length() - 1
     columns = np.arange(width + 1)
     before, after = np.tile(np.maximum(columns - 1, 0), count), np.tile(columns + 1, count)
-
-    forest = np.empty((count, 2 * width), np.int64)
-    ranks = table.ranks(rows[:, :-1].ravel(), rows[:, 1:].ravel())
-    forest[:, width:] = ranks.reshape(count, width) * width + columns[:-1]
-    for level in reversed(range(depth)):
-        children = forest[:, 2 << level : 4 << level]
-        forest[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
+    forest = _plant(rows, table)
 
     tokens, nodes, active = rows.ravel(), forest.ravel(), np.arange(count)
     while len(active := active[forest[active, 1] < table.no_rank * width]):
@@ -118,6 +111,20 @@ def _merge_forest(rows: np.ndarray, table: MergeTable) -> np.ndarray:
     return rows
 
 
+def _plant(rows: np.ndarray, table: MergeTable) -> np.ndarray:
+    """The tree of each padded piece, as a row in which node n has the children 2n and 2n + 1."""
+    count, width = rows.shape[0], rows.shape[1] - 1
+    forest = np.zeros((count, 2 * width), np.int64)
+    for start in range(0, width, _FOREST_LEAVES):
+        end = min(start + _FOREST_LEAVES, width)
+        ranks = table.ranks(rows[:, start:end].ravel(), rows[:, start + 1 : end + 1].ravel())
+        forest[:, width + start : width + end] = ranks.reshape(count, -1) * width + np.arange(start, end)
+    for level in reversed(range(width.bit_length() - 1)):
+        children = forest[:, 2 << level : 4 << level]
+        forest[:, 1 << level : 2 << level] = np.minimum(children[:, ::2], children[:, 1::2])
+    return forest
+
+
 def _pair(left, right):
     """Negative, and so without a rank, if either token is gone."""
     return left << 32 | right
