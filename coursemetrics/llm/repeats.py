@@ -34,8 +34,8 @@ MIN_BYTES = 400
 # Longer texts are worked on in overlapping chunks, which bounds every row and group.
 CHUNK_BYTES = 1 << 16
 
-# Suffixes are ordered by this many phrases, which makes three levels of recursion.
-_DEPTH = 27
+# Suffixes are ordered by this many phrases; a window holds about seven. No result depends on it.
+_DEPTH = 9
 
 
 @dataclass(frozen=True)
@@ -199,23 +199,26 @@ def _compare_neighbours(blocks: DataFrame) -> DataFrame:
 def _narrow_ends(compared: DataFrame, phrasing: _Phrasing, stage: Stage) -> list[DataFrame]:
     """The repeated windows of the unsettled blocks.
 
-    A block whose middle no other has holds no repeated window, and blocks that agree entirely hold
-    only such. The rest are split into blocks of fewer windows and longer middles, down to single
-    windows. Settled blocks take part once per content and without a place, as witnesses.
+    A block whose middle no other has holds no repeated window, and one that has a twin holds only
+    such. The rest are split into blocks of fewer windows and longer middles, down to single windows.
+    Settled blocks still take part as witnesses, but only once per content and without a place.
     """
-    witnesses = compared.where("settled").select("middle", "before", "after").distinct()
-    blocks = union_all([compared.where("NOT settled").drop("settled"), witnesses]).withColumn("grown", F.lit(0))
-    found, content = [], ["middle", "grown"]
+    middle, content = ["middle", "grown"], ["middle", "grown", "before", "after"]
+    found, blocks = [], compared.withColumn("grown", F.lit(0))
     for windows in (phrasing.reach, phrasing.fan, 1):
-        if windows < phrasing.reach:
-            blocks = _split(blocks.where("NOT alike"), phrasing.fan, windows)
-        groups = blocks.groupBy(*content).agg(
+        blocks = union_all([blocks.where("NOT settled"), blocks.where("settled").select(*content).distinct()])
+        blocks = _split(blocks, phrasing.fan, windows) if windows < phrasing.reach else blocks.drop("settled")
+        groups = blocks.groupBy(*middle).agg(
             F.expr("count(*) > 1 AND count(string) > 0 AS open"),
             F.expr("min(xxhash64(before, after)) = max(xxhash64(before, after)) AS alike"),
         )
-        blocks = stage(lookup(blocks.drop("alike"), groups.where("open").drop("open"), content))
-        found.append(_extents(blocks.where("alike AND string IS NOT NULL")))
-    return found
+        blocks = stage(lookup(blocks, groups.where("open").drop("open"), middle))
+        found.append(_extents(blocks.where("alike")))
+        if windows == 1:
+            return found
+        mixed = blocks.where("NOT alike").drop("alike")
+        blocks = stage(lookup(mixed, mixed.groupBy(*content).agg(F.expr("count(*) > 1 AS settled")), content))
+        found.append(_extents(blocks.where("settled")))
 
 
 def _split(blocks: DataFrame, fan: int, windows: int) -> DataFrame:
@@ -235,7 +238,8 @@ def _split(blocks: DataFrame, fan: int, windows: int) -> DataFrame:
 
 
 def _extents(blocks: DataFrame) -> DataFrame:
-    return blocks.selectExpr("string", "start - length(before) AS start", "end + length(after) AS end")
+    placed = blocks.where("string IS NOT NULL")
+    return placed.selectExpr("string", "start - length(before) AS start", "end + length(after) AS end")
 
 
 def _merge(spans: DataFrame, key: str) -> DataFrame:
