@@ -32,8 +32,8 @@ _COVER = ("residue", "symbol", "symbol_1", "rank_0", "rank_1", "rank_2")
 
 Columns = dict[str, np.ndarray]
 
-# For each of some rows, the number of other rows that are less ("left") or not greater ("right").
-Order = Callable[[Columns, Columns, str], np.ndarray]
+# For each of some rows, the number of other rows that are less, and of those that are not greater.
+Order = Callable[[Columns, Columns], np.ndarray]
 
 
 def rank_suffixes(symbols: DataFrame, depth: int, stage: Stage) -> DataFrame:
@@ -71,18 +71,18 @@ def _rank(symbols: DataFrame, stride: int, depth: int, stage: Stage) -> DataFram
     return _sort(covered, count, _COVER, _by_cover)
 
 
-def _by_triple(rows: Columns, others: Columns, side: str) -> np.ndarray:
-    return np.searchsorted(np.sort(_packed(others, _TRIPLE)), _packed(rows, _TRIPLE), side)
+def _by_triple(rows: Columns, others: Columns) -> np.ndarray:
+    return _counts(*_numbered(rows, others, _TRIPLE))
 
 
-def _by_cover(rows: Columns, others: Columns, side: str) -> np.ndarray:
+def _by_cover(rows: Columns, others: Columns) -> np.ndarray:
     """The merge of sample and remaining suffixes: each pair of residues is compared by the key that suits it."""
-    counts = np.zeros(len(rows["residue"]), np.int64)
-    keys = [(_packed(rows, key), _packed(others, key)) for key in _KEY_AFTER]
+    counts = np.zeros((2, len(rows["residue"])), np.int64)
+    keys = [_numbered(rows, others, key) for key in _KEY_AFTER]
     for ours, theirs in product(range(3), repeat=2):
         own_keys, other_keys = keys[next(steps for steps in range(3) if (ours + steps) % 3 and (theirs + steps) % 3)]
-        chosen = rows["residue"] == ours
-        counts[chosen] += np.searchsorted(np.sort(other_keys[others["residue"] == theirs]), own_keys[chosen], side)
+        chosen = np.flatnonzero(rows["residue"] == ours)
+        counts[:, chosen] += _counts(own_keys[chosen], other_keys[others["residue"] == theirs])
     return counts
 
 
@@ -97,21 +97,21 @@ def _sort(rows: DataFrame, count: int, keys: Sequence[str], order: Order) -> Dat
     drawn = rows.withColumn("part", F.shiftrightunsigned(F.xxhash64("string", "position"), 1))
     every = max(count // (parts * _SAMPLES_PER_PART), 1)
     sample = _columns(drawn.where(F.col("part") % every == 0).select(*keys).toArrow(), keys)
-    sample_ranks = order(sample, sample, "left")
+    sample_ranks = order(sample, sample)[0]
     chosen = np.argsort(sample_ranks)[::_SAMPLES_PER_PART]
     chosen = chosen[np.unique(sample_ranks[chosen], return_index=True)[1]]
     splitters = {key: values[chosen] for key, values in sample.items()}
 
     def choose_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            below, through = (order(_columns(batch, keys), splitters, side) for side in ("left", "right"))
+            below, through = order(_columns(batch, keys), splitters)
             lane = np.where(below < through, batch["part"].to_numpy() // every % parts, 0)
             yield batch.drop_columns("part").append_column("part", pa.array((below + through) << 32 | lane))
 
     def sort_part(part: pa.Table) -> pa.Table:
         columns = _columns(part, keys)
         first_rank = (part["part"][0].as_py() >> 32 << 32) + 1
-        return part.append_column("rank", pa.array(first_rank + order(columns, columns, "left")))
+        return part.append_column("rank", pa.array(first_rank + order(columns, columns)[0]))
 
     dealt = drawn.mapInArrow(choose_parts, drawn.schema.toNullable())
     return dealt.groupBy("part").applyInArrow(sort_part, dealt.schema.toNullable().add("rank", "long"))
@@ -121,6 +121,16 @@ def _columns(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> Columns:
     return {key: rows[key].to_numpy() for key in keys}
 
 
-def _packed(rows: Columns, key: Sequence[str]) -> np.ndarray:
-    """Non-negative columns as one byte string per row, which sorts as the tuple does."""
-    return np.column_stack([rows[name] for name in key]).astype(">i8").view(f"S{8 * len(key)}").ravel()
+def _numbered(rows: Columns, others: Columns, key: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For both sets of rows, small numbers that are ordered as the values of their ``key`` columns are."""
+    numbers = None
+    for name in key:
+        values = rows[name] if rows is others else np.concatenate([rows[name], others[name]])
+        digits = np.unique(values, return_inverse=True)[1]
+        numbers = digits if numbers is None else np.unique(numbers * len(digits) + digits, return_inverse=True)[1]
+    return (numbers, numbers) if rows is others else tuple(np.split(numbers, [len(rows[key[0]])]))
+
+
+def _counts(numbers: np.ndarray, others: np.ndarray) -> np.ndarray:
+    below = np.cumsum(np.bincount(others + 1, minlength=numbers.max(initial=0) + 2))
+    return np.stack([below[numbers], below[numbers + 1]])
