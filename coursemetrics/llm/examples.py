@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.storage.workspace import Stage
+from coursemetrics.storage.workspace import Stage, staged_with
 
 
 def sample_labels(docs: DataFrame, labels: DataFrame, max_examples: int, stage: Stage) -> DataFrame:
@@ -15,5 +15,8 @@ def sample_labels(docs: DataFrame, labels: DataFrame, max_examples: int, stage:
     """
     votes = labels.groupBy("doc_id").agg(F.avg((F.col("label").cast("double") > 0).cast("int")).alias("share"))
     decided = votes.where("share != 0.5").selectExpr("doc_id", "cast(share > 0.5 AS int) AS label")
-    present = decided.join(docs.select("doc_id").distinct(), "doc_id")
-    return F.broadcast(stage(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
+    present, count = staged_with(stage, decided.join(docs.select("doc_id").distinct(), "doc_id"), F.count("*"))
+    # Thinning first keeps every task from sending a whole sample to the one that picks the least draws.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    likely = present.where(draw * count <= 2 * max_examples + 100)
+    return F.broadcast(stage(likely.orderBy(draw, "doc_id").limit(max_examples)))

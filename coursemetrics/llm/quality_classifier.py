@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.llm.examples import sample_labels
@@ -26,7 +26,6 @@ from coursemetrics.llm.frames import batched, lean_staging, text_bytes, with_fie
 from coursemetrics.llm.keys import distinct_keys
 from coursemetrics.llm.regression import fit_calibrated, sigmoid
 from coursemetrics.llm.sequences import run_hashes, word_hashes
-from coursemetrics.operators.joins import union_all
 
 VIEWS = ("content", "metadata")
 
@@ -58,9 +57,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Co-train on ``docs`` and ``(doc_id, label)``, where 1 means good.
 
-    The models are fitted on at most ``max_examples`` labelled documents and, per view, ``labels_per_round``
-    more pseudo-labels in each round, but never more than half as many as there are true ones. Those
-    are sought among all other documents, keep the share of the two classes, and need ``min_confidence``.
+    The models are fitted on at most ``max_examples`` labelled documents and, per view, about
+    ``labels_per_round`` more pseudo-labels in each round, or half as many as there are true ones if that
+    is less. Those are sought among all other documents, keep the share of the classes, and need ``min_confidence``.
     Without labels every score is 0.5; with one class only, every document is put in it.
     """
     columns = tuple(metadata_columns)
@@ -86,7 +85,9 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
     """``docs`` with ``content_score``, ``metadata_score``, their combined ``score`` and ``kept`` (score >= threshold).
 
     Scores are probabilities of being good. The views are taken to be independent given the class, so
-    their evidence adds up. A null is a metadata value like any other. Nothing is shuffled.
+    their evidence adds up. Each row is judged by itself on its whole text, without a shuffle, so repeated
+    rows agree and no rows give none. A null text is an empty one, and a null is a metadata value like any
+    other. The four columns replace any of their names.
     """
     result_type = "struct<content_score: double, metadata_score: double, score: double, kept: boolean>"
     judge = batched(partial(_judge, model, threshold), result_type)
@@ -96,16 +97,23 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
 def _exchange(
     unlabelled: DataFrame, weights: dict[str, np.ndarray], quotas: dict[int, int], min_confidence: float
 ) -> dict[str, pa.Table]:
-    """For each view, the documents that the other is surest about, with the other's labels."""
-    picks = []
-    for teacher, pupil in (VIEWS, VIEWS[::-1]):
-        margin = batched(partial(_margin, weights[teacher]), "double")(teacher)
-        for label, quota in quotas.items():
-            rated = unlabelled.withColumn("sureness", margin if label else -margin)
-            surest = rated.orderBy(F.desc("sureness"), "draw").limit(quota)
-            confident = surest.where(F.col("sureness") >= _log_odds(min_confidence))
-            picks.append(confident.select(*VIEWS, F.lit(label).alias("label"), F.lit(pupil).alias("pupil")))
-    picked = union_all(picks).toArrow()
+    """For each view, the documents that the other is surest about, with the other's labels.
+
+    Documents are counted by their level of sureness, and only that histogram is sorted. Each level
+    that it takes holds a document, so there are no more of them than the quotas allow.
+    """
+    margins = {f"{view}_margin": batched(partial(_margin, weights[view]), "double")(view) for view in VIEWS}
+    offers = unlabelled.withColumns(margins).selectExpr(
+        *VIEWS, "draw", "stack(2, 'metadata', content_margin, 'content', metadata_margin) AS (pupil, margin)"
+    )
+    rated = offers.where(F.abs("margin") >= _log_odds(min_confidence)).selectExpr(
+        "*", "int(margin > 0) AS label", "floor(100 * abs(margin)) AS level"
+    )
+    surer = F.sum("count").over(Window.partitionBy("pupil", "label").orderBy(F.desc("level"))) - F.col("count")
+    room = F.when(F.col("label") == 1, quotas[1]).otherwise(quotas[0]) - surer
+    levels = rated.groupBy("pupil", "label", "level").count().withColumn("room", room).where("room > 0")
+    chosen = rated.join(F.broadcast(levels), ["pupil", "label", "level"]).where("pmod(draw, count) < room")
+    picked = chosen.orderBy("draw", "pupil").limit(len(VIEWS) * sum(quotas.values())).toArrow()
     return {view: picked.filter(pc.field("pupil") == view) for view in VIEWS}
 
 
