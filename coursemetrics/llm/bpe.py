@@ -55,7 +55,8 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the token ``ids`` of each whole text and their number ``n_tokens``; none for a null or empty text.
 
     No token is put before or after a text, but an added token that it spells out gets its own id. Of
-    equal pairs, the leftmost merges first. Nothing is shuffled, and a batch merges each distinct piece once.
+    equal pairs, the leftmost merges first. Every row stays, and the two columns replace any of their
+    names. Nothing is shuffled, and a batch merges each distinct piece once.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

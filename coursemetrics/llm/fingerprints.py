@@ -30,7 +30,7 @@ TELLING_RUN = 4
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """``docs`` with the ``fingerprint`` of each text."""
+    """``docs``, row for row, with the ``fingerprint`` of each whole text in place of any column of that name."""
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 

@@ -38,9 +38,11 @@ def with_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, counted from 0; the case of A-Z
     is ignored. The similarity is the number of words that span and template share in order, over
     the length of the longer one. Matching parts of a span lie at most ``max_gap`` words apart. Every
-    place of every template is reported, also overlapping ones. A text without any gets an empty list.
+    place of every template is reported, also overlapping ones. A text without any gets an empty list,
+    as does a null one. The column replaces one of its name.
 
-    Only hits are shuffled, and those of equal texts are merged before they are.
+    Texts are scanned to their end, but only hits are shuffled. Those of equal texts are merged first,
+    so each of two repeated rows gets every place once.
     """
     wordings = [_words(template.text.encode()).tolist() for template in templates]
     if not all(wordings) or not 0 < sum(map(len, wordings)) <= MAX_TEMPLATE_WORDS:

@@ -69,7 +69,8 @@ def with_taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and the words ``taken`` from each row, repeats counted.
 
     Repeated rows have the same draw. If the cut falls among them they are served one after another,
-    so the source's total stays exact.
+    so the source's total stays exact. Nothing is taken from a row without words, and the three columns
+    replace any of their names.
     """
     name = unused_name(sized, "plan")
     rows = with_match(sized, F.col("source"), plan, "source", lambda match: {name: match})

@@ -30,7 +30,8 @@ def with_components(docs: DataFrame, minhash: MinHash | None = None, tile_texts:
 
     A row is kept if that id is its own, so all repeats of a kept row are. A text with fewer words than a
     shingle has is one shingle; a null or wordless text has none and is linked with nothing. A
-    similarity equal to the threshold links. A null id leads a group only if it has no other.
+    similarity equal to the threshold links. A null id leads a group only if it has no other. Links
+    are confirmed on all shingles of both texts, and the three columns replace any of their names.
     """
 
     def results(text: Column) -> dict[str, Column]:

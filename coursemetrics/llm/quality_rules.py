@@ -73,7 +73,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Coll
     """``docs`` with their ``text_measures``, the names of their ``failed_rules`` and ``kept`` (none failed).
 
     All measures of a null or empty text are 0, so it breaks only rules on counts. A value that
-    equals a threshold passes. Nothing is shuffled and no Python runs on the executors.
+    equals a threshold passes, and the new columns replace any of their names. Each row is judged by
+    itself on its whole text: nothing is shuffled, and no Python runs on the executors.
     """
 
     def judged(measures: Column) -> Column:

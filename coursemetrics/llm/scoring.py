@@ -60,7 +60,8 @@ def score_texts(
 ) -> DataFrame:
     """``docs`` without ``text``, and for each named model a struct ``(n_events, n_seen, log_probability)``.
 
-    ``n_seen`` counts the events that occurred in training. Texts are read once and never shuffled.
+    ``n_seen`` counts the events that occurred in training. Texts are read once, to their end, and never
+    shuffled; a null one is scored as an empty one. Every row stays, and a struct replaces a column of its name.
     ``max_frequent`` bounds what is collected and broadcast, and has no effect on the result.
     """
     row = unused_name(docs, "row_number")

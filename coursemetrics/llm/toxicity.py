@@ -77,6 +77,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: flo
     These are the ``(start, sentence, score)`` that reach ``min_sentence_score``, with ``start`` in
     characters from 0. A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space.
     Only the text counts, and the case of A-Z does not. A text without words, or a null one, scores 0.
+    Each row is judged by itself on all its sentences, and the two columns replace any of their names.
     """
     return with_fields(docs, batched(partial(_judge, model, min_sentence_score), _RESULT)(text_bytes()))
 

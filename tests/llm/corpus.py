@@ -15,6 +15,9 @@ BYSTANDERS = (
     *("_result", "Position", "with.dot"),
 )
 
+# Names of results. Every test table has these too, with a stale text that an operator must replace with its own.
+NAMESAKES = "score kept offending licenses fingerprint spans n_words ppm ids component_id size taken epoch".split()
+
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "ÉCOLE école İ K 練習 🧪\x00 end\x1f", "twice told", "twice told"]
 
 
@@ -51,6 +54,8 @@ def document_table(texts: Iterable[str | None], ids=None, sources=None) -> pa.Ta
     table = pa.Table.from_pylist(rows, COLUMNS)
     for name in BYSTANDERS:
         table = table.append_column(name, pa.array(range(len(rows)), pa.int64()))
+    for name in NAMESAKES:
+        table = table.append_column(name, pa.array(["stale"] * len(rows), pa.string()))
     return table
 
 

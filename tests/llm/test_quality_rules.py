@@ -1,7 +1,6 @@
 import random
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from coursemetrics.llm import queries
 from coursemetrics.llm.quality_rules import Rule, apply_rules
@@ -39,8 +38,8 @@ def test_each_kind_of_junk_breaks_its_rule_and_prose_none(spark):
     assert good["failed_rules"] == [] and good["kept"]
 
 
-def test_a_value_on_the_threshold_passes_and_a_result_replaces_its_namesake(spark):
-    docs = documents(spark, ["# " * 29 + "w " * 71, "# " * 30 + "w " * 70]).withColumn("kept", F.lit("stale"))
+def test_a_value_on_the_threshold_passes(spark):
+    docs = documents(spark, ["# " * 29 + "w " * 71, "# " * 30 + "w " * 70])
     rows = in_order(apply_rules(docs, [Rule("symbols", "n_symbols", "n_words", most=0.29)]), 2)
     assert [row["kept"] for row in rows] == [True, False]
 

@@ -71,6 +71,13 @@ def test_spans_equal_counting_every_window(spark, length, chunk_bytes):
     assert [[tuple(span.values()) for span in row["spans"]] for row in rows] == spans_by_counting(texts, length)
 
 
+def test_a_passage_that_thousands_of_texts_share_is_traced_to_each_one_s_own_ends(spark):
+    draw, passage = random.Random(0), prose(20)[:30]
+    texts = [passage.join("".join(draw.choices("abc", k=12)) for _ in range(2)) for _ in range(6000)]
+    rows = in_order(repeats.with_repeated_spans(documents(spark, texts), 40), len(texts))
+    assert [[tuple(span.values()) for span in row["spans"]] for row in rows] == spans_by_counting(texts, 40)
+
+
 def test_the_query_equals_counting_every_window(spark, small_data):
     docs = pq.read_table(f"{small_data}/documents.parquet")
     expected = []
