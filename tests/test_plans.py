@@ -91,6 +91,15 @@ def test_replies_are_filtered_at_the_scan_and_parsed_once(spark, small_data):
     assert re.findall(r"parseJson\(concat\(\[, (\w+)", plan) == ["body", "trimmed"]
 
 
+def test_an_export_of_one_kind_scans_only_that_kind_s_replies(spark, small_data, monkeypatch):
+    def stop_with_plan(responses: DataFrame, _):
+        raise InterruptedError(plan_of(responses))
+
+    monkeypatch.setattr("coursemetrics.plans.export.answers_and_failures", stop_with_plan)
+    with pytest.raises(InterruptedError, match=r"PushedFilters: .*In\(wsfunction, \[core_course_get_contents,mod_data"):
+        QUERIES["export_database_entries"](spark, small_data)
+
+
 def test_files_are_chosen_without_their_content_and_filtered_at_the_scan(cluster_like, small_data):
     rows = files_in_table(read_table(cluster_like, small_data, "export_files")).rows(QUIZ)
     assert sum("content" in columns for columns in columns_read(rows)) == 1
