@@ -9,12 +9,11 @@ phrases of about 60 bytes, and the result is exact to the byte all the same:
 3. The difference-cover algorithm sorts the suffixes of the remaining phrases.
 4. Each suffix's bytes are compared with those of its neighbours in the array. Where the whole prefix and
    the bytes before it agree, they are repeated; that settles the inside of every repeat.
-5. Where only a prefix's head agrees, a repeat may begin or end. Those places are narrowed to the byte.
+5. Where only a prefix's head agrees, a repeat may begin or end. ``repeat_ends`` checks those places exactly.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.llm.frames import batched, lean_staging, text_bytes, text_digest, with_match
+from coursemetrics.llm.repeat_ends import repeated_windows
 from coursemetrics.llm.sequences import SPREAD, byte_windows
 from coursemetrics.llm.suffix_array import rank_suffixes
 from coursemetrics.operators.joins import lookup, matching, union_all
@@ -49,13 +49,9 @@ class _Phrasing:
         """The bytes whose hash decides on a cut."""
         return min(max(self.window // 4, 1), 8)
 
-    @property
-    def fan(self) -> int:
-        return max(math.isqrt((self.window - self.seed) // 3), 1)
-
     @property
     def reach(self) -> int:
-        return self.fan**2
+        return max((self.window - self.seed) // 3, 1)
 
     @property
     def head(self) -> int:
@@ -85,7 +81,8 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes
 
     A string is repeated if it has ``min_bytes`` bytes and also starts anywhere else, in another row
     or in the same text, overlapping or not. All of its occurrences are marked, so both of two
-    repeated rows are. Strings never cross texts; a null, empty or shorter text has no spans.
+    repeated rows are. Strings never cross texts; a null, empty or shorter text has no spans,
+    and a long one is searched to its end. Ids play no part, and the column replaces one of its name.
     """
     if min_bytes < 2:
         raise ValueError("a repeated string has at least two bytes")
@@ -101,13 +98,19 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes
 
         suffixes = rank_suffixes(_recurring_phrases(strings, phrasing), _DEPTH, stage)
         compared = stage(_compare_neighbours(_with_bytes(suffixes, names, chunks, phrasing, stage)))
+        unsettled = compared.where("before IS NOT NULL").withColumn("string", F.expr("if(settled, NULL, string)"))
         found = [
             strings.where("copies > 1").selectExpr("string", "0 AS start", "size AS end"),
-            _extents(compared.where("settled")),
-            *_narrow_ends(compared, phrasing, stage),
+            compared.where("settled").select("string", "extent.*"),
+            repeated_windows(unsettled, phrasing.reach - 1, stage).selectExpr(
+                "string", "int(first) AS start", f"int(last) + {min_bytes} AS end"
+            ),
         ]
+        # Spans that start less than a window apart overlap, so they can be merged before any shuffle.
+        cells = union_all(found).groupBy("string", F.expr(f"start DIV {min_bytes}"))
+        in_chunks = _merge(cells.agg(F.min("start").alias("start"), F.max("end").alias("end")), "string")
         places = parsed.select("digest", "offset", "chunk").distinct()
-        placed = lookup(places, _merge(union_all(found), "string").join(names, "string"), ["chunk"])
+        placed = lookup(places, in_chunks.join(names, "string"), ["chunk"])
         spans = _merge(placed.selectExpr("digest", "start + offset AS start", "end + offset AS end"), "digest")
         texts = materialise(spans.groupBy("digest").agg(F.expr("sort_array(collect_list(struct(start, end))) spans")))
     return with_match(
@@ -184,64 +187,30 @@ def _compare_neighbours(blocks: DataFrame) -> DataFrame:
     """The suffixes that share their head with a neighbour, ``settled`` if they share their whole block.
 
     The first and last of a part do not see one of their neighbours, and are passed on to be safe.
+    Of a run of equal blocks, only the first keeps the bytes around its middle.
     """
     in_array = Window.partitionBy("part").orderBy("rank", "before")
 
     def like_a_neighbour(value: Column) -> Column:
         return (value == F.lag(value).over(in_array)) | (value == F.lead(value).over(in_array))
 
-    settled = F.coalesce(like_a_neighbour(F.struct("middle", "before", "after")), F.lit(False))
-    promising = F.coalesce(like_a_neighbour(F.col("head")), F.lit(True))
-    compared = blocks.withColumns({"settled": settled, "promising": promising}).where("promising")
-    return compared.select("string", "start", "end", "middle", "before", "after", "settled")
-
-
-def _narrow_ends(compared: DataFrame, phrasing: _Phrasing, stage: Stage) -> list[DataFrame]:
-    """The repeated windows of the unsettled blocks.
-
-    A block whose middle no other has holds no repeated window, and one that has a twin holds only
-    such. The rest are split into blocks of fewer windows and longer middles, down to single windows.
-    Settled blocks still take part as witnesses, but only once per content and without a place.
-    """
-    middle, content = ["middle", "grown"], ["middle", "grown", "before", "after"]
-    found, blocks = [], compared.withColumn("grown", F.lit(0))
-    for windows in (phrasing.reach, phrasing.fan, 1):
-        blocks = union_all([blocks.where("NOT settled"), blocks.where("settled").select(*content).distinct()])
-        blocks = _split(blocks, phrasing.fan, windows) if windows < phrasing.reach else blocks.drop("settled")
-        groups = blocks.groupBy(*middle).agg(
-            F.expr("count(*) > 1 AND count(string) > 0 AS open"),
-            F.expr("min(xxhash64(before, after)) = max(xxhash64(before, after)) AS alike"),
-        )
-        blocks = stage(lookup(blocks, groups.where("open").drop("open"), middle))
-        found.append(_extents(blocks.where("alike")))
-        if windows == 1:
-            return found
-        mixed = blocks.where("NOT alike").drop("alike")
-        blocks = stage(lookup(mixed, mixed.groupBy(*content).agg(F.expr("count(*) > 1 AS settled")), content))
-        found.append(_extents(blocks.where("settled")))
-
-
-def _split(blocks: DataFrame, fan: int, windows: int) -> DataFrame:
-    """``fan`` blocks of so many ``windows`` from each; ``grown`` hashes the bytes that their middles have gained."""
-    gain = (fan - 1) * windows
-    shares = blocks.selectExpr("*", f"explode(sequence(0, {gain}, {windows})) AS back")
-    fitting = shares.selectExpr("*", f"{gain} - back AS forth", "length(before) - back AS rest")
-    return fitting.where("rest >= 0 AND forth <= length(after)").selectExpr(
+    block = F.struct("middle", "before", "after")
+    compared = blocks.withColumns(
+        {
+            "promising": F.coalesce(like_a_neighbour(F.col("head")), F.lit(True)),
+            "settled": F.coalesce(like_a_neighbour(block), F.lit(False)),
+            "follows": block == F.lag(block).over(in_array),
+        }
+    )
+    return compared.where("promising").selectExpr(
         "string",
-        "start - back AS start",
-        "end + forth AS end",
-        "middle",
-        "xxhash64(grown, back, substring(before, rest + 1, back), substring(after, 1, forth)) AS grown",
-        f"substring(before, greatest(rest - {windows - 1}, 0) + 1, least(rest, {windows - 1})) AS before",
-        f"substring(after, forth + 1, {windows - 1}) AS after",
+        "start",
+        "settled",
+        "struct(start - length(before) AS start, end + length(after) AS end) AS extent",
+        *(f"if(follows, NULL, {name}) AS {name}" for name in ("middle", "before", "after")),
     )
 
 
-def _extents(blocks: DataFrame) -> DataFrame:
-    placed = blocks.where("string IS NOT NULL")
-    return placed.selectExpr("string", "start - length(before) AS start", "end + length(after) AS end")
-
-
 def _merge(spans: DataFrame, key: str) -> DataFrame:
     """One span for each run of overlapping or touching ones."""
     along = Window.partitionBy(key).orderBy("start")
