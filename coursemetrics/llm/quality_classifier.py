@@ -99,14 +99,17 @@ def _exchange(
 ) -> dict[str, pa.Table]:
     """For each view, the documents that the other is surest about, with the other's labels.
 
+    One on which the views are sure of opposite labels teaches neither, or they would just swap opinions.
     Documents are counted by their level of sureness, and only that histogram is sorted. Each level
     that it takes holds a document, so there are no more of them than the quotas allow.
     """
     margins = {f"{view}_margin": batched(partial(_margin, weights[view]), "double")(view) for view in VIEWS}
-    offers = unlabelled.withColumns(margins).selectExpr(
+    sure = _log_odds(min_confidence)
+    undisputed = unlabelled.withColumns(margins).where((F.greatest(*margins) < sure) | (F.least(*margins) > -sure))
+    offers = undisputed.selectExpr(
         *VIEWS, "draw", "stack(2, 'metadata', content_margin, 'content', metadata_margin) AS (pupil, margin)"
     )
-    rated = offers.where(F.abs("margin") >= _log_odds(min_confidence)).selectExpr(
+    rated = offers.where(F.abs("margin") >= sure).selectExpr(
         "*", "int(margin > 0) AS label", "floor(100 * abs(margin)) AS level"
     )
     surer = F.sum("count").over(Window.partitionBy("pupil", "label").orderBy(F.desc("level"))) - F.col("count")

@@ -36,7 +36,8 @@ def prose(words: int, seed: int = 0) -> str:
 def junk(seed: int) -> str:
     words = prose(60, seed).split()
     stutter = " ".join(word for word in words[:10] for _ in range(7))
-    return [" | ".join(words), "!! ".join(words[:15] * 4).upper(), "### ".join(words), stutter][seed % 4]
+    text = [" | ".join(words), "!! ".join(words[:15] * 4).upper(), "### ".join(words), stutter][seed % 4]
+    return text.replace(" ", "\n", seed % 5)
 
 
 def document_table(texts: Iterable[str | None], ids=None, sources=None) -> pa.Table:
