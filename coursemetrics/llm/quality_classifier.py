@@ -110,7 +110,7 @@ def _exchange(
         *VIEWS, "draw", "stack(2, 'metadata', content_margin, 'content', metadata_margin) AS (pupil, margin)"
     )
     rated = offers.where(F.abs("margin") >= sure).selectExpr(
-        "*", "int(margin > 0) AS label", "floor(100 * abs(margin)) AS level"
+        "*", "int(margin > 0) AS label", "floor(4 * abs(margin)) AS level"
     )
     surer = F.sum("count").over(Window.partitionBy("pupil", "label").orderBy(F.desc("level"))) - F.col("count")
     room = F.when(F.col("label") == 1, quotas[1]).otherwise(quotas[0]) - surer
