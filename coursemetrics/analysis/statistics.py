@@ -1,7 +1,8 @@
 """One row of unrounded statistics per activity. Every row counts, repeats too.
 
 Summaries, chart markers, splits, trends and findings are all projections of this table. Where a
-projection needs no median, student count or title, the optimiser drops that part of the work.
+projection needs no median, student count or title, the optimiser drops that part of the work, but for
+the count of rows that tells the median which activities are huge.
 """
 
 from __future__ import annotations

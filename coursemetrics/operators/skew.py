@@ -11,7 +11,7 @@ from coursemetrics.operators.joins import matching, without
 
 ORDINARY_ROWS = 50_000
 
-# Bounds the list of huge groups that is broadcast, to a few megabytes.
+# Bounds the list of huge groups that is collected and broadcast, to a few megabytes.
 _MAX_HUGE_GROUPS = 200_000
 
 
@@ -21,11 +21,17 @@ def ordinary_and_huge(
     """All ``rows``, divided into those of ordinary groups and those of groups above ``max_rows``.
 
     Should there be more than 200,000 groups above it, the smallest of them stay with the ordinary
-    ones; none of these can then hold more than a 200,000th of the rows. Where no group is huge,
-    adaptive execution drops all work on the second part.
+    ones; none of these can then hold more than a 200,000th of the rows.
+
+    The groups are counted at the call, so that plans which use a part several times do not repeat the
+    count. Where no group is huge, the optimiser drops all work on the second part.
     """
     if not keys:
         return rows.limit(0), rows
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {max_rows}")
-    huge = F.broadcast(sizes.orderBy(F.desc("_size"), *keys).limit(_MAX_HUGE_GROUPS))
+    largest = sizes.orderBy(F.desc("_size"), *keys).limit(_MAX_HUGE_GROUPS)
+    listed = largest.toArrow()
+    if not listed.num_rows:
+        return rows, rows.limit(0)
+    huge = F.broadcast(rows.sparkSession.createDataFrame(listed, largest.schema))
     return without(rows, huge, keys), matching(rows, huge, keys)

@@ -16,6 +16,7 @@ from coursemetrics.operators.pagerank import pagerank
 from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.operators.sampling import sample_per_key
 from coursemetrics.operators.similar_sets import similar_sets
+from coursemetrics.operators.skew import ordinary_and_huge
 from coursemetrics.operators.trees import tree_positions
 from tests import brute_force
 from tests.building import frame
@@ -76,6 +77,22 @@ def test_joins_match_null_keys(spark):
     assert_rows(fan_out(table, rows, ["key"], spread_by="x"), [(1, "one", 1), (1, "one", 2)])
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "nullif(string(n), '0')",
+        "if(n = 0, NULL, struct(n, nullif(n, 1)))",
+        # In the session's time zone, the first two instants have the same local time.
+        "timestamp_seconds(1762056000 + 3600 * n)",
+    ],
+)
+def test_huge_groups_are_told_apart_by_keys_of_any_type(spark, key):
+    rows = spark.range(60).selectExpr("id", "if(id < 40, id % 2, id) AS n").selectExpr("id", f"{key} AS key")
+    ordinary, huge = ordinary_and_huge(rows, ["key"], max_rows=10)
+    assert_rows(huge.select("id"), [(n,) for n in range(40)])
+    assert_rows(ordinary.select("id"), [(n,) for n in range(40, 60)])
+
+
 @both_ways
 def test_with_preceding(spark, max_rows):
     draw = random.Random(1)

@@ -109,3 +109,8 @@ def test_files_are_chosen_without_their_content_and_filtered_at_the_scan(cluster
 
 def test_the_title_needs_no_scan_of_its_own(spark, small_data):
     assert len(columns_read(QUERIES["h5p_summary"](spark, small_data))) == 1
+
+
+@pytest.mark.parametrize(("name", "scans"), [("study_sessions", 5), ("histogram_markers", 6), ("quiz_summary", 3)])
+def test_without_huge_groups_no_scan_is_planned_for_them(spark, small_data, name, scans):
+    assert len(columns_read(QUERIES[name](spark, small_data))) == scans
