@@ -44,10 +44,11 @@ def plan_mix(sized: DataFrame, weights: DataFrame, share: float = 1.0, max_epoch
     is a source like any other; one without a positive weight gets nothing, and repeated weights add up.
 
     The budget is the rounded target. It pays for some whole ``epochs``, then for the documents whose
-    draw is below ``last_draw``, and then for ``last_words`` of the document with that draw.
+    draw is below ``last_draw``, and then for ``last_words`` of the document with that draw. These words
+    are ``contested`` if that document has several rows.
     """
     with lean_staging(sized.sparkSession) as stage:
-        draws = stage(sized.groupBy("source", "draw").agg(F.sum("size").alias("size")))
+        draws = stage(sized.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("copies")))
         sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
         budget = F.round("target").cast("long")
         budgets = stage(
@@ -60,7 +61,8 @@ def plan_mix(sized: DataFrame, weights: DataFrame, share: float = 1.0, max_epoch
         cuts = (
             lookup(summed, budgets, ["source"])
             .where("size_before <= rest AND rest < size_before + size")
-            .selectExpr("source", "draw AS last_draw", "rest - size_before AS last_words")
+            .withColumn("last_words", F.expr("rest - size_before"))
+            .selectExpr("source", "draw AS last_draw", "last_words", "copies > 1 AND last_words > 0 AS contested")
         )
         return materialise(lookup(budgets.drop("budget", "rest"), cuts, ["source"], "left"))
 
@@ -69,22 +71,21 @@ def with_taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` with ``source_size``, ``target`` and the words ``taken`` from each row, repeats counted.
 
     Repeated rows have the same draw. If the cut falls among them they are served one after another,
-    so the source's total stays exact. Nothing is taken from a row without words, and the three columns
-    replace any of their names.
+    so the source's total stays exact; only then is ``sized`` read twice. Nothing is taken from a row
+    without words, and the three columns replace any of their names.
     """
-    name = unused_name(sized, "plan")
+    name, before = unused_name(sized, "plan"), unused_name(sized, "size_before")
     rows = with_match(sized, F.col("source"), plan, "source", lambda match: {name: match})
     source, size, draw = F.col(name), F.col("size"), F.col("draw")
+    queued = rows.withColumn(before, F.lit(0))
+    if not plan.where("contested").isEmpty():
+        rivals = draw.eqNullSafe(source["last_draw"]) & source["contested"]
+        queued = queued.where(~rivals).union(_queued(rows.where(rivals), before))
 
-    def served(part: DataFrame, last_epoch: Column) -> DataFrame:
-        results = {"source_size": source["source_size"], "target": source["target"]}
-        return part.withColumns(results | {"taken": source["epochs"] * size + last_epoch}).drop(name)
-
-    at_cut = draw.eqNullSafe(source["last_draw"])
-    so_far = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
-    left = source["last_words"] - (F.sum(size).over(so_far) - size)
-    whole = served(rows.where(~at_cut), F.when(draw < source["last_draw"], size).otherwise(0))
-    return whole.union(served(rows.where(at_cut), F.greatest(F.least(left, size), F.lit(0))))
+    left = F.greatest(F.least(source["last_words"] - F.col(before), size), F.lit(0))
+    last_epoch = F.when(draw < source["last_draw"], size).when(draw == source["last_draw"], left).otherwise(0)
+    results = {"source_size": source["source_size"], "target": source["target"]}
+    return queued.withColumns(results | {"taken": source["epochs"] * size + last_epoch}).drop(name, before)
 
 
 def mixed_rows(taken: DataFrame) -> DataFrame:
@@ -100,6 +101,18 @@ def mixed_rows(taken: DataFrame) -> DataFrame:
     return rows.withColumns({"text": F.when(words < F.col("size"), opening).otherwise(F.col("text")), "size": words})
 
 
+def _queued(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the words of their source's earlier rows in a last column ``name``, however many are equal.
+
+    They line up by a hash of all their columns, so chance orders only rows that cannot be told apart.
+    """
+    packed = rows.select("source", "size", F.struct("*").alias("row"))
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "turn": F.monotonically_increasing_id()}
+    with lean_staging(rows.sparkSession) as stage:
+        summed = with_sums_before(stage(packed.withColumns(order)), ["source"], list(order), ["size"], stage)
+        return materialise(summed.select("row", "size_before")).select("row.*", F.col("size_before").alias(name))
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int, stage: Stage) -> DataFrame:
     """Resharing the excess ends with every source at its limit or at one common level per unit of weight.
 

@@ -62,6 +62,36 @@ def test_a_source_without_weight_gets_nothing_and_partitioning_changes_nothing(s
     assert sum(row["taken"] for row in first) == 225
 
 
+def test_a_crowd_of_repeats_at_the_cut_is_served_by_many_tasks_and_alike_in_every_run(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    repeats = session.range(4000).selectExpr(
+        "7L AS doc_id", "'one two three' AS text", "string(NULL) AS source", "map(1, id) AS turn", "id AS size_before"
+    )
+    sized = mixing.with_sizes(repeats)
+    plan = mixing.plan_mix(sized, frame(session, "source string, weight double", [(None, 1.0)]), share=1.5001)
+    runs = [mixing.with_taken(rows, plan) for rows in (sized, sized.repartition(3))]
+    first, second = (dict(run.select("size_before", "taken").collect()) for run in runs)
+    assert first == second and Counter(first.values()) == {6: 2000, 4: 1, 3: 1999}
+    # Each task that served repeats wrote a file of its own.
+    assert len(set(runs[0].inputFiles()) - set(plan.inputFiles())) > 2
+
+
+def test_without_repeats_at_the_cut_the_texts_are_read_once(spark):
+    docs = documents(spark, [prose(10, seed) for seed in range(30)])
+    sized = mixing.with_sizes(docs.select("doc_id", "text", "source"))
+    plan = mixing.plan_mix(sized, frame(spark, "source string, weight double", [("web", 1.0)]), share=0.25)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    taken = mixing.with_taken(sized.mapInArrow(counted, sized.schema), plan).collect()
+    assert len(taken) == seen.value == 30
+
+
 def test_prefix_sums_carry_over_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
