@@ -1,4 +1,4 @@
-"""The corpus operators as ``(spark, data_dir) -> DataFrame``, each with one row per document."""
+"""The corpus operators as ``(spark, data_dir) -> DataFrame``. All but the search give one row per document."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemetrics.llm import bpe, licenses, mixing, quality_rules, repeats
+from coursemetrics.llm import bpe, corpus_bpe, lexical_search, licenses, mixing, quality_rules, repeats
 from coursemetrics.llm.frames import lean_staging, text_bytes
 from coursemetrics.llm.license_templates import BASE_TEMPLATES
+from coursemetrics.llm.merge_replay import Ranks
 from coursemetrics.llm.minhash import MinHash
 from coursemetrics.llm.near_duplicates import with_components
 from coursemetrics.llm.ppm import bits_per_byte, train_ppm
@@ -20,6 +21,7 @@ from coursemetrics.storage.workspace import materialise
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,11 @@ def read_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def read_ranks(folder: str | None = None) -> Ranks:
+    """The ranked byte-level vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Ranks.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, by both co-trained views and by each alone."""
     docs = read_documents(spark, data_dir)
@@ -144,6 +151,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.with_taken(sized, plan).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that BM25 ranks highest for each benchmark item: the first places to look for leaks."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").selectExpr("item_id AS query_id", "text")
+    return lexical_search.search(read_documents(spark, data_dir), items).withColumnRenamed("query_id", "item_id")
+
+
+def corpus_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens by the corpus's lexicon, with checksums of the packed ids and their decoding."""
+    ranks = read_ranks()
+    return corpus_bpe.with_corpus_ids(read_documents(spark, data_dir), ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(corpus_bpe.packed(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(corpus_bpe.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def _in_fold(fold: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in that one of five folds; a row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)

@@ -70,3 +70,29 @@ SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reach
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n
 """
+
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+# This one also needs a view ``benchmark``.
+BM25_RANKING_SQL = f"""
+WITH occurrences AS (SELECT doc_id, unnest({_TERMS}) AS term FROM documents),
+asked AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+lengths AS (SELECT doc_id, count(*) AS n FROM occurrences GROUP BY doc_id),
+corpus AS (SELECT count(*) AS n_documents, sum(n)::BIGINT AS n_terms FROM lengths),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM occurrences SEMI JOIN asked USING (term) GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus
+    GROUP BY term, n_documents
+),
+dampings AS (SELECT doc_id, 50 + 50 * n * n_documents // n_terms AS m FROM lengths, corpus),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN dampings USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""
