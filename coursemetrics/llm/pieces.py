@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,22 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
+def _runs_of_characters() -> tuple[np.ndarray, np.ndarray]:
+    """The code points at which the class changes, and the class from each of them on."""
+    categories = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
+    major = np.frombuffer(categories[::2].encode(), "S1")
+    kinds = np.select([major == b"L", major == b"N"], [_LETTER, _NUMBER], _OTHER).astype(np.int8)
+    for kind, listed in ((_LETTER, _NEW_LETTERS), (_NUMBER, _NEW_NUMBERS), (_SPACE, _WHITE_SPACE)):
+        for first, _, last in (span.partition("-") for span in listed.split()):
+            kinds[int(first, 16) : int(last or first, 16) + 1] = kind
+    starts = np.flatnonzero(np.diff(kinds, prepend=-1))
+    return starts, kinds[starts]
+
+
+# Worked out where the job is submitted, so that all executors agree.
+_RUN_STARTS, _RUN_KINDS = _runs_of_characters()
+
+
 def valid_bytes() -> Column:
     """``text`` as ``split_pieces`` needs it: empty for null, and with U+FFFD for bytes that form no character."""
     return F.make_valid_utf8(whole_text()).cast("binary")
@@ -71,19 +86,12 @@ def split_pieces(texts: pa.Array) -> pa.ListArray:
 
 def _kinds_of_bytes(padded: np.ndarray) -> np.ndarray:
     """The class of the character that each byte belongs to."""
-    kinds = _kinds_of_characters()[padded]
+    kinds = _kinds_of(np.arange(256))[padded]
     wide = padded >= 0x80
     points = np.frombuffer(padded[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-    kinds[wide] = np.repeat(_kinds_of_characters()[points], 2 + (points >= 0x800) + (points >= 0x10000))
+    kinds[wide] = np.repeat(_kinds_of(points), 2 + (points >= 0x800) + (points >= 0x10000))
     return kinds
 
 
-@cache
-def _kinds_of_characters() -> np.ndarray:
-    categories = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
-    major = np.frombuffer(categories[::2].encode(), "S1")
-    kinds = np.select([major == b"L", major == b"N"], [_LETTER, _NUMBER], _OTHER).astype(np.uint8)
-    for kind, listed in ((_LETTER, _NEW_LETTERS), (_NUMBER, _NEW_NUMBERS), (_SPACE, _WHITE_SPACE)):
-        for first, _, last in (span.partition("-") for span in listed.split()):
-            kinds[int(first, 16) : int(last or first, 16) + 1] = kind
-    return kinds
+def _kinds_of(points: np.ndarray) -> np.ndarray:
+    return _RUN_KINDS[np.searchsorted(_RUN_STARTS, points, "right") - 1]

@@ -4,7 +4,9 @@ import random
 import sys
 
 import pyarrow as pa
-from tokenizers import Regex
+import pyarrow.compute as pc
+from tokenizers import Regex, Tokenizer
+from tokenizers.models import WordLevel
 from tokenizers.pre_tokenizers import Split
 
 from coursemetrics.llm.pieces import split_pieces
@@ -24,18 +26,19 @@ def every_character() -> list[str]:
     return ["".join(f"a{c}1{c} {c}'s" for c in characters[at : at + 1000]) for at in range(0, len(characters), 1000)]
 
 
-def assert_split_as_the_library_does(texts: list[str]) -> None:
-    splitter = Split(Regex(PATTERN), "isolated")
+def test_no_piece_reaches_into_the_next_text():
+    splitter, texts = Split(Regex(PATTERN), "isolated"), awkward_texts(20_000)
     for text, pieces in zip(texts, split_pieces(pa.array(["not asked for", *texts])[1:]), strict=True):
         assert pieces.values.cast("string").to_pylist() == [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
-def test_no_piece_reaches_into_the_next_text():
-    assert_split_as_the_library_does(awkward_texts(20_000))
-
-
 def test_every_character_has_the_library_s_class():
-    assert_split_as_the_library_does(every_character())
+    splitter = Tokenizer(WordLevel({"?": 0}, "?"))
+    splitter.pre_tokenizer = Split(Regex(PATTERN), "isolated")
+    texts = every_character()
+    for pieces, expected in zip(split_pieces(pa.array(texts)), splitter.encode_batch(texts), strict=True):
+        ends = pc.cumulative_sum(pc.utf8_length(pieces.values.cast("string"))).to_numpy()
+        assert ends.tolist() == [end for _, end in expected.offsets]
 
 
 def test_batches_without_bytes():
