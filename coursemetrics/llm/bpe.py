@@ -3,27 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemetrics.llm.frames import text_bytes, use_small_batches
+from coursemetrics.llm.frames import use_small_batches
 from coursemetrics.llm.merge_trees import MergeTable, merge_pieces
-from coursemetrics.llm.sequences import SLICE_BYTES
-
-# The format's split pattern: contractions, then runs of letters, digits, other signs or white space.
-_PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-# No piece reaches across the end of a word, so a long text can be split there.
-_WORD_END = regex.compile(r"(?<=\S)\s")
+from coursemetrics.llm.pieces import split_pieces, valid_bytes
+from coursemetrics.llm.ragged import flat_bytes, joined_lists, lengths_of, lists, offsets_of
 
 
 @dataclass(frozen=True)
@@ -43,11 +37,11 @@ class Vocabulary:
         _require_plain_byte_level(description)
         ids, alphabet = description["model"]["vocab"], _alphabet()
         added = {token["content"]: token["id"] for token in description.get("added_tokens", [])}
-        spelled = {number: text.encode() for text, number in added.items()}
-        spelled |= {ids[text]: bytes(map(alphabet.index, text)) for text in ids if text not in added}
+        by_id = {number: text.encode() for text, number in added.items()}
+        by_id |= {ids[text]: bytes(map(alphabet.index, text)) for text in ids if text not in added}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in description["model"]["merges"]]
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int64)
-        spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary())
+        spellings = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())
         return cls(spellings, np.array([ids[letter] for letter in alphabet]), merges.reshape(-1, 3), added)
 
 
@@ -65,7 +59,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield _encode(texts, vocabulary, table)
 
     use_small_batches(docs.sparkSession)
-    encoded = docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(text_bytes()))
+    encoded = docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(valid_bytes()))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -76,52 +70,40 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """
     spellings = vocabulary.spellings
 
-    def decode(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))
-        offsets = _offsets(lists.value_lengths().fill_null(0).to_numpy())
-        tokens = pa.ListArray.from_arrays(offsets, spellings.take(known).fill_null(b""), mask=lists.is_null())
-        texts = pc.binary_join(tokens, b"").to_pylist()
+    def decode(listed: pa.Array) -> pa.Array:
+        texts = spelled(listed, spellings).to_pylist()
         return pa.array([None if text is None else text.decode(errors="replace") for text in texts], pa.string())
 
     use_small_batches(SparkSession.active())
     return F.arrow_udf(decode, "string")(ids)
 
 
+def spelled(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes that each list of ``ids`` spells; null for a null list. Null and unknown ids spell none."""
+    numbers = ids.flatten().fill_null(-1).to_numpy()
+    known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))
+    joined = pc.binary_join(lists(spellings.take(known).fill_null(b""), lengths_of(ids)), b"")
+    return pc.if_else(ids.is_valid(), joined, None)
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary, table: MergeTable) -> pa.Array:
     """Number the distinct pieces of a batch, merge each once, and put the texts together from their tokens."""
-    added = {text: number for number, text in enumerate(vocabulary.added)}
-    numbers: dict[str, int] = defaultdict(count(len(added)).__next__)
-    marker = regex.compile("(" + "|".join([*map(regex.escape, sorted(added, key=len, reverse=True)), "(?!)"]) + ")")
-
-    def numbered(text: str) -> Iterator[Iterator[int]]:
-        parts = marker.split(text) if any(token in text for token in added) else [text]
-        for place, part in enumerate(parts):
-            if place % 2:
-                yield iter([added[part]])
-            else:
-                yield from (map(numbers.__getitem__, _PIECE.findall(stretch)) for stretch in _stretches(part))
-
-    rows = [np.fromiter(chain.from_iterable(numbered(t.as_py().decode(errors="replace"))), np.int32) for t in texts]
-    pieces = [piece.encode() for piece in numbers]
-    symbols = vocabulary.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-    tokens, lengths = merge_pieces(symbols, np.fromiter(map(len, pieces), np.int64), table)
+    added = {text.encode(): number for number, text in enumerate(vocabulary.added)}
+    marker = re.compile(b"(%b)" % b"|".join(map(re.escape, sorted(added, key=len, reverse=True))))
+    parted = [marker.split(text) if any(token in text for token in added) else [text] for text in texts.to_pylist()]
+    pieces = split_pieces(pa.array([stretch for parts in parted for stretch in parts[::2]], pa.binary()))
+    distinct = pieces.values.dictionary_encode()
+    data, bounds = flat_bytes(distinct.dictionary)
+    tokens, lengths = merge_pieces(vocabulary.byte_ids[data], np.diff(bounds), table)
     tokens = np.concatenate([np.fromiter(vocabulary.added.values(), np.int64), tokens]).astype(np.int32)
-    lengths = np.concatenate([np.ones(len(added), np.int64), lengths])
-    in_order = pa.ListArray.from_arrays(_offsets(lengths), tokens).take(np.concatenate([np.empty(0, np.int32), *rows]))
-    return pa.ListArray.from_arrays(in_order.offsets.take(_offsets([len(row) for row in rows])), in_order.values)
-
-
-def _stretches(text: str) -> Iterator[str]:
-    start = 0
-    while len(text) - start > SLICE_BYTES and (gap := _WORD_END.search(text, start + SLICE_BYTES)):
-        yield text[start : gap.start()]
-        start = gap.start()
-    yield text[start:]
-
-
-def _offsets(lengths: np.ndarray | list[int]) -> pa.Array:
-    return pa.array(np.append(0, np.cumsum(lengths, dtype=np.int64)), pa.int32())
+    known = lists(tokens, np.concatenate([np.ones(len(added), np.int64), lengths]))
+
+    # Every stretch but a text's last is followed by an added token.
+    following = np.array([added.get(token, -1) for parts in parted for token in (*parts[1::2], None)], np.int32)
+    places = offsets_of(lengths_of(pieces))[1:][following >= 0]
+    in_order = known.take(np.insert(distinct.indices.to_numpy() + len(added), places, following[following >= 0]))
+    stretches = joined_lists(in_order, lengths_of(pieces) + (following >= 0))
+    return joined_lists(stretches, [len(parts) // 2 + 1 for parts in parted])
 
 
 def _alphabet() -> str:

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemetrics.llm.bpe import spelled
 from coursemetrics.llm.frames import lean_staging, text_digest, use_small_batches, with_match
 from coursemetrics.llm.merge_replay import Ranks, replay_merges
 from coursemetrics.llm.pieces import split_pieces, valid_bytes
@@ -75,9 +76,7 @@ def decoded_bytes(ids: Column, ranks: Ranks) -> Column:
     spellings = ranks.spellings
 
     def decode(listed: pa.Array) -> pa.Array:
-        numbers = listed.flatten().fill_null(-1).to_numpy()
-        known = pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings)))
-        return pc.binary_join(lists(spellings.take(known).fill_null(b""), lengths_of(listed)), b"")
+        return spelled(listed, spellings).fill_null(b"")
 
     return F.arrow_udf(decode, "binary")(ids)
 

@@ -12,6 +12,7 @@ from coursemetrics.llm import bpe, queries
 from coursemetrics.llm.merge_trees import MergeTable, merge_pieces
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from tests.llm.test_pieces import every_character
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,14 @@ def test_awkward_texts_are_encoded_as_the_library_does_and_come_back(spark, libr
         assert (row["n_tokens"], row["back"]) == (len(row["ids"]), text or "")
 
 
+def test_every_character_is_encoded_as_the_library_does(spark, library, vocabulary):
+    texts = every_character()
+    found = bpe.with_token_ids(documents(spark, texts).repartition(8), vocabulary).select("doc_id", "ids").toArrow()
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    for ids, encoding in zip(found.sort_by("doc_id")["ids"], expected, strict=True):
+        assert ids.values.to_numpy().tolist() == encoding.ids
+
+
 def test_broken_ids_are_decoded_as_the_library_does(spark, library, vocabulary):
     cut_character = library.encode("a🧪").ids[:-1]
     lists = [[], [50256, 64], cut_character, [64, 99_999, 65]]

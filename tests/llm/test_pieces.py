@@ -1,17 +1,19 @@
-"""The pieces of a text are the matches of the split pattern, as the tokenizers library finds them."""
+"""The pieces of a text are the matches of the split pattern, as the tokenizer libraries find them."""
 
 import random
 import sys
+from itertools import compress
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Regex, Tokenizer
-from tokenizers.models import WordLevel
+import pytest
+import tiktoken
+from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from coursemetrics.llm.pieces import split_pieces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CHARACTERS = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
 
 
 def awkward_texts(count: int) -> list[str]:
@@ -22,8 +24,7 @@ def awkward_texts(count: int) -> list[str]:
 
 def every_character() -> list[str]:
     """Texts that have each code point before a contraction and beside a letter, a digit and a space."""
-    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
-    return ["".join(f"a{c}1{c} {c}'s" for c in characters[at : at + 1000]) for at in range(0, len(characters), 1000)]
+    return ["".join(f"a{c}1{c} {c}'s" for c in CHARACTERS[at : at + 1000]) for at in range(0, len(CHARACTERS), 1000)]
 
 
 def test_no_piece_reaches_into_the_next_text():
@@ -32,13 +33,12 @@ def test_no_piece_reaches_into_the_next_text():
         assert pieces.values.cast("string").to_pylist() == [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
-def test_every_character_has_the_library_s_class():
-    splitter = Tokenizer(WordLevel({"?": 0}, "?"))
-    splitter.pre_tokenizer = Split(Regex(PATTERN), "isolated")
-    texts = every_character()
-    for pieces, expected in zip(split_pieces(pa.array(texts)), splitter.encode_batch(texts), strict=True):
-        ends = pc.cumulative_sum(pc.utf8_length(pieces.values.cast("string"))).to_numpy()
-        assert ends.tolist() == [end for _, end in expected.offsets]
+@pytest.mark.parametrize("pattern, member", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\t")])
+def test_every_character_has_the_class_that_tiktoken_gives_it(pattern, member):
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    joined = split_pieces(pa.array([member + character for character in CHARACTERS])).value_lengths().to_numpy() == 1
+    assert "".join(compress(CHARACTERS, joined)) == matcher.decode(matcher.encode_ordinary(CHARACTERS))
 
 
 def test_batches_without_bytes():
