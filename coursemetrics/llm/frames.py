@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -19,6 +21,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# How many ``lean_staging`` blocks each session is in; the last to end restores its setting.
+_lean_blocks: Counter[SparkSession] = Counter()
+_LEAN_LOCK = threading.Lock()
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -90,12 +96,18 @@ def lean_staging(spark: SparkSession) -> Iterator[Stage]:
 
     A job of many steps then needs local disk for its largest step rather than for all of them.
     """
-    chosen = spark.conf.get(_FREE_SHUFFLES, None) is not None
-    if not chosen:
-        spark.conf.set(_FREE_SHUFFLES, "true")
+    with _LEAN_LOCK:
+        ours = bool(_lean_blocks[spark]) or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if ours:
+            _lean_blocks[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         with staging(spark) as stage:
             yield stage
     finally:
-        if not chosen:
-            spark.conf.unset(_FREE_SHUFFLES)
+        with _LEAN_LOCK:
+            if ours:
+                _lean_blocks[spark] -= 1
+            if ours and not _lean_blocks[spark]:
+                del _lean_blocks[spark]
+                spark.conf.unset(_FREE_SHUFFLES)

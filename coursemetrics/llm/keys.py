@@ -15,6 +15,9 @@ from coursemetrics.llm.sequences import SPREAD
 # A task counts this many keys at a time, and hands its counts on when it holds this many different ones.
 _BLOCK_KEYS = 1 << 21
 
+# A sieve has this many bits for each wanted key, but no more than 32 MB.
+_SIEVE_BITS_PER_KEY, _MAX_SIEVE_BITS = 16, 1 << 28
+
 
 class KeyIndex:
     """The place of each of some distinct keys; a hash table with linear probing that is asked whole arrays.
@@ -73,6 +76,26 @@ def count_keys(rows: DataFrame, keys_of: Callable[..., Iterable[np.ndarray]]) ->
     return rows.mapInArrow(tally, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``wanted``, and a few others; to thin out wide rows before a join.
+
+    The sieve is a Bloom filter of bounded size. Where so many keys are wanted that they would fill it, all rows pass.
+    """
+    count = wanted.count()
+    if count > _MAX_SIEVE_BITS:
+        return rows
+    words = np.zeros(min(count * _SIEVE_BITS_PER_KEY, _MAX_SIEVE_BITS) // 64 + 1, np.int64)
+    bit = F.pmod(F.xxhash64(key), F.lit(64 * len(words))).alias("bit")
+    ones = F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS ones")
+    filled = wanted.select(bit).groupBy(F.expr("int(bit DIV 64) AS word")).agg(ones).toArrow()
+    words[filled["word"].to_numpy()] = filled["ones"].to_numpy()
+
+    def passes(bits: pa.Array) -> pa.Array:
+        return pa.array(words[bits.to_numpy() // 64] >> bits.to_numpy() % 64 & 1 == 1)
+
+    return rows.where(F.arrow_udf(passes, "boolean")(bit))
+
+
 def distinct_keys(keys: np.ndarray) -> np.ndarray:
     """Sorted and without repeats; several times faster than ``numpy.unique`` on the keys of one text."""
     ordered = np.sort(keys, axis=None)
