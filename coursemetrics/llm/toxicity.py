@@ -4,6 +4,9 @@ A document is toxic if any of its sentences is, so its score is the noisy-or of
 that rule finds the words that explain the labels, however long the harmless text around them, and the
 same model then points to the offending sentences. See Viola, Platt and Zhang (2005), "Multiple
 instance boosting for object detection".
+
+The noisy-or is leaky. Sentences that show next to nothing are left out of it, and one small chance per
+document stands for all that the model cannot see. So a harmless text stays harmless at any length.
 """
 
 from __future__ import annotations
@@ -30,35 +33,41 @@ STEM_BYTES = (4, 6)
 # Chance gives a cue this log-likelihood ratio about once in a million, so a higher one speaks for a cause.
 _CONVINCING = 12
 
+# A sentence that scores less is no evidence.
+MIN_EVIDENCE = 0.1
+
 _SENTENCE_END = re.compile(rb"[.!?]\s|\n")
 _RESULT = "struct<score: double, offending: array<struct<start: long, sentence: string, score: double>>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are the ``bias`` plus the weights of its ``cues``; any other cue has the last weight, 0."""
+    """A sentence's log odds are the ``bias`` plus the weights of its ``cues``; any other cue has the last weight, 0.
+
+    The ``leak`` is the share of toxic documents among those without evidence.
+    """
 
     cues: KeyIndex
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_cues: int = 4096, max_cells: int = 2_000_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_cells: int = 2_000_000
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``(doc_id, label)``, where 1 means toxic.
 
     At most ``max_examples`` labelled documents are used, close copies once. Spark counts their cues and
-    picks the ``max_cues`` that lean most clearly towards toxic ones. Only the occurrences of those are
-    collected for the fit; should they exceed ``max_cells``, fewer documents are. Without toxic
-    examples every score is near 0.
+    finds all that lean towards toxic ones. Only the occurrences of those are collected for the fit;
+    should they exceed ``max_cells``, fewer documents are. Without toxic examples every score is near 0.
     """
     with lean_staging(docs.sparkSession) as stage:
         texts = docs.select("doc_id", text_bytes().alias("data"))
         labelled = texts.join(sample_labels(docs, labels, max_examples, stage), "doc_id")
         families = labelled.groupBy(batched(_least_shingle, "long")("data"), "label").agg(F.min("data").alias("data"))
         examples = stage(families.selectExpr("data", "label", "xxhash64(data, label) AS draw"))
-        cues, evidence = _leaning_cues(examples, max_cues)
+        cues, evidence = _leaning_cues(examples)
 
         occurrences = batched(partial(_bag, KeyIndex(cues)), "struct<size: int, rows: array<int>, cues: array<int>>")
         bags = stage(with_fields(examples, occurrences("data")).drop("data"))
@@ -67,8 +76,10 @@ def train_toxicity_model(
     owners = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["cues"]).to_numpy())
     cells = owners, pc.list_flatten(sample["rows"]).to_numpy(), pc.list_flatten(sample["cues"]).to_numpy()
     support = sigmoid(evidence - _CONVINCING)
-    weights, bias = fit_noisy_or(sample["label"].to_numpy(), sample["size"].to_numpy(), cells, support)
-    return ToxicityModel(KeyIndex(cues[weights > 0]), np.append(weights[weights > 0], 0.0), bias)
+    toxic = sample["label"].to_numpy()
+    weights, bias = fit_noisy_or(toxic, sample["size"].to_numpy(), cells, support)
+    leak = _leak(toxic, cells, weights, bias)
+    return ToxicityModel(KeyIndex(cues[weights > 0]), np.append(weights[weights > 0], 0.0), bias, leak)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:
@@ -77,12 +88,13 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: flo
     These are the ``(start, sentence, score)`` that reach ``min_sentence_score``, with ``start`` in
     characters from 0. A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space.
     Only the text counts, and the case of A-Z does not. A text without words, or a null one, scores 0.
+    Any other without evidence scores the model's leak, however long it is, and one insult in it still counts.
     Each row is judged by itself on all its sentences, and the two columns replace any of their names.
     """
     return with_fields(docs, batched(partial(_judge, model, min_sentence_score), _RESULT)(text_bytes()))
 
 
-def _leaning_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+def _leaning_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The cues in two toxic documents or more, and in twice the share of them, with their log-likelihood ratios."""
     toxic, clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     share = (toxic + 1) / (toxic + clean + 2)
@@ -95,8 +107,16 @@ def _leaning_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nd
         + clean * ln(greatest(clean, 1) / (toxic + clean) / {1 - share}D)"""
     )
     leaning = by_cue.where(f"toxic >= 2 AND toxic * {clean} >= 2 * clean * {toxic}")
-    best = leaning.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
-    return best["cue"].to_numpy(), best["evidence"].to_numpy()
+    found = leaning.select("cue", evidence.alias("evidence")).toArrow().sort_by("cue")
+    return found["cue"].to_numpy(), found["evidence"].to_numpy()
+
+
+def _leak(toxic: np.ndarray, cells: tuple[np.ndarray, ...], weights: np.ndarray, bias: float) -> float:
+    owners, rows, cues = cells
+    sentences, places = np.unique(owners << 32 | rows, return_inverse=True)
+    telling = sigmoid(np.bincount(places, weights[cues], len(sentences)) + bias) >= MIN_EVIDENCE
+    unexplained = np.delete(toxic, sentences[telling] >> 32)
+    return float(unexplained.sum() + 0.1) / (len(unexplained) + 100)
 
 
 def _least_shingle(data: bytes) -> int:
@@ -142,4 +162,5 @@ def _judge(model: ToxicityModel, min_sentence_score: float, data: bytes) -> tupl
         start, end = bounds[worded[place] : worded[place] + 2]
         characters, counted = characters + len(data[counted:start].decode(errors="replace")), start
         offending.append((characters, data[start:end].decode(errors="replace").rstrip(), scores[place]))
-    return abs(np.expm1(-np.logaddexp(0, margins).sum())), offending
+    harmless = (1 - model.leak) * np.prod(1 - scores[scores >= MIN_EVIDENCE])
+    return 1 - harmless if len(worded) else 0.0, offending
