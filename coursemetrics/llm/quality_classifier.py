@@ -4,11 +4,14 @@ One logistic model sees what a text says and another what is known about its pag
 labels the documents of the whole corpus that it is surest about, and the other learns from them. Both
 are calibrated on true labels that they were not fitted on, so a view that knows little says little.
 See Blum and Mitchell (1998), "Combining labeled and unlabeled data with co-training".
+
+Labelled junk seldom includes gibberish, so the content view also learns from scrambled copies of good examples.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -26,6 +29,7 @@ from coursemetrics.llm.frames import batched, lean_staging, text_bytes, with_fie
 from coursemetrics.llm.keys import distinct_keys
 from coursemetrics.llm.regression import fit_calibrated, sigmoid
 from coursemetrics.llm.sequences import run_hashes, word_hashes
+from coursemetrics.llm.wording import Wording, learn_wording, scrambled
 
 VIEWS = ("content", "metadata")
 
@@ -35,12 +39,18 @@ _KIND_OF_BYTE = np.array([[chr(byte) in kind for byte in range(256)] for kind in
 
 _WORD_SLOTS, _METADATA_SLOTS = 32, 96
 
+# One in so many good examples gets a scrambled copy.
+_SCRAMBLED_EVERY = 4
+
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
+
 
 @dataclass(frozen=True)
 class QualityModel:
     """Each view's calibrated weights, bias last; the ``prior`` log odds; and the pseudo-labels that each view got."""
 
     metadata_columns: tuple[str, ...]
+    wording: Wording
     weights: dict[str, np.ndarray]
     prior: float
     pseudo_labels: dict[str, int]
@@ -60,25 +70,28 @@ def train_quality_model(
     The models are fitted on at most ``max_examples`` labelled documents and, per view, about
     ``labels_per_round`` more pseudo-labels in each round, or half as many as there are true ones if that
     is less. Those are sought among all other documents, keep the share of the classes, and need ``min_confidence``.
-    Without labels every score is 0.5; with one class only, every document is put in it.
+    Without labels every text with a word scores 0.5; with one class only, each is put in it.
     """
     columns = tuple(metadata_columns)
-    views = batched(_views, "struct<content: binary, metadata: binary>")(text_bytes(), _metadata(columns))
     with lean_staging(docs.sparkSession) as stage:
-        described = docs.select("doc_id", views.alias("views")).select("doc_id", "views.*")
-        rows = stage(described.join(sample_labels(docs, labels, max_examples, stage), "doc_id", "left"))
+        pages = docs.select("doc_id", text_bytes().alias("data"), _metadata(columns).alias("values"))
+        pages = pages.join(sample_labels(docs, labels, max_examples, stage), "doc_id", "left")
+        wording = learn_wording(pages.select("data", "label"))
+        describe = batched(partial(_described, wording), "struct<content: binary, metadata: binary, scrambled: binary>")
+        described = pages.withColumn("views", describe("data", "values", "label"))
+        rows = stage(described.select("doc_id", "label", "views.*")).where("content IS NOT NULL")
         rows = rows.withColumn("draw", F.xxhash64("doc_id", *VIEWS))
         examples = rows.where("label IS NOT NULL").orderBy("draw").limit(max_examples).toArrow()
         good_share = (sum(examples["label"].to_pylist()) + 1) / (len(examples) + 2)
 
         lessons = dict.fromkeys(VIEWS, examples.slice(0, 0))
-        weights = _fit_views(examples, lessons)
+        weights = _fit_views(wording, examples, lessons)
         for done in range(rounds):
             quota = (done + 1) * min(labels_per_round, len(examples) // 2)
             quotas = {1: round(quota * good_share), 0: round(quota * (1 - good_share))}
             lessons = _exchange(rows.where("label IS NULL"), weights, quotas, min_confidence)
-            weights = _fit_views(examples, lessons)
-    return QualityModel(columns, weights, _log_odds(good_share), {view: len(lessons[view]) for view in VIEWS})
+            weights = _fit_views(wording, examples, lessons)
+    return QualityModel(columns, wording, weights, _log_odds(good_share), {view: len(lessons[view]) for view in VIEWS})
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -86,8 +99,9 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
 
     Scores are probabilities of being good. The views are taken to be independent given the class, so
     their evidence adds up. Each row is judged by itself on its whole text, without a shuffle, so repeated
-    rows agree and no rows give none. A null text is an empty one, and a null is a metadata value like any
-    other. The four columns replace any of their names.
+    rows agree and no rows give none. A text without a letter or digit, such as a null, empty or blank one, has
+    a content score and a score of 0. A null is a metadata value like any other. The four columns
+    replace any of their names.
     """
     result_type = "struct<content_score: double, metadata_score: double, score: double, kept: boolean>"
     judge = batched(partial(_judge, model, threshold), result_type)
@@ -120,12 +134,15 @@ def _exchange(
     return {view: picked.filter(pc.field("pupil") == view) for view in VIEWS}
 
 
-def _fit_views(examples: pa.Table, lessons: dict[str, pa.Table]) -> dict[str, np.ndarray]:
+def _fit_views(wording: Wording, examples: pa.Table, lessons: dict[str, pa.Table]) -> dict[str, np.ndarray]:
     def arrays(rows: pa.Table, view: str, width: int) -> tuple[np.ndarray, np.ndarray]:
         features = np.frombuffer(b"".join(rows[view].to_pylist()), np.float32)
         return features.reshape(-1, width), rows["label"].to_numpy()
 
-    widths = {view: len(np.frombuffer(packed, np.float32)) for view, packed in zip(VIEWS, _views(b"", []))}
+    widths = {view: len(np.frombuffer(packed, np.float32)) for view, packed in zip(VIEWS, _views(wording, b"", []))}
+    copies = examples["scrambled"].drop_null()
+    gibberish = pa.table({"content": copies, "label": np.zeros(len(copies), np.int32)})
+    lessons = lessons | {"content": pa.concat_tables([lessons["content"], gibberish], promote_options="default")}
     return {
         view: fit_calibrated(*arrays(examples, view, width), *arrays(lessons[view], view, width))
         for view, width in widths.items()
@@ -133,7 +150,8 @@ def _fit_views(examples: pa.Table, lessons: dict[str, pa.Table]) -> dict[str, np
 
 
 def _judge(model: QualityModel, threshold: float, data: bytes, values: list[str | None]) -> tuple:
-    content, metadata = (_margin(model.weights[view], packed) for view, packed in zip(VIEWS, _views(data, values)))
+    content, metadata = map(_margin, map(model.weights.get, VIEWS), _views(model.wording, data, values))
+    content = content if _has_words(data) else -math.inf
     scores = sigmoid(np.array([content, metadata, content + metadata - model.prior])).tolist()
     return *scores, scores[-1] >= threshold
 
@@ -150,12 +168,25 @@ def _metadata(columns: Sequence[str]) -> Column:
     return F.array(*(F.col(column).cast("string") for column in columns)).cast("array<string>")
 
 
-def _views(data: bytes, values: list[str | None]) -> tuple[bytes, bytes]:
+def _has_words(data: bytes) -> bool:
+    return bool(_LETTER_OR_DIGIT.search(data.decode(errors="replace")))
+
+
+def _described(wording: Wording, data: bytes, values: list[str | None], label: int | None) -> tuple | None:
+    """Both views, and for some good examples the content of a scrambled copy. A wordless text teaches nothing."""
+    if not _has_words(data):
+        return None
+    copied = label == 1 and xxhash.xxh32_intdigest(data) % _SCRAMBLED_EVERY == 0
+    return *_views(wording, data, values), _views(wording, scrambled(data), values)[0] if copied else None
+
+
+def _views(wording: Wording, data: bytes, values: list[str | None]) -> tuple[bytes, bytes]:
+    content = np.append(_text_shape(data), wording.features(data))
     metadata = _metadata_view(values, len(data), data.count(b"\n") + 1)
-    return _content_view(data).astype(np.float32).tobytes(), metadata.astype(np.float32).tobytes()
+    return content.astype(np.float32).tobytes(), metadata.astype(np.float32).tobytes()
 
 
-def _content_view(data: bytes) -> np.ndarray:
+def _text_shape(data: bytes) -> np.ndarray:
     """The shares of kinds of characters, of repeated words and phrases, and of hashed words.
 
     Shares are taken of a few more bytes and words than there are, so that a short text shows nothing extreme.

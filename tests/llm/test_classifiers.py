@@ -2,15 +2,20 @@
 
 import math
 import random
+import re
+import string
 import zlib
 from statistics import mean
 
+import numpy as np
 import pytest
+import xxhash
 
 from coursemetrics.llm import queries
 from coursemetrics.llm.examples import sample_labels
+from coursemetrics.llm.keys import KeyIndex
 from coursemetrics.llm.quality_classifier import train_quality_model, with_quality
-from coursemetrics.llm.toxicity import train_toxicity_model, with_toxicity
+from coursemetrics.llm.toxicity import MIN_EVIDENCE, ToxicityModel, train_toxicity_model, with_toxicity
 from coursemetrics.storage.workspace import materialise
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -31,20 +36,41 @@ def test_conflicting_null_and_unknown_labels_are_left_out(spark):
     assert sample_labels(docs, given, 1, materialise).count() == 1
 
 
-def test_quality_is_predicted_for_held_out_documents(spark, small_data):
+def test_quality_is_predicted_for_held_out_documents_and_gibberish_is_rejected(spark, small_data):
     docs, known = queries.read_documents(spark, small_data), queries.read_labels(spark, small_data, "quality")
-    scored = with_quality(docs, train_quality_model(docs, known.where("doc_id % 2 = 0")))
-    rows = scored.join(known.where("doc_id % 2 = 1"), "doc_id").select("label", "kept", "score").collect()
+    model = train_quality_model(docs, known.where("doc_id % 2 = 0"))
+    rows = with_quality(docs, model).join(known.where("doc_id % 2 = 1"), "doc_id").collect()
     assert mean(row.kept for row in rows if row.label) > 0.98
     assert mean(row.kept for row in rows if not row.label) < 0.15
     assert mean((row.score - row.label) ** 2 for row in rows) < 0.02
 
+    # Deliberately corrupted texts, made up for the test.
+    draw, wordless = random.Random(0), [None, "", " \n\t", "\x00" * 2000, "\u3000…"]
+    good = [row.text for row in rows if row.label and len(row.text) > 100]
+    gibberish = [re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), text) for text in good]
+    judged = in_order(with_quality(documents(spark, wordless + gibberish), model), len(wordless + gibberish))
+    assert not any(row["kept"] for row in judged) and len(gibberish) > 50
+    assert [row["score"] for row in judged[: len(wordless)]] == [0] * len(wordless)
+
+
+def test_texts_that_differ_only_in_their_words_are_told_apart(spark):
+    draw, words = random.Random(0), sorted(set(re.findall(r"\w+", prose(4000))))
+    draw.shuffle(words)
+    texts = [" ".join(draw.sample(words[n % 2 :: 2], 60)) for n in range(400)]
+    docs = documents(spark, texts)
+    model = train_quality_model(docs, labels(spark, [(n, n % 2) for n in range(200)]), rounds=0)
+    rows = in_order(with_quality(docs, model), len(texts))
+    assert [row["kept"] for row in rows[200:]] == [False, True] * 100
+    for row in rows:
+        odds = math.prod(row[view] / (1 - row[view]) for view in ("content_score", "metadata_score"))
+        assert row["score"] == pytest.approx(odds / (odds + math.exp(model.prior)))
+
 
 def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):
-    # Only "spam" and "press" have labels. "farm" has junk like theirs; tables of numbers come only from "spam".
+    # Only "spam" and "press" have labels. "farm" has junk like theirs; lists of tags come only from "spam".
     rows = [(junk(n), "spam") if n % 2 else (prose(60, n), "press") for n in range(120)]
     rows += [(junk(n), "farm") if n % 2 else (prose(60, n), "library") for n in range(120, 240)]
-    rows += [(" ".join(str(n * step) if step % 2 else "|" for step in range(60)), "spam") for n in range(240, 280)]
+    rows += [(prose(60, n).replace(" ", " @"), "spam") for n in range(240, 280)]
     texts, sources = zip(*rows, *((text, None) for text in [*ODD_TEXTS, prose(170_000)]))
     docs, known = documents(spark, texts, sources=sources), labels(spark, [(n, 1 - n % 2) for n in range(120)])
 
@@ -61,7 +87,7 @@ def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):
 def test_quality_without_both_classes_is_the_prior(spark, given, score):
     docs = documents(spark, ODD_TEXTS)
     rows = in_order(with_quality(docs, train_quality_model(docs, labels(spark, given), rounds=1)), len(ODD_TEXTS))
-    assert all(row["score"] == pytest.approx(score) and row["kept"] for row in rows)
+    assert [(row["score"], row["kept"]) for row in rows] == [(0, False)] * 3 + [(pytest.approx(score), True)] * 4
 
 
 def test_document_labels_lead_to_the_offending_sentences(spark):
@@ -72,7 +98,7 @@ def test_document_labels_lead_to_the_offending_sentences(spark):
         if n % 4 == 0:
             planted[n] = (len(opening), f"{prose(1, n).rstrip('.,')} the {draw.choice(INSULTS).title()}!")
         texts.append(opening + (planted[n][1] + " " if n in planted else "") + prose(30, -n - 1000))
-    texts += [*ODD_TEXTS, prose(170_000) + ".\nsuch grobnaks"]
+    texts += [*ODD_TEXTS, (long_and_clean := prose(500_000)), long_and_clean + ".\nsuch grobnaks"]
     docs = documents(spark, texts)
     model = train_toxicity_model(docs, labels(spark, [(n, int(n in planted)) for n in range(200)]))
 
@@ -82,9 +108,18 @@ def test_document_labels_lead_to_the_offending_sentences(spark):
         assert (rows[n]["score"] >= 0.5) == (n in planted)
     assert [row["score"] for row in rows[300:303]] == [0, 0, 0]
     assert [found["sentence"] for found in rows[-1]["offending"]] == ["such grobnaks"]
-
-    for row in with_toxicity(docs.where("doc_id < 9"), model, min_sentence_score=0).collect():
-        assert row.score == pytest.approx(1 - math.prod(1 - sentence.score for sentence in row.offending))
+    assert len(long_and_clean) > 3e6 and rows[-2]["score"] < 0.05 and rows[-1]["score"] >= 0.5
+
+
+def test_a_score_is_the_leaky_noisy_or_of_the_sentences_with_evidence(spark):
+    draw, weights = random.Random(0), {"bah": 2.0, "ugh": 5.0, "meh": 0.1, "fine": 0.0}
+    cues = np.array([xxhash.xxh3_64_intdigest(word.encode()) >> 1 for word in weights])
+    model = ToxicityModel(KeyIndex(cues), np.array([*weights.values(), 0.0]), bias=-6.0, leak=0.02)
+    texts = [" ".join(draw.choices([*weights, "Ugh", "so.", "so!\n"], k=draw.randint(1, 20))) for _ in range(200)]
+    for text, row in zip(texts, in_order(with_toxicity(documents(spark, texts), model), len(texts))):
+        sentences = (sentence.lower().split() for sentence in re.split("[.!]", text))
+        scores = [1 / (1 + math.exp(6 - sum(weights.get(word, 0) for word in words))) for words in sentences]
+        assert row["score"] == pytest.approx(1 - 0.98 * math.prod(1 - s for s in scores if s >= MIN_EVIDENCE))
 
 
 def test_toxicity_is_predicted_for_the_held_out_fold(spark, large_data):
