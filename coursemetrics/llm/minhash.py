@@ -12,6 +12,7 @@ from fractions import Fraction
 import numpy as np
 
 from coursemetrics.llm.keys import distinct_keys
+from coursemetrics.llm.ragged import ranges
 from coursemetrics.llm.sequences import run_hashes, word_hashes
 
 _SHINGLES_AT_ONCE = 256
@@ -67,21 +68,56 @@ class MinHash:
         """Just enough links to connect each of the ``probes`` with all texts that it is linked to, as pairs of places.
 
         Texts that are in one of the known ``groups``, or have been connected meanwhile, are not compared.
-        So a crowd of near copies costs about one confirmation per text.
+        So a crowd of near copies costs about one confirmation per text. Pages from one template pass the
+        signature check without being linked; once as many pairs have failed as there are texts, an index of
+        what sets each text apart rules out the others.
         """
         minima = np.frombuffer(b"".join(signatures), np.uint32).reshape(len(signatures), -1)
         sets = [np.frombuffer(packed, np.uint64) for packed in shingles]
         groups, untried = groups.copy(), np.ones(len(sets), bool)
+        sizes, failures, deviations = np.array([len(each) for each in sets]), 0, None
         for probe in np.flatnonzero(probes):
             untried[probe] = False
             others = np.flatnonzero(untried & (groups != groups[probe]))
+            if failures >= len(sets):
+                deviations = deviations or _Deviations(sets)
+                others = others[self._is_close(sizes[probe] + sizes[others], deviations.distances(probe)[others])]
             for other in others[(minima[others] == minima[probe]).sum(axis=1) >= self.min_agreement]:
-                if groups[other] != groups[probe] and self._confirms(sets[probe], sets[other]):
+                if groups[other] == groups[probe]:
+                    continue
+                if self.confirms(sets[probe], sets[other]):
                     groups[groups == groups[other]] = groups[probe]
                     yield probe, other
+                else:
+                    failures += 1
 
-    def _confirms(self, first: np.ndarray, second: np.ndarray) -> bool:
+    def confirms(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether two full sets of shingles are linked."""
         both = np.concatenate([first, second])
         both.sort(kind="stable")
-        shared = int(np.count_nonzero(both[1:] == both[:-1]))
-        return shared * self.threshold.denominator >= (len(both) - shared) * self.threshold.numerator
+        return self._is_close(len(both), len(both) - 2 * int(np.count_nonzero(both[1:] == both[:-1])))
+
+    def _is_close(self, sizes: np.ndarray | int, unshared: np.ndarray | int) -> np.ndarray | bool:
+        """From the added ``sizes`` of two sets, and the number of shingles that only one of them has."""
+        return (sizes - unshared) * self.threshold.denominator >= (sizes + unshared) * self.threshold.numerator
+
+
+class _Deviations:
+    """An inverted index of the shingles in which each of some sets differs from the majority of them.
+
+    Two sets differ in just those shingles in which one of them deviates, so a template costs nothing to compare.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        majority = shingles[2 * counts > len(sets)]
+        self._own = [np.setxor1d(each, majority, assume_unique=True) for each in sets]
+        self._sizes = np.array([len(own) for own in self._own])
+        listed = np.concatenate(self._own)
+        order = np.argsort(listed)
+        self._shingles, self._owners = listed[order], np.repeat(np.arange(len(sets)), self._sizes)[order]
+
+    def distances(self, place: int) -> np.ndarray:
+        """For each set, how many shingles only it or only the one at ``place`` has."""
+        postings, _ = ranges(*(np.searchsorted(self._shingles, self._own[place], side) for side in ("left", "right")))
+        return self._sizes + self._sizes[place] - 2 * np.bincount(self._owners[postings], minlength=len(self._sizes))

@@ -14,16 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.llm.frames import WORD, batched, lean_staging, text_bytes, text_digest, whole_text, with_match
-from coursemetrics.llm.keys import count_keys
+from coursemetrics.llm.keys import count_keys, sieved
 from coursemetrics.llm.minhash import MinHash
 from coursemetrics.llm.stars import components
 from coursemetrics.operators.joins import lookup, matching
-from coursemetrics.storage.workspace import Stage, materialise
+from coursemetrics.session import shuffle_partitions
+from coursemetrics.storage.workspace import Stage, materialise, staged_with
 
 # The most texts that are meant to meet in a tile. A long text counts once for each so many of its shingles.
 TILE_TEXTS = 1024
 _SHINGLES_PER_TEXT = 4096
 
+# Tiles shrink to half a task's share of the texts, but not below this.
+_MIN_TILE_TEXTS = 64
+
 
 def with_components(docs: DataFrame, minhash: MinHash | None = None, tile_texts: int = TILE_TEXTS) -> DataFrame:
     """``docs`` with ``n_shingles``, the least ``doc_id`` that links reach as ``component_id``, and ``kept``.
@@ -57,8 +61,9 @@ def _group_texts(docs: DataFrame, minhash: MinHash, tile_texts: int) -> DataFram
     distinct = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
     with lean_staging(docs.sparkSession) as stage:
         texts = stage(distinct.select("digest", "doc_id", "sketch.*", F.monotonically_increasing_id().alias("node")))
-        members = stage(_shared_buckets(texts, tile_texts))
-        evidence = stage(_evidence(docs, matching(texts, members.select("node").distinct(), ["node"]), minhash))
+        members = _in_blocks(_shared_buckets(texts), tile_texts, stage)
+        wanted = stage(matching(texts.select("digest", "node"), members.select("node").distinct(), ["node"]))
+        evidence = stage(_evidence(docs, wanted, minhash))
         groups = components(_links(_pivot_tiles(members), evidence, minhash), stage)
         if not members.where("blocks > 1").isEmpty():
             groups = _join_strays(members.where("blocks > 1"), groups, evidence, minhash, stage)
@@ -73,27 +78,35 @@ def _group_texts(docs: DataFrame, minhash: MinHash, tile_texts: int) -> DataFram
         )
 
 
-def _shared_buckets(texts: DataFrame, tile_texts: int) -> DataFrame:
-    """The members of the buckets that have several, with each bucket's ``pivot`` and its number of ``blocks``.
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """The members of the buckets that have several, with each bucket's ``pivot`` and ``total`` weight.
 
     Close copies meet in most bands; of buckets with the very same members, one is enough.
     """
-    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_TEXT, F.lit(1.0)) / tile_texts
-    members = texts.select("node", load.alias("load"), F.explode("buckets").alias("bucket"))
+    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_TEXT, F.lit(1.0))
+    members = texts.select("node", weight.alias("weight"), F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.expr("bit_xor(xxhash64(node)) AS makeup"),
         F.expr("min_by(node, xxhash64(node, bucket)) AS pivot"),
-        F.expr("ceil(sum(load)) AS blocks"),
+        F.expr("sum(weight) AS total"),
     )
-    distinct = buckets.where("size > 1").groupBy("size", "makeup").agg(F.expr("min(struct(bucket, pivot, blocks)) one"))
-    shared = lookup(members, distinct.select("one.*"), ["bucket"])
-    return shared.withColumn("block", F.expr("pmod(xxhash64(bucket, node), blocks)"))
+    distinct = buckets.where("size > 1").groupBy("size", "makeup").agg(F.expr("min(struct(bucket, pivot, total)) one"))
+    return lookup(members, distinct.select("one.*"), ["bucket"])
+
+
+def _in_blocks(members: DataFrame, tile_texts: int, stage: Stage) -> DataFrame:
+    """``members`` with the ``load`` that each puts on a tile, dealt over their buckets' ``blocks``."""
+    members, weight = staged_with(stage, members, F.sum("weight"))
+    tile = min(tile_texts, max((weight or 0) // (2 * shuffle_partitions(members.sparkSession)), _MIN_TILE_TEXTS))
+    sized = members.withColumns({"load": F.col("weight") / tile, "blocks": F.ceil(F.col("total") / tile)})
+    return sized.withColumn("block", F.expr("pmod(xxhash64(bucket, node), blocks)"))
 
 
 def _evidence(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
     """The signature and the full shingle set of each wanted node. Only texts that share a bucket need them."""
-    texts = docs.select(text_digest().alias("digest"), text_bytes().alias("data")).dropDuplicates(["digest"])
+    texts = docs.select(text_digest().alias("digest"), text_bytes().alias("data"))
+    texts = sieved(texts, wanted, "digest").dropDuplicates(["digest"])
     evidence = batched(minhash.evidence, "struct<signature: binary, shingles: binary>")("data")
     return texts.join(wanted, "digest").select("node", evidence.alias("evidence")).select("node", "evidence.*")
 

@@ -19,10 +19,10 @@ def numbered(start: int, end: int) -> str:
     return " ".join(f"w{n}" for n in range(start, end))
 
 
-def all_pairs_groups(texts: list[str | None]) -> list[tuple[int, int]]:
-    """Each text's number of five-word shingles and the first text of its component."""
+def all_pairs_groups(texts: list[str | None], size: int = 5) -> list[tuple[int, int]]:
+    """Each text's number of shingles of ``size`` words and the first text of its component."""
     sequences = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(words[n : n + 5]) for n in range(max(len(words) - 4, min(len(words), 1)))} for words in sequences]
+    sets = [{tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))} for words in sequences]
     leaders = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])
@@ -32,8 +32,8 @@ def all_pairs_groups(texts: list[str | None]) -> list[tuple[int, int]]:
     return list(zip(map(len, sets), leaders))
 
 
-@pytest.mark.parametrize("tile_texts", [6, 1024])
-def test_groups_equal_all_pairs_also_when_buckets_are_split(spark, tile_texts):
+@pytest.mark.parametrize("tile_texts, size", [(6, 5), (1024, 5), (1024, 4)])
+def test_groups_equal_all_pairs_also_when_buckets_are_split(spark, tile_texts, size):
     draw = random.Random(0)
 
     def edited(text: str, edits: int) -> str:
@@ -54,8 +54,8 @@ def test_groups_equal_all_pairs_also_when_buckets_are_split(spark, tile_texts):
         *(prose(170_000, 7) + ending for ending in ("", " and a little more")),
     ]
     draw.shuffle(texts)
-    rows = in_order(with_components(documents(spark, texts), tile_texts=tile_texts), len(texts))
-    assert [(row["n_shingles"], row["component_id"]) for row in rows] == all_pairs_groups(texts)
+    rows = in_order(with_components(documents(spark, texts), MinHash(size), tile_texts), len(texts))
+    assert [(row["n_shingles"], row["component_id"]) for row in rows] == all_pairs_groups(texts, size)
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in rows)
 
 
@@ -82,6 +82,17 @@ def test_pairs_on_the_threshold_share_a_band_and_pass_both_checks():
         assert list(minhash.spanning_links(*evidence, np.arange(2), np.ones(2, bool))) == [(0, 1)]
 
 
+@pytest.mark.parametrize("count", [125, 500])
+def test_pages_from_one_template_are_not_compared_pair_by_pair(monkeypatch, count):
+    draw, minhash, compared = random.Random(0), MinHash(), []
+    pages = [f"{prose(200)} {prose(draw.choice([20, *range(32, 60)]), seed)}" for seed in range(1, count + 1)]
+    monkeypatch.setattr(minhash, "confirms", lambda *sets: compared.append(sets) or MinHash.confirms(minhash, *sets))
+    evidence = zip(*(minhash.evidence(page.encode()) for page in pages))
+    links = list(minhash.spanning_links(*evidence, np.arange(count), np.ones(count, bool)))
+    assert 0 < len(links) == count - len({leader for _, leader in all_pairs_groups(pages)})
+    assert len(compared) <= 2 * count + len(links)
+
+
 def test_stars_find_the_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((500, spoke) for spoke in range(100, 900)), (1000, 1000)]
