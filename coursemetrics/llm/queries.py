@@ -83,14 +83,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, with a checksum of the rest."""
-    return repeats.with_repeated_spans(read_documents(spark, data_dir)).select(
+    """How much of each document lies in repeated strings of 400 bytes, with a checksum of the rest.
+
+    Many shared passages of fifty words are shorter than that. So ``text`` is the document after the strings of
+    256 bytes that repeat in the rest have gone too, and ``n_cut`` counts the bytes that it lost in both steps.
+    """
+    rest = repeats.with_repeated_spans(read_documents(spark, data_dir)).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
+        repeats.remaining_text().alias("text"),
     )
+    with lean_staging(spark):
+        rest = materialise(rest)
+    cleaned = repeats.with_repeated_spans(rest, repeats.PASSAGE_BYTES).withColumn("text", repeats.remaining_text())
+    return cleaned.selectExpr("* EXCEPT (text, spans)", "n_bytes - octet_length(ifnull(text, '')) AS n_cut", "text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ phrases of about 60 bytes, and the result is exact to the byte all the same:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemetrics.llm.frames import batched, lean_staging, text_bytes, text_digest, with_match
+from coursemetrics.llm.keys import sieved
 from coursemetrics.llm.repeat_ends import repeated_windows
 from coursemetrics.llm.sequences import SPREAD, byte_windows
 from coursemetrics.llm.suffix_array import rank_suffixes
@@ -31,6 +33,9 @@ from coursemetrics.storage.workspace import Stage, materialise
 
 MIN_BYTES = 400
 
+# Fifty words of prose seldom take fewer bytes, and a stock sentence seldom takes as many.
+PASSAGE_BYTES = 256
+
 # Longer texts are worked on in overlapping chunks, which bounds every row and group.
 CHUNK_BYTES = 1 << 16
 
@@ -120,12 +125,17 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, chunk_bytes
 
 def remaining_bytes() -> Column:
     """The bytes of ``text`` outside its ``spans``. A span may begin or end inside a character."""
-    return batched(_remaining_bytes, "binary")(text_bytes(), "spans")
+    return _between_spans(lambda data, edge, inwards: edge).cast("binary")
 
 
 def remaining_text() -> Column:
     """``text`` without any character that one of its ``spans`` touches; null for a null text."""
-    return batched(_remaining_text, "string")(F.col("text").cast("binary"), "spans")
+
+    def at_a_character(data: Column, edge: Column, inwards: int) -> Column:
+        places = [edge + inwards * steps for steps in range(4)]
+        return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in places), edge)
+
+    return F.when(F.size("spans") > 0, _between_spans(at_a_character)).otherwise(F.col("text"))
 
 
 def _chunks(docs: DataFrame, window: int, chunk_bytes: int) -> DataFrame:
@@ -164,7 +174,7 @@ def _with_bytes(
     """Each suffix as a block of windows: a hash of their ``middle`` ``[start, end)``, and the bytes around it."""
     listed = F.expr("collect_list(struct(part, rank, start, head)) AS suffixes")
     wanted = stage(suffixes.where("head IS NOT NULL").groupBy("string").agg(listed).join(names, "string"))
-    texts = chunks.select("chunk", "data").dropDuplicates(["chunk"]).join(wanted, "chunk")
+    texts = sieved(chunks.select("chunk", "data"), wanted, "chunk").dropDuplicates(["chunk"]).join(wanted, "chunk")
     flank, middle = phrasing.reach - 1, phrasing.middle
     return (
         texts.selectExpr("string", "data", "inline(suffixes)")
@@ -219,14 +229,16 @@ def _merge(spans: DataFrame, key: str) -> DataFrame:
     return runs.groupBy(key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
-def _gaps(data: bytes, spans: list[dict]) -> list[bytes]:
-    edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(data)]
-    return [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
-
+def _between_spans(moved: Callable[[Column, Column, int], Column]) -> Column:
+    """The stretches of ``text`` between its ``spans``, joined after each of their edges has been ``moved``."""
 
-def _remaining_bytes(data: bytes, spans: list[dict]) -> bytes:
-    return b"".join(_gaps(data, spans))
+    def joined(data: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            start, end = moved(data, start, 1), moved(data, end, -1)
+            return F.substring(data, start + 1, end - start).cast("string")
 
+        edges = F.array_prepend(F.col("spans.end"), 0), F.array_append(F.col("spans.start"), F.length(data))
+        return F.concat_ws("", F.zip_with(*edges, stretch))
 
-def _remaining_text(data: bytes | None, spans: list[dict]) -> str | None:
-    return None if data is None else "".join(gap.decode(errors="ignore") for gap in _gaps(data, spans))
+    # Passing the bytes as an argument keeps them from being copied for every span.
+    return F.transform(F.array(text_bytes()), joined)[0]

@@ -78,19 +78,31 @@ def test_a_passage_that_thousands_of_texts_share_is_traced_to_each_one_s_own_end
     assert [[tuple(span.values()) for span in row["spans"]] for row in rows] == spans_by_counting(texts, 40)
 
 
-def test_the_query_equals_counting_every_window(spark, small_data):
-    docs = pq.read_table(f"{small_data}/documents.parquet")
+def stretches_between(text: str, spans: list[tuple[int, int]]) -> list[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), None]
+    return [text.encode()[start:end] for start, end in zip(edges[::2], edges[1::2])]
+
+
+def test_the_query_equals_counting_every_window_at_both_lengths(spark, small_data):
+    def cut(texts: list[str], spans: list[list]) -> list[str]:
+        left = map(stretches_between, texts, spans)
+        return ["".join(stretch.decode(errors="ignore") for stretch in stretches) for stretches in left]
+
+    ids, texts = pq.read_table(f"{small_data}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()
+    long_spans = spans_by_counting(texts, 400)
+    rest = cut(texts, long_spans)
+    cleaned = cut(rest, spans_by_counting(rest, 256))
     expected = []
-    for doc, spans in zip(docs.to_pylist(), spans_by_counting(docs["text"].to_pylist(), 400)):
-        kept = bytearray(data := doc["text"].encode())
-        for start, end in reversed(spans):
-            del kept[start:end]
-        expected.append((doc["doc_id"], len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    for doc_id, text, spans, clean in zip(ids, texts, long_spans, cleaned):
+        size, kept = len(text.encode()), b"".join(stretches_between(text, spans))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, size - len(clean.encode()), clean))
+    assert cleaned != rest
     assert_rows(queries.repeated_bytes(spark, small_data), expected)
 
 
 def test_a_character_that_a_span_cuts_goes_from_the_text_but_not_from_the_bytes(spark):
     schema = "text string, spans array<struct<start: int, end: int>>"
-    rows = spark.createDataFrame([("aébèc", [(2, 5)]), (None, [])], schema)
+    rows = spark.createDataFrame([("aébèc", [(2, 5)]), ("🧪🧪x", [(0, 1), (3, 5)]), (None, [])], schema)
     found = rows.select(repeats.remaining_bytes(), repeats.remaining_text())
-    assert_rows(found, [(b"a\xc3\xa8c", "ac"), (b"", None)])
+    assert_rows(found, [(b"a\xc3\xa8c", "ac"), (b"\x9f\xa7\x9f\xa7\xaax", "x"), (b"", None)])
