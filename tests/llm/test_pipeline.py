@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from coursemetrics.llm import queries
 from coursemetrics.session import concurrently
-from tests.llm.corpus import BYSTANDERS, ODD_TEXTS, document_table, junk, prose
+from tests.llm.corpus import BYSTANDERS, ODD_TEXTS, document_table, documents, junk, prose
 
 CLEAN, JUNK = range(60), range(60, 92)
 PASSAGE = prose(90, 500)
@@ -76,6 +76,23 @@ def test_the_mix_has_the_weights_and_all_of_it_is_encoded(results):
     assert all(row["round_trip"] and row["n_tokens"] == len(row["ids"]) > 0 for row in results[5].to_pylist())
 
 
+def test_each_stage_has_its_stated_result_for_odd_repeated_and_very_long_texts(spark, tmp_path):
+    data, story, long = write_corpus(tmp_path, [], []), prose(90, 1), prose(170_000, 2)
+    texts = [*ODD_TEXTS, story, story, f"{PASSAGE}1 {long} 2{PASSAGE}"]
+    docs = documents(spark, texts, ids=[None] * len(texts), sources=[None] * len(texts))
+    stages = dict(corpus_pipeline.STAGES)
+    found = concurrently(spark, lambda name: stages[name](spark, docs, data).toArrow(), stages)
+    expected = {
+        "quality_classifier": texts[3:],
+        "minhash_near_dedup": set(texts),
+        "suffix_array_dedup": [*ODD_TEXTS, f"1 {long} 2"],
+        "source_mixing": texts[3:],
+    }
+    assert [name for name in expected if Counter(found[name]["text"].to_pylist()) != Counter(expected[name])] == []
+    encoded = found["bpe_encoding"].drop("ids").to_pydict()
+    assert encoded["round_trip"] == [True] * len(texts) and encoded["n_tokens"].count(0) == 2
+
+
 def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     data = write_corpus(tmp_path, [], [])
     jobs = [
@@ -89,5 +106,6 @@ def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
         queries.token_digests,
         queries.near_duplicate_groups,
         queries.source_mix,
+        queries.corpus_token_digests,
     ]
     assert not any(concurrently(spark, lambda job: job(spark, data).collect(), jobs).values())
