@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns that they were given, whatever those are called; no rows give no rows.
+Every stage reads a text of any length to its end, and a null id is no reason to drop a row.
 ``sf_dir`` holds ``documents.parquet`` and ``labels.parquet``, and ``TOKENIZER_DIR`` names the
 folder of the vocabulary.
 """
@@ -18,27 +19,30 @@ from coursemetrics.llm.quality_classifier import train_quality_model, with_quali
 from coursemetrics.llm.queries import SOURCE_WEIGHTS, read_documents, read_labels, read_vocabulary
 from coursemetrics.storage.workspace import materialise, staging
 
-# Fifty words of prose seldom take fewer bytes, and a stock sentence seldom takes as many.
-MIN_PASSAGE_BYTES = 256
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects. A null text is judged as an empty one; without labels all stay."""
+    """Drop what the co-trained classifier rejects, which includes null, empty and blank texts.
+
+    A score of exactly 0.5 stays, as all others do without labels. Repeated rows stay or go together.
+    """
     model = train_quality_model(docs, read_labels(spark, sf_dir, "quality"))
     return _unpacked(with_quality(_packed(docs), model).where("kept"), F.col("text"), changed=F.lit(False))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep one row with the least id. Wordless ones stay."""
+    """Of documents linked by 80% of their five-word shingles, keep one row with the least id.
+
+    A similarity of exactly 0.8 links, and of repeated rows one stays. Null, empty and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of each repeated passage, and drop documents that lose all their text.
 
-    Null and empty texts stay as they are.
+    No occurrence is preferred, so repeated rows empty one another. Null, empty and short texts stay as they are.
     """
-    marked = repeats.with_repeated_spans(_packed(docs), MIN_PASSAGE_BYTES)
+    marked = repeats.with_repeated_spans(_packed(docs), repeats.PASSAGE_BYTES)
     emptied = F.exists("spans", lambda span: span["end"] - span["start"] == F.length(text_bytes()))
     return _unpacked(marked.where(~emptied), repeats.remaining_text(), changed=F.size("spans") > 0)
 
@@ -47,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many words again, but with the sources weighing 5, 2, 1, 5, ... and no document read more than three times.
 
     A repeat is another row with the same id. Null is a source of its own, and wordless documents go.
+    Each of some repeated rows counts, and the document in which a source's budget ends is cut to the word.
     """
     sized = mixing.with_sizes(_packed(docs))
     plan = mixing.plan_mix(sized, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
@@ -55,7 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, none for a null or empty text, and whether they decode to that text again."""
+    """Each row's token ``ids``, none for a null or empty text, and whether they decode to that text again.
+
+    Every row stays, and repeated rows get the same ids. Of equal pairs, the leftmost merges first.
+    """
     vocabulary = read_vocabulary()
     round_trip = bpe.decoded(F.col("ids"), vocabulary) == whole_text()
     encoded = bpe.with_token_ids(docs, vocabulary)
