@@ -3,7 +3,8 @@
 1. Spark counts the pieces of all texts. Tasks add up their own counts first, so no piece is a hot key.
 2. Each shard of the distinct pieces replays the vocabulary's merges. That gives the corpus's *lexicon*.
 3. The commonest entries, a bounded number, are broadcast. All others reach their texts through a join.
-4. Each text is put together from the ids of its pieces.
+4. A text goes into that join as an *outline* of a quarter its size: the number of each common piece, or 0.
+   There it is put together from the ids of its pieces.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.llm.bpe import spelled
-from coursemetrics.llm.frames import lean_staging, text_digest, use_small_batches, with_match
+from coursemetrics.llm.frames import lean_staging, text_digest, unused_name, use_small_batches, with_match
 from coursemetrics.llm.merge_replay import Ranks, replay_merges
 from coursemetrics.llm.pieces import split_pieces, valid_bytes
-from coursemetrics.llm.ragged import binaries, joined_lists, lengths_of, lists, offsets_of, owners_of
+from coursemetrics.llm.ragged import binaries, from_varints, joined_lists, lengths_of, lists, offsets_of, to_varints
 from coursemetrics.operators.joins import lookup
-from coursemetrics.storage.workspace import materialise
+from coursemetrics.storage.workspace import Stage, materialise
 
 # At most this many pieces are broadcast, of at most so many bytes each. No result depends on either number.
 COMMON_PIECES = 1 << 19
@@ -40,27 +41,37 @@ def with_corpus_ids(docs: DataFrame, ranks: Ranks, common_pieces: int = COMMON_P
 
     A null or empty text has none, a long one is encoded to its end, and the name of a special token is
     ordinary text. Of equal pairs, the leftmost merges first. Every row stays, repeated rows agree, no rows
-    give none, ids of documents play no part, and the two columns replace any of their names.
+    give none, ids of documents play no part, and the two columns replace any of their names. The
+    texts themselves are shuffled only if they are selected from the result.
     """
     spark = docs.sparkSession
     with lean_staging(spark) as stage:
         entries = stage(lexicon(docs, ranks))
         is_common = _among_commonest(entries, common_pieces)
-        common = spark.sparkContext.broadcast(entries.where(is_common).select("piece", "ids").toArrow())
-        glosses = materialise(_rare_ids(docs, entries.where(~is_common), common))
+        by_count = entries.where(is_common).toArrow().sort_by([("count", "descending")])
+        common = spark.sparkContext.broadcast(by_count.select(["piece", "ids"]))
+        glosses = materialise(_rare_ids(docs, entries.where(~is_common), common, stage))
 
-    @F.arrow_udf("array<int>")
-    def put_together(texts: pa.Array, rare_ids: pa.Array) -> pa.Array:
+    @F.arrow_udf("binary")
+    def outlined(texts: pa.Array) -> pa.Array:
         pieces = split_pieces(texts)
-        places = pc.index_in(pieces.values, common.value["piece"]).fill_null(-1).to_numpy()
-        places = np.where(places < 0, len(common.value) + np.cumsum(places < 0) - 1, places)
+        numbers = pc.index_in(pieces.values, common.value["piece"]).fill_null(-1).to_numpy() + 1
+        return to_varints(lists(numbers, lengths_of(pieces)))
+
+    @F.arrow_udf("array<int>")
+    def put_together(outlines: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        numbers = from_varints(outlines)
+        places = numbers.values.to_numpy() - 1
+        places[places < 0] = len(common.value) + np.arange(np.count_nonzero(places < 0))
         parts = [part.cast(pa.list_(pa.int32())) for part in (*common.value["ids"].chunks, rare_ids.flatten())]
-        return joined_lists(pa.concat_arrays(parts).take(places), lengths_of(pieces))
+        return joined_lists(pa.concat_arrays(parts).take(places), lengths_of(numbers))
 
+    outline = unused_name(docs, "outline")
+    rows = docs.withColumn(outline, outlined(valid_bytes()))
     encoded = with_match(
-        docs, text_digest(), glosses, "digest", lambda gloss: {"ids": put_together(valid_bytes(), gloss["rare_ids"])}
+        rows, text_digest(), glosses, "digest", lambda gloss: {"ids": put_together(outline, gloss["rare_ids"])}
     )
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return encoded.drop(outline).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def lexicon(docs: DataFrame, ranks: Ranks) -> DataFrame:
@@ -127,16 +138,19 @@ def _among_commonest(entries: DataFrame, limit: int) -> Column:
     return short & (level >= int(fitting[-1])) if len(fitting) else F.lit(False)
 
 
-def _rare_ids(docs: DataFrame, rare_entries: DataFrame, common: Broadcast) -> DataFrame:
+def _rare_ids(docs: DataFrame, rare_entries: DataFrame, common: Broadcast, stage: Stage) -> DataFrame:
     """For the ``digest`` of each distinct text, the ids of those of its pieces that are not ``common``, in order."""
 
     @F.arrow_udf("array<binary>")
     def rare_pieces(texts: pa.Array) -> pa.Array:
         pieces = split_pieces(texts)
         rare = ~pc.is_in(pieces.values, common.value["piece"]).to_numpy(zero_copy_only=False)
-        return lists(pieces.values.filter(rare), np.bincount(owners_of(pieces)[rare], minlength=len(texts)))
+        return lists(pieces.values.filter(rare), np.diff(np.searchsorted(np.flatnonzero(rare), pieces.offsets)))
 
     texts = docs.select(text_digest().alias("digest"), rare_pieces(valid_bytes()).alias("pieces"))
-    wanted = texts.dropDuplicates(["digest"]).selectExpr("digest", "posexplode(pieces) AS (place, piece)")
+    numbered = stage(texts.dropDuplicates(["digest"]).withColumn("number", F.monotonically_increasing_id()))
+    # A digest is larger than a piece, so just the first piece of a text carries it.
+    wanted = numbered.selectExpr("number", "digest", "posexplode(pieces) AS (place, piece)")
+    found = lookup(wanted.withColumn("digest", F.expr("if(place = 0, digest, NULL)")), rare_entries, ["piece"])
     in_order = F.expr("sort_array(collect_list(struct(place, ids))).ids AS rare_ids")
-    return lookup(wanted, rare_entries, ["piece"]).groupBy("digest").agg(in_order)
+    return found.groupBy("number").agg(F.max("digest").alias("digest"), in_order).drop("number")

@@ -24,7 +24,7 @@ _NONE = -1
 
 @dataclass(frozen=True)
 class Ranks:
-    """The bytes of each token, whose rank is its id; each byte's id; and all ``pairs`` that spell a ``merged`` token."""
+    """The bytes of each token, whose rank is its id; each byte's id; all ``pairs`` that spell a ``merged`` token."""
 
     spellings: pa.Array
     byte_ids: np.ndarray

@@ -54,3 +54,26 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def to_varints(listed: pa.ListArray) -> pa.Array:
+    """Each list of numbers from 0 up to 2**31 as bytes: seven bits in each, and a high bit where more follow."""
+    numbers = listed.flatten().to_numpy().astype(np.int32)
+    starts = offsets_of(1 + sum((numbers >= 1 << bits).view(np.int8) for bits in range(7, 31, 7)))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        data[places] = numbers & 0x7F
+        more = np.flatnonzero(numbers > 0x7F)
+        data[places[more]] |= 0x80
+        numbers, places = numbers[more] >> 7, places[more] + 1
+    return binaries(data, starts[offsets_of(lengths_of(listed))])
+
+
+def from_varints(packed: pa.Array) -> pa.ListArray:
+    data, bounds = flat_bytes(packed)
+    ends = np.flatnonzero(data <= 0x7F)
+    numbers, sizes = data[ends].astype(np.int32), np.diff(ends, prepend=-1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 0x7F
+    return lists(numbers, np.diff(np.searchsorted(ends, bounds)))

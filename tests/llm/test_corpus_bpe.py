@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coursemetrics.llm import corpus_bpe, queries
 from coursemetrics.llm.merge_replay import Ranks, replay_merges
 from coursemetrics.llm.pieces import split_pieces
+from coursemetrics.llm.ragged import from_varints, to_varints
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from tests.llm.test_pieces import PATTERN, awkward_texts
@@ -88,6 +89,12 @@ def test_replay_equals_the_library_on_a_vocabulary_for_many_languages():
     assert found.to_pylist() == list(map(library_for(ids, "(?s).+").encode_ordinary, words))
 
 
+def test_outlines_hold_numbers_of_every_size():
+    listed = [[], [0], [127, 128, 300], [], [2**bits - less for bits in range(31) for less in (0, 1)], [2**31 - 1]]
+    packed = to_varints(pa.array(listed))
+    assert packed[2].as_py() == b"\x7f\x80\x01\xac\x02" and from_varints(packed[1:]).to_pylist() == listed[1:]
+
+
 def test_ranks_that_cannot_be_replayed_are_refused():
     with pytest.raises(ValueError, match="every byte"):
         Ranks.of({b"a": 0})
