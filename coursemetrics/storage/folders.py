@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import string
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,17 @@ def count_files(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all below a folder; 0 if there is neither."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def count_input_files(scan: DataFrame) -> int:
+    """``len(scan.inputFiles())`` without fetching each name."""
+    return len(scan._jdf.inputFiles())
+
+
 def create(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -76,7 +89,7 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and path behind a URI, for Python workers, which cannot reach Hadoop's."""
-    return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return arrow_fs.FileSystem.from_uri(quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1))
 
 
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -16,16 +16,21 @@ class Store:
     """The ``tables`` of rows under ``folder``, a record of the files ``taken_in``, and the ``erased`` codes.
 
     Each table starts from the plain Parquet table ``<seed>/<table>.parquet``, if there is one, which
-    is only ever read. ``seed`` defaults to ``folder``.
+    is only ever read. ``seed`` defaults to ``folder``. The tables are partitioned by course, so the files of
+    running courses never cause those of past ones to be rewritten, beyond the few that share a partition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, seed: str | None = None, partition_bytes: int | None = None):
         self.spark = spark
         self._seeds = {kind: f"{seed or folder}/{kind.table}.parquet" for kind in KINDS}
+        by_course = partial(KeyedTable, spark, partitioned_by=["course_id"], partition_bytes=partition_bytes)
         self.tables = {
-            kind: KeyedTable(spark, f"{folder}/{kind.table}", ACTIVITY, partial(self._seed, kind)) for kind in KINDS
+            kind: by_course(
+                f"{folder}/{kind.table}", ACTIVITY, partial(self._seed, kind), partial(folders.count_bytes, spark, path)
+            )
+            for kind, path in self._seeds.items()
         }
-        self.taken_in = {kind: KeyedTable(spark, f"{folder}/taken_in/{kind.plural}", ACTIVITY) for kind in KINDS}
+        self.taken_in = {kind: by_course(f"{folder}/taken_in/{kind.plural}", ACTIVITY) for kind in KINDS}
         self.erased = KeyedTable(spark, f"{folder}/erased", ["anon_user"])
 
     def kinds(self) -> list[Kind]:

@@ -7,23 +7,26 @@ A table has one writer at a time, and no change lists the table's history.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import count
+from itertools import chain, count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.config import SettingError
-from coursemetrics.operators.joins import matching, replace_groups, union_all
-from coursemetrics.session import shuffle_partitions
+from coursemetrics.operators.joins import matching, replace_groups
 from coursemetrics.storage import folders
+from coursemetrics.storage.buckets import Buckets
+
+PARTITION_BYTES = 128 << 20
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
 _PARTITION = "partition"
+_NO_ROWS = f"empty_{_SNAPSHOT}"
 
 
 class AppendTable:
@@ -46,14 +49,23 @@ class AppendTable:
             if self._is_committed(name):
                 return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
 
-    def read(self) -> DataFrame:
-        names = filter(self._is_committed, folders.children(self.spark, self.path))
-        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in names))
+    def read(self, prefix: str = "") -> DataFrame:
+        """The rows of the batches whose names start with ``prefix``."""
+        names = (name for name in folders.children(self.spark, self.path) if name.startswith(f"batch-{prefix}"))
+        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in filter(self._is_committed, names)))
 
     def _is_committed(self, name: str) -> bool:
         return folders.exists(self.spark, f"{self.path}/{name}/{_MARKER}")
 
 
+class _Bytes(NamedTuple):
+    """The size of a partition's snapshot, of its changes since, and of what the split that made it put into it."""
+
+    snapshot: int = 0
+    changes: int = 0
+    at_split: int = 0
+
+
 @dataclass(frozen=True)
 class _Commit:
     """The state of a keyed table: for each partition's subfolder, the ``live`` folders from the oldest on."""
@@ -62,7 +74,22 @@ class _Commit:
     name: str | None = None
     schema: str = ""
     partitions: int = 0
+    split: Sequence[int] = ()
     live: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, Sequence[int]] = field(default_factory=dict)
+
+    @property
+    def buckets(self) -> Buckets:
+        return Buckets(self.partitions, self.split)
+
+    def parts(self) -> list[str]:
+        return [f"{_PARTITION}={number}" for number in self.buckets.numbers()] or [""]
+
+    def folders(self, part: str, label: str) -> list[str]:
+        return [f"{name}/{part}" for name in self.live.get(part, []) if name.endswith(label)]
+
+    def size(self, part: str) -> _Bytes:
+        return _Bytes(*self.sizes.get(part, ()))
 
 
 class KeyedTable:
@@ -72,8 +99,9 @@ class KeyedTable:
     every ``max_changes`` of them are folded into a new one. Until there is a snapshot, the rows that
     ``seed`` gives stand in for it, so an existing table need not be copied before it can be changed.
 
-    Instead of having a seed, a table may be ``partitioned_by`` a hash of some of its keys, into as many
-    partitions as its first session has shuffle partitions. Each is then read and folded on its own.
+    A table may be ``partitioned_by`` a hash of some of its keys. Each partition is then read, folded and
+    taken over from the seed on its own, and is split when it has grown to twice ``partition_bytes``. So what
+    a change costs does not depend on the size of the table. It starts with as many as ``seed_bytes`` need.
     """
 
     def __init__(
@@ -82,16 +110,20 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         seed: Callable[[], DataFrame | None] = lambda: None,
+        seed_bytes: Callable[[], int] = lambda: 0,
         max_changes: int = 16,
         partitioned_by: Sequence[str] = (),
+        partition_bytes: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.seed = seed
+        self.seed_bytes = seed_bytes
         self.max_changes = max_changes
         self.partitioned_by = list(partitioned_by)
-        self._known = _Commit(partitions=shuffle_partitions(spark) if partitioned_by else 0)
+        self.partition_bytes = partition_bytes or PARTITION_BYTES
+        self._known = _Commit()
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -102,7 +134,10 @@ class KeyedTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        return self._snapshot(rows, self._latest().live)
+        state = self._writable()
+        written = self._snapshot(state, rows, state.parts())
+        self._split_grown()
+        return written
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace the keys in ``rows`` and return these rows as written.
@@ -115,74 +150,120 @@ class KeyedTable:
         if cleared is not None:
             tombstones = cleared.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(tombstones, allowMissingColumns=True)
-        written = self._commit(change, _CHANGE, ends=())
-        changes = {part: sum(name.endswith(_CHANGE) for name in names) for part, names in self._known.live.items()}
-        if due := [part for part in changes if changes[part] >= self.max_changes]:
-            self._snapshot(self._read(due), due)
+        written = self._commit(self._writable(), change, _CHANGE, ends=())
+        if due := list(filter(self._is_due, self._known.live)):
+            self._snapshot(self._known, self._read(due), due)
+            self._split_grown()
         return written.where("NOT _removed").drop("_removed")
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
         """All rows, or just those of the partitions that the keys of the rows ``around`` fall into."""
-        parts = set(self._latest().live)
-        if around is not None and self.partitioned_by:
-            parts &= {f"{_PARTITION}={number}" for number in around.agg(F.collect_set(self._partition())).first()[0]}
+        parts = self._latest().parts()
+        if around is not None and len(parts) > 1:
+            numbers = around.agg(F.collect_set(self._known.buckets.of(self.partitioned_by))).first()[0]
+            parts = [f"{_PARTITION}={number}" for number in numbers]
         return self._read(parts)
 
     def has_snapshot(self) -> bool:
         """Whether the table can be read without its seed."""
-        return any(names[0].endswith(_SNAPSHOT) for names in self._latest().live.values())
+        return all(self._known.folders(part, _SNAPSHOT) for part in self._latest().parts())
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more, for the table's owner to expire."""
         latest = self._latest()
         needed = {name for names in latest.live.values() for name in names}
         written = [name for name in folders.children(self.spark, self.path) if name[0].isdigit()]
-        return [f"{self.path}/{name}" for name in written if name < (latest.name or "") and name not in needed]
+        whole = [name for name in written if name < (latest.name or "") and name not in needed]
+        partly = [(name, part) for name in needed.intersection(written) for part in self._parts_in(name, latest)]
+        outdated = [f"{name}/{part}" for name, part in sorted(partly) if name not in latest.live.get(part, [])]
+        return [f"{self.path}/{folder}" for folder in whole + outdated]
 
     def _read(self, parts: Collection[str]) -> DataFrame:
-        paths = defaultdict(list)
-        for part in parts:
-            for name in self._known.live[part]:
-                paths[_SNAPSHOT if name.endswith(_SNAPSHOT) else name].append(f"{name}/{part}")
-        rows = self._load(paths.pop(_SNAPSHOT)) if _SNAPSHOT in paths else self.seed()
-        if rows is None and not self._known.number:
-            raise SettingError(f"there is no table at {self.path}")
-        rows = (self._load([]) if rows is None else rows).drop("_removed")
-        if not paths:
+        state = self._known
+        seeded = [part for part in parts if not state.folders(part, _SNAPSHOT)]
+        seed = self.seed() if seeded else None
+        if not state.number:
+            if seed is None:
+                raise SettingError(f"there is no table at {self.path}")
+            return seed
+        rows = self._load(folder for part in parts for folder in state.folders(part, _SNAPSHOT)).drop("_removed")
+        if seed is not None:
+            if len(seeded) < len(state.parts()):
+                seed = seed.where(state.buckets.of(self.partitioned_by).isin(*map(_number, seeded)))
+            rows = seed.unionByName(rows) if len(seeded) < len(parts) else seed
+        changed = [state.folders(part, _CHANGE) for part in parts]
+        if not any(changed):
             return rows
-        later = [self._load(paths[name]) for name in sorted(paths)]
-        changes = union_all(change.withColumn("_commit", F.lit(number)) for number, change in enumerate(later))
+        # A file lies in its commit's folder, or in a partition's folder there.
+        commit = F.substring(F.substring_index("_metadata.file_path", "/", -3 if state.partitions else -2), 1, 8)
+        changes = self._load(chain.from_iterable(changed)).withColumn("_commit", commit.cast("int"))
         newest = changes.groupBy(*self.keys).agg(F.max("_commit").alias("_commit"))
-        if len(paths) > 1:
+        if max(map(len, changed)) > 1:
             changes = matching(changes, newest, [*self.keys, "_commit"])
         return replace_groups(rows, changes.where("NOT _removed").drop("_commit", "_removed"), newest, self.keys)
 
-    def _load(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._known.schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _partition(self) -> Column:
-        return F.pmod(F.xxhash64(*self.partitioned_by), F.lit(self._known.partitions))
-
-    def _snapshot(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
-        return self._commit(rows.withColumn("_removed", F.lit(False)), _SNAPSHOT, ends=parts).drop("_removed")
-
-    def _commit(self, rows: DataFrame, label: str, ends: Collection[str]) -> DataFrame:
+    def _load(self, names: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{name}" for name in names if not name.startswith(_NO_ROWS))
+        return self.spark.read.schema(self._known.schema).parquet(*paths)
+
+    def _is_due(self, part: str) -> bool:
+        """Whether a partition's changes are many, or outweigh the rest of it."""
+        size, changes = self._known.size(part), self._known.folders(part, _CHANGE)
+        return len(changes) >= self.max_changes or size.changes > max(size.snapshot, self.partition_bytes)
+
+    def _split_grown(self) -> None:
+        """One huge key cannot be split, so a partition must also have doubled since the split that made it."""
+        state = self._known
+        buckets, grown = state.buckets, []
+        for part in filter(None, state.live):
+            size = state.size(part)
+            if (shares := size.snapshot // max(size.at_split, self.partition_bytes)) > 1:
+                buckets = buckets.divided(_number(part), shares)
+                grown.append(part)
+        if grown:
+            divided = replace(state, split=buckets.split)
+            self._snapshot(divided, self._read(grown), set(divided.parts()) - set(state.parts()), by_split=True)
+
+    def _snapshot(self, state: _Commit, rows: DataFrame, parts: Collection[str], by_split: bool = False) -> DataFrame:
+        written = self._commit(state, rows.withColumn("_removed", F.lit(False)), _SNAPSHOT, parts, by_split)
+        return written.drop("_removed")
+
+    def _commit(
+        self, state: _Commit, rows: DataFrame, label: str, ends: Collection[str], by_split: bool = False
+    ) -> DataFrame:
         """Add a folder. For the partitions in ``ends`` it takes the place of all earlier ones."""
-        before = self._latest()
-        name = f"{before.number + 1:08d}-{folders.unique_name()}_{label}"
-        folder, parts = f"{self.path}/{name}", [""]
-        if self.partitioned_by:
-            placed = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
-            placed.write.partitionBy(_PARTITION).parquet(folder)
-            parts = [part for part in folders.children(self.spark, folder) if part.startswith(_PARTITION)]
+        name = f"{state.number + 1:08d}-{folders.unique_name()}_{label}"
+        if len(state.parts()) > 1:
+            placed = rows.withColumn(_PARTITION, state.buckets.of(self.partitioned_by)).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{name}")
         else:
-            rows.write.parquet(folder)
-        live = {part: names for part, names in before.live.items() if part not in ends}
-        live |= {part: [*live.get(part, []), name] for part in parts}
-        commit = replace(before, number=before.number + 1, name=name, schema=rows.schema.toDDL(), live=live)
+            rows.write.parquet(f"{self.path}/{name}/{state.parts()[0]}")
+        written = self._parts_in(name, state)
+        kept = set(state.parts()).intersection(state.live).difference(ends)
+        live = {part: state.live[part] for part in kept} | {part: [_NO_ROWS] for part in set(ends).difference(written)}
+        sizes = {part: state.size(part) for part in kept}
+        for part in written:
+            before, added = state.size(part), folders.count_bytes(self.spark, f"{self.path}/{name}/{part}")
+            live[part] = [*live.get(part, []), name]
+            if label == _CHANGE:
+                sizes[part] = before._replace(changes=before.changes + added)
+            else:
+                sizes[part] = _Bytes(snapshot=added, at_split=added if by_split else before.at_split)
+        commit = replace(state, number=state.number + 1, name=name, schema=rows.schema.toDDL(), live=live, sizes=sizes)
         folders.write_note(self.spark, self._entry(commit.number), json.dumps(asdict(commit)))
         self._known = commit
-        return self._load([f"{name}/{part}" for part in parts])
+        return self._load(f"{name}/{part}" for part in written)
+
+    def _parts_in(self, name: str, state: _Commit) -> list[str]:
+        if not state.partitions:
+            return [""]
+        return [part for part in folders.children(self.spark, f"{self.path}/{name}") if part.startswith(_PARTITION)]
+
+    def _writable(self) -> _Commit:
+        """The latest state; before the first commit, with the partitions that the table starts with."""
+        if self.exists() or not self.partitioned_by:
+            return self._known
+        return _Commit(partitions=self.seed_bytes() // self.partition_bytes + 1)
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so steps that double and then halve find the last from any known one."""
@@ -199,3 +280,7 @@ class KeyedTable:
 
     def _entry(self, number: int) -> str:
         return f"{self.path}/_commits/{number:08d}.json"
+
+
+def _number(part: str) -> int:
+    return int(part.partition("=")[2])
