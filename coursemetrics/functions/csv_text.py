@@ -17,7 +17,7 @@ BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"?+)?+[^,]*+'
 # A quote opens a quoted stretch only at the start of a cell, and a lone carriage return is text.
-_RECORD = rf'(?:\A\ufeff)?+((?:[^"\r\n]++|(?<![^,\n\ufeff])"{_QUOTED}"?+|"|\r(?!\n))++)'
+_RECORD = rf'(?:\A\ufeff)?+((?:[^"\r\n]++|(?:(?<![^,\n])|(?<=\A\ufeff))"{_QUOTED}"?+|"|\r(?!\n))++)'
 
 
 def split_records(column: Column | str) -> Column:

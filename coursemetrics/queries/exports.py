@@ -14,7 +14,7 @@ from coursemetrics.plans.analysis import all_findings
 from coursemetrics.plans.export import EXPORTS, ExportResult, read_ledger, read_log, read_manifest, run_export
 from coursemetrics.plans.flow import run_flow
 from coursemetrics.reports.quality import control_totals
-from coursemetrics.sources.activity_files import read_activity_csv
+from coursemetrics.sources.export_folder import read_activity_csv
 from coursemetrics.sources.tables import read_export_inputs
 from coursemetrics.storage.workspace import new_folder
 

@@ -12,13 +12,14 @@ from coursemetrics.model import ACTIVITY, ASSIGNMENT, KINDS, QUIZ
 from coursemetrics.plans import upkeep
 from coursemetrics.plans.analysis import take_in
 from coursemetrics.reports import quality
-from coursemetrics.sources.activity_files import CurrentFiles, files_in_table, read_activity_csv
+from coursemetrics.sources.activity_files import CurrentFiles, contents, files_in_table
+from coursemetrics.sources.export_folder import read_activity_csv
 from coursemetrics.sources.tables import read_table
 from coursemetrics.storage.csv_files import unpack_files
 from coursemetrics.storage.folders import publish_table
 from coursemetrics.storage.store import Store
 from coursemetrics.storage.table import AppendTable, KeyedTable
-from coursemetrics.storage.workspace import new_folder, staging
+from coursemetrics.storage.workspace import new_folder
 
 FIRST_SUMMARY_UNTIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
@@ -26,9 +27,8 @@ FIRST_SUMMARY_UNTIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
 def read_quiz_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the current quiz files into a folder and load them from there into one typed table."""
     folder = new_folder(spark, "quiz-files")
-    files = _files(spark, data_dir)
-    with staging(spark) as stage:
-        unpack_files(stage(files.load(files.of(QUIZ), QUIZ, stage)), QUIZ, f"{folder}/exports")
+    arrived = read_table(spark, data_dir, "export_files")
+    unpack_files(contents(arrived, files_in_table(arrived).of(QUIZ), QUIZ), QUIZ, f"{folder}/exports")
     rows = read_activity_csv(spark, f"{folder}/exports", [QUIZ])[QUIZ]
     return publish_table(rows.selectExpr(*ACTIVITY, "file_row AS row_no", *QUIZ.columns[2:]), folder, "quiz_rows")
 
@@ -60,9 +60,8 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_submissions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the stored submissions, in batches by loading time, into a table of their latest versions."""
     folder = new_folder(spark, "submissions")
-    latest, set_aside = KeyedTable(spark, f"{folder}/latest", upkeep.SUBMISSION), AppendTable(
-        spark, f"{folder}/set_aside"
-    )
+    latest = KeyedTable(spark, f"{folder}/latest", upkeep.SUBMISSION, partitioned_by=["course_id"])
+    set_aside = AppendTable(spark, f"{folder}/set_aside")
     for number, batch in enumerate(upkeep.loads(Store(spark, data_dir).read(ASSIGNMENT), batches)):
         upkeep.upsert_submissions(batch, str(number), latest, set_aside)
     return latest.read().select(*upkeep.SUBMISSION, "anon_user", "status", "submitted_unix", "grade", "loaded_at")

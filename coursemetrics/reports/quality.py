@@ -13,7 +13,14 @@ from coursemetrics.functions.times import DAY
 from coursemetrics.model import ACTIVITY, FORUM, KINDS, KIND_AND_ACTIVITY, QUIZ, Facts, Kind
 from coursemetrics.operators.joins import matching, union_all
 from coursemetrics.operators.ranking import last_per_key
-from coursemetrics.sources.activity_files import FILE_RECENCY, CurrentFiles, cell_rows, with_activity, with_header
+from coursemetrics.sources.activity_files import (
+    FILE_RECENCY,
+    CurrentFiles,
+    cell_rows,
+    spread_out,
+    with_activity,
+    with_header,
+)
 
 LATE_LOAD_SECONDS = 2 * DAY
 
@@ -23,7 +30,7 @@ def validate_export_files(export_files: DataFrame) -> DataFrame:
     files = with_activity(export_files)
     listing = files.drop("content").distinct()
     current = listing.groupBy(*KIND_AND_ACTIVITY).agg(F.max(F.struct(*FILE_RECENCY))["file_id"].alias("file_id"))
-    checks = _check_layouts(files.where("kind IS NOT NULL").select("file_id", "kind", "cmid", "content").distinct())
+    checks = _check_layouts(files.where("kind IS NOT NULL").select("file_id", "kind", "cmid", "content"))
     return (
         listing.join(current.selectExpr("file_id", "true AS is_current"), "file_id", "left")
         .join(checks, "file_id", "left")
@@ -106,7 +113,7 @@ def _check_layouts(files: DataFrame) -> DataFrame:
         F.lit(json.dumps({kind.name: kind.types for kind in KINDS})), "map<string, map<string, string>>"
     )
     described = (
-        with_header(files)
+        spread_out(with_header(files))
         .withColumn("layout", layouts[F.col("kind")])
         .selectExpr(
             "file_id",

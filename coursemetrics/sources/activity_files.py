@@ -7,36 +7,32 @@ An activity's *current* file is its newest one.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.config import SettingError
 from coursemetrics.functions.csv_text import split_cells, split_records
 from coursemetrics.functions.parsing import as_type
-from coursemetrics.model import ACTIVITY, KIND_AND_ACTIVITY, KINDS, Facts, Kind
-from coursemetrics.operators.joins import lookup, matching
+from coursemetrics.model import ACTIVITY, KIND_AND_ACTIVITY, KINDS, Kind
+from coursemetrics.operators.joins import matching
 from coursemetrics.operators.ranking import last_per_key
-from coursemetrics.session import concurrently
-from coursemetrics.sources.csv_pieces import LINES_PER_RUN, csv_pieces
-from coursemetrics.storage import folders
-from coursemetrics.storage.csv_files import COURSE_FOLDER
 from coursemetrics.storage.workspace import Stage, materialise
 
 FILE_RECENCY = ["written_at", "file_id"]
 FILE = [*KIND_AND_ACTIVITY, *FILE_RECENCY]
 
 _ID = "([0-9]{1,18})"
+_ROWS_PER_PIECE = 4096
 
 
 @dataclass(frozen=True)
 class CurrentFiles:
     """The ``listing`` of each activity's current file, and a way to ``load`` the text of some listed files of a kind.
 
-    ``load`` gives one or more rows per file, each with a ``content`` that starts with the header and
-    with the number of ``rows_before`` it. A file that arrived twice may give its rows twice.
+    ``load`` gives one or more *pieces* per file, each with the ``header`` names, the texts of some ``rows``
+    and the number of ``rows_before`` these.
     """
 
     listing: DataFrame
@@ -69,86 +65,56 @@ def files_in_table(export_files: DataFrame) -> CurrentFiles:
     """The current files in a table that holds each arrived file as a row. They are chosen without their content."""
 
     def load(files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
-        of_kind = with_activity(export_files.where(_named_like("file_name", kind)))
-        return matching(of_kind, files, FILE).selectExpr("*", "0L AS rows_before")
+        return spread_out(with_header(contents(export_files, files, kind)))
 
     return CurrentFiles(current_files(export_files).select(*FILE), load)
 
 
-def files_in_folder(
-    spark: SparkSession, folder: str, course_id: int | None = None, lines_per_run: int = LINES_PER_RUN
-) -> CurrentFiles:
-    """The activity files in the ``course_<id>`` folders of an export folder. A file of no bytes has not arrived yet.
-
-    With ``course_id``, files that lie directly in the folder are taken as that course's.
-    """
-    if not folders.exists(spark, folder):
-        raise SettingError(f"the export folder {folder} does not exist; run the export first")
-    depth = len(re.findall("[^/]+", folders.full_uri(spark, folder)))
-    path = F.regexp_replace("_metadata.file_path", f"^([^/]++/++){{{depth}}}", "")
-    in_course_folder = F.regexp_extract(path, f"^{COURSE_FOLDER % '(-?[0-9]+)'}/[^/]*$", 1).try_cast("long")
-
-    def scan(source: str) -> DataFrame:
-        reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
-        return reader.load(folders.literal(folder))
-
-    located = scan("binaryFile").select(
-        F.when(path.contains("/"), in_course_folder).otherwise(course_id).alias("course_id"),
-        F.col("modificationTime").alias("written_at"),
-        F.xxhash64(path, "length").alias("file_id"),
-        "_metadata.file_name",
-        "_metadata.file_path",
-    )
-    lines = scan("text")
-
-    def load(files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
-        # Conditions on a file's name and time keep Spark from opening it.
-        since = files.agg(F.unix_micros(F.min("written_at"))).first()[0]
-        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since).cast("long"))
-        wanted = lines.where(recent & _named_like("_metadata.file_name", kind))
-        return lookup(csv_pieces(wanted, stage, lines_per_run), files, ["file_path"])
-
-    return CurrentFiles(materialise(current_files(located.where("course_id IS NOT NULL"))), load)
-
-
-def read_activity_csv(spark: SparkSession, folder: str, kinds: Iterable[Kind] = KINDS) -> Facts:
-    """The typed rows of all activity files of these kinds in an export folder."""
-    return concurrently(spark, files_in_folder(spark, folder).rows, list(kinds))
+def contents(export_files: DataFrame, files: DataFrame, kind: Kind) -> DataFrame:
+    """The ``content`` of some listed ``files`` of a kind, as often as each has arrived."""
+    of_kind = with_activity(export_files.where(named_like("file_name", kind)))
+    return matching(of_kind, files, FILE).select(*FILE, "content")
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Replace ``content`` with the ``header`` names and the texts of the ``rows``."""
+    """Each file as one piece, in place of its ``content``."""
     split = files.withColumn("records", split_records("content")).drop("content")
-    header = F.coalesce(split_cells(F.get("records", 0)), F.array())
-    return split.withColumns({"header": header, "rows": F.expr("slice(records, 2, size(records))")}).drop("records")
+    header, rows = F.coalesce(split_cells(F.get("records", 0)), F.array()), F.expr("slice(records, 2, size(records))")
+    return split.withColumns({"header": header, "rows": rows, "rows_before": F.expr("0L")}).drop("records")
+
+
+def spread_out(pieces: DataFrame) -> DataFrame:
+    """Long pieces cut into short ones, and repeats dropped. That also spreads a large file over many tasks."""
+    starts = f"explode(sequence(0, greatest(size(rows) - 1, 0), {_ROWS_PER_PIECE})) AS start"
+    cut = {"rows": F.slice("rows", F.col("start") + 1, _ROWS_PER_PIECE), "rows_before": F.expr("rows_before + start")}
+    return pieces.selectExpr("*", starts).withColumns(cut).drop("start").distinct()
 
 
-def cell_rows(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per row of files from ``with_header``, with its ``cells`` and the files' columns ``keep``.
+def cell_rows(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per row of the ``pieces``, with its ``cells``, its ``row_index`` there and their columns ``keep``.
 
-    A file without rows gives one row whose ``row_index`` is null, and a file that is there twice counts
-    once. Dropping its repeats also spreads the rows, so that many tasks cut up those of a large file.
+    A piece without rows gives one row whose index is null.
     """
-    lines = files.selectExpr(*keep, "posexplode_outer(rows) AS (row_index, line)").distinct()
+    lines = pieces.selectExpr(*keep, "posexplode_outer(rows) AS (row_index, line)")
     return lines.withColumn("cells", split_cells(F.col("line"))).drop("line")
 
 
-def text_rows(files: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def text_rows(pieces: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Like ``cell_rows``, with the cells of the named ``columns`` in ``cell_<name>``; null if empty or absent."""
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in columns)
-    rows = cell_rows(files.selectExpr("*", f"array({places}) AS places"), [*keep, "places"])
+    rows = cell_rows(pieces.selectExpr("*", f"array({places}) AS places"), [*keep, "places"])
     cells = (f"nullif(get(cells, places[{n}]), '') AS cell_{name}" for n, name in enumerate(columns))
     return rows.selectExpr(*keep, "row_index", *cells)
 
 
-def typed_rows(files: DataFrame, kind: Kind) -> DataFrame:
+def typed_rows(pieces: DataFrame, kind: Kind) -> DataFrame:
     """The rows of loaded files of one kind, in the layout of the store.
 
     Columns are found by name. A missing column, a missing or empty cell and a cell of the wrong
     type all give null, and no row is dropped.
     """
     types = {name: sql_type for name, sql_type in kind.types.items() if name not in ACTIVITY}
-    described = with_header(files).selectExpr("*", "NOT array_contains(header, 'anon_user') AS users_unknown")
+    described = pieces.selectExpr("*", "NOT array_contains(header, 'anon_user') AS users_unknown")
     rows = text_rows(described, list(types), [*ACTIVITY, "written_at", "rows_before", "users_unknown"])
     return rows.where("row_index IS NOT NULL").selectExpr(
         *ACTIVITY,
@@ -159,6 +125,6 @@ def typed_rows(files: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def _named_like(column: str, kind: Kind) -> Column:
+def named_like(column: str, kind: Kind) -> Column:
     """A condition, simple enough to reach the scan, that holds for the names of all files of the kind."""
     return F.col(column).startswith(kind.file_name.partition("%s")[0])

@@ -1,84 +1,110 @@
-"""CSV files of any size as bounded pieces of whole records, from the lines that Spark's text source reads.
+"""The records of CSV files that are too large for one task, from the lines that Spark's text source reads.
 
-A quoted cell may hold line breaks, which is why Spark's CSV source reads such a file in one task. Here
-runs of lines are parsed twice, as if they began outside and inside a quoted cell, and a pass over just
-those outcomes picks the right one. See Ge et al. (2019), "Speculative distributed CSV data parsing for
-big data analytics". All parsing is done by ``split_records``, so a file's size has no effect on its rows.
+A quoted cell may hold line breaks, which is why Spark's CSV source reads such a file in one task. Here each
+task joins its lines into runs and parses these twice, as if they began outside and inside a quoted cell. A pass
+over just those outcomes picks the right one; see Ge et al. (2019), "Speculative distributed CSV data parsing for
+big data analytics". Records stay where they are read. Only the fragments of one that spans runs are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemetrics.functions.csv_text import split_records
-from coursemetrics.operators.joins import lookup
-from coursemetrics.storage.workspace import Stage
+from coursemetrics.functions.csv_text import split_cells, split_records
+from coursemetrics.storage.workspace import Stage, staged_for_join
 
 LINES_PER_RUN = 8192
 
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
 
 def csv_pieces(lines: DataFrame, stage: Stage, lines_per_run: int = LINES_PER_RUN) -> DataFrame:
-    """Rows of a ``file_path``, a ``content`` that starts with the header, and the number of ``rows_before`` it.
+    """Pieces of files: the ``header`` names, the texts of some ``rows``, and the number of ``rows_before`` these.
 
-    ``lines`` come straight from the text source, split at line feeds only.
+    ``lines`` come straight from the text source, split at line feeds only. Each piece has its file's
+    ``file_path``, ``file_size`` and ``file_modification_time``.
     """
-    runs = stage(_runs(lines, lines_per_run))
+    runs = stage(_with_outcomes(_runs(lines, lines_per_run)))
     # Reading by lines hides whether the last one had a line break.
-    text = F.expr("if(unterminated, left(text, length(text) - 1), text)")
-    pieces = (
-        lookup(runs.select("file_path", "run", "text"), _placed(runs.drop("text")), ["file_path", "run"])
-        .groupBy("file_path", "piece")
-        .agg(_joined(F.col("run"), text).alias("text"), F.min("records_before").alias("records_before"))
+    text = F.expr(r"""if(starts_inside, '"', '\n') || if(unterminated, left(text, length(text) - 1), text)""")
+    placed = runs.join(staged_for_join(stage, _placed(runs)), "run").withColumn("records", split_records(text))
+    fragments = placed.where("starts_inside OR ends_inside").selectExpr(
+        *_FILE,
+        "struct(file_block_start, run) AS place",
+        """stack(2, records_before - 1, if(starts_inside, substring(records[0], 2), NULL),
+                    records_before + begun - 1, if(ends_inside AND begun > 0, element_at(records, -1), NULL)
+           ) AS (records_before, fragment)""",
     )
-    opening = pieces.where("records_before = 0")
-    headers = opening.select("file_path", F.explode(F.slice(split_records("text"), 1, 1)).alias("header"))
-    later = lookup(pieces.where("records_before > 0"), headers, ["file_path"])
-    return opening.selectExpr("file_path", "text AS content", "0L AS rows_before").union(
-        later.selectExpr("file_path", r"header || '\r\n' || text", "records_before - 1")
+    joined = F.expr("array(concat_ws('', sort_array(collect_list(struct(place, fragment))).fragment)) AS records")
+    mended = stage(fragments.where("fragment IS NOT NULL").groupBy(*_FILE, "records_before").agg(joined))
+    whole = "slice(records, 1 + int(starts_inside), greatest(size(records) - int(starts_inside) - int(ends_inside), 0))"
+    pieces = placed.selectExpr(*_FILE, "records_before", f"{whole} AS records").union(mended)
+
+    openings = pieces.where("records_before = 0").selectExpr("file_path", "explode(slice(records, 1, 1)) AS header")
+    headers = staged_for_join(stage, openings.withColumn("header", split_cells(F.col("header"))))
+    return pieces.join(headers, "file_path").selectExpr(
+        *_FILE,
+        "header",
+        "slice(records, if(records_before = 0, 2, 1), size(records)) AS rows",
+        "greatest(records_before - 1, 0) AS rows_before",
     )
 
 
 def _runs(lines: DataFrame, lines_per_run: int) -> DataFrame:
-    """The text of each run, and for either start how many records begin in it and whether it ends inside quotes."""
-    described = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start"))
-    numbered = lines.select("value", *described, F.monotonically_increasing_id().alias("n"))
-    run = F.expr(f"struct(file_block_start, n DIV {lines_per_run} AS number) AS run")
-    text = _joined(F.col("n"), F.expr(r"value || '\n'"))
-    texts = numbered.groupBy("file_path", "file_size", run).agg(text.alias("text"))
-    starts = {"outside": split_records("text"), "inside": split_records(F.concat(F.lit('"'), "text"))}
+    described = lines.selectExpr(*(f"_metadata.{name}" for name in [*_FILE, "file_block_start"]), "binary(value) value")
+    joined = described.mapInArrow(partial(_join_lines, lines_per_run), described.schema.toNullable())
+    return joined.selectExpr("* EXCEPT (value)", r"string(value) || '\n' text", "monotonically_increasing_id() run")
+
+
+def _join_lines(lines_per_run: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No built-in operator joins neighbouring rows without a shuffle."""
+    for lines in batches:
+        changes = [pc.run_end_encode(lines[name]).run_ends for name in ("file_path", "file_block_start")]
+        bounds = np.unique(np.concatenate([np.arange(0, len(lines), lines_per_run), *changes]))
+        runs = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines["value"])
+        texts = pc.binary_join(runs, pa.scalar(b"\n", lines["value"].type))
+        yield lines.drop_columns("value").take(bounds[:-1]).append_column("value", texts)
+
+
+def _with_outcomes(runs: DataFrame) -> DataFrame:
+    """For either start of each run, how many records begin in it and whether it ends inside quotes."""
+    starts = {"outside": split_records(F.expr(r"'\n' || text")), "inside": split_records(F.expr("""'"' || text"""))}
     outcomes = (
         rf"struct(size({start}) - {continued} AS records, endswith(try_element_at({start}, -1), '\n') IS TRUE AS open)"
         f" AS {start}"
         for continued, start in enumerate(starts)
     )
-    return texts.withColumns(starts).selectExpr(*texts.columns, "octet_length(text) AS size", *outcomes)
+    return runs.withColumns(starts).selectExpr(*runs.columns, "octet_length(text) AS size", *outcomes)
 
 
 def _placed(runs: DataFrame) -> DataFrame:
-    """The ``piece`` of each run, which is that of the run before if it starts inside quotes, and its place in the file.
+    """Whether each run starts and ends inside quotes, and how many records have begun in it and before it.
 
     A run either ends the same way however it starts, which settles the state, or it keeps or flips the state.
     """
-    along = Window.partitionBy("file_path").orderBy("run")
+    along = Window.partitionBy("file_path").orderBy("file_block_start", "run")
     flipped = F.count_if(F.expr("outside.open AND NOT inside.open")).over(along) % 2 == 1
     settled = F.last(F.expr("if(outside.open = inside.open, inside.open != flipped, NULL)"), True).over(along)
     states = (
         runs.withColumn("flipped", flipped)
         .withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(along))
-        .withColumn("records", F.expr("if(starts_inside, inside.records, outside.records)"))
+        .withColumn("begun", F.expr("if(starts_inside, inside.records, outside.records)"))
     )
     # The lines lack the three bytes of a byte order mark, if there is one.
     surplus = F.pmod(F.sum("size").over(along) - F.col("file_size"), F.lit(3))
     return states.select(
-        "file_path",
         "run",
-        F.count_if(~F.col("starts_inside")).over(along).alias("piece"),
-        (F.sum("records").over(along) - F.col("records")).alias("records_before"),
+        "starts_inside",
+        "ends_inside",
+        "begun",
+        (F.sum("begun").over(along) - F.col("begun")).alias("records_before"),
         (F.lead("size").over(along).isNull() & (surplus == 1)).alias("unterminated"),
     )
-
-
-def _joined(order: Column, text: Column) -> Column:
-    return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"])

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions.csv_text import BYTE_ORDER_MARK, csv_line
 from coursemetrics.model import ACTIVITY, Kind
-from coursemetrics.operators.ranking import top_per_key
-from coursemetrics.storage.text_files import write_text_files
+from coursemetrics.storage.text_files import write_text_files, write_whole_files
 
 COURSE_FOLDER = "course_%s"
 POSTS_PER_USER_FILE = "forum_%s_summary.csv"
@@ -30,8 +29,7 @@ def write_activity_csv(rows: DataFrame, kind: Kind, folder: str) -> None:
 
 def unpack_files(files: DataFrame, kind: Kind, folder: str) -> None:
     """Write the ``content`` of one file per activity, unchanged, into an export folder. Repeats count once."""
-    once = top_per_key(files, ACTIVITY, ["file_id"], 1)
-    write_text_files(once, folder, activity_path(kind.file_name), F.col("content"), ACTIVITY)
+    write_whole_files(files, folder, activity_path(kind.file_name), F.col("content"))
 
 
 def write_posts_per_user_csv(counts: DataFrame, folder: str) -> None:

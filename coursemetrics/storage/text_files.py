@@ -50,6 +50,14 @@ def write_text_files(
         compute(pieces.groupBy("path").applyInArrow(lambda group: target().join_pieces(group), _PIECES_SCHEMA))
 
 
+def write_whole_files(files: DataFrame, folder: str, path: Column, text: Column) -> None:
+    """Write each row's ``text`` as the file ``folder/path``, with no shuffle. Rows of one path must be equal."""
+    spark, named = files.sparkSession, files.select(path.alias("path"), text.alias("text"))
+    with temporary_folder(spark, folder, "_pieces") as scratch:
+        target = partial(_Target, full_uri(spark, folder), posixpath.basename(scratch), b"", b"")
+        compute(named.mapInArrow(lambda batches: target().write_each(batches), _PIECES_SCHEMA))
+
+
 class _Target:
     """The output folder as one task sees it. Every piece starts with the head and lacks the tail."""
 
@@ -77,6 +85,13 @@ class _Target:
             else:
                 self._put_in_place(piece, path)
 
+    def write_each(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, text in (row for batch in batches for row in zip(*batch.columns)):
+            with self.files.open_output_stream(piece := self._new_piece()) as stream:
+                stream.write(text.as_buffer())
+            self._put_in_place(piece, path.as_py())
+        return iter(())
+
     def join_pieces(self, pieces: pa.Table) -> pa.Table:
         whole = self._new_piece()
         with self.files.open_output_stream(whole) as stream:

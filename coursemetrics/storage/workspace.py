@@ -9,12 +9,15 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from coursemetrics.config import SettingError
 from coursemetrics.storage.folders import session_folder, temporary_folder, unique_name, write_table
 
 Stage = Callable[..., DataFrame]
 
+_BROADCAST_BYTES = 128 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -56,3 +59,9 @@ def staged_with(stage: Stage, rows: DataFrame, measure: Column) -> tuple[DataFra
     observation = Observation()
     staged = stage(rows.observe(observation, measure.alias("measure")))
     return staged, observation.get["measure"]
+
+
+def staged_for_join(stage: Stage, rows: DataFrame) -> DataFrame:
+    """Stage ``rows``, and have joins broadcast them if even as JSON they take no more than 128 MB."""
+    staged, size = staged_with(stage, rows, F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))))
+    return F.broadcast(staged) if size <= _BROADCAST_BYTES else staged

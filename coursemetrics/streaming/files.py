@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemetrics.functions.parsing import as_number
 from coursemetrics.model import ASSIGNMENT, H5P, KIND_AND_ACTIVITY, QUIZ
 from coursemetrics.operators.distribution import exact_median
-from coursemetrics.sources.activity_files import FILE_RECENCY, current_files, text_rows, with_header
+from coursemetrics.sources.activity_files import FILE_RECENCY, current_files, spread_out, text_rows, with_header
 from coursemetrics.storage.table import KeyedTable
 from coursemetrics.storage.workspace import Stage, staging
 from coursemetrics.streaming.live import LiveTable
@@ -41,7 +41,7 @@ def _summarise(files: DataFrame, stage: Stage) -> DataFrame:
              WHEN kind IN ('{QUIZ.name}', '{H5P.name}') THEN {as_number("cell_score_pct")}
         END"""
     file = [*KIND_AND_ACTIVITY, *FILE_RECENCY]
-    cells = text_rows(with_header(files), ["anon_user", "grade", "score_pct"], file)
+    cells = text_rows(spread_out(with_header(files)), ["anon_user", "grade", "score_pct"], file)
     rows = stage(cells.selectExpr(*file, "row_index", "cell_anon_user", f"{value} AS value"))
     totals = rows.groupBy(*file).agg(
         F.expr("count(row_index) AS n_rows"),

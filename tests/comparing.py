@@ -30,6 +30,11 @@ def stated_result(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql.statement(name, SITE))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The text of ``explain("formatted")``. Catching what that prints would not be safe beside other threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

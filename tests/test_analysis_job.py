@@ -18,7 +18,8 @@ from coursemetrics.plans.analysis import run_analysis, take_in
 from coursemetrics.plans.charts import render_charts
 from coursemetrics.plans.upkeep import erase_students
 from coursemetrics.queries import analyses, exports
-from coursemetrics.sources.activity_files import files_in_folder, files_in_table
+from coursemetrics.sources.activity_files import files_in_table
+from coursemetrics.sources.export_folder import files_in_folder
 from coursemetrics.storage.store import Store
 from tests.building import START, code, frame, stored, table, write_tables
 from tests.comparing import SITE, assert_rows, rows_of, stated_result

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from coursemetrics.config import SettingError
 from coursemetrics.functions.measures import non_empty
-from coursemetrics.model import FORUM, KINDS, QUIZ
+from coursemetrics.model import ASSIGNMENT, FORUM, KINDS, QUIZ
+from coursemetrics.plans.analysis import take_in
 from coursemetrics.plans.upkeep import write_activity_files
-from coursemetrics.sources.activity_files import files_in_folder, read_activity_csv
+from coursemetrics.sources.export_folder import files_in_folder, read_activity_csv
 from coursemetrics.storage import folders, workspace
 from coursemetrics.storage.store import Store
 from coursemetrics.storage.table import AppendTable, KeyedTable
 from coursemetrics.storage.text_files import write_text_files
-from tests.building import frame
-from tests.comparing import assert_rows, rows_of
+from tests.building import START, code, frame, stored, write_tables
+from tests.comparing import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -40,7 +41,7 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, rows, max_changes):
 
 
 def test_a_change_of_one_key_reads_and_folds_only_its_partition(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2, partitioned_by=["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2, partitioned_by=["key"], seed_bytes=lambda: 10**9)
     table.write(rows(*((key, "old") for key in range(80))))
     everything, own = (set(table.read(around).inputFiles()) for around in (None, rows((7, ""))))
     assert len(own) == 1 and len(everything) == 8
@@ -53,6 +54,62 @@ def test_a_change_of_one_key_reads_and_folds_only_its_partition(spark, tmp_path,
     assert_rows(table.read(), [(key, "newer" if key == 7 else "old") for key in range(1, 80)])
 
 
+def test_sixteen_changes_to_one_activity_of_a_seeded_store_rewrite_only_its_partition(spark, tmp_path):
+    history = [{"course_id": n % 200, "cmid": 1, "anon_user": code(n), "loaded_at": START} for n in range(20_000)]
+    seed = write_tables(tmp_path / "seed", stored_submissions=history)
+    store = Store(spark, f"{tmp_path}/store", seed, partition_bytes=80_000)
+    for number in range(16):
+        change = stored(spark, ASSIGNMENT, "course_id anon_user", [(7, f"change {number}")])
+        store.tables[ASSIGNMENT].replace(change)
+
+    written = list(tmp_path.glob("store/stored_submissions/0*/partition=*"))
+    assert len(written) == 17 and len({folder.name for folder in written}) == 1
+    assert spark.read.parquet(*map(str, written)).count() < len(history) / 2
+    assert f"{seed}/stored_submissions.parquet" not in store.superseded()
+    others = [(row["course_id"], row["anon_user"]) for row in history if row["course_id"] != 7]
+    reopened = Store(spark, f"{tmp_path}/store", seed).read(ASSIGNMENT)
+    assert_rows(reopened.select("course_id", "anon_user"), [(7, "change 15"), *others])
+
+
+def test_what_a_change_reads_and_rewrites_does_not_grow_with_the_table(spark, tmp_path, rows):
+    costs = []
+    for size in (4_000, 40_000):
+        options = {"max_changes": 1, "partitioned_by": ["key"], "partition_bytes": 100_000}
+        table = KeyedTable(spark, f"{tmp_path}/{size}", ["key"], **options)
+        table.replace(rows((7, "first")))
+        table.replace(spark.range(size).selectExpr("int(id) AS key", "sha2(string(id), 256) AS value"))
+        read = table.read(around=rows((7, ""))).count()
+        table.replace(rows((7, "last")))
+        costs.append((read, spark.read.parquet(f"{table.path}/{table.version()}").count()))
+        assert table.read().selectExpr("count(DISTINCT key)", "count(*)", "max(value)").first() == (size, size, "last")
+    assert all(large < 2 * small <= 4_400 for small, large in zip(*costs))
+
+
+def test_a_table_that_splits_keeps_every_key_s_last_rows_and_lists_all_it_no_longer_reads(spark, tmp_path, rows):
+    draw, expected = random.Random(0), {key: ["seed"] for key in [None, *range(0, 60, 2)]}
+    seed = rows(*((key, "seed") for key in expected))
+    options = {"max_changes": 2, "partitioned_by": ["key"], "partition_bytes": 2500}
+    for _ in range(6):
+        table = KeyedTable(spark, str(tmp_path), ["key"], lambda: seed, lambda: 6000, **options)
+        keys = draw.sample([None, *range(60)], draw.choice([1, 25]))
+        change = {key: [draw.randbytes(300).hex() for _ in range(draw.randrange(4))] for key in keys}
+        table.replace(rows(*((key, value) for key in keys for value in change[key])), rows(*zip(keys)))
+        expected |= change
+        assert_rows(table.read(), [(key, value) for key in expected for value in expected[key]])
+
+    assert json.loads(max(tmp_path.glob("_commits/*.json")).read_text())["split"]
+    read = {Path(file.removeprefix("file://")) for file in table.read().inputFiles()}
+    outdated = {file for folder in table.superseded() for file in Path(folder).rglob("*.parquet")}
+    assert read.isdisjoint(outdated) and read | outdated == set(tmp_path.rglob("*.parquet"))
+
+
+def test_the_partition_of_one_huge_key_is_not_split_again_and_again(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=1, partitioned_by=["key"], partition_bytes=5000)
+    for _ in range(3):
+        table.replace(rows((1, random.Random(0).randbytes(12_000).hex())))
+    assert len({tuple(json.loads(note.read_text())["split"]) for note in tmp_path.glob("_commits/*.json")}) == 2
+
+
 def test_finding_the_latest_commit_does_not_go_through_the_history(spark, tmp_path, rows):
     KeyedTable(spark, str(tmp_path), ["key"]).write(rows((1, "a")))
     first = json.loads((tmp_path / "_commits/00000001.json").read_text())
@@ -151,17 +208,18 @@ def python_rows(path: Path) -> list[tuple]:
     return [(number, *(cell or None for cell in [*row, ""][:2])) for number, row in enumerate(rows, 1)]
 
 
-@pytest.mark.parametrize("lines_per_run", [1, 3, 10_000])
-def test_reading_in_pieces_finds_the_rows_that_python_does(spark, tmp_path, lines_per_run):
+@pytest.mark.parametrize("whole_file_bytes, lines_per_run", [(0, 1), (0, 3), (300, 10_000), (1 << 20, 1)])
+def test_reading_whole_or_in_pieces_finds_the_rows_that_python_does(spark, tmp_path, whole_file_bytes, lines_per_run):
     # Deliberately corrupted files, made up for the test: stray quotes, unclosed ones, and no last line break.
     draw = random.Random(0)
+    bits = ["é", "🧪", ",", '"', ',"', '""', "\n", "\r\n", "\n\n", "word", "\ufeff"]
     folder = tmp_path / "odd [name] ü*" / "course_7"
     folder.mkdir(parents=True)
     for cmid in range(30):
-        body = "".join(draw.choices(["é", "🧪", ",", '"', ',"', '""', "\n", "\r\n", "\n\n", "word"], k=10 * cmid))
+        body = "".join(draw.choices(bits, k=10 * cmid))
         start = "\ufeff" * (cmid % 2) + "\n" * (cmid % 5)
         (folder / f"forum_{cmid}_posts.csv").write_bytes(f"{start}anon_user,subject\r\n{body}".encode())
-    found = files_in_folder(spark, str(folder.parent), lines_per_run=lines_per_run).rows(FORUM)
+    found = files_in_folder(spark, str(folder.parent), None, None, whole_file_bytes, lines_per_run).rows(FORUM)
     expected = [(7, cmid, *row) for cmid in range(30) for row in python_rows(folder / f"forum_{cmid}_posts.csv")]
     assert_rows(found.select("course_id", "cmid", "file_row", "anon_user", "subject"), expected)
 
@@ -176,3 +234,19 @@ def test_a_file_that_many_tasks_read_has_the_rows_that_python_finds(spark, tmp_p
     session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     found = files_in_folder(session, str(tmp_path), course_id=7).rows(FORUM)
     assert_rows(found.select("file_row", "anon_user", "subject"), python_rows(path))
+    assert "hashpartitioning" not in plan_of(found)
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_file_of_no_bytes_clears_its_activity(spark, tmp_path):
+    course = tmp_path / "exports ü/course_1"
+    course.mkdir(parents=True)
+
+    def taken_in(**files: str) -> list[tuple]:
+        for name, content in files.items():
+            (course / f"{name}.csv").write_text(content)
+        found = files_in_folder(spark, str(course.parent))
+        return rows_of(take_in(found, Store(spark, f"{tmp_path}/store"), QUIZ).select("cmid", "state"))
+
+    assert taken_in(quiz_1="state\nopen", quiz_2="state\nopen") == [(1, "open"), (2, "open")]
+    assert taken_in(quiz_1="") == [(2, "open")]
