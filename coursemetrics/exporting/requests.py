@@ -108,7 +108,7 @@ def _needs(settings: DataFrame, selection: DataFrame, answers: DataFrame, kinds:
         yield calls(takers, endpoints.QUIZ_ATTEMPTS, "instance AS item_id", "userid AS user_id")
     if ASSIGNMENT in kinds:
         listing_any = selection.where(F.col("kind") == ASSIGNMENT.name)
-        having_any = answered(answers, endpoints.ASSIGNMENTS).where("size(records) > 0")
+        having_any = answered(answers, endpoints.ASSIGNMENTS).where("has_records")
         yield calls(having_any.join(listing_any, "course_id", "left_semi"), endpoints.GRADES)
     if FORUM in kinds:
         forums = selected(selection, FORUM).where("instance != 0")

@@ -1,19 +1,26 @@
-"""Typed values from the VARIANT fields of a reply. A field of another type reads as null.
-
-The readers map SQL text to SQL text, because they are applied inside SQL lambdas, to every field
-of every record in a list.
-"""
+"""The types of the fields of a reply. A field that holds anything else reads as null."""
 
 from __future__ import annotations
 
-import secrets
+import math
+import re
+from collections.abc import Callable
+from typing import Any, NamedTuple
+
+_DIGITS = re.compile("0*([0-9]{1,19})")
+
+
+class FieldType(NamedTuple):
+    """``sql`` maps the SQL for a VARIANT to that for its typed value, for use inside SQL lambdas.
 
-# A text that is too long for Spark's parser arrives as a list of parts under this key, which no reply can know.
-TEXT_PARTS = f"parts_{secrets.token_hex(16)}"
+    ``of`` gives the same value from what Python's parser has made of the field.
+    """
 
+    sql: Callable[[str], str]
+    of: Callable[[Any], Any]
 
-def integer(field: str) -> str:
-    """A JSON integer, or a string of digits, that fits a bigint."""
+
+def _integer_sql(field: str) -> str:
     # Going through the text is several times faster than casting the VARIANT itself.
     return rf"""
         CASE schema_of_variant({field})
@@ -22,8 +29,13 @@ def integer(field: str) -> str:
         END"""
 
 
-def number(field: str) -> str:
-    """A finite JSON number."""
+def _integer(value: Any) -> int | None:
+    if isinstance(value, str) and (digits := _DIGITS.fullmatch(value)):
+        value = int(digits[1])
+    return value if type(value) is int and -(2**63) <= value < 2**63 else None
+
+
+def _number_sql(field: str) -> str:
     value = f"try_cast({field} AS double)"
     return f"""
         CASE WHEN schema_of_variant({field}) NOT IN ('STRING', 'BOOLEAN')
@@ -31,15 +43,27 @@ def number(field: str) -> str:
         END"""
 
 
-def text(field: str) -> str:
-    parts = f"try_variant_get({field}, '$.{TEXT_PARTS}', 'array<string>')"
-    return f"if(schema_of_variant({field}) = 'STRING', string({field}), array_join({parts}, ''))"
+# A JSON integer, or a string of digits, that fits a bigint.
+integer = FieldType(_integer_sql, _integer)
 
+# A finite JSON number.
+number = FieldType(
+    _number_sql, lambda value: float(value) if type(value) in (int, float) and math.isfinite(value) else None
+)
 
-def flag(field: str) -> str:
-    return f"CASE schema_of_variant({field}) WHEN 'BOOLEAN' THEN try_cast({field} AS boolean) END"
+# Half a surrogate pair becomes a question mark.
+text = FieldType(
+    lambda field: f"CASE schema_of_variant({field}) WHEN 'STRING' THEN string({field}) END",
+    lambda value: value.encode(errors="replace").decode() if isinstance(value, str) else None,
+)
 
+flag = FieldType(
+    lambda field: f"CASE schema_of_variant({field}) WHEN 'BOOLEAN' THEN try_cast({field} AS boolean) END",
+    lambda value: value if isinstance(value, bool) else None,
+)
 
-def nested_id(field: str) -> str:
-    """The ``id`` of a nested object."""
-    return integer(f"try_variant_get({field}, '$.id')")
+# The ``id`` of a nested object.
+nested_id = FieldType(
+    lambda field: _integer_sql(f"try_variant_get({field}, '$.id')"),
+    lambda value: _integer(value.get("id")) if isinstance(value, dict) else None,
+)

@@ -11,12 +11,12 @@ from coursemetrics.config import Site
 from coursemetrics.functions.privacy import CODE_PREFIX, pseudonymise
 from coursemetrics.functions.rounding import percentage
 from coursemetrics.functions.times import HOUR, utc_date
-from coursemetrics.operators.joins import union_all, without
+from coursemetrics.operators.joins import lookup, union_all, without
 from coursemetrics.operators.ordered import with_preceding
 from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.sources import endpoints, entities
 from coursemetrics.sources.entities import INSTANCE
-from coursemetrics.sources.replies import RECENCY, good_tries, parse_tries, records
+from coursemetrics.sources.replies import RECENCY, of_endpoints, records, staged_tries
 from coursemetrics.storage.workspace import Stage
 
 MATCHED_ENDPOINTS = (
@@ -33,14 +33,15 @@ MATCHED_ENDPOINTS = (
 
 def service_health(responses: DataFrame) -> DataFrame:
     """Load, failures and retries of each web service function per UTC day."""
-    tries = parse_tries(responses).select(
+    sized = responses.withColumn("bytes", F.expr("zeroifnull(octet_length(body))"))
+    tries = staged_tries(sized, keep=["try_no", "bytes"]).select(
         "response_id",
         "wsfunction",
         "course_id",
         "try_no",
         utc_date(F.unix_seconds("fetched_at")).alias("fetch_day"),
         F.expr("reason IS NOT NULL AS bad"),
-        F.expr("zeroifnull(octet_length(body)) AS bytes"),
+        "bytes",
     )
     return (
         tries.distinct()
@@ -94,18 +95,16 @@ def attempt_history(responses: DataFrame, site: Site, stage: Stage) -> DataFrame
     """
     values = ["state", "timefinish", "sumgrades"]
     attempt = ["request", "id"]
-    tries = good_tries(responses, [endpoints.QUIZ_ATTEMPTS]).selectExpr(
-        "struct(course_id, item_id, user_id) AS request", *RECENCY, f"{endpoints.QUIZ_ATTEMPTS.name} AS records"
-    )
+    wanted = [endpoints.QUIZ_ATTEMPTS]
+    good = staged_tries(of_endpoints(responses, wanted), wanted, stage=stage).where("reason IS NULL")
+    tries = stage(good.selectExpr("struct(course_id, item_id, user_id) AS request", *RECENCY).distinct())
     hour = F.floor(F.unix_seconds("fetched_at") / HOUR)
-    distinct_tries = stage(tries.dropDuplicates(["request", *RECENCY]))
-    replies = stage(with_preceding(distinct_tries, ["request"], RECENCY, hour, {"reply_no": F.lit(1)}))
+    replies = stage(with_preceding(tries, ["request"], RECENCY, hour, {"reply_no": F.lit(1)}))
 
-    listed = replies.selectExpr("request", "reply_no", "posexplode(records)").select(
-        "request", "reply_no", "pos", "col.*"
-    )
+    listed = records(good, endpoints.QUIZ_ATTEMPTS).select("response_id", "position", "id", *values)
+    listed = lookup(listed, replies.drop("fetched_at"), ["response_id"])
     marks = (
-        last_per_key(listed.where("id IS NOT NULL"), [*attempt, "reply_no"], ["pos"])
+        last_per_key(listed.where("id IS NOT NULL"), [*attempt, "reply_no"], ["position"])
         .selectExpr(*attempt, *values, "stack(2, reply_no, 1, reply_no + 1, -1) AS (reply_no, mark)")
         .groupBy(*attempt, *values, "reply_no")
         .agg(F.sum("mark").alias("mark"))

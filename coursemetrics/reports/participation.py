@@ -12,7 +12,7 @@ from coursemetrics.model import ACTIVITY, ASSIGNMENT, QUIZ
 from coursemetrics.operators.joins import fan_out
 from coursemetrics.sources import endpoints, entities
 from coursemetrics.sources.entities import INSTANCE
-from coursemetrics.sources.replies import answered
+from coursemetrics.sources.replies import answered, record_lists
 
 SUBMISSION_ENDPOINTS = (endpoints.MODULES, endpoints.ROSTER, endpoints.ASSIGNMENTS, endpoints.SUBMISSIONS)
 QUIZ_ENDPOINTS = (endpoints.MODULES, endpoints.ROSTER, endpoints.QUIZ_ATTEMPTS)
@@ -57,13 +57,11 @@ def quiz_participation(selection: DataFrame, answers: DataFrame) -> DataFrame:
         .join(roster.groupBy("course_id").agg(F.count("*").alias("enrolled")), "course_id", "left")
     )
     fetched = (
-        answered(answers, endpoints.QUIZ_ATTEMPTS)
-        .selectExpr(
-            "course_id",
-            "item_id AS instance",
-            "user_id AS userid",
-            "size(records) > 0 AS tried",
-            "array_contains(records.state, 'finished') AS completed",
+        record_lists(answers, endpoints.QUIZ_ATTEMPTS)
+        .groupBy("course_id", F.col("item_id").alias("instance"), F.col("user_id").alias("userid"))
+        .agg(
+            F.expr("bool_or(size(records) > 0) AS tried"),
+            F.expr("bool_or(array_contains(records.state, 'finished')) AS completed"),
         )
         .join(roster, ["course_id", "userid"], "left_semi")
         .groupBy(*INSTANCE)

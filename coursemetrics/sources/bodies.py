@@ -1,17 +1,23 @@
-"""Parsing the JSON bodies of replies, with VARIANT so that each value keeps its JSON type."""
+"""Parsing the JSON bodies of replies in the JVM, with VARIANT so that each value keeps its JSON type.
+
+Two sorts of body are *set aside* undecided, for ``long_bodies``. One is so long that a single task should not work
+through its records. The other is refused by Spark's parser but may be valid: that parser limits the depth of
+a value and the length of its numbers and names, and by default it takes no object that repeats a name.
+"""
 
 from __future__ import annotations
 
 import secrets
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.functions import json_fields
 from coursemetrics.sources.endpoints import Endpoint
-from coursemetrics.sources.json_text import trimmed
+
+SET_ASIDE = "set_aside"
+LONG_BODY_BYTES = 2 << 20
 
 # Spark's JSON parser ignores whatever follows the first value. A body is therefore parsed as the first
 # element of a list; it was exactly one value if this mark, which it cannot know, comes out as the second.
@@ -20,58 +26,51 @@ _END_MARK = secrets.token_hex(16)
 # no locale is set. A third element shows whether this executor garbles text; see ``_repaired``.
 _PROBE = "é"
 _BODY = "$[0]"
-# Spark's parser limits the depth of a value and the length of its numbers and texts. A shorter body meets no limit.
-_WITHIN_LIMITS = 900
 _NO_EXCEPTION = """('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
 
 
-def parse_bodies(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+def parse_bodies(responses: DataFrame, endpoints: Sequence[Endpoint], with_value: bool = False) -> DataFrame:
     """Add the ``reason`` and ``message`` of bad tries, and one column of records for each endpoint.
 
-    Any number in a message may be a user id, so each becomes ``#``.
+    The records are all of a try's, so their ``first_position`` is 0. With ``with_value``, a good try also has its
+    whole body as the VARIANT ``value``.
     """
-    # An object that repeats a key is valid JSON, in which the last value counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    rejected = F.expr(f"if(reply IS NULL AND http_status < 400 AND octet_length(body) > {_WITHIN_LIMITS}, body, NULL)")
+    enclosed = f"""try_parse_json('[' || body || ',"{_END_MARK}","{_PROBE}"]')"""
+    ordinary = f"octet_length(body) <= {LONG_BODY_BYTES}"
     # Filters cannot be pushed through a generator, so they do not parse the body a second time.
-    parsed = (
-        responses.selectExpr("*", f"explode(array({_enclosed('body')})) AS reply")
-        .withColumn("trimmed", _trimmed(rejected, endpoints))
-        .selectExpr("* EXCEPT (reply)", f"explode(array(coalesce(reply, {_enclosed('trimmed')}))) AS reply")
-    )
-    classified = parsed.selectExpr(
+    classified = responses.selectExpr("*", f"explode(array(if({ordinary}, {enclosed}, NULL))) AS reply").selectExpr(
         "*",
         f"""CASE WHEN http_status IS NULL THEN 'transport'
                  WHEN http_status >= 400 THEN 'http'
+                 WHEN NOT {ordinary} OR reply IS NULL AND {_may_be_json("body")} THEN '{SET_ASIDE}'
                  WHEN NOT try_variant_get(reply, '$[1]', 'string') <=> '{_END_MARK}' THEN 'bad_json'
                  WHEN to_json(try_variant_get(reply, '{_BODY}.exception')) NOT IN {_NO_EXCEPTION} THEN 'exception'
             END AS reason""",
         f"try_variant_get(reply, '$[2]', 'string') != '{_PROBE}' AS garbled",
     )
-    message = _repaired(json_fields.text(f"try_variant_get(reply, '{_BODY}.message')"), ["'$.message'"])
-    told = f"CASE reason WHEN 'transport' THEN error WHEN 'exception' THEN {message} END"
+    message = _repaired(json_fields.text.sql(f"try_variant_get(reply, '{_BODY}.message')"), ["'$.message'"])
     return classified.selectExpr(
-        "* EXCEPT (reply, trimmed, garbled)",
-        f"regexp_replace({told}, '[0-9]+', '#') AS message",
+        "* EXCEPT (reply, garbled)",
+        f"CASE reason WHEN 'transport' THEN error WHEN 'exception' THEN {message} END AS message",
+        "0 AS first_position",
         *(
             f"CASE WHEN reason IS NULL AND wsfunction = '{each.function}' THEN {_record_list(each)} END AS {each.name}"
             for each in endpoints
         ),
-    )
-
-
-def _enclosed(body: str) -> str:
-    return f"""try_parse_json('[' || {body} || ',"{_END_MARK}","{_PROBE}"]')"""
+        *([f"CASE WHEN reason IS NULL THEN variant_get(reply, '{_BODY}') END AS value"] if with_value else []),
+    ).withColumn("message", masked("message"))
 
 
-def _trimmed(rejected: Column, endpoints: Sequence[Endpoint]) -> Column:
-    """Of a body that Spark's parser rejected, a version that it takes; null if the body really is no JSON."""
-    keys = {"exception", "message", "id"}.union(*({*each.path, *each.fields, each.parent_id} for each in endpoints))
+def masked(message: str) -> Column:
+    """Any number in a message may be a user id, so each becomes ``#``."""
+    return F.regexp_replace(message, "[0-9]+", "#")
 
-    def trim_rejected(bodies: pa.Array) -> pa.Array:
-        return pa.array([trimmed(body, keys) for body in bodies.to_pylist()], pa.string())
 
-    return F.arrow_udf(trim_rejected, "string")(rejected)
+def _may_be_json(text: str) -> str:
+    """Outside its strings, JSON has few kinds of character and closes what it opens, unlike most failures."""
+    bare = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"', '0')"""
+    balanced = f"length(translate({bare}, '[{{', '')) = length(translate({bare}, ']}}', ''))"
+    return rf"({bare} RLIKE r'^\s*+[-+.,:0-9\[\]{{}}\sEaeflnrstu]++\z' AND {balanced})"
 
 
 def _record_list(endpoint: Endpoint) -> str:
@@ -80,13 +79,13 @@ def _record_list(endpoint: Endpoint) -> str:
     roots = [f".{outer}" if outer else "", *([""] if endpoint.or_bare_list else [])]
     steps, places = (f"[%s].{inner[0]}[%s]", "parent_no, record_no") if inner else ("[%s]", "record_no")
 
-    values = {name: read(f"record.`{name}`") for name, read in endpoint.fields.items()}
-    for name, read in endpoint.fields.items():
-        if read is json_fields.text:
+    values = {name: field.sql(f"record.`{name}`") for name, field in endpoint.fields.items()}
+    for name, field in endpoint.fields.items():
+        if field is json_fields.text:
             paths = [f"format_string('${root}{steps}.{name}', {places})" for root in roots]
             values[name] = _repaired(values[name], paths)
     if endpoint.parent_id:
-        values[endpoint.parent_id] = json_fields.integer(f"parent.`{endpoint.parent_id}`")
+        values[endpoint.parent_id] = json_fields.integer.sql(f"parent.`{endpoint.parent_id}`")
     record = "struct(" + ", ".join(f"{value} AS `{name}`" for name, value in values.items()) + ")"
 
     def typed(objects: str) -> str:
@@ -106,8 +105,5 @@ def _record_list(endpoint: Endpoint) -> str:
 
 def _repaired(text: str, paths: Sequence[str]) -> str:
     """SQL for ``text``, read again from its path in the body if this executor has garbled it."""
-    body = "ifnull(trimmed, body)"
-    parts = [f"get_json_object(trimmed, {path} || '.{json_fields.TEXT_PARTS}')" for path in paths]
-    joined = [f"array_join(from_json({listed}, 'array<string>'), '')" for listed in parts]
-    again = ", ".join([*joined, *(f"get_json_object({body}, {path})" for path in paths)])
+    again = ", ".join(f"get_json_object(body, {path})" for path in paths)
     return rf"if(garbled AND ({text}) RLIKE r'\P{{ASCII}}', coalesce({again}), {text})"

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from coursemetrics.functions.json_fields import flag, integer, nested_id, number, text
+from coursemetrics.functions.json_fields import FieldType, flag, integer, nested_id, number, text
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,7 +20,7 @@ class Endpoint:
     name: str
     function: str
     path: tuple[str, ...]
-    fields: Mapping[str, Callable[[str], str]]
+    fields: Mapping[str, FieldType]
     or_bare_list: bool = False
     parent_id: str | None = None
     user_fields: tuple[str, ...] = ()

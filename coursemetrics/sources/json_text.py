@@ -1,85 +1,86 @@
-"""JSON of any length and depth, in Python, for the sender and for bodies beyond the limits of Spark's parser."""
+"""JSON of any length and depth, read in Python one value at a time, so that no large one is ever built."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection
-from decimal import Decimal
+from collections.abc import Iterator
 from typing import Any
 
-from coursemetrics.functions.json_fields import TEXT_PARTS
-
-# All well within what either parser takes.
-_DEPTH_AT_ONCE, _KEPT_DEPTH, _NUMBER_CHARACTERS, _TEXT_CHARACTERS = 200, 10, 100, 1 << 20
+# Well within what Python's parser takes.
+_DEPTH_AT_ONCE, _INTEGER_CHARACTERS = 200, 100
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
-
-
-def parsed(text: str) -> Any:
-    """The one value in ``text``, with numbers as decimals; raises ``ValueError`` if there is no such value.
-
-    What lies hundreds of levels deep is checked, but may come back as a stand-in.
-    """
-    try:
-        return _loads(text)
-    except RecursionError:
-        return _loads(_shallow(text))
-
-
-def trimmed(text: str | None, keys: Collection[str]) -> str | None:
-    """``text`` within the limits of Spark's parser, with only these ``keys`` in its objects; None if it is no JSON."""
-    try:
-        return None if text is None else _written(parsed(text), keys, _KEPT_DEPTH)
-    except ValueError:
-        return None
-
-
-def _loads(text: str) -> Any:
-    return json.loads(text, parse_int=_number, parse_float=_number, parse_constant=_refuse)
-
-
-def _number(text: str) -> Decimal | float:
-    return Decimal(text) if len(text) <= _NUMBER_CHARACTERS and "e" not in text.lower() else float(text)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _shallow(text: str) -> str:
-    """Check the deeply nested lists and objects from the inside out, and leave a short list in place of each."""
-    levels, depth, done = [[]], 0, 0
-    for token in _STRING_OR_BRACKET.finditer(text):
-        first = text[token.start()]
-        depth += first in "[{"
-        if depth > 0 and depth % _DEPTH_AT_ONCE == 0:
-            if first in "[{":
+_SPACE = re.compile(r"[ \t\n\r]*")
+_SEPARATOR = re.compile(r"[ \t\n\r,:]*")
+
+# The type of a value, by its first character; any other starts a number.
+TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
+
+class JsonText:
+    """A text that is exactly one JSON value, or else a ``ValueError``. Values are named by where they start."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._builder = json.JSONDecoder(parse_int=_integer, parse_constant=_refuse)
+        self._checker = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse, object_pairs_hook=len)
+        self.root = _SPACE.match(text).end()
+        if not _SPACE.fullmatch(text, self._read(self._checker, self.root)[1]):
+            raise ValueError("there is more than one value")
+
+    def type_of(self, at: int | None) -> str | None:
+        return None if at is None else TYPE_BY_OPENING.get(self._text[at], "number")
+
+    def value(self, at: int | None) -> Any:
+        """The value as Python objects. What lies hundreds of levels deep may come back as a stand-in."""
+        return None if at is None else self._read(self._builder, at)[0]
+
+    def elements(self, at: int | None) -> Iterator[int]:
+        """Where each element of a list starts; any other value has none."""
+        return self._parts(at) if self.type_of(at) == "array" else iter(())
+
+    def members(self, at: int | None) -> dict[str, int]:
+        """Where the value of each name in an object starts, the last if it is repeated; any other value has none."""
+        parts = self._parts(at) if self.type_of(at) == "object" else iter(())
+        return {self.value(name): value for name, value in zip(parts, parts)}
+
+    def _parts(self, at: int) -> Iterator[int]:
+        end = at + 1
+        while self._text[at := _SEPARATOR.match(self._text, end).end()] not in "]}":
+            yield at
+            end = self._read(self._checker, at)[1]
+
+    def _read(self, decoder: json.JSONDecoder, at: int) -> tuple[Any, int]:
+        try:
+            return decoder.raw_decode(self._text, at)
+        except RecursionError:
+            shallow, end = self._shallow(at)
+            return decoder.decode(shallow), end
+
+    def _shallow(self, done: int) -> tuple[str, int]:
+        """Check a value's deeply nested parts from the inside out, and leave a short list in place of each."""
+        text, levels, depth = self._text, [[]], 0
+        for token in _STRING_OR_BRACKET.finditer(text, done):
+            first = text[token.start()]
+            depth += first in "[{"
+            if depth % _DEPTH_AT_ONCE == 0 and first in "[{":
                 levels[-1].append(text[done : token.start()])
                 levels.append([])
                 done = token.start()
-            elif first in "]}":
-                _loads("".join(levels.pop()) + text[done : token.end()])
+            elif depth % _DEPTH_AT_ONCE == 0 and first in "]}":
+                self._checker.decode("".join(levels.pop()) + text[done : token.end()])
                 levels[-1].append("[0]")
                 done = token.end()
-        depth -= first in "]}"
-        if depth < 0:
-            break
-    if depth:
+            depth -= first in "]}"
+            if not depth:
+                return "".join(levels[0]) + text[done : token.end()], token.end()
         raise ValueError("the brackets do not match")
-    return "".join(levels[0]) + text[done:]
-
-
-def _written(value: Any, keys: Collection[str], depth: int) -> str:
-    """A list or object that is not empty stays so, since that decides whether it reports an exception."""
-    if isinstance(value, list):
-        return "[" + ",".join(_written(item, keys, depth - 1) if depth else "0" for item in value) + "]"
-    if isinstance(value, dict):
-        fields = [f'"{key}":{_written(value[key], keys, depth - 1)}' for key in value if depth and key in keys]
-        return "{" + ",".join(fields or ['"":0'] * bool(value)) + "}"
-    if isinstance(value, str) and len(value) > _TEXT_CHARACTERS:
-        starts = range(0, len(value), _TEXT_CHARACTERS)
-        return json.dumps({TEXT_PARTS: [value[start : start + _TEXT_CHARACTERS] for start in starts]})
-    if isinstance(value, (Decimal, float)):
-        return str(value).replace("inf", "1e999")
-    return json.dumps(value)
+
+
+def _integer(text: str) -> int | float:
+    return int(text) if len(text) <= _INTEGER_CHARACTERS else float(text)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

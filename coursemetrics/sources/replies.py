@@ -6,24 +6,33 @@ for (``item_id``, ``user_id``); its *answer* is its newest good try.
 
 Each body is parsed once, where it is read. Only the declared fields of its records go on, in a
 column named after its endpoint, so people's names and messages are never shuffled or stored.
+Just a body that is set aside for the side route is staged whole.
+
+The records of a long reply come in *slices*: several rows that differ in their ``first_position``.
+The one at 0 stands for the reply; an ordinary reply has no other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.config import Site
-from coursemetrics.operators.joins import lookup
+from coursemetrics.operators.joins import lookup, matching, union_all, without
 from coursemetrics.operators.ranking import last_per_key
-from coursemetrics.sources.bodies import parse_bodies
+from coursemetrics.session import shuffle_partitions
+from coursemetrics.sources.bodies import SET_ASIDE, parse_bodies
 from coursemetrics.sources.endpoints import ENDPOINTS, Endpoint
+from coursemetrics.sources.long_bodies import parse_in_slices
+from coursemetrics.storage.workspace import Stage, materialise, staged_with
 
 REQUEST = ["wsfunction", "course_id", "item_id", "user_id"]
 RECENCY = ["fetched_at", "response_id"]
 
+_IS_SET_ASIDE = f"reason <=> '{SET_ASIDE}'"
+
 
 def with_request_ids(requests: DataFrame) -> DataFrame:
     """Add ``item_id`` and ``user_id`` from ``params``; null where absent or not an integer."""
@@ -36,11 +45,21 @@ def with_request_ids(requests: DataFrame) -> DataFrame:
 
 
 def parse_tries(responses: DataFrame, endpoints: Sequence[Endpoint] = ()) -> DataFrame:
-    """Add the request ids, ``reason`` and ``message`` of bad tries, and the endpoints' records.
+    """Add the request ids, ``reason`` and ``message`` of bad tries, and the endpoints' records, in slices.
 
-    ``reason`` is null for a good try, else ``transport``, ``http``, ``bad_json`` or ``exception``.
+    ``reason`` is null for a good try, else ``transport``, ``http``, ``bad_json`` or ``exception``. Nothing is
+    written, so ``responses`` may be a stream. But the side route reads them again, which ``staged_tries`` avoids.
     """
-    return parse_bodies(with_request_ids(responses), endpoints)
+    tries = parse_bodies(with_request_ids(responses), endpoints)
+    return tries.where(f"NOT {_IS_SET_ASIDE}").unionByName(parse_in_slices(tries.where(_IS_SET_ASIDE), endpoints))
+
+
+def staged_tries(
+    responses: DataFrame, endpoints: Sequence[Endpoint] = (), keep: Sequence[str] = (), stage: Stage = materialise
+) -> DataFrame:
+    """Like ``parse_tries`` in one pass, with only the request, the recency and the further columns to ``keep``."""
+    ordinary, slices = _by_both_routes(responses, endpoints, keep, lambda tries: tries, stage)
+    return ordinary if slices is None else ordinary.unionByName(_dealt_out(slices))
 
 
 def of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
@@ -48,28 +67,39 @@ def of_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFra
     return responses.where(F.col("wsfunction").isin([each.function for each in endpoints]))
 
 
-def good_tries(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """The request, recency and records of the good tries of these endpoints."""
-    tries = parse_tries(of_endpoints(responses, endpoints), endpoints).where("reason IS NULL")
-    return tries.select(*REQUEST, *RECENCY, *(each.name for each in endpoints))
+def latest_answers(responses: DataFrame, endpoints: Sequence[Endpoint], stage: Stage = materialise) -> DataFrame:
+    """The answer of each answered request of these endpoints, staged."""
+    return answers_and_failures(of_endpoints(responses, endpoints), endpoints, stage).where("reason IS NULL")
 
 
-def latest_answers(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """One row per answered request of these endpoints."""
-    return last_per_key(good_tries(responses, endpoints), REQUEST, RECENCY)
+def answers_and_failures(responses: DataFrame, endpoints: Sequence[Endpoint], stage: Stage = materialise) -> DataFrame:
+    """From one pass, every request's answer (``reason`` is null) and every distinct bad try, staged."""
+    ordinary, slices = _by_both_routes(responses, endpoints, (), _outcomes, stage)
+    if slices is None:
+        return ordinary
+    firsts = slices.where("first_position = 0")
+    contested = _outcomes(matching(ordinary, firsts, REQUEST).unionByName(firsts))
+    return stage(union_all([without(ordinary, firsts, REQUEST), contested, _later_slices(slices, contested)]))
 
 
-def answers_and_failures(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
-    """In one pass, every request's answer (``reason`` is null) and every distinct bad try."""
-    tries = parse_tries(responses, endpoints).selectExpr(
-        *REQUEST,
-        *RECENCY,
-        "if(reason IS NULL, NULL, response_id) AS failure",
-        "reason",
-        "message",
-        *(each.name for each in endpoints),
-    )
-    return last_per_key(tries, [*REQUEST, "failure"], RECENCY).drop("failure")
+def arriving_answers(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
+    """From a stream, each slice that is newer than all before it at its place in its request's answer.
+
+    A reply that is longer than a newer one leaves its surplus slices among them; ``without_leftovers`` drops these.
+    """
+    # In a stream, the current timestamp is that of the batch. Of a reply's copies, the first to arrive counts.
+    earliness = -F.unix_micros(F.current_timestamp())
+    tries = parse_tries(of_endpoints(responses, endpoints), endpoints).where("reason IS NULL")
+    slices = tries.select(*REQUEST, *RECENCY, "first_position", *(each.name for each in endpoints))
+    place, order = [*REQUEST, "first_position"], [*RECENCY, "earliness"]
+    newest = last_per_key(slices.withColumn("earliness", earliness), place, order)
+    return newest.where(F.col("earliness") == earliness).drop("earliness")
+
+
+def without_leftovers(slices: DataFrame) -> DataFrame:
+    """The slices of those replies whose first slice is among them."""
+    firsts = slices.where("first_position = 0")
+    return firsts.unionByName(_later_slices(slices, firsts))
 
 
 def quarantined(outcomes: DataFrame, site: Site) -> DataFrame:
@@ -86,16 +116,62 @@ def quarantined(outcomes: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def answered(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The answers of one endpoint, with the list ``records``."""
+def record_lists(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The slices of the answers of one endpoint, each with its list of ``records``."""
     own = answers.where(F.col("wsfunction") == endpoint.function)
-    return own.selectExpr("course_id", "item_id", "user_id", "response_id", f"{endpoint.name} AS records")
+    return own.selectExpr(*REQUEST[1:], "response_id", "first_position", f"{endpoint.name} AS records")
+
+
+def answered(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """One row per answer of one endpoint, which tells whether it ``has_records``."""
+    firsts = record_lists(answers, endpoint).where("first_position = 0")
+    return firsts.selectExpr("* EXCEPT (first_position, records)", "size(records) > 0 AS has_records")
 
 
 def records(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per record, with its request and its ``position`` in the reply."""
-    unpacked = answered(answers, endpoint).selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
-    return unpacked.selectExpr("* EXCEPT (record)", "record.*")
+    return unpacked(record_lists(answers, endpoint)).selectExpr("* EXCEPT (record)", "record.*")
+
+
+def unpacked(slices: DataFrame) -> DataFrame:
+    """One row per ``record`` in the ``records`` of some slices, with its ``position`` in the reply."""
+    listed = slices.selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
+    return listed.withColumn("position", F.expr("first_position + position")).drop("first_position")
+
+
+def _by_both_routes(
+    responses: DataFrame,
+    endpoints: Sequence[Endpoint],
+    keep: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    stage: Stage,
+) -> tuple[DataFrame, DataFrame | None]:
+    """What ``reduce`` leaves of the tries that the JVM decides, and the slices of all others, if there are any.
+
+    The pass that stages the former keeps the bodies of the latter and counts them, so Python starts only for those.
+    """
+    columns = [*REQUEST, *RECENCY, *keep, "reason", "message", "first_position", *(each.name for each in endpoints)]
+    parsed = parse_bodies(with_request_ids(responses), endpoints)
+    tries = reduce(parsed.selectExpr(*columns, f"if({_IS_SET_ASIDE}, body, NULL) AS body"))
+    tries, waiting = staged_with(stage, tries, F.count("body"))
+    slices = stage(parse_in_slices(tries.where(_IS_SET_ASIDE), endpoints).drop("body")) if waiting else None
+    return tries.where(f"NOT {_IS_SET_ASIDE}").drop("body"), slices
+
+
+def _outcomes(tries: DataFrame) -> DataFrame:
+    """Each request's newest good try, and each other try once."""
+    apart = tries.selectExpr("*", "if(reason IS NULL, NULL, response_id) AS failure")
+    return last_per_key(apart, [*REQUEST, "failure"], RECENCY).drop("failure")
+
+
+def _later_slices(slices: DataFrame, firsts: DataFrame) -> DataFrame:
+    return _dealt_out(matching(slices.where("first_position > 0"), firsts, ["response_id"]))
+
+
+def _dealt_out(slices: DataFrame) -> DataFrame:
+    """Each slice once, spread evenly over all tasks."""
+    key = ["response_id", "first_position"]
+    return slices.repartition(shuffle_partitions(slices.sparkSession), *key).dropDuplicates(key)
 
 
 def _parameter(names: dict[str, str | None]) -> Column:

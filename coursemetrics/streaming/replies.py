@@ -11,7 +11,7 @@ from coursemetrics.functions.measures import graded_value
 from coursemetrics.sources import endpoints
 from coursemetrics.sources.endpoints import ENDPOINTS, Endpoint
 from coursemetrics.sources.entities import scan_quiz_attempts
-from coursemetrics.sources.replies import REQUEST, latest_answers, parse_tries
+from coursemetrics.sources.replies import REQUEST, arriving_answers, parse_tries, unpacked, without_leftovers
 from coursemetrics.storage.table import AppendTable, KeyedTable
 from coursemetrics.storage.workspace import staging
 from coursemetrics.streaming.live import LiveTable, first_sightings, summarised
@@ -36,19 +36,17 @@ def response_intake(responses: DataFrame, folder: str, site: Site) -> LiveTable:
         "fetched_at",
         "reason",
         "message",
+        "first_position",
         F.coalesce(*(_as_json(endpoint, site) for endpoint in ENDPOINTS), F.array()).alias("records"),
     )
 
     def apply(batch: DataFrame, number: int) -> None:
         with staging(spark) as stage:
             fresh = stage(batch)
-            unpacked = fresh.selectExpr(
-                "* EXCEPT (reason, message, records)", "posexplode(records) AS (position, record)"
-            )
-            records.append(unpacked, number)
-            quarantine.append(fresh.where("reason IS NOT NULL").drop("item_id", "records"), number)
+            records.append(unpacked(fresh.drop("reason", "message")), number)
+            quarantine.append(fresh.where("reason IS NOT NULL").drop("item_id", "first_position", "records"), number)
             tally = fresh.groupBy(*source).agg(
-                F.expr("count_if(reason IS NULL) AS good_tries"),
+                F.expr("count_if(reason IS NULL AND first_position = 0) AS good_tries"),
                 F.expr("count(reason) AS bad_tries"),
                 F.expr("sum(size(records)) AS n_records"),
                 F.expr("max(fetched_at) FILTER (WHERE reason IS NULL) AS last_good_at"),
@@ -59,7 +57,7 @@ def response_intake(responses: DataFrame, folder: str, site: Site) -> LiveTable:
         totals = (F.sum(name).alias(name) for name in ("good_tries", "bad_tries", "n_records"))
         return counts.read().groupBy(*source).agg(*totals, F.max("last_good_at").alias("last_good_at"))
 
-    return LiveTable(folder, first_sightings(tries, ["response_id", *source]), apply, read)
+    return LiveTable(folder, first_sightings(tries, ["response_id", "first_position", *source]), apply, read)
 
 
 def attempt_upserts(responses: DataFrame, folder: str, site: Site) -> LiveTable:
@@ -72,13 +70,14 @@ def attempt_upserts(responses: DataFrame, folder: str, site: Site) -> LiveTable:
         with staging(spark) as stage:
             answers = stage(batch)
             attempts = (
-                scan_quiz_attempts(answers)
+                scan_quiz_attempts(without_leftovers(answers))
                 .withColumns({"quizid": F.col("instance"), "anon_user": site.code("userid")})
                 .select(*request, "response_id", "attemptid", "state", "started_unix", "finished_unix", "raw_score")
             )
-            table.replace(attempts, cleared=answers.select("course_id", "item_id", site.code("user_id")).toDF(*request))
+            renewed = answers.where("first_position = 0").select("course_id", "item_id", site.code("user_id"))
+            table.replace(attempts, cleared=renewed.toDF(*request))
 
-    return LiveTable(folder, latest_answers(responses, [endpoints.QUIZ_ATTEMPTS]), apply, table.read)
+    return LiveTable(folder, arriving_answers(responses, [endpoints.QUIZ_ATTEMPTS]), apply, table.read)
 
 
 def grading_progress(responses: DataFrame, folder: str) -> LiveTable:
@@ -89,7 +88,7 @@ def grading_progress(responses: DataFrame, folder: str) -> LiveTable:
 
     def progress(answers: DataFrame) -> DataFrame:
         return (
-            graded_submissions(answers)
+            graded_submissions(without_leftovers(answers))
             .withColumn("value", graded_value())
             .groupBy("course_id", F.col("instance").alias("assignid"))
             .agg(
@@ -97,8 +96,8 @@ def grading_progress(responses: DataFrame, folder: str) -> LiveTable:
             )
         )
 
-    answers = latest_answers(responses, [endpoints.SUBMISSIONS, endpoints.GRADES])
-    return summarised(answers, folder, REQUEST, ["course_id"], progress)
+    answers = arriving_answers(responses, [endpoints.SUBMISSIONS, endpoints.GRADES])
+    return summarised(answers, folder, [*REQUEST, "first_position"], ["course_id"], progress, rereads=True)
 
 
 def _as_json(endpoint: Endpoint, site: Site) -> Column:

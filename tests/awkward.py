@@ -10,6 +10,7 @@ import json
 import random
 from datetime import timedelta
 
+from coursemetrics.functions import json_fields
 from coursemetrics.model import ASSIGNMENT, FORUM, KINDS, QUIZ, Kind
 from coursemetrics.sources import endpoints
 from tests.building import START, code, reply
@@ -139,14 +140,14 @@ class _Draw(random.Random):
             "status": ["submitted", "Submitted", "new"],
             "grade": GRADES,
         }
-        match endpoint.fields[name].__name__:
-            case "text":
+        match endpoint.fields[name]:
+            case json_fields.text:
                 return self.sometimes(self.choice(words.get(name, TEXTS)), 5, True, ["x"], rate=0.05)
-            case "number":
+            case json_fields.number:
                 return self.sometimes(self.choice([0, 3, 3, 3, 2.675, 1e-7]), "3", True, None, [3])
-            case "flag":
+            case json_fields.flag:
                 return self.choice([True, False, None, 1, "true"])
-            case "nested_id":
+            case json_fields.nested_id:
                 return self.sometimes({"id": self.integer(self.choice(USERS))}, None, 4)
         is_time = name.startswith("time") or name.endswith("date")
         return self.integer(self.choice(REPLY_TIMES[: 2 if name == "timefinish" else 6] if is_time else USERS[:6]))

@@ -1,6 +1,9 @@
 """A made-up site with one activity of each kind per course, as settings and replies."""
 
+import json
+
 from coursemetrics.sources import endpoints
+from coursemetrics.sources.bodies import LONG_BODY_BYTES
 from tests.building import reply
 
 ANNA, BEN, LEFT = 770001, 770002, 770003
@@ -60,3 +63,23 @@ def replies(course_id: int) -> list[dict]:
         ),
     ]
     return [reply(endpoint, content, course_id, params) for endpoint, params, content in answers]
+
+
+def long_replies(course_id: int) -> list[dict]:
+    """Later replies for that course, of many slices or few records, among which the newest good one must win."""
+
+    def answer(endpoint: endpoints.Endpoint, params: str, minute: int, count: int, ending: str = "") -> dict:
+        record = {"state": "inprogress", "sumgrades": minute, "grade": str(minute)}
+        listed = [record | {"id": n, "userid": n} for n in range(count)] + [{"id": count, "state": "finished"}]
+        outer, *inner = endpoint.path
+        content = {outer: [{inner[0]: listed, "assignmentid": 1}] if inner else listed}
+        body = json.dumps(content) + " " * LONG_BODY_BYTES * (count > 9) + ending
+        return reply(endpoint, None, course_id, params, minute, body=body)
+
+    anna, ben = (f"quizid=1&userid={user}" for user in (ANNA, BEN))
+    return [
+        *(answer(endpoints.GRADES, "", *version) for version in [(1, 9000), (2, 5000)]),
+        *(answer(endpoints.SUBMISSIONS, "assignmentids[0]=1", *version) for version in [(2, 9000), (3, 6000)]),
+        *(answer(endpoints.QUIZ_ATTEMPTS, ben, *version) for version in [(2, 5000), (3, 2)]),
+        *(answer(endpoints.QUIZ_ATTEMPTS, anna, *version) for version in [(1, 9000), (2, 5000), (3, 5000, "]")]),
+    ]

@@ -7,13 +7,19 @@ import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import coursemetrics
+from coursemetrics.queries import replies as queries
 from coursemetrics.sources import endpoints
+from coursemetrics.sources.endpoints import ENDPOINTS
 from coursemetrics.sources.replies import latest_answers, parse_tries, records
 from coursemetrics.sources.service import Reply
+from coursemetrics.sources.tables import read_table
+from tests import sample_site
 from tests.building import reply, table, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_query_equals_its_sql, assert_rows
 
 
 def test_the_reason_of_a_try(spark):
@@ -38,6 +44,62 @@ def test_a_reply_beyond_the_limits_of_the_parser_keeps_its_records(spark):
     assert_rows(found, [(1, 5, "Übung"), (2, 20_100_001, "yyyyé")])
 
 
+def test_a_reply_whose_declared_fields_exceed_any_variant_is_good_and_whole(spark):
+    record = """'{"id": 1, "subject": "' || repeat('x', 14000) || '"}'"""
+    body = F.expr(f"'[' || repeat({record} || ',', 9999 * try_no) || {record} || ']'")
+    tries = table(spark, "ws_responses", [reply(endpoints.POSTS, None)]).repartition(1).withColumn("body", body)
+    found = records(latest_answers(tries, [endpoints.POSTS]), endpoints.POSTS)
+    assert found.selectExpr("count(*)", "sum(length(subject))").first() == (10_000, 140_000_000)
+
+
+def test_a_million_records_keep_their_positions_and_spread_over_all_tasks(spark, tmp_path):
+    roster = [{"id": n} for n in range(1_000_000)]
+    roster[5000:5000] = [None, "no record"]
+    tables = write_tables(tmp_path, ws_responses=[reply(endpoints.ROSTER, roster)])
+    found = records(latest_answers(read_table(spark, tables, "ws_responses"), [endpoints.ROSTER]), endpoints.ROSTER)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(found.id == found.position)).collect()
+    assert sum(task[1] for task in tasks) == sum(task[2] for task in tasks) == 1_000_000
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 4) and max(task[1] for task in tasks) < 600_000
+
+
+def test_the_side_route_reads_every_awkward_reply_as_the_jvm_does(spark, awkward_data):
+    def parsed(tries) -> list[dict]:
+        return parse_tries(tries, ENDPOINTS).drop("body").toArrow().sort_by("response_id").to_pylist()
+
+    # Spark's parser refuses a name that is repeated, so this sends every body that has an object down the side route.
+    responses = read_table(spark, awkward_data, "ws_responses")
+    repeating = responses.withColumn("body", F.expr("""replace(body, '{"', '{"_": 1, "_": 2, "')"""))
+    assert parsed(repeating) == parsed(responses)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "attempt_history",
+        "export_quiz_attempts",
+        "quarantine_responses",
+        "quiz_participation",
+        "reply_field_profile",
+        "service_health",
+    ],
+)
+def test_long_replies_compete_with_ordinary_ones_and_count_once(spark, tmp_path, name):
+    tries = [*sample_site.replies(1), *sample_site.long_replies(1)]
+    tables = write_tables(tmp_path, course_settings=[sample_site.settings(1)], ws_responses=tries + tries[-3:])
+    assert_query_equals_its_sql(spark, tables, name)
+
+
+def test_the_profile_has_every_value_at_any_depth_under_its_decoded_name(spark, tmp_path):
+    bodies = ['{"a": 1, "a": [null, "2"], "A b": {}}', '{"a.b": true, "a": {"b": false}}', '{"\\u00e9": 1e999}', "null"]
+    tries = [reply(endpoints.ROSTER, None, body=body) for body in [*bodies, "[" * 1200 + "]" * 1200, '{"a": 1e999}']]
+    profile = queries.reply_field_profile(spark, write_tables(tmp_path, ws_responses=tries * 2))
+    expected = [("$", "object", 4, 4), ("$", "null", 1, 1), ("$.a.b", "boolean", 2, 1)]
+    once = {"$.a": ["array", "object", "number"], "$.a[]": ["null", "string"], "$.A b": ["object"], "$.é": ["number"]}
+    once |= {"$" + "[]" * depth: ["array"] for depth in range(1200)}
+    expected += [(path, json_type, 1, 1) for path in once for json_type in once[path]]
+    assert_rows(profile.select("path", "json_type", "n_values", "replies"), expected)
+
+
 def test_numbers_in_messages_are_masked(spark):
     tries = [
         reply(endpoints.ROSTER, {"exception": "e", "message": "User 770009 is not in course 4."}),
