@@ -1,8 +1,9 @@
 """The download job: ask the web service for all that the selected activities need.
 
 What to ask depends on earlier replies, so requests go out in three waves: the course lists, the
-records of each activity, and the posts of each discussion. Each wave is landed before the next is
-planned, and a download that is started again sends only what still has no answer.
+records of each activity, and the posts of each discussion. Each wave is queued, and landed slice by
+slice, before the next is planned. A download that was stopped goes on at its unfinished slice. One that is
+started after a finished one sends only what still has no answer.
 """
 
 from __future__ import annotations
@@ -18,53 +19,63 @@ from coursemetrics.exporting.selection import resolve_selection
 from coursemetrics.operators.joins import union_all
 from coursemetrics.session import run_all
 from coursemetrics.sources.replies import answers_and_failures, parse_tries, quarantined
-from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy, Service, send_requests
+from coursemetrics.sources.request_queue import QUEUES, RequestQueue
+from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy, Service
 from coursemetrics.sources.tables import SCHEMAS
-from coursemetrics.storage.folders import publish_table, unique_name
+from coursemetrics.storage import folders
 from coursemetrics.storage.table import AppendTable
 from coursemetrics.storage.workspace import Stage, staging
 
 WAVES = ("lists", "records", "posts")
 
+_FINISHED = "finished"
+
 
 def run_download(
     settings: DataFrame, service: Service, landed: AppendTable, policy: FetchPolicy, since: datetime | None = None
 ) -> DataFrame:
-    """Append the tries to ``landed`` and return those of this run, with their ``wave``.
+    """Append the tries to ``landed`` and return those of this run, over all its starts, with their ``wave``.
 
     Answers fetched before ``since`` count as outdated and are asked for again.
     """
     spark = settings.sparkSession
+    run, queues = _unfinished_run(landed)
+
+    def drain(queue: RequestQueue) -> DataFrame:
+        return queue.drain(service, policy).withColumn("wave", F.lit(queue.name.rpartition(".")[2]))
+
+    sent = [drain(queue) for queue in queues if queue.is_filled()]
     earlier = landed.read() if landed.exists() else spark.createDataFrame([], SCHEMAS["ws_responses"]).limit(0)
     if since:
         earlier = earlier.where(F.col("fetched_at") >= since)
-    run = unique_name()
-    sent = []
     with staging(spark) as stage:
-        # Failures of earlier runs are left out: those requests deserve a new set of tries.
-        outcomes = stage(answers_and_failures(earlier, PLANNING_ENDPOINTS).where("reason IS NULL"))
-        for wave in WAVES:
-            if sent:
-                outcomes = outcomes.unionByName(stage(answers_and_failures(sent[-1], PLANNING_ENDPOINTS)))
-            requests = _still_to_send(settings, outcomes, stage).where("failed_tries = 0")
-            tries = landed.append(send_requests(requests, service, policy), f"{run}-{wave}")
-            sent.append(tries.withColumn("wave", F.lit(wave)))
+        # Only this run's failures count: the requests that failed in earlier ones deserve a new set of tries.
+        outcomes = answers_and_failures(earlier, PLANNING_ENDPOINTS, stage).where("reason IS NULL")
+        news = union_all(sent).where("outcome != 'answered'") if sent else None
+        for number, wave in enumerate(WAVES, len(queues)):
+            if news is not None:
+                outcomes = outcomes.unionByName(answers_and_failures(news, PLANNING_ENDPOINTS, stage))
+            queue = RequestQueue(landed, f"{run}.{number:03d}.{wave}")
+            queue.fill(_still_to_send(settings, outcomes, stage).where("failed_tries = 0"), service, policy)
+            sent.append(news := drain(queue))
+    folders.touch(spark, f"{landed.path}/{QUEUES}/{run}.{_FINISHED}")
     return union_all(sent)
 
 
 def missing_requests(settings: DataFrame, responses: DataFrame, stage: Stage) -> DataFrame:
     """The requests that an export of these settings still needs, ready to send."""
-    return _still_to_send(settings, stage(answers_and_failures(responses, PLANNING_ENDPOINTS)), stage)
+    return _still_to_send(settings, answers_and_failures(responses, PLANNING_ENDPOINTS, stage), stage)
 
 
 def separate_tries(responses: DataFrame, output: str, site: Site) -> DataFrame:
     """Write the tables ``good_tries`` and ``quarantine`` below ``output``, each try once; return the latter."""
     with staging(responses.sparkSession) as stage:
         tries = stage(parse_tries(responses.dropDuplicates(["response_id"])))
+        good = tries.where("reason IS NULL").select(*responses.columns)
         _, quarantine = run_all(
             responses.sparkSession,
-            lambda: publish_table(tries.where("reason IS NULL").select(*responses.columns), output, "good_tries"),
-            lambda: publish_table(quarantined(tries, site), output, "quarantine"),
+            lambda: folders.publish_table(good, output, "good_tries"),
+            lambda: folders.publish_table(quarantined(tries, site), output, "quarantine"),
         )
     return quarantine
 
@@ -90,6 +101,15 @@ def wave_totals(tries: DataFrame) -> DataFrame:
     )
 
 
+def _unfinished_run(landed: AppendTable) -> tuple[str, list[RequestQueue]]:
+    """The name and the queues of the last run if it was stopped, or else a new name."""
+    names = folders.children(landed.spark, f"{landed.path}/{QUEUES}")
+    if not names or names[-1].endswith(_FINISHED):
+        return folders.unique_name(), []
+    run = names[-1].partition(".")[0]
+    return run, [RequestQueue(landed, name) for name in names if name.startswith(f"{run}.")]
+
+
 def _still_to_send(settings: DataFrame, outcomes: DataFrame, stage: Stage) -> DataFrame:
     selection = stage(resolve_selection(settings, outcomes.where("reason IS NULL")))
     return request_table(unanswered_requests(settings, selection, outcomes), outcomes)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coursemetrics.config import TOKEN_VARIABLE, SettingError
-from coursemetrics.sources.json_text import parsed
+from coursemetrics.sources.json_text import JsonText
 from coursemetrics.sources.tables import SCHEMAS
 
 REQUEST_COLUMNS = ["course_id", "wsfunction", "params"]
@@ -50,10 +50,10 @@ class Reply(NamedTuple):
         if self.http_status is None or self.http_status >= 400 or self.body is None:
             return False
         try:
-            value = parsed(self.body)
+            reply = JsonText(self.body)
         except ValueError:
             return False
-        return not (isinstance(value, dict) and value.get("exception"))
+        return not reply.value(reply.members(reply.root).get("exception"))
 
 
 class Service(Protocol):
@@ -101,23 +101,27 @@ class HttpService:
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard to press the service. At most ``tasks * threads_per_task`` requests are in flight."""
+    """How hard to press the service. At most ``tasks * threads_per_task`` requests are in flight.
+
+    Replies are landed after at most ``slice_requests`` requests, so no more than these are sent again after a crash.
+    """
 
     tasks: int = 4
     threads_per_task: int = 4
     max_tries: int = 3
     timeout_seconds: float = 60
     pause_seconds: float = 3
+    slice_requests: int = 10_000
 
 
 def send_requests(requests: DataFrame, service: Service, policy: FetchPolicy) -> DataFrame:
-    """One ``ws_responses`` row per try of each request. A failure is a row, never an error.
+    """One ``ws_responses`` row per try of each request that the service has prepared. A failure is a row too.
 
     A request's last try has the ``outcome`` ``answered`` or ``failed``, and any before it ``retried``.
-    Evaluating the result sends the requests, so write it once and read the written table.
+    Evaluating the result sends the requests, so write it once and read what was written, as ``RequestQueue`` does.
     """
     schema = StructType.fromDDL(SCHEMAS["ws_responses"] + ", outcome string")
-    queues = service.prepare(requests.select(*REQUEST_COLUMNS)).repartition(policy.tasks, *REQUEST_COLUMNS)
+    queues = requests.repartition(policy.tasks, *REQUEST_COLUMNS)
     return queues.mapInArrow(partial(_work_through, service, policy, to_arrow_schema(schema)), schema)
 
 

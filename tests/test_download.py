@@ -3,11 +3,16 @@
 import io
 import threading
 import time
+from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timezone
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs
 from urllib.response import addinfourl
 
+import pytest
+from pyspark.errors import PythonException
+
 from coursemetrics import cli
 from coursemetrics.config import TOKEN_VARIABLE
 from coursemetrics.plans.download import run_download, separate_tries
@@ -128,6 +133,39 @@ def test_a_download_asks_for_what_is_needed_once_and_resumes(spark, tmp_path):
     assert download(recording, since=datetime.now(timezone.utc)) == sorted((*request, 1) for request in needed)
 
 
+def test_after_a_crash_in_mid_wave_only_the_unfinished_slice_is_sent_again(spark, tmp_path):
+    journal, policy = tmp_path / "sent", replace(HASTY, slice_requests=4, threads_per_task=1, max_tries=1)
+    journal.touch()
+
+    class Watched(RecordedService):
+        """Notes every request, and brings the job down once so many have been sent."""
+
+        limit = 10
+
+        def send(self, request, try_no, timeout):
+            if len(journal.read_text().splitlines()) >= self.limit:
+                raise RuntimeError("crashed for the test")
+            with journal.open("a") as file:
+                file.write(f"{request['wsfunction']} {request['params']}\n")
+            return super().send(request, try_no, timeout)
+
+    # Most requests of the second wave fail, and even those must not be sent again.
+    answered = ("courseid", "forumid", "discussionid")
+    recording = [row for row in sample_site.replies(1) if row["params"].startswith(answered)]
+    settings, landed = table(spark, "course_settings", [sample_site.settings(1)]), AppendTable(spark, f"{tmp_path}/out")
+    with pytest.raises(PythonException, match="crashed for the test"):
+        run_download(settings, Watched(table(spark, "ws_responses", recording)), landed, policy)
+    finished = {" ".join(request) for request in rows_of(landed.read().select("wsfunction", "params"))}
+    assert 5 < len(finished) <= 10
+
+    Watched.limit = 100
+    tries = run_download(settings, Watched(table(spark, "ws_responses", recording)), landed, policy)
+    sent = Counter(journal.read_text().splitlines())
+    repeated = {request for request in sent if sent[request] > 1}
+    assert 0 < len(repeated) <= policy.slice_requests and not repeated & finished
+    assert tries.count() == landed.read().count() == len(sent) == 16
+
+
 def test_a_rehearsed_download_reaches_the_posts_in_its_third_wave(spark, tmp_path):
     folder = write_tables(
         tmp_path, course_settings=[sample_site.settings(n) for n in (0, 1, 2)], ws_responses=sample_site.replies(1)
