@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, actions, scored_attempts
-from coursemetrics.analysis.statistics import ACTIVE_POSTS, active_rate
+from coursemetrics.analysis.statistics import active_rate
 from coursemetrics.functions import bands
 from coursemetrics.functions.measures import on_time, passes
 from coursemetrics.functions.rounding import rounded_percentage
@@ -16,7 +16,15 @@ from coursemetrics.functions.times import DAY, HOUR, period
 from coursemetrics.model import ACTIVITY, ENROLMENT, Facts
 from coursemetrics.operators.joins import lookup
 from coursemetrics.reports.students import fail_streaks
-from coursemetrics.streaming.live import LiveTable, first_sightings, summarised, tallied, upserted
+from coursemetrics.streaming.live import (
+    LiveTable,
+    accumulated,
+    first_sightings,
+    greatest_versions,
+    running_counts,
+    summarised,
+    upserted,
+)
 
 
 def quiz_pass_rates(attempts: DataFrame, folder: str) -> LiveTable:
@@ -32,7 +40,9 @@ def quiz_pass_rates(attempts: DataFrame, folder: str) -> LiveTable:
         return rated.withColumn("band", bands.quiz_pass_band(F.col("pass_rate_pct")))
 
     known = attempts.where("attemptid IS NOT NULL")
-    return tallied(known, folder, [*ACTIVITY, "attemptid"], ["loaded_at", "score_pct"], ACTIVITY, counts, with_rates)
+    changes = greatest_versions(known, [*ACTIVITY, "attemptid"], ["loaded_at", "score_pct"])
+    gains = {name: F.count_if(met(F.col("new"))) - F.count_if(met(F.col("old"))) for name, met in counts.items()}
+    return accumulated(changes, folder, ACTIVITY, gains, with_rates)
 
 
 def hourly_submissions(submissions: DataFrame, folder: str) -> LiveTable:
@@ -55,24 +65,26 @@ def hourly_submissions(submissions: DataFrame, folder: str) -> LiveTable:
 
 
 def forum_engagement(posts: DataFrame, folder: str) -> LiveTable:
-    """Each forum's distinct posts and its split of active and single-post contributors."""
+    """Each forum's distinct posts and its split of active and single-post contributors.
+
+    A student's second post takes them back from the single ones and adds them to the active ones.
+    """
     authored = posts.select(*STUDENT_AT_ACTIVITY, "postid").dropna()
-    per_student = first_sightings(authored, authored.columns).groupBy(*STUDENT_AT_ACTIVITY).count()
+    # Each new post counts for its author and, under a null one, for the forum as a whole.
+    counted_for = F.explode(F.array("anon_user", F.lit(None)))
+    changes = running_counts(
+        first_sightings(authored, authored.columns).withColumn("anon_user", counted_for), STUDENT_AT_ACTIVITY
+    )
+    gains = {
+        name: F.expr(f"sum(int(count {test}) - int(before {test})) FILTER (WHERE anon_user IS NOT NULL)")
+        for name, test in {"n_active": "> 1", "n_single": "= 1"}.items()
+    }
 
-    def engagement(students: DataFrame) -> DataFrame:
-        active = F.col("count") >= ACTIVE_POSTS
-        return (
-            students.groupBy(*ACTIVITY)
-            .agg(
-                F.sum("count").alias("posts"),
-                F.count_if(active).alias("n_active"),
-                F.count_if(~active).alias("n_single"),
-            )
-            .withColumn("active_rate_pct", active_rate())
-            .withColumn("band", bands.forum_activity_band(F.col("active_rate_pct")))
-        )
+    def with_rates(totals: DataFrame) -> DataFrame:
+        rated = totals.withColumn("active_rate_pct", active_rate())
+        return rated.withColumn("band", bands.forum_activity_band(F.col("active_rate_pct")))
 
-    return summarised(per_student, folder, STUDENT_AT_ACTIVITY, ACTIVITY, engagement)
+    return accumulated(changes, folder, ACTIVITY, gains, with_rates, levels=[F.max("count").alias("posts")])
 
 
 def fail_alerts(attempts: DataFrame, folder: str, min_fails: int = 3) -> LiveTable:

@@ -55,43 +55,56 @@ def upserted(changes: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:
     return LiveTable(folder, changes, lambda batch, _: table.replace(batch), table.read)
 
 
-def tallied(
-    rows: DataFrame,
+def accumulated(
+    changes: DataFrame,
     folder: str,
-    keys: Sequence[str],
-    version: Sequence[str],
     groups: Sequence[str],
-    counts: Mapping[str, Callable[[Column], Column]],
+    gains: Mapping[str, Column],
     derived: Callable[[DataFrame], DataFrame],
+    levels: Sequence[Column] = (),
 ) -> LiveTable:
-    """For each of the ``groups``, how many ``keys`` meet each condition in their greatest ``version``.
+    """Totals by ``groups``. Each batch of ``changes`` adds the aggregates ``gains``, and sets those in ``levels``.
 
-    A key's state notes the batch in which each version came, so it tells what the key counted for
-    before and after. A batch adds those differences to the totals and never reads an earlier key.
-    Totals note their last batch, which keeps one that is run again from adding twice.
+    A gain may be negative, which takes back what a key counted for before. So a batch reads only
+    totals, never an earlier key. Totals note their last batch, which keeps one that is run again from adding twice.
     """
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", groups, partitioned_by=groups)
-    # In a stream, the current timestamp is that of the batch, and stays the same when the batch is run again.
-    arrival = F.struct(F.struct(*version).alias("version"), F.current_timestamp().alias("batch"))
-    versions = rows.withColumn("arrival", arrival).groupBy(*keys).agg(F.collect_set("arrival").alias("arrivals"))
-    earlier = F.filter("arrivals", lambda arrived: arrived["batch"] != F.col("now"))
-    changes = versions.withColumn("now", F.current_timestamp()).select(
-        *groups, F.array_max(earlier)["version"].alias("old"), F.array_max("arrivals")["version"].alias("new")
-    )
+    table = KeyedTable(changes.sparkSession, f"{folder}/table", groups, partitioned_by=groups)
 
     def apply(batch: DataFrame, number: int) -> None:
-        gains = ((F.count_if(met(batch["new"])) - F.count_if(met(batch["old"]))).alias(n) for n, met in counts.items())
-        with staging(rows.sparkSession) as stage:
-            totals = stage(batch.groupBy(*groups).agg(*gains))
+        with staging(changes.sparkSession) as stage:
+            totals = stage(batch.groupBy(*groups).agg(*levels, *(gain.alias(name) for name, gain in gains.items())))
             if table.exists():
-                stored = table.read(around=totals).select(*groups, F.struct("_batch", *counts).alias("stored"))
+                stored = table.read(around=totals).select(*groups, F.struct("_batch", *gains).alias("stored"))
                 pending = lookup(totals, stored, groups, "left").where(f"NOT stored._batch <=> {number}")
-                totals = pending.selectExpr(*groups, *(f"{n} + zeroifnull(stored.{n}) AS {n}" for n in counts))
+                totals = pending.withColumns({n: F.expr(f"{n} + zeroifnull(stored.{n})") for n in gains}).drop("stored")
             table.replace(derived(totals).withColumn("_batch", F.lit(number).cast("long")))
 
     return LiveTable(folder, changes, apply, lambda: table.read().drop("_batch"))
 
 
+def greatest_versions(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """For the ``keys`` in each batch, their greatest ``version`` before it, ``old``, and after it, ``new``."""
+    arrival = F.struct(F.struct(*version).alias("version"), _batch_time().alias("batch"))
+    versions = rows.withColumn("arrival", arrival).groupBy(*keys).agg(F.collect_set("arrival").alias("arrivals"))
+    earlier = F.filter("arrivals", lambda arrived: arrived["batch"] != F.col("now"))
+    return versions.withColumn("now", _batch_time()).select(
+        *keys, F.array_max(earlier)["version"].alias("old"), F.array_max("arrivals")["version"].alias("new")
+    )
+
+
+def running_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For the ``keys`` in each batch, their ``count`` of rows so far, and whether 0, 1 or at least 2 came ``before``.
+
+    A key's state is three numbers, however many rows it has. The batch times of all its rows but the first
+    add up to as many times that of this batch only if they all are in it.
+    """
+    stamp = F.unix_millis(_batch_time()).cast("decimal(18)")
+    counted = rows.withColumn("stamp", stamp).groupBy(*keys)
+    state = counted.agg(F.count("*").alias("count"), F.min("stamp").alias("first"), F.sum("stamp").alias("total"))
+    before = "CASE WHEN first = now THEN 0 WHEN total - first = (count - 1) * now THEN 1 ELSE 2 END AS before"
+    return state.withColumn("now", stamp).selectExpr(*keys, "count", before)
+
+
 def summarised(
     changes: DataFrame,
     folder: str,
@@ -125,3 +138,8 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     table.write.mode("append").option("maxRecordsPerFile", -(-table.count() // batches)).parquet(folder)
     files = folders.count_files(spark, folder) - folders.exists(spark, f"{folder}/_SUCCESS")
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
+
+
+def _batch_time() -> Column:
+    """In a stream, the current timestamp is that of the batch, and stays the same when the batch is run again."""
+    return F.current_timestamp()

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from coursemetrics.model import ASSIGNMENT, FORUM, KINDS, QUIZ
 from coursemetrics.sources import endpoints
+from coursemetrics.sources.tables import SCHEMAS
 from coursemetrics.storage.table import AppendTable
 from coursemetrics.streaming import activity, files, replies
 from tests import sample_site
-from tests.building import code, reply, stored, table
+from tests.building import code, reply, stored, table, write_tables
 from tests.comparing import SITE, assert_rows, assert_same_table, rows_of, stated_result
 
 # Each job gets a function that streams a table, and its folder.
@@ -66,6 +67,31 @@ def test_a_late_pass_withdraws_an_alert(spark, tmp_path):
     assert deliver(("a", 15, 50.0)) == []
 
 
+def test_a_second_post_moves_a_student_although_nothing_but_totals_is_stored(spark, tmp_path):
+    def deliver(*posts: tuple) -> list[tuple]:
+        rows = stored(spark, FORUM, "anon_user postid", posts)
+        rows.write.mode("append").parquet(f"{tmp_path}/arrivals")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/arrivals")
+        live = activity.forum_engagement(stream, f"{tmp_path}/live")
+        return rows_of(live.catch_up().select("posts", "n_active", "n_single"))
+
+    assert deliver(("a", 1), ("b", 2), ("c", 3), ("c", 4), ("d", 5)) == [(5, 1, 3)]
+    assert deliver(("a", 1), ("b", 6), ("c", 7), ("d", 8), ("d", 9), ("e", 10)) == [(10, 3, 2)]
+    assert not any("anon_user" in pq.read_schema(file).names for file in tmp_path.glob("live/**/*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["stream_response_intake", "stream_attempt_upserts", "stream_graded_submissions"])
+def test_long_replies_replace_and_are_replaced_as_a_whole(spark, tmp_path, name):
+    tries = [*sample_site.replies(1), *sample_site.long_replies(1)]
+    tables = write_tables(tmp_path / "all", ws_responses=tries)
+    # The middle replies come first, so that both older and newer ones follow, and then come again.
+    for batch in ([row for row in tries if row["fetched_at"].minute == 2], tries):
+        table(spark, "ws_responses", batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/arrivals")
+    stream = spark.readStream.schema(SCHEMAS["ws_responses"]).option("maxFilesPerTrigger", 1)
+    live = JOBS[name](lambda _: stream.parquet(f"{tmp_path}/arrivals"), f"{tmp_path}/live")
+    assert_same_table(live.catch_up(), stated_result(tables, name))
+
+
 def test_intake_unpacks_records_with_codes_for_user_ids(spark, tmp_path):
     failure = reply(endpoints.QUIZ_ATTEMPTS, None, params=f"quizid=1&userid={sample_site.BEN}", body="<html>")
     arrivals = table(spark, "ws_responses", [*sample_site.replies(1), failure] * 2)
