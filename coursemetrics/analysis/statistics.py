@@ -1,8 +1,8 @@
 """One row of unrounded statistics per activity. Every row counts, repeats too.
 
-Summaries, chart markers, splits, trends and findings are all projections of this table. Where a
-projection needs no median, student count or title, the optimiser drops that part of the work, but for
-the count of rows that tells the median which activities are huge.
+Summaries, chart markers, splits, trends and findings are all projections of this table. One pass over
+the rows gives all that a summary needs. Only the trend of a quiz takes another, which the optimiser
+drops where a projection has no use for it.
 """
 
 from __future__ import annotations
@@ -13,27 +13,32 @@ from pyspark.sql import functions as F
 from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, all_measured, analysed_columns, measured
 from coursemetrics.functions.measures import PASS_MARK, passes
 from coursemetrics.functions.rounding import round_exact, round_scaled, rounded_mean, rounded_percentage
-from coursemetrics.model import ACTIVITY, FORUM, KIND_AND_ACTIVITY, MARKED_KINDS, Facts, Kind
-from coursemetrics.operators.distribution import exact_median
+from coursemetrics.model import ACTIVITY, FORUM, KIND_AND_ACTIVITY, MARKED_KINDS, QUIZ, Facts, Kind
+from coursemetrics.operators.distribution import exact_median, median_of_counts
 from coursemetrics.operators.joins import union_all
+from coursemetrics.storage.workspace import Stage, materialise
 
 # A student with this many posts in a forum counts as active there.
 ACTIVE_POSTS = 2
 # A quiz needs this many attempts with a duration and a score for a scatter chart or a trend.
 MIN_PAIRS = 3
 
+# Each total, and the aggregate that merges those of an activity's parts.
 _TOTALS = {
-    "source": "if(count(file_row) > 0, 'file', 'stored')",
-    "n_rows": "count(*)",
-    "n_values": "count(value)",
-    "total_value": "sum(value)",
-    "min_value": "min(value)",
-    "max_value": "max(value)",
-    "n_minutes": "count(minutes)",
-    "total_minutes": "sum(minutes)",
-    "n_ontime": "count_if(on_time)",
-    "n_late": "count_if(NOT on_time)",
-    # Minutes (x) against score (y), over the rows that have both.
+    "from_file": ("count(file_row) > 0", "bool_or"),
+    "n_rows": ("count(*)", "sum"),
+    "n_values": ("count(value)", "sum"),
+    "n_pass": ("count_if(passed)", "sum"),
+    "total_value": ("sum(value)", "sum"),
+    "min_value": ("min(value)", "min"),
+    "max_value": ("max(value)", "max"),
+    "n_minutes": ("count(minutes)", "sum"),
+    "total_minutes": ("sum(minutes)", "sum"),
+    "n_ontime": ("count_if(on_time)", "sum"),
+    "n_late": ("count_if(NOT on_time)", "sum"),
+}
+# Minutes (x) against score (y), over the rows that have both.
+_PAIR_TOTALS = {
     "pairs": "regr_count(value, minutes)",
     "mean_x": "regr_avgx(value, minutes)",
     "mean_y": "regr_avgy(value, minutes)",
@@ -45,22 +50,39 @@ _TOTALS = {
     "min_y": "min(value) FILTER (WHERE minutes IS NOT NULL)",
     "max_y": "max(value) FILTER (WHERE minutes IS NOT NULL)",
 }
+_STUDENT_TOTALS = {"users_unknown": "bool_or(users_unknown)"}
+# From one row per student. Their number is null if the activity's file had no user column.
+_STUDENT_COUNTS = {
+    "students": "if(bool_or(users_unknown), NULL, count(anon_user))",
+    "n_active": f"count_if(anon_user IS NOT NULL AND n_rows >= {ACTIVE_POSTS})",
+    "n_single": f"count_if(anon_user IS NOT NULL AND n_rows < {ACTIVE_POSTS})",
+}
 
 
-def activity_statistics(rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK) -> DataFrame:
+def activity_statistics(
+    rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK, stage: Stage = materialise
+) -> DataFrame:
     """The statistics of every activity in ``rows``, which may be stored or freshly exported."""
-    rows = analysed_columns(rows, kind)
-    further = _totals(rows, kind, pass_mark) if kind is FORUM else _student_counts(rows)
-    statistics = basic_statistics(rows, kind, pass_mark).join(further.drop("n_rows"), ACTIVITY, "left")
-    if kind not in MARKED_KINDS:
-        return statistics
-    return statistics.join(exact_median(measured(rows, kind), ACTIVITY, "value", "median_value"), ACTIVITY, "left")
+    measures = _measures(rows, kind, pass_mark)
+    tallies = stage(_tallies(measures))
+    statistics = _totals(tallies.where("by_title"), _merged_totals()).join(
+        tallies.where("by_student").select(*ACTIVITY, "students", "n_active", "n_single"), ACTIVITY
+    )
+    if kind in MARKED_KINDS:
+        counts = tallies.where("level IS NOT NULL").selectExpr(*ACTIVITY, "level AS value", "n_rows AS n")
+        statistics = statistics.join(median_of_counts(counts, ACTIVITY, "median_value"), ACTIVITY, "left")
+    trends = (measures if kind is QUIZ else measures.limit(0)).groupBy(*ACTIVITY).agg(*_named(_PAIR_TOTALS))
+    return _labelled(statistics.join(trends, ACTIVITY, "left").fillna({"pairs": 0}), kind, pass_mark)
 
 
 def basic_statistics(rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK) -> DataFrame:
-    """The part of ``activity_statistics`` that one pass gives: enough for rates, splits and trends."""
-    counts = _student_counts(analysed_columns(rows, kind)) if kind is FORUM else _totals(rows, kind, pass_mark)
-    return counts.selectExpr(f"'{kind.name}' AS kind", "*", f"double({pass_mark}) AS pass_mark")
+    """The part of ``activity_statistics`` that needs nothing staged: enough for rates, splits and trends."""
+    measures = _measures(rows, kind, pass_mark)
+    if kind is not FORUM:
+        return _labelled(_totals(measures, [*_own_totals(), *_named(_PAIR_TOTALS)]), kind, pass_mark)
+    students = measures.groupBy(*STUDENT_AT_ACTIVITY).agg(*_named(_STUDENT_TOTALS), F.expr("count(*) AS n_rows"))
+    counts = students.groupBy(*ACTIVITY).agg(F.expr("sum(n_rows) AS n_rows"), *_named(_STUDENT_COUNTS))
+    return _labelled(counts, kind, pass_mark)
 
 
 def value_statistics(facts: Facts, pass_mark: float = PASS_MARK) -> DataFrame:
@@ -97,28 +119,54 @@ def correlation() -> Column:
     return round_exact(r, 2)
 
 
-def _totals(rows: DataFrame, kind: Kind, pass_mark: float) -> DataFrame:
-    """The ``title`` is the first name that is not empty: in file order, or for other rows in loading order."""
-    further = "file_row", "ifnull(file_row, unix_micros(loaded_at)) AS seen", f"{kind.title_column} AS title"
-    first_title = F.expr("min(if(title != '', struct(seen, title), NULL)).title")
-    measures = measured(analysed_columns(rows, kind), kind, *further)
-    return measures.groupBy(*ACTIVITY).agg(
-        F.coalesce(first_title, F.lit(kind.untitled)).alias("title"),
-        F.count_if(passes("value", pass_mark)).alias("n_pass"),
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()),
-    )
+def _measures(rows: DataFrame, kind: Kind, pass_mark: float) -> DataFrame:
+    """A row is ``seen`` in file order, or else in loading order."""
+    seen, title = "ifnull(file_row, unix_micros(loaded_at)) AS seen", f"{kind.title_column} AS title"
+    measures = measured(analysed_columns(rows, kind), kind, "file_row", "users_unknown", seen, title)
+    return measures.withColumn("passed", passes("value", pass_mark))
 
 
-def _student_counts(rows: DataFrame) -> DataFrame:
-    """Distinct students, null if the activity's file had no user column, and how many came back."""
-    return (
-        rows.groupBy(*STUDENT_AT_ACTIVITY)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("bool_or(users_unknown) AS users_unknown"))
-        .groupBy(*ACTIVITY)
+def _tallies(measures: DataFrame) -> DataFrame:
+    """By grouping sets, each activity's totals ``by_title`` and by the ``level`` of the value, and its student counts.
+
+    Titles are keys rather than aggregated, so that all aggregates are numbers and need no sort.
+    """
+    sets = ["title", "anon_user", "level"]
+    cells = (
+        measures.withColumns({"level": F.col("value"), "seen": F.expr(f"ifnull(seen, {-(2**63)}L)")})
+        .groupingSets([[*ACTIVITY, name] for name in sets], *ACTIVITY, *sets)
         .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("if(bool_or(users_unknown), NULL, count(anon_user)) AS students"),
-            F.expr(f"count_if(anon_user IS NOT NULL AND n_rows >= {ACTIVE_POSTS}) AS n_active"),
-            F.expr(f"count_if(anon_user IS NOT NULL AND n_rows < {ACTIVE_POSTS}) AS n_single"),
+            F.expr("grouping(title) = 0 AS by_title"),
+            F.expr("grouping(anon_user) = 0 AS by_student"),
+            F.expr("min(seen) AS seen"),
+            *_own_totals(),
+            *_named(_STUDENT_TOTALS),
         )
     )
+    without_students = cells.groupBy(*ACTIVITY, "by_title", "by_student", "title", "level")
+    return without_students.agg(F.expr("min(seen) AS seen"), *_merged_totals(), *_named(_STUDENT_COUNTS))
+
+
+def _totals(parts: DataFrame, aggregates: list[Column]) -> DataFrame:
+    """The ``title`` is the first name seen that is not empty."""
+    first_title = F.expr("min(if(title != '', struct(seen, title), NULL)).title AS title")
+    totals = parts.groupBy(*ACTIVITY).agg(first_title, *aggregates)
+    return totals.selectExpr("* EXCEPT (from_file)", "if(from_file, 'file', 'stored') AS source")
+
+
+def _labelled(statistics: DataFrame, kind: Kind, pass_mark: float) -> DataFrame:
+    if "title" in statistics.columns:
+        statistics = statistics.withColumn("title", F.coalesce("title", F.lit(kind.untitled)))
+    return statistics.selectExpr(f"'{kind.name}' AS kind", "*", f"double({pass_mark}) AS pass_mark")
+
+
+def _own_totals() -> list[Column]:
+    return _named({name: total for name, (total, _) in _TOTALS.items()})
+
+
+def _merged_totals() -> list[Column]:
+    return _named({name: f"{merge}({name})" for name, (_, merge) in _TOTALS.items()})
+
+
+def _named(aggregates: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]

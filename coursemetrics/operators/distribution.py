@@ -30,8 +30,15 @@ def exact_median(
     ordinary, huge = (part.where("value IS NOT NULL") for part in ordinary_and_huge(values, keys, max_rows))
     # Plain rows are cheaper to shuffle than the partial results of ``median``.
     medians = ordinary.repartition(*keys).groupBy(*keys).agg(F.expr("median(value) AS value"))
-    middles = medians.unionByName(_middle_values(huge, keys))
-    return middles.groupBy(*keys).agg(F.expr(f"min(value) / 2 + max(value) / 2 AS `{name}`"))
+    counts = huge.groupBy(*keys, "value").agg(F.expr("count(*) AS n"))
+    return medians.unionByName(_median_by_bands(counts, keys)).withColumnRenamed("value", name)
+
+
+def median_of_counts(counts: DataFrame, keys: Sequence[str], name: str, max_rows: int = ORDINARY_ROWS) -> DataFrame:
+    """Like ``exact_median``, from each group's distinct ``value`` and the number ``n`` of its occurrences."""
+    ordinary, huge = ordinary_and_huge(counts, keys, max_rows)
+    medians = ordinary.repartition(*keys).groupBy(*keys).agg(F.expr("percentile(value, 0.5, n) AS value"))
+    return medians.unionByName(_median_by_bands(huge, keys)).withColumnRenamed("value", name)
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int = 10) -> DataFrame:
@@ -67,16 +74,16 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int = 10)
     )
 
 
-def _middle_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one or two values in the middle of each group.
+def _median_by_bands(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The midpoint of the one or two values in the middle of each group.
 
-    Values are counted and sorted into narrow bands by magnitude. Only a group's band totals, whose
+    The counted values are sorted into narrow bands by magnitude. Only a group's band totals, whose
     number the range of a double bounds, and then the distinct values of its middle band meet in a task.
     """
     band = [*keys, "band"]
     group = Window.partitionBy(*keys)
     holds_middle = "2 * (up_to - n) <= total AND total <= 2 * up_to"
-    counts = values.groupBy(*keys, "value").agg(F.expr("count(*) AS n")).withColumn("band", magnitude_band("value"))
+    counts = counts.withColumn("band", magnitude_band("value"))
     middle_bands = (
         counts.groupBy(*band)
         .agg(F.expr("sum(n) AS n"))
@@ -88,5 +95,6 @@ def _middle_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         lookup(counts, middle_bands, band)
         .withColumn("up_to", F.col("below") + F.sum("n").over(Window.partitionBy(*band).orderBy("value")))
         .where(holds_middle)
-        .select(*keys, "value")
+        .groupBy(*keys)
+        .agg(F.expr("min(value) / 2 + max(value) / 2 AS value"))
     )

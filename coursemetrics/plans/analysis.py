@@ -54,7 +54,7 @@ def take_in(files: CurrentFiles, store: Store, kind: Kind) -> DataFrame:
     """
     taken_in, new, recency = store.taken_in[kind], files.of(kind), F.struct(*FILE_RECENCY)
     if taken_in.exists():
-        known = taken_in.read().select(*ACTIVITY, recency.alias("known"))
+        known = taken_in.read(around=new).select(*ACTIVITY, recency.alias("known"))
         new = lookup(new, known, ACTIVITY, "left").where(F.isnull("known") | (recency > F.col("known"))).drop("known")
     with staging(store.spark) as stage:
         new, count = staged_with(stage, new, F.count("*"))
@@ -83,7 +83,7 @@ def write_report(rows: DataFrame, kind: Kind, output: str, pass_mark: float = PA
     with staging(spark) as stage, folders.publishing(spark, output, kind.plural) as draft:
         # The report reads these few columns several times, but merges the store's changes only once.
         rows = stage(analysed_columns(rows, kind))
-        statistics = folders.write_table(activity_statistics(rows, kind, pass_mark), f"{draft}/statistics")
+        statistics = folders.write_table(activity_statistics(rows, kind, pass_mark, stage), f"{draft}/statistics")
         tables = _report_tables(rows, statistics, kind)
         writers: list[Callable] = [partial(table.write.parquet, f"{draft}/{name}") for name, table in tables.items()]
         if kind in SUMMARY_FILES:

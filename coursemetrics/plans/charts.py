@@ -24,7 +24,7 @@ def render_charts(facts: Facts, output: str, pass_mark: float = PASS_MARK) -> Da
     with staging(spark) as stage:
 
         def draw(kind: Kind) -> DataFrame:
-            statistics = stage(activity_statistics(facts[kind], kind, pass_mark))
+            statistics = stage(activity_statistics(facts[kind], kind, pass_mark, stage))
             return stage(chart_elements(facts[kind], statistics, kind))
 
         elements = union_all(concurrently(spark, draw, facts).values())

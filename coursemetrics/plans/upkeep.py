@@ -7,7 +7,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemetrics.analysis.rows import analysed_columns
 from coursemetrics.analysis.statistics import activity_statistics
 from coursemetrics.config import SettingError, Site
 from coursemetrics.functions.rounding import percentage
@@ -42,7 +41,7 @@ def upsert_submissions(batch: DataFrame, batch_name: str, latest: KeyedTable, se
     version = F.struct(*SUBMISSION_VERSION)
     newest = batch.where("submissionid IS NOT NULL").groupBy(*SUBMISSION).agg(F.max(version).alias("version"))
     if latest.exists():
-        stored = latest.read().select(*SUBMISSION, version.alias("stored"))
+        stored = latest.read(around=batch).select(*SUBMISSION, version.alias("stored"))
         newest = newest.join(stored, SUBMISSION, "left").where("stored IS NULL OR version > stored")
     latest.replace(newest.select(*SUBMISSION, "version.*"))
 
@@ -61,8 +60,8 @@ def refresh_quiz_summary(attempts: DataFrame, summary: KeyedTable) -> None:
         if refreshing:
             if touched.isEmpty():
                 return
-            attempts = stage(matching(analysed_columns(attempts, QUIZ), touched, ACTIVITY))
-        reworked = activity_statistics(attempts, QUIZ).select(
+            attempts = matching(attempts, touched, ACTIVITY)
+        reworked = activity_statistics(attempts, QUIZ, stage=stage).select(
             *ACTIVITY,
             F.col("n_rows").alias("attempts"),
             F.col("students").alias("unique_students"),

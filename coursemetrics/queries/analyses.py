@@ -61,17 +61,17 @@ def assignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def h5p_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every interactive activity as it is stored, without taking in files or writing anything."""
-    return summaries.h5p_summary(_statistics(spark, data_dir, H5P))
+    return summaries.h5p_summary(_basics(spark, data_dir, H5P))
 
 
 def forum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every forum as it is stored, without taking in files or writing anything."""
-    return summaries.forum_summary(_statistics(spark, data_dir, FORUM))
+    return summaries.forum_summary(_basics(spark, data_dir, FORUM))
 
 
 def database_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every database activity as it is stored, without taking in files or writing anything."""
-    return summaries.database_summary(_statistics(spark, data_dir, DATABASE))
+    return summaries.database_summary(_basics(spark, data_dir, DATABASE))
 
 
 def render_activity_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,25 @@
 """What must hold for the physical plans if they are to work on large and skewed data."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemetrics.analysis.statistics import activity_statistics
+from coursemetrics.analysis.summaries import SUMMARIES
 from coursemetrics.cli import QUERIES
-from coursemetrics.model import QUIZ
+from coursemetrics.model import ASSIGNMENT, QUIZ
 from coursemetrics.operators.joins import lookup
 from coursemetrics.sources.activity_files import files_in_table
+from coursemetrics.sources.endpoints import GRADES
+from coursemetrics.sources.export_folder import files_in_folder
+from coursemetrics.sources.replies import latest_answers, records
 from coursemetrics.sources.tables import read_table
-
-
-def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+from coursemetrics.storage.store import Store
+from coursemetrics.storage.workspace import Stage, materialise
+from tests.comparing import plan_of
 
 
 def columns_read(result: DataFrame) -> list[set[str]]:
@@ -26,6 +27,13 @@ def columns_read(result: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_of(result))]
 
 
+def plans_behind(job: Callable[[Stage], DataFrame]) -> str:
+    """The plans of all that ``job`` stages, and that of its result."""
+    plans = []
+    result = job(lambda rows: plans.append(plan_of(rows)) or materialise(rows))
+    return "".join([*plans, plan_of(result)])
+
+
 @pytest.fixture(scope="module")
 def cluster_like(spark):
     """A session in which nothing is small enough to broadcast and a few kilobytes count as skew."""
@@ -67,9 +75,7 @@ def test_a_lookup_between_aggregates_lets_a_hot_key_be_split(cluster_like):
 )
 def test_reports_stay_in_the_jvm_and_broadcast_only_bounded_lists(cluster_like, small_data, name):
     plan = plan_of(QUERIES[name](cluster_like, small_data))
-    assert not re.search("BatchEvalPython|InArrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
-    # Python sees nothing but the bodies that Spark's own JSON parser has rejected.
-    assert len(re.findall(r"\) ArrowEvalPython", plan)) == plan.count("[trim_rejected(if (((isnull(reply")
+    assert not re.search("EvalPython|InArrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
     assert set(re.findall(r"BroadcastExchange \(\d+\)\W+(\w+)", plan)) <= {"TakeOrderedAndProject"}
 
 
@@ -85,14 +91,29 @@ def test_unused_statistics_are_not_computed(spark, small_data):
     assert len(columns_read(QUERIES["split_shares"](spark, small_data))) == 4
 
 
-def test_replies_are_filtered_at_the_scan_and_parsed_once(spark, small_data):
-    plan = plan_of(QUERIES["assignment_grades"](spark, small_data))
-    assert "EqualTo(wsfunction,mod_assign_get_grades)" in plan
-    assert re.findall(r"parseJson\(concat\(\[, (\w+)", plan) == ["body", "trimmed"]
+def test_replies_are_filtered_at_the_scan_and_parsed_once_without_python(spark, small_data):
+    responses = read_table(spark, small_data, "ws_responses")
+    plans = plans_behind(lambda stage: records(latest_answers(responses, [GRADES], stage), GRADES))
+    assert "EqualTo(wsfunction,mod_assign_get_grades)" in plans
+    assert plans.count("parseJson(") == plans.count("ws_responses.parquet") == 1
+    assert not re.search("Python|Arrow", plans)
+
+
+def test_ordinary_files_are_parsed_where_they_are_read(cluster_like, tmp_path):
+    (tmp_path / "quiz_1.csv").write_text("state\nfinished\n")
+    plan = plan_of(files_in_folder(cluster_like, str(tmp_path), course_id=1).rows(QUIZ))
+    assert "Scan binaryFile" in plan and not re.search("hashpartitioning|Python|Arrow", plan)
+
+
+@pytest.mark.parametrize("kind", [QUIZ, ASSIGNMENT])
+def test_a_summary_scans_its_table_once(spark, small_data, kind):
+    rows = Store(spark, small_data).read(kind)
+    plans = plans_behind(lambda stage: SUMMARIES[kind](activity_statistics(rows, kind, stage=stage)))
+    assert plans.count(f"{kind.table}.parquet") == 1
 
 
 def test_an_export_of_one_kind_scans_only_that_kind_s_replies(spark, small_data, monkeypatch):
-    def stop_with_plan(responses: DataFrame, _):
+    def stop_with_plan(responses: DataFrame, *_):
         raise InterruptedError(plan_of(responses))
 
     monkeypatch.setattr("coursemetrics.plans.export.answers_and_failures", stop_with_plan)
@@ -111,6 +132,6 @@ def test_the_title_needs_no_scan_of_its_own(spark, small_data):
     assert len(columns_read(QUERIES["h5p_summary"](spark, small_data))) == 1
 
 
-@pytest.mark.parametrize(("name", "scans"), [("study_sessions", 5), ("histogram_markers", 6), ("quiz_summary", 3)])
+@pytest.mark.parametrize(("name", "scans"), [("study_sessions", 5), ("histogram_markers", 6)])
 def test_without_huge_groups_no_scan_is_planned_for_them(spark, small_data, name, scans):
     assert len(columns_read(QUERIES[name](spark, small_data))) == scans
