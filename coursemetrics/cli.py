@@ -27,11 +27,11 @@ from coursemetrics.plans import flow
 from coursemetrics.plans.analysis import Report, run_analysis
 from coursemetrics.plans.charts import render_charts
 from coursemetrics.plans.download import run_download, wave_totals
-from coursemetrics.plans.export import read_manifest, run_export
+from coursemetrics.plans.export import exported_files, is_by_manifest, read_manifest, run_export
 from coursemetrics.plans.upkeep import erase_students
 from coursemetrics.queries import analyses, exports, models, replies, reports, streams, upkeep
 from coursemetrics.session import build_session
-from coursemetrics.sources.activity_files import files_in_folder
+from coursemetrics.sources.export_folder import files_in_folder
 from coursemetrics.sources.service import FetchPolicy, HttpService
 from coursemetrics.sources.tables import read_export_inputs, read_table
 from coursemetrics.storage.folders import publish_table
@@ -64,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def download(options: argparse.Namespace) -> None:
     """Fetch all that the selected activities still need, and land it in INPUT/ws_responses."""
     service = HttpService(options.service_url, os.environ.get(TOKEN_VARIABLE, ""))
-    policy = FetchPolicy(options.tasks, options.threads, timeout_seconds=options.timeout, pause_seconds=options.pause)
+    waits = {"timeout_seconds": options.timeout, "pause_seconds": options.pause}
+    policy = FetchPolicy(options.tasks, options.threads, slice_requests=options.slice, **waits)
     if not service.is_reachable(policy):
         raise SettingError(f"{options.service_url} does not answer or does not accept the token")
     spark = build_session()
@@ -78,14 +79,18 @@ def export(options: argparse.Namespace) -> None:
     """Turn course settings and landed replies into pseudonymised activity files."""
     site = _site(options)
     spark = build_session()
-    run_export(*read_export_inputs(spark, options.input), options.output, site, _kinds(options), options.waves)
+    inputs = read_export_inputs(spark, options.input)
+    run_export(*inputs, options.output, site, _kinds(options), options.waves, by_manifest=options.by_manifest)
     _log_statuses(spark, options.output)
 
 
 def analyse(options: argparse.Namespace) -> None:
     """Take activity files into the store, and write summaries, findings and charts."""
     spark = build_session()
-    files = files_in_folder(spark, options.exports, options.course_id)
+    if is_by_manifest(spark, options.exports):
+        files = exported_files(spark, options.exports)
+    else:
+        files = files_in_folder(spark, options.exports, options.course_id)
     store = Store(spark, options.store)
     written = run_analysis(files, store, options.output, _kinds(options), options.pass_mark)
     _count_and_draw(written, store, options.output, options)
@@ -178,12 +183,14 @@ def _parser() -> argparse.ArgumentParser:
     argument("--threads", type=int, default=FetchPolicy.threads_per_task, help="requests in flight per task")
     argument("--timeout", type=float, default=FetchPolicy.timeout_seconds, help="seconds to wait for a reply")
     argument("--pause", type=float, default=FetchPolicy.pause_seconds, help="seconds between two tries")
+    argument("--slice", type=int, default=FetchPolicy.slice_requests, help="requests whose replies are landed together")
     argument("--since", type=datetime.fromisoformat, help="ask again for what was answered before this time")
 
-    add(export, source, target, site, waves, kinds)
+    argument = add(export, source, target, site, waves, kinds)
+    argument("--by-manifest", action="store_true", help="rename no folder, and list the files' paths in the manifest")
 
     argument = add(analyse, target, kinds, report)
-    argument("--exports", required=True, help="the folder with the course_<id> folders of activity files")
+    argument("--exports", required=True, help="the folder of the course_<id> folders, or an export by manifest")
     argument("--store", required=True, help="the folder of the stored tables")
     argument("--course-id", type=int, help="the course of files that lie directly in the export folder")
 

@@ -7,6 +7,10 @@ Below the output folder it writes::
     runs/<run>/             the log, the quarantined tries, and the run's rows as Parquet
     _ledger/                which courses are finished, by which run and from which input
 
+Where folders cannot be renamed, as in an object store, the export is published *by manifest* instead. Each run
+writes its courses to ``exports/<run>/course_<id>/``, where they stay. They count once the ledger names that run, and
+``manifest/<version>/manifest.csv`` gives the path of every file that counts; the last version with a marker is current.
+
 A course is exported again only if its settings, the job's options or the answers that it needs have
 changed. So the same command finishes a stopped export, refreshes an outdated one, or does nothing.
 """
@@ -16,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -33,7 +38,9 @@ from coursemetrics.functions.parsing import as_id_list
 from coursemetrics.model import FORUM, KINDS, Facts, Kind
 from coursemetrics.operators.joins import union_all
 from coursemetrics.session import concurrently, run_all
+from coursemetrics.sources.activity_files import CurrentFiles
 from coursemetrics.sources.endpoints import ENDPOINTS_BY_KIND, MODULES, Endpoint
+from coursemetrics.sources.export_folder import files_in_folder
 from coursemetrics.sources.replies import answers_and_failures, of_endpoints, quarantined
 from coursemetrics.storage import csv_files, folders
 from coursemetrics.storage.course_folders import swap_course_folders
@@ -42,6 +49,7 @@ from coursemetrics.storage.table import KeyedTable
 from coursemetrics.storage.workspace import Stage, staged_with, staging
 
 EXPORTS = "exports"
+_BY_MANIFEST = "_ledger/_by_manifest"
 
 # Up to this many course ids, 8 bytes each, are broadcast to pick their replies; more are joined.
 _BROADCAST_COURSES = 2_000_000
@@ -66,15 +74,19 @@ def run_export(
     kinds: Sequence[Kind] = KINDS,
     waves: int = 1,
     should_stop: Callable[[int], bool] = lambda wave: False,
+    by_manifest: bool = False,
 ) -> ExportResult:
     """Export the courses that are not up to date in ``output``.
 
     Courses are parsed, published and recorded in ``waves`` groups, one after another, so a crash loses
     the work on at most one. ``should_stop`` is asked with the wave's number just before each is published.
+    An output that was begun ``by_manifest`` stays so.
     """
     if waves < 1:
         raise SettingError("an export needs at least one wave")
     spark = settings.sparkSession
+    if by_manifest:
+        _claim_manifest_layout(spark, output)
     _claim_kinds(spark, output, kinds)
     run = _Run(spark, output, site, kinds)
     responses = of_endpoints(responses, run.endpoints)
@@ -97,6 +109,18 @@ def run_export(
     return run.result(finished=True)
 
 
+def exported_files(spark: SparkSession, output: str) -> CurrentFiles:
+    """The published activity files of an export, in either layout."""
+    if not is_by_manifest(spark, output):
+        return files_in_folder(spark, f"{output}/{EXPORTS}")
+    published = read_ledger(spark, output).select("course_id", _course_folder().alias("subfolder"))
+    return files_in_folder(spark, f"{output}/{EXPORTS}", course_folders=published)
+
+
+def is_by_manifest(spark: SparkSession, output: str) -> bool:
+    return folders.exists(spark, f"{output}/{_BY_MANIFEST}")
+
+
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """The manifest, with the ``run`` that exported each course and the digests of its input."""
     return _ledger(spark, output).read()
@@ -119,6 +143,7 @@ class _Run:
         self.spark, self.output, self.site, self.kinds = spark, output, site, kinds
         self.endpoints = [MODULES, *(endpoint for kind in kinds for endpoint in ENDPOINTS_BY_KIND[kind.name])]
         self.name = folders.unique_name()
+        self.by_manifest = is_by_manifest(spark, output)
         self.folder = f"{output}/runs/{self.name}"
         self.log = RunLog(spark, f"{self.folder}/log")
         self.ledger = _ledger(spark, output)
@@ -139,9 +164,9 @@ class _Run:
         """Export those of the ``suspects`` whose answers have changed; false if stopped before publishing them."""
         if not self._facts:
             self.log.note("run_started")
-        with staging(self.spark) as stage, folders.temporary_folder(self.spark, self.output, "_draft") as draft:
-            outcomes = stage(answers_and_failures(responses, self.endpoints), partition_by=["wsfunction"])
-            checked = self._with_digest(suspects, outcomes.where("reason IS NULL"), "answers")
+        with staging(self.spark) as stage, self._draft() as draft:
+            outcomes = answers_and_failures(responses, self.endpoints, partial(stage, partition_by=["wsfunction"]))
+            checked = self._with_digest(suspects, outcomes.where("reason IS NULL AND first_position = 0"), "answers")
             statuses, facts = self._build(stage(self._unrecorded(checked, "answers")), outcomes, wave, stage)
             self._facts.append(facts)
 
@@ -156,6 +181,11 @@ class _Run:
             self.log.add(events.closed(statuses))
         return True
 
+    def _draft(self) -> AbstractContextManager[str]:
+        if self.by_manifest:
+            return nullcontext(f"{self.output}/{EXPORTS}/{self.name}")
+        return folders.temporary_folder(self.spark, self.output, "_draft")
+
     def _build(self, courses: DataFrame, outcomes: DataFrame, wave: int, stage: Stage) -> tuple[DataFrame, Facts]:
         """Write the wave's part of the run's folder, and return the courses' statuses and rows."""
         answers = outcomes.where("reason IS NULL")
@@ -185,8 +215,9 @@ class _Run:
 
         A checked course whose answers are unchanged gets its new tries recorded, so it is not parsed again.
         """
-        replaced = f"{self.output}/{folders.REPLACED}/{self.name}"
-        swap_course_folders(entries, draft, f"{self.output}/{EXPORTS}", replaced)
+        if not self.by_manifest:
+            replaced = f"{self.output}/{folders.REPLACED}/{self.name}"
+            swap_course_folders(entries, draft, f"{self.output}/{EXPORTS}", replaced)
         self.log.add(events.saved(entries))
         if self.ledger.exists():
             digests = checked.select("course_id", "tries", "answers")
@@ -232,12 +263,32 @@ def _claim_kinds(spark: SparkSession, output: str, kinds: Sequence[Kind]) -> Non
         folders.touch(spark, f"{folder}/{name}")
 
 
+def _claim_manifest_layout(spark: SparkSession, output: str) -> None:
+    if is_by_manifest(spark, output):
+        return
+    if _ledger(spark, output).exists():
+        raise SettingError(f"{output} holds an export in course folders; publish by manifest elsewhere")
+    folders.touch(spark, f"{output}/{_BY_MANIFEST}")
+
+
+def _course_folder() -> Column:
+    return F.format_string(f"%s/{csv_files.COURSE_FOLDER}", "run", "course_id")
+
+
 def _publish_manifest(spark: SparkSession, output: str) -> bool:
     """Write the manifest, unless it already reflects the ledger; true if it was written."""
-    marker = f"_ledger_{_ledger(spark, output).version()}"
-    if folders.exists(spark, f"{output}/manifest/{marker}"):
+    version, entries = _ledger(spark, output).version(), read_manifest(spark, output)
+    if is_by_manifest(spark, output):
+        names = (F.when(F.col("kind") == kind.name, F.format_string(kind.file_name, "cmid")) for kind in KINDS)
+        path = F.concat(F.lit(f"{EXPORTS}/"), _course_folder(), F.lit("/"), F.coalesce(*names))
+        entries = read_ledger(spark, output).select(*entries.columns, path.alias("path"))
+        folder = f"{output}/manifest/{version}"
+        target = nullcontext(folder)
+    else:
+        folder, target = f"{output}/manifest", folders.publishing(spark, output, "manifest")
+    if folders.exists(spark, f"{folder}/_ledger_{version}"):
         return False
-    with folders.publishing(spark, output, "manifest") as draft:
-        csv_files.write_csv(read_manifest(spark, output), draft, "manifest.csv", ["course_id", "kind", "cmid"])
-        folders.touch(spark, f"{draft}/{marker}")
+    with target as draft:
+        csv_files.write_csv(entries, draft, "manifest.csv", ["course_id", "kind", "cmid"])
+        folders.touch(spark, f"{draft}/_ledger_{version}")
     return True

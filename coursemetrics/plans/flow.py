@@ -10,9 +10,8 @@ from coursemetrics.config import Site
 from coursemetrics.functions.measures import PASS_MARK
 from coursemetrics.model import KINDS, Kind
 from coursemetrics.plans.analysis import Report, forget_missing, run_analysis
-from coursemetrics.plans.export import EXPORTS, run_export
+from coursemetrics.plans.export import exported_files, run_export
 from coursemetrics.session import concurrently
-from coursemetrics.sources.activity_files import files_in_folder
 from coursemetrics.storage.store import Store
 
 STORE = "store"
@@ -28,6 +27,6 @@ def run_flow(
     """
     spark = settings.sparkSession
     run_export(settings, responses, output, site, waves=waves)
-    files, store = files_in_folder(spark, f"{output}/{EXPORTS}"), Store(spark, f"{output}/{STORE}")
+    files, store = exported_files(spark, output), Store(spark, f"{output}/{STORE}")
     concurrently(spark, partial(forget_missing, files, store), KINDS)
     return run_analysis(files, store, f"{output}/{REPORTS}", pass_mark=pass_mark)

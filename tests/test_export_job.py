@@ -1,5 +1,6 @@
 """What the export job leaves on disk, and how it behaves when it is run again."""
 
+import csv
 import json
 import os
 import re
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from coursemetrics import cli
 from coursemetrics.config import SALT_VARIABLE, SettingError, Site
 from coursemetrics.model import DATABASE, QUIZ
+from coursemetrics.plans import export as export_plan
 from coursemetrics.plans.analysis import all_findings
-from coursemetrics.plans.export import read_manifest, run_export
+from coursemetrics.plans.export import exported_files, read_manifest, run_export
 from coursemetrics.plans.flow import run_flow
 from coursemetrics.queries import exports
 from coursemetrics.sources import endpoints
 from coursemetrics.sources.tables import read_export_inputs
+from coursemetrics.storage import folders
 from tests import sample_site
 from tests.building import code, reply, table, write_tables
 from tests.comparing import SITE, assert_rows, rows_of, stated_result
@@ -177,6 +180,46 @@ def test_a_stopped_export_is_finished_and_a_later_one_redoes_only_what_changed(s
     assert len(lines(tmp_path / "exports/course_2/data_15.csv")) == 3
 
 
+def test_an_export_by_manifest_is_resumed_and_refreshed_without_renaming_a_folder(spark, tmp_path, monkeypatch):
+    settings = [sample_site.settings(course) for course in range(1, 9)]
+    replies = [row for course in range(1, 9) for row in sample_site.replies(course)]
+    output, rename, swap = str(tmp_path), folders._rename, export_plan.swap_course_folders
+
+    def forbidding(function):
+        def checked(first, source, *rest):
+            assert not (source.startswith(output) and Path(source).is_dir())
+            return function(first, source, *rest)
+
+        return checked
+
+    monkeypatch.setattr(folders, "_rename", forbidding(rename))
+    monkeypatch.setattr(export_plan, "swap_course_folders", forbidding(swap))
+
+    def export(**options) -> list[tuple]:
+        inputs = table(spark, "course_settings", settings), table(spark, "ws_responses", replies)
+        run_export(*inputs, output, SITE, [DATABASE], **options)
+        return rows_of(exported_files(spark, output).rows(DATABASE).groupBy("course_id").count())
+
+    stopped = export(by_manifest=True, waves=2, should_stop=lambda wave: wave == 1)
+    written = files_below(tmp_path / "exports")
+    assert 0 < len(stopped) < len(written) == 8 and not (tmp_path / "manifest").exists()
+    assert export() == [(course, 1) for course in range(1, 9)]
+    assert len(files_below(tmp_path / "exports")) == 16 - len(stopped)
+
+    settings[0]["data_cmids"] = ""
+    replies.append(reply(endpoints.ENTRIES, {"entries": [{"id": 8}, {"id": 9}]}, 2, "databaseid=1", minute=5))
+    assert export() == [(2, 2), *((course, 1) for course in range(3, 9))]
+    assert written.items() < files_below(tmp_path / "exports").items()
+    deselected, *listed = csv.DictReader(lines(max(tmp_path.glob("manifest/*/_ledger_*")).with_name("manifest.csv")))
+    assert deselected["path"] == "" and len(listed) == 7
+    assert all(len(lines(tmp_path / entry["path"])) == 1 + int(entry["n_rows"]) for entry in listed)
+
+
+def test_an_export_in_course_folders_is_not_continued_by_manifest(spark, output):
+    with pytest.raises(SettingError, match="course folders"):
+        run_export(*read_export_inputs(spark, str(output.parent / "in")), str(output), SITE, by_manifest=True)
+
+
 def test_a_refresh_redoes_just_the_courses_with_another_answer_that_they_need(spark, tmp_path):
     only_data = dict.fromkeys(["quiz_cmids", "assign_cmids", "h5p_cmids", "forum_cmids"], "junk")
     replies = [row for course in range(7) for row in sample_site.replies(course) if course != 5]
