@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from coursemetrics.config import Site
 from coursemetrics.exporting import catalogue, selection
 from coursemetrics.plans import download
-from coursemetrics.reports import downloads, participation
+from coursemetrics.reports import downloads, participation, reply_shapes
 from coursemetrics.sources.endpoints import GRADES, MODULES, ROSTER, Endpoint
 from coursemetrics.sources.recorded import RecordedService
 from coursemetrics.sources.replies import latest_answers
-from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy, send_requests
+from coursemetrics.sources.request_queue import RequestQueue
+from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy
 from coursemetrics.sources.tables import read_export_inputs, read_table
 from coursemetrics.storage.folders import publish_table
 from coursemetrics.storage.table import AppendTable
-from coursemetrics.storage.workspace import materialise, new_folder, staging
+from coursemetrics.storage.workspace import Stage, materialise, new_folder, staging
 
 
 def resolve_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +34,9 @@ def rejected_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every recorded request to the recording, with retries; land the tries and report each outcome."""
     recording, policy = _responses(spark, data_dir), _rehearsal(spark)
-    tries = send_requests(recording.select(*REQUEST_COLUMNS).distinct(), RecordedService(recording), policy)
-    return download.request_outcomes(AppendTable(spark, new_folder(spark, "landed")).append(tries, "all"))
+    queue, service = RequestQueue(AppendTable(spark, new_folder(spark, "landed")), "all"), RecordedService(recording)
+    queue.fill(recording.select(*REQUEST_COLUMNS).distinct(), service, policy)
+    return download.request_outcomes(queue.drain(service, policy))
 
 
 def fetch_live_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def assignment_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course, the downloaded records that an export leaves out because they match nothing."""
     with staging(spark) as stage:
-        return materialise(downloads.unmatched_records(stage(_answers(spark, data_dir, downloads.MATCHED_ENDPOINTS))))
+        return materialise(downloads.unmatched_records(_answers(spark, data_dir, downloads.MATCHED_ENDPOINTS, stage)))
 
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +94,11 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.service_health(_responses(spark, data_dir))
 
 
+def reply_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type that each function's replies hold, to spot shapes that have changed."""
+    return reply_shapes.reply_field_profile(_responses(spark, data_dir), materialise)
+
+
 def attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions that each quiz attempt went through over repeated downloads."""
     with staging(spark) as stage:
@@ -108,7 +115,7 @@ def pseudonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolled users who have not handed in each selected assignment."""
     with staging(spark) as stage:
-        answers = stage(_answers(spark, data_dir, participation.SUBMISSION_ENDPOINTS))
+        answers = _answers(spark, data_dir, participation.SUBMISSION_ENDPOINTS, stage)
         selected = selection.resolve_selection(_settings(spark, data_dir), answers)
         return materialise(participation.missing_submissions(selected, answers, Site.from_environment()))
 
@@ -116,7 +123,7 @@ def missing_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quiz_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of enrolled users who attempted each selected quiz, apart from failed downloads."""
     with staging(spark) as stage:
-        answers = stage(_answers(spark, data_dir, participation.QUIZ_ENDPOINTS))
+        answers = _answers(spark, data_dir, participation.QUIZ_ENDPOINTS, stage)
         selected = selection.resolve_selection(_settings(spark, data_dir), answers)
         return materialise(participation.quiz_participation(selected, answers))
 
@@ -129,8 +136,8 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ws_responses")
 
 
-def _answers(spark: SparkSession, data_dir: str, endpoints: Sequence[Endpoint]) -> DataFrame:
-    return latest_answers(_responses(spark, data_dir), endpoints)
+def _answers(spark: SparkSession, data_dir: str, wanted: Sequence[Endpoint], stage: Stage = materialise) -> DataFrame:
+    return latest_answers(_responses(spark, data_dir), wanted, stage)
 
 
 def _published(rows: DataFrame, name: str) -> DataFrame:

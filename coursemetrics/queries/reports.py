@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursemetrics.config import configured_time_zone
 from coursemetrics.model import ASSIGNMENT, FORUM, H5P, MARKED_KINDS, QUIZ
-from coursemetrics.reports import assignments, courses, forums, quizzes, students, synchronised
+from coursemetrics.reports import assignments, courses, forums, paths, quizzes, students, synchronised
 from coursemetrics.storage.store import Store
 
 
@@ -31,6 +31,11 @@ def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.study_sessions(Store(spark, data_dir).read_all())
 
 
+def activity_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which activity of a course follows which: how often, for how many students and how soon."""
+    return paths.activity_paths(Store(spark, data_dir).read_all())
+
+
 def practice_before_quiz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first try at a quiz with the student's latest interactive practice before it."""
     store = Store(spark, data_dir)
