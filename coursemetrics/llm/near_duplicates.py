@@ -79,19 +79,21 @@ def _group_texts(docs: DataFrame, minhash: MinHash, tile_texts: int) -> DataFram
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, with each bucket's ``pivot`` and ``total`` weight.
+    """The members of each bucket that has several, with its ``pivot``, ``total`` weight and ``smallest`` set.
 
     Close copies meet in most bands; of buckets with the very same members, one is enough.
     """
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_TEXT, F.lit(1.0))
-    members = texts.select("node", weight.alias("weight"), F.explode("buckets").alias("bucket"))
+    members = texts.select("node", "n_shingles", weight.alias("weight"), F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.expr("bit_xor(xxhash64(node)) AS makeup"),
         F.expr("min_by(node, xxhash64(node, bucket)) AS pivot"),
         F.expr("sum(weight) AS total"),
+        F.expr("min(n_shingles) AS smallest"),
     )
-    distinct = buckets.where("size > 1").groupBy("size", "makeup").agg(F.expr("min(struct(bucket, pivot, total)) one"))
+    one = F.expr("min(struct(bucket, pivot, total, smallest)) AS one")
+    distinct = buckets.where("size > 1").groupBy("size", "makeup").agg(one)
     return lookup(members, distinct.select("one.*"), ["bucket"])
 
 
@@ -137,7 +139,9 @@ def _join_strays(
 
     rivals = matching(evidence, members.select("node").distinct(), ["node"])
     hopeful = _sharing_enough(matching(evidence, strays.select("node").distinct(), ["node"]), rivals, minhash)
-    strays = stage(matching(strays, hopeful, ["node"]))
+    strays = stage(lookup(strays, hopeful, ["node"]).where("smallest <= largest_partner"))
+    if strays.isEmpty():
+        return groups
     lanes = strays.groupBy("bucket").agg(F.expr("ceil(sum(load)) AS lanes"))
     visitors = lookup(strays, lanes, ["bucket"]).selectExpr(
         "bucket",
@@ -156,13 +160,15 @@ def _join_strays(
 def _sharing_enough(strays: DataFrame, rivals: DataFrame, minhash: MinHash) -> DataFrame:
     """The strays that can have a link at all: the threshold's share of their shingles must occur in other rivals.
 
-    This loses no link, and it empties the buckets that only a common passage has filled.
+    These shingles must also outweigh what a partner adds, which bounds the set of the ``largest_partner``.
+    That loses no link, and it empties the buckets that only a common passage or template has filled.
     """
     counts = count_keys(rivals.select("shingles"), lambda packed: [_unpacked(packed)])
     shingles = strays.select("node", F.explode(batched(_unpacked, "array<long>")("shingles")).alias("key"))
-    bar = minhash.threshold
-    enough = F.expr(f"count_if(count > 1) * {bar.denominator} >= count(*) * {bar.numerator} AS enough")
-    return lookup(shingles, counts, ["key"]).groupBy("node").agg(enough).where("enough")
+    part, whole = minhash.threshold.as_integer_ratio()
+    enough = F.expr(f"count_if(count > 1) * {whole} >= count(*) * {part} AS enough")
+    partner = F.expr(f"count_if(count > 1) * {whole + part} DIV {part} - count(*) AS largest_partner")
+    return lookup(shingles, counts, ["key"]).groupBy("node").agg(enough, partner).where("enough")
 
 
 def _unpacked(shingles: bytes) -> np.ndarray:
