@@ -94,8 +94,7 @@ def mine_hard_negatives(
     usable, anchors = rows.where(whole).select(*columns), rows.where(is_anchor).where(whole).select(*columns)
     with staging(spark) as stage:
         blocks = query_blocks(anchors, F.size("embedding") + _ANCHOR_COMPONENTS, block_components, stage)
-        # Each task sends rows for every anchor, so many small input files are gathered into few full ones.
-        usable = stage(usable.hint("rebalance"))
+        usable = stage(usable)
         keys = [stage(_scored_pairs(usable, block, mining)) for block in blocks]
         if not keys:
             return spark.createDataFrame([], _TRIPLES)

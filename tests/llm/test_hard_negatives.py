@@ -58,10 +58,9 @@ def test_triples_equal_those_from_sorting_all_rows(spark, mining, block_componen
 
 
 def test_negatives_from_many_tasks_meet_in_one_sweep(spark):
-    draw, session = random.Random(1), spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = random.Random(1)
     rows = [(n, [draw.gauss(0, 0.02) for _ in range(8)], draw.choice("abc")) for n in range(3000)]
-    found = mine_hard_negatives(embeddings(session, rows), F.col("vec_id") % 100 == 0)
+    found = mine_hard_negatives(embeddings(spark, rows).repartition(16), F.col("vec_id") % 100 == 0)
     assert_rows(found, mined_slowly(rows, 100, Mining()))
     assert found.count() == 30 * 5 * 3
 
