@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 An operator takes a DataFrame with a ``text`` column (and a ``doc_id`` where it says so) and returns
-it with result columns added. Unless its docstring says otherwise:
+it with result columns added; the searches return their matches instead. Unless its docstring says otherwise:
 
 - every row is kept, also a repeated one or one without an id, and no rows give no rows;
 - a null text counts as an empty one, and a text of any length is read to its end;

@@ -70,7 +70,7 @@ def test_each_view_teaches_the_other_what_the_labels_do_not_show(spark):
     # Only "spam" and "press" have labels. "farm" has junk like theirs; lists of tags come only from "spam".
     rows = [(junk(n), "spam") if n % 2 else (prose(60, n), "press") for n in range(120)]
     rows += [(junk(n), "farm") if n % 2 else (prose(60, n), "library") for n in range(120, 240)]
-    rows += [(prose(60, n).replace(" ", " @"), "spam") for n in range(240, 280)]
+    rows += [(prose(60, n).replace(" ", " @@@"), "spam") for n in range(240, 280)]
     texts, sources = zip(*rows, *((text, None) for text in [*ODD_TEXTS, prose(170_000)]))
     docs, known = documents(spark, texts, sources=sources), labels(spark, [(n, 1 - n % 2) for n in range(120)])
 

@@ -1,11 +1,13 @@
+from itertools import pairwise
 from statistics import mean
 
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coursemetrics.llm import sequences
-from coursemetrics.llm.fingerprints import MOST_PIECES, fingerprint_of, likeness, likeness_of, with_fingerprints
+from coursemetrics.llm.fingerprints import LETTERS, MOST_PIECES, fingerprint_of, likeness, likeness_of, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 
@@ -13,11 +15,32 @@ def alike(first: str, second: str) -> float:
     return likeness_of(fingerprint_of(first.encode()), fingerprint_of(second.encode()))
 
 
+def fingerprint_byte_by_byte(data: bytes) -> str:
+    def cuts(block: int) -> list[int]:
+        context, found = 0, []
+        for place, byte in enumerate(data, 1):
+            context = (context << 8 | byte) % 256**7
+            if ~context * 0x9E3779B97F4A7C15 % 2**64 < 2**64 // block:
+                found.append(place)
+        return found
+
+    def signature(block: int) -> str:
+        pieces = (data[start:end] for start, end in pairwise(sorted({0, *cuts(block), len(data)})))
+        return "".join(LETTERS[xxhash.xxh3_64_intdigest(piece, block) % 64] for piece in pieces)
+
+    block = next(3 << power for power in range(64) if 64 * (3 << power) >= len(data))
+    while len(cuts(block)) < 16 and block > 3:
+        block //= 2
+    while len(cuts(block)) > 160:
+        block *= 2
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
+
+
 def test_every_row_gets_the_fingerprint_of_its_text(spark):
-    texts = [*ODD_TEXTS, prose(500)]
+    texts = [*ODD_TEXTS, prose(500), prose(9000), *(prose(5, seed) * 100 for seed in range(20))]
     printed = with_fingerprints(documents(spark, texts))
     rows = in_order(printed.withColumn("to_empty", likeness(F.col("fingerprint"), F.lit("3::"))), len(texts))
-    assert [row["fingerprint"] for row in rows] == [fingerprint_of((text or "").encode()) for text in texts]
+    assert [row["fingerprint"] for row in rows] == [fingerprint_byte_by_byte((text or "").encode()) for text in texts]
     assert [row["to_empty"] for row in rows] == [1.0, 1.0] + [0.0] * (len(texts) - 2)
     assert likeness_of(None, "3::") is None
 

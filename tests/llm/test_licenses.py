@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,11 +8,24 @@ from coursemetrics.llm import queries
 from coursemetrics.llm.license_templates import TEMPLATES, Template
 from coursemetrics.llm.licenses import with_licenses
 from coursemetrics.llm.statements import BASE_LICENSES_SQL
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_order, prose
 
 
-def test_base_phrases_equal_their_sql(spark, small_data, tmp_path):
+def base_phrases_word_by_word(text: str | None) -> tuple:
+    words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+    phrases = {"mit": b"mit license", "apache": b"apache license", "gpl": b"general public license"}
+    found = {
+        place: label
+        for place in range(len(words))
+        for label, phrase in phrases.items()
+        if words[place : place + len(phrase.split())] == phrase.split()
+    }
+    labels = ",".join(sorted(set(found.values())))
+    return len(words), len(found), min(found, default=None), max(found, default=None), labels
+
+
+def test_base_phrases_equal_their_sql_and_a_plain_search(spark, small_data, tmp_path):
     draw = random.Random(0)
     words = ["MIT", "mit", "MİT", "Apache", "general public", "General", "LICENSE", "license", "licensé", "2"]
     gaps = [" ", "-", "\n", "_", " "]
@@ -20,6 +34,8 @@ def test_base_phrases_equal_their_sql(spark, small_data, tmp_path):
     for data in (small_data, str(tmp_path)):
         expected = run_sql(data, BASE_LICENSES_SQL)
         assert_same_table(queries.license_scan(spark, data).select(*expected.column_names), expected)
+        docs = pq.read_table(f"{data}/documents.parquet").to_pylist()
+        assert_rows(expected, [(doc["doc_id"], *base_phrases_word_by_word(doc["text"])) for doc in docs])
 
 
 def test_edited_wordings_are_found_across_diagonals_and_scrambled_ones_are_not(spark):

@@ -39,12 +39,21 @@ def test_the_mix_meets_every_target_to_the_word(spark):
     sized = mixing.with_sizes(docs)
     taken = mixing.with_taken(sized, mixing.plan_mix(sized, mixing.cyclic_weights(docs, (5, 2, 1))))
     words, mixed, cut = Counter(), Counter(), Counter()
-    for row in in_order(taken, len(rows)):
+    served = in_order(taken, len(rows))
+    for row in served:
         assert row["target"] == pytest.approx(targets[row["source"]]) and row["source_size"] == sizes[row["source"]]
         assert 0 <= row["taken"] <= 3 * row["size"]
         words[row["source"]] += row["taken"]
     assert words == Counter({source: round(target) for source, target in targets.items()})
 
+    for source, target in targets.items():
+        queue = sorted((row["draw"], -row["taken"], row["size"]) for row in served if row["source"] == source)
+        left, read = round(target), [0] * len(queue)
+        for place, (_, _, size) in 3 * list(enumerate(queue)):
+            read[place] += min(size, left)
+            left -= min(size, left)
+        assert read == [-negated for _, negated, _ in queue]
+
     for row in mixing.mixed_rows(taken).toArrow().to_pylist():
         assert texts[row["row"]].startswith(row["text"])
         mixed[row["source"]] += len(row["text"].split())

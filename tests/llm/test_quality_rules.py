@@ -1,22 +1,34 @@
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from coursemetrics.llm import queries
 from coursemetrics.llm.quality_rules import Rule, apply_rules
 from coursemetrics.llm.statements import BASE_QUALITY_SQL
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_rows, assert_same_table, plan_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, document_table, documents, in_order, junk, prose
-from tests.test_plans import plan_of
 
 
-def test_base_measures_equal_their_sql(spark, small_data, tmp_path):
+def base_measures_by_counting(text: str | None) -> tuple:
+    data = (text or "").encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    seen = Counter(windows)
+    repeated = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
+    counts = len(b"".join(words).decode()), sum(map(data.count, b"#*$%&|<>")), len(lines) - len(set(lines))
+    return len(words), *counts, repeated, len(words) < 20 or 100 * repeated > 30 * len(words)
+
+
+def test_base_measures_equal_their_sql_and_plain_counting(spark, small_data, tmp_path):
     draw = random.Random(0)
     stammers = ["".join(draw.choices(["a ", "b ", "a\n", " \n", "#\t"], [9, 3, 1, 1, 1], k=n)) for n in range(80)]
     pq.write_table(document_table([*ODD_TEXTS, *stammers, *map(junk, range(4))]), tmp_path / "documents.parquet")
     for data in (small_data, str(tmp_path)):
         expected = run_sql(data, BASE_QUALITY_SQL)
         assert_same_table(queries.quality_verdicts(spark, data).select(*expected.column_names), expected)
+        docs = pq.read_table(f"{data}/documents.parquet").to_pylist()
+        assert_rows(expected, [(doc["doc_id"], *base_measures_by_counting(doc["text"])) for doc in docs])
 
 
 def test_each_kind_of_junk_breaks_its_rule_and_prose_none(spark):
