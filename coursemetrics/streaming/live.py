@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from coursemetrics.storage import folders
 from coursemetrics.storage.table import KeyedTable
 from coursemetrics.storage.workspace import shared_folder, staging
 
+# A batch reads the details of every partition that it touches, so these are kept small.
+DETAIL_PARTITION_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -112,6 +116,7 @@ def summarised(
     groups: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
     rereads: bool = False,
+    partition_bytes: int = DETAIL_PARTITION_BYTES,
 ) -> LiveTable:
     """A summary, by ``groups``, of a streaming aggregate by the finer ``keys``.
 
@@ -119,8 +124,9 @@ def summarised(
     applies ``summarise`` to the groups that it touched; a group may end up with any number of rows.
     Only the partitions of those groups are read. If ``summarise`` ``rereads`` its input, that is staged first.
     """
-    details = KeyedTable(changes.sparkSession, f"{folder}/details", keys, partitioned_by=groups)
-    table = KeyedTable(changes.sparkSession, f"{folder}/table", groups, partitioned_by=groups)
+    by_group = partial(KeyedTable, changes.sparkSession, partitioned_by=groups)
+    details = by_group(f"{folder}/details", keys, partition_bytes=partition_bytes)
+    table = by_group(f"{folder}/table", groups)
 
     def apply(batch: DataFrame, _: int) -> None:
         touched = details.replace(batch).select(*groups).distinct()

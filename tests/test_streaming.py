@@ -12,6 +12,7 @@ from coursemetrics.sources import endpoints
 from coursemetrics.sources.tables import SCHEMAS
 from coursemetrics.storage.table import AppendTable
 from coursemetrics.streaming import activity, files, replies
+from coursemetrics.streaming.live import summarised
 from tests import sample_site
 from tests.building import code, reply, stored, table, write_tables
 from tests.comparing import SITE, assert_rows, assert_same_table, rows_of, stated_result
@@ -92,6 +93,22 @@ def test_long_replies_replace_and_are_replaced_as_a_whole(spark, tmp_path, name)
     assert_same_table(live.catch_up(), stated_result(tables, name))
 
 
+def test_what_a_batch_reads_of_the_details_does_not_grow_with_unrelated_history(spark, tmp_path):
+    rows_read = []
+
+    def summarise(details):
+        rows_read.append(spark.read.parquet(*details.inputFiles()).count())
+        return details.groupBy("student").count()
+
+    for size in (4_000, 40_000):
+        history = spark.range(size).selectExpr("id DIV 5 AS student", "id", "sha2(string(id), 256) AS detail")
+        live = summarised(history, f"{tmp_path}/{size}", ["student", "id"], ["student"], summarise, False, 100_000)
+        live.apply(history, 0)
+        live.apply(history.where("id = 7"), 1)
+        assert_rows(live.read().groupBy("count").count(), [(5, size // 5)])
+    assert rows_read[3] < 2 * rows_read[1] <= 4_600
+
+
 def test_intake_unpacks_records_with_codes_for_user_ids(spark, tmp_path):
     failure = reply(endpoints.QUIZ_ATTEMPTS, None, params=f"quizid=1&userid={sample_site.BEN}", body="<html>")
     arrivals = table(spark, "ws_responses", [*sample_site.replies(1), failure] * 2)
