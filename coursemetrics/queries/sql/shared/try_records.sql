@@ -9,7 +9,8 @@ WITH outer_lists AS (
     SELECT * EXCLUDE (elements), unnest(elements) AS parent, generate_subscripts(elements, 1) AS outer_place
     FROM outer_lists
 ), inner_lists AS (
-    SELECT *, CASE WHEN inner_list IS NULL THEN [parent] ELSE (parent -> ('$.' || inner_list)) -> '$[*]' END AS elements
+    SELECT * EXCLUDE (parent), @int(parent -> '$.assignmentid') AS assignmentid,
+        CASE WHEN inner_list IS NULL THEN [parent] ELSE (parent -> ('$.' || inner_list)) -> '$[*]' END AS elements
     FROM parents
 ), unpacked AS (
     SELECT * EXCLUDE (elements), unnest(elements) AS record, generate_subscripts(elements, 1) AS inner_place
@@ -19,7 +20,7 @@ SELECT response_id, course_id, endpoint, item, asked_user, record,
     row_number() OVER (PARTITION BY response_id ORDER BY outer_place, inner_place) AS place,
     @int(record -> 'id') AS id,
     @int(record -> 'userid') AS userid,
-    @int(parent -> '$.assignmentid') AS assignmentid,
+    assignmentid,
     @text(record -> 'name') AS name
 FROM unpacked
 WHERE json_type(record) = 'OBJECT'
