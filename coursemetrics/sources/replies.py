@@ -51,7 +51,9 @@ def parse_tries(responses: DataFrame, endpoints: Sequence[Endpoint] = ()) -> Dat
     written, so ``responses`` may be a stream. But the side route reads them again, which ``staged_tries`` avoids.
     """
     tries = parse_bodies(with_request_ids(responses), endpoints)
-    return tries.where(f"NOT {_IS_SET_ASIDE}").unionByName(parse_in_slices(tries.where(_IS_SET_ASIDE), endpoints))
+    no_records = {each.name: F.lit(None).cast(tries.schema[each.name].dataType) for each in endpoints}
+    waiting = tries.where(_IS_SET_ASIDE).withColumns(no_records)
+    return tries.where(f"NOT {_IS_SET_ASIDE}").unionByName(parse_in_slices(waiting, endpoints))
 
 
 def staged_tries(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemetrics.operators.components import connected_components
-from coursemetrics.operators.distribution import exact_median, histogram
+from coursemetrics.operators.distribution import exact_median, histogram, median_of_counts
 from coursemetrics.operators.joins import fan_out, lookup, matching, without
 from coursemetrics.operators.ordered import sessions, with_history, with_preceding
 from coursemetrics.operators.pagerank import pagerank
@@ -48,6 +48,8 @@ def values(spark, groups):
 def test_exact_median(groups, values, max_rows):
     expected = [(key, np.median(group)) for key, group in groups.items()]
     assert rows_of(exact_median(values, ["key"], "x", max_rows=max_rows)) == expected
+    counts = values.dropna(subset=["x"]).groupBy("key", F.col("x").alias("value")).agg(F.count("*").alias("n"))
+    assert rows_of(median_of_counts(counts, ["key"], "median", max_rows)) == expected
 
 
 @pytest.mark.parametrize("bins", [1, 10])
