@@ -3,7 +3,7 @@
 1. Spark counts the pieces of all texts. Tasks add up their own counts first, so no piece is a hot key.
 2. Each shard of the distinct pieces replays the vocabulary's merges. That gives the corpus's *lexicon*.
 3. The commonest entries, a bounded number, are broadcast. All others reach their texts through a join.
-4. A text goes into that join as an *outline* of a quarter its size: the number of each common piece, or 0.
+4. A text goes into that join as an *outline* of a third its size: the number of each common piece, or 0.
    There it is put together from the ids of its pieces.
 """
 
@@ -32,8 +32,8 @@ COMMON_PIECES = 1 << 19
 _COMMON_BYTES = 32
 
 # A task hands its counts on when it holds this many.
-_TALLY_PIECES = 1 << 20
-_REPLAY_BYTES = 1 << 21
+_TALLY_PIECES = 1 << 19
+_REPLAY_BYTES = 1 << 20
 
 
 def with_corpus_ids(docs: DataFrame, ranks: Ranks, common_pieces: int = COMMON_PIECES) -> DataFrame:

@@ -56,9 +56,9 @@ def batched(function: Callable[..., Any], result_type: str) -> Callable[..., Col
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python workers 8 MB at a time, unless the session has its own limit; they need a multiple of it."""
+    """Send Python workers 4 MB at a time, unless the session has its own limit; they need a multiple of it."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
