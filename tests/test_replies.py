@@ -4,14 +4,15 @@ import json
 import os
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 import coursemetrics
 from coursemetrics.queries import replies as queries
+from coursemetrics.session import concurrently
 from coursemetrics.sources import endpoints
 from coursemetrics.sources.endpoints import ENDPOINTS
 from coursemetrics.sources.replies import latest_answers, parse_tries, records
@@ -72,21 +73,11 @@ def test_the_side_route_reads_every_awkward_reply_as_the_jvm_does(spark, awkward
     assert parsed(repeating) == parsed(responses)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "attempt_history",
-        "export_quiz_attempts",
-        "quarantine_responses",
-        "quiz_participation",
-        "reply_field_profile",
-        "service_health",
-    ],
-)
-def test_long_replies_compete_with_ordinary_ones_and_count_once(spark, tmp_path, name):
+def test_long_replies_compete_with_ordinary_ones_and_count_once(spark, tmp_path):
     tries = [*sample_site.replies(1), *sample_site.long_replies(1)]
     tables = write_tables(tmp_path, course_settings=[sample_site.settings(1)], ws_responses=tries + tries[-3:])
-    assert_query_equals_its_sql(spark, tables, name)
+    names = "attempt_history export_quiz_attempts quarantine_responses quiz_participation reply_field_profile"
+    concurrently(spark, partial(assert_query_equals_its_sql, spark, tables), [*names.split(), "service_health"])
 
 
 def test_the_profile_has_every_value_at_any_depth_under_its_decoded_name(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coursemetrics.model import ASSIGNMENT, FORUM, KINDS, QUIZ
+from coursemetrics.session import concurrently
 from coursemetrics.sources import endpoints
 from coursemetrics.sources.tables import SCHEMAS
 from coursemetrics.storage.table import AppendTable
@@ -81,16 +82,19 @@ def test_a_second_post_moves_a_student_although_nothing_but_totals_is_stored(spa
     assert not any("anon_user" in pq.read_schema(file).names for file in tmp_path.glob("live/**/*.parquet"))
 
 
-@pytest.mark.parametrize("name", ["stream_response_intake", "stream_attempt_upserts", "stream_graded_submissions"])
-def test_long_replies_replace_and_are_replaced_as_a_whole(spark, tmp_path, name):
+def test_long_replies_replace_and_are_replaced_as_a_whole(spark, tmp_path):
     tries = [*sample_site.replies(1), *sample_site.long_replies(1)]
     tables = write_tables(tmp_path / "all", ws_responses=tries)
     # The middle replies come first, so that both older and newer ones follow, and then come again.
     for batch in ([row for row in tries if row["fetched_at"].minute == 2], tries):
         table(spark, "ws_responses", batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/arrivals")
-    stream = spark.readStream.schema(SCHEMAS["ws_responses"]).option("maxFilesPerTrigger", 1)
-    live = JOBS[name](lambda _: stream.parquet(f"{tmp_path}/arrivals"), f"{tmp_path}/live")
-    assert_same_table(live.catch_up(), stated_result(tables, name))
+
+    def check(name: str) -> None:
+        stream = spark.readStream.schema(SCHEMAS["ws_responses"]).option("maxFilesPerTrigger", 1)
+        live = JOBS[name](lambda _: stream.parquet(f"{tmp_path}/arrivals"), f"{tmp_path}/{name}")
+        assert_same_table(live.catch_up(), stated_result(tables, name))
+
+    concurrently(spark, check, ["stream_response_intake", "stream_attempt_upserts", "stream_graded_submissions"])
 
 
 def test_what_a_batch_reads_of_the_details_does_not_grow_with_unrelated_history(spark, tmp_path):
