@@ -90,22 +90,23 @@ def _sort(rows: DataFrame, count: int, keys: Sequence[str], order: Order) -> Dat
     """``rows`` with ``part`` and ``rank`` by a sample sort, since ``orderBy`` cannot switch keys from pair to pair.
 
     Rows that tie with a splitter get a range of their own. It needs no sorting, so it is dealt out
-    by hash, and equal rows still get equal ranks. A row's part depends on that row alone, so a task
-    that is run again sends it to the same place.
+    by hash, over as many lanes as its share of the sample calls for, and equal rows still get equal ranks.
+    A row's part depends on that row alone, so a task that is run again sends it to the same place.
     """
     parts = max(min(4 * shuffle_partitions(rows.sparkSession), count // 100), count // PART_ROWS) + 1
     drawn = rows.withColumn("part", F.shiftrightunsigned(F.xxhash64("string", "position"), 1))
     every = max(count // (parts * _SAMPLES_PER_PART), 1)
     sample = _columns(drawn.where(F.col("part") % every == 0).select(*keys).toArrow(), keys)
-    sample_ranks = order(sample, sample)[0]
+    sample_ranks, sample_ends = order(sample, sample)
     chosen = np.argsort(sample_ranks)[::_SAMPLES_PER_PART]
     chosen = chosen[np.unique(sample_ranks[chosen], return_index=True)[1]]
     splitters = {key: values[chosen] for key, values in sample.items()}
+    lanes = np.append(2 * (sample_ends - sample_ranks)[chosen] // _SAMPLES_PER_PART + 1, 1)
 
     def choose_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             below, through = order(_columns(batch, keys), splitters)
-            lane = np.where(below < through, batch["part"].to_numpy() // every % parts, 0)
+            lane = np.where(below < through, batch["part"].to_numpy() // every % lanes[below], 0)
             yield batch.drop_columns("part").append_column("part", pa.array((below + through) << 32 | lane))
 
     def sort_part(part: pa.Table) -> pa.Table:
