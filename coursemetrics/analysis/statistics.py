@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from coursemetrics.analysis.rows import STUDENT_AT_ACTIVITY, all_measured, analysed_columns, measured
 from coursemetrics.functions.measures import PASS_MARK, passes
 from coursemetrics.functions.rounding import round_exact, round_scaled, rounded_mean, rounded_percentage
-from coursemetrics.model import ACTIVITY, FORUM, KIND_AND_ACTIVITY, MARKED_KINDS, QUIZ, Facts, Kind
+from coursemetrics.model import ACTIVITY, FORUM, KIND_AND_ACTIVITY, QUIZ, Facts, Kind
 from coursemetrics.operators.distribution import exact_median, median_of_counts
 from coursemetrics.operators.joins import union_all
-from coursemetrics.storage.workspace import Stage, materialise
+from coursemetrics.operators.skew import ORDINARY_ROWS, ordinary_and_huge
+from coursemetrics.storage.workspace import Stage, materialise, staged_with
 
 # A student with this many posts in a forum counts as active there.
 ACTIVE_POSTS = 2
@@ -60,17 +61,19 @@ _STUDENT_COUNTS = {
 
 
 def activity_statistics(
-    rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK, stage: Stage = materialise
+    rows: DataFrame, kind: Kind, pass_mark: float = PASS_MARK, stage: Stage = materialise, max_rows: int = ORDINARY_ROWS
 ) -> DataFrame:
     """The statistics of every activity in ``rows``, which may be stored or freshly exported."""
     measures = _measures(rows, kind, pass_mark)
-    tallies = stage(_tallies(measures))
-    statistics = _totals(tallies.where("by_title"), _merged_totals()).join(
-        tallies.where("by_student").select(*ACTIVITY, "students", "n_active", "n_single"), ACTIVITY
+    tallies, count = staged_with(stage, _tallies(measures), F.count("*"))
+    students = (F.max(F.when(F.col("by_student"), F.col(name))).alias(name) for name in _STUDENT_COUNTS)
+    merged = [*_merged_totals("by_title"), *students]
+    # Spark's exact percentile holds an activity's distinct values in one task, so it serves only where they are few.
+    ordinary, huge = ordinary_and_huge(tallies, ACTIVITY, max_rows, count)
+    medians = median_of_counts(huge.selectExpr(*ACTIVITY, "level AS value", "n_rows AS n").dropna(), ACTIVITY)
+    statistics = _totals(ordinary, [*merged, F.expr("percentile(level, 0.5, n_rows) AS median_value")]).unionByName(
+        _totals(huge, merged).join(medians.withColumnRenamed("value", "median_value"), ACTIVITY, "left")
     )
-    if kind in MARKED_KINDS:
-        counts = tallies.where("level IS NOT NULL").selectExpr(*ACTIVITY, "level AS value", "n_rows AS n")
-        statistics = statistics.join(median_of_counts(counts, ACTIVITY, "median_value"), ACTIVITY, "left")
     trends = (measures if kind is QUIZ else measures.limit(0)).groupBy(*ACTIVITY).agg(*_named(_PAIR_TOTALS))
     return _labelled(statistics.join(trends, ACTIVITY, "left").fillna({"pairs": 0}), kind, pass_mark)
 
@@ -164,8 +167,8 @@ def _own_totals() -> list[Column]:
     return _named({name: total for name, (total, _) in _TOTALS.items()})
 
 
-def _merged_totals() -> list[Column]:
-    return _named({name: f"{merge}({name})" for name, (_, merge) in _TOTALS.items()})
+def _merged_totals(condition: str = "true") -> list[Column]:
+    return _named({name: f"{merge}({name}) FILTER (WHERE {condition})" for name, (_, merge) in _TOTALS.items()})
 
 
 def _named(aggregates: dict[str, str]) -> list[Column]:

@@ -31,14 +31,7 @@ def exact_median(
     # Plain rows are cheaper to shuffle than the partial results of ``median``.
     medians = ordinary.repartition(*keys).groupBy(*keys).agg(F.expr("median(value) AS value"))
     counts = huge.groupBy(*keys, "value").agg(F.expr("count(*) AS n"))
-    return medians.unionByName(_median_by_bands(counts, keys)).withColumnRenamed("value", name)
-
-
-def median_of_counts(counts: DataFrame, keys: Sequence[str], name: str, max_rows: int = ORDINARY_ROWS) -> DataFrame:
-    """Like ``exact_median``, from each group's distinct ``value`` and the number ``n`` of its occurrences."""
-    ordinary, huge = ordinary_and_huge(counts, keys, max_rows)
-    medians = ordinary.repartition(*keys).groupBy(*keys).agg(F.expr("percentile(value, 0.5, n) AS value"))
-    return medians.unionByName(_median_by_bands(huge, keys)).withColumnRenamed("value", name)
+    return medians.unionByName(median_of_counts(counts, keys)).withColumnRenamed("value", name)
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int = 10) -> DataFrame:
@@ -74,10 +67,10 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int = 10)
     )
 
 
-def _median_by_bands(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The midpoint of the one or two values in the middle of each group.
+def median_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's median ``value``, from its distinct values and the number ``n`` of each.
 
-    The counted values are sorted into narrow bands by magnitude. Only a group's band totals, whose
+    The values are sorted into narrow bands by magnitude. Only a group's band totals, whose
     number the range of a double bounds, and then the distinct values of its middle band meet in a task.
     """
     band = [*keys, "band"]

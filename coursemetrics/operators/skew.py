@@ -16,7 +16,7 @@ _MAX_HUGE_GROUPS = 200_000
 
 
 def ordinary_and_huge(
-    rows: DataFrame, keys: Sequence[str], max_rows: int = ORDINARY_ROWS
+    rows: DataFrame, keys: Sequence[str], max_rows: int = ORDINARY_ROWS, count: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """All ``rows``, divided into those of ordinary groups and those of groups above ``max_rows``.
 
@@ -24,10 +24,13 @@ def ordinary_and_huge(
     ones; none of these can then hold more than a 200,000th of the rows.
 
     The groups are counted at the call, so that plans which use a part several times do not repeat the
-    count. Where no group is huge, the optimiser drops all work on the second part.
+    count. Where no group is huge, the optimiser drops all work on the second part. A known
+    ``count`` of all rows may show that at once.
     """
     if not keys:
         return rows.limit(0), rows
+    if count is not None and count <= max_rows:
+        return rows, rows.limit(0)
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {max_rows}")
     largest = sizes.orderBy(F.desc("_size"), *keys).limit(_MAX_HUGE_GROUPS)
     listed = largest.toArrow()

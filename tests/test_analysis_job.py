@@ -183,6 +183,11 @@ def test_statistics_accept_any_pass_mark_and_absent_columns(spark):
     assert_rows(quiz_summary(activity_statistics(attempts, QUIZ, pass_mark=60)).select("pass_rate_pct"), [(50.0,)])
 
 
+def test_a_summary_is_the_same_where_activities_with_many_values_are_split(spark, small_data):
+    statistics = activity_statistics(Store(spark, small_data).read(QUIZ), QUIZ, max_rows=12)
+    assert_rows(quiz_summary(statistics), rows_of(stated_result(small_data, "quiz_summary")))
+
+
 def test_findings_quote_their_figures(spark):
     attempts = stored(spark, QUIZ, "score_pct duration_minutes", [(100.0, 1.0)] + [(0.0, 1.0)] * 15)
     messages = dict(rows_of(FINDINGS[QUIZ](activity_statistics(attempts, QUIZ)).select("rule", "message")))
