@@ -67,10 +67,10 @@ def masked(message: str) -> Column:
 
 
 def _may_be_json(text: str) -> str:
-    """Outside its strings, JSON has few kinds of character and closes what it opens, unlike most failures."""
-    bare = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"', '0')"""
+    """Strings and literals aside, JSON has few kinds of character and closes what it opens, unlike a cut-off."""
+    bare = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"|true|false|null', '0')"""
     balanced = f"length(translate({bare}, '[{{', '')) = length(translate({bare}, ']}}', ''))"
-    return rf"({bare} RLIKE r'^\s*+[-+.,:0-9\[\]{{}}\sEaeflnrstu]++\z' AND {balanced})"
+    return rf"({bare} RLIKE r'^\s*+[-+.,:0-9\[\]{{}}\sEe]++\z' AND {balanced})"
 
 
 def _record_list(endpoint: Endpoint) -> str:
