@@ -7,7 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coursemetrics.llm import sequences
-from coursemetrics.llm.fingerprints import LETTERS, MOST_PIECES, fingerprint_of, likeness, likeness_of, with_fingerprints
+from coursemetrics.llm.fingerprints import (
+    LETTERS,
+    MOST_PIECES,
+    fingerprint_of,
+    likeness,
+    likeness_of,
+    with_fingerprints,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 
