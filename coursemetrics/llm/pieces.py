@@ -37,9 +37,9 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 def _runs_of_characters() -> tuple[np.ndarray, np.ndarray]:
     """The code points at which the class changes, and the class from each of them on."""
-    categories = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
-    major = np.frombuffer(categories[::2].encode(), "S1")
-    kinds = np.select([major == b"L", major == b"N"], [_LETTER, _NUMBER], _OTHER).astype(np.int8)
+    major = np.fromiter(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))), "S1")
+    kinds = np.full(len(major), _OTHER, np.int8)
+    kinds[major == b"L"], kinds[major == b"N"] = _LETTER, _NUMBER
     for kind, listed in ((_LETTER, _NEW_LETTERS), (_NUMBER, _NEW_NUMBERS), (_SPACE, _WHITE_SPACE)):
         for first, _, last in (span.partition("-") for span in listed.split()):
             kinds[int(first, 16) : int(last or first, 16) + 1] = kind

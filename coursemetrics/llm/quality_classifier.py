@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from coursemetrics.llm.examples import sample_labels
 from coursemetrics.llm.frames import batched, lean_staging, text_bytes, with_fields
 from coursemetrics.llm.keys import distinct_keys
+from coursemetrics.llm.ragged import flat_bytes
 from coursemetrics.llm.regression import fit_calibrated, sigmoid
 from coursemetrics.llm.sequences import run_hashes, word_hashes
 from coursemetrics.llm.wording import Wording, learn_wording, scrambled
@@ -136,7 +137,7 @@ def _exchange(
 
 def _fit_views(wording: Wording, examples: pa.Table, lessons: dict[str, pa.Table]) -> dict[str, np.ndarray]:
     def arrays(rows: pa.Table, view: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-        features = np.frombuffer(b"".join(rows[view].to_pylist()), np.float32)
+        features = np.frombuffer(b"".join(flat_bytes(chunk)[0] for chunk in rows[view].chunks), np.float32)
         return features.reshape(-1, width), rows["label"].to_numpy()
 
     widths = {view: len(np.frombuffer(packed, np.float32)) for view, packed in zip(VIEWS, _views(wording, b"", []))}

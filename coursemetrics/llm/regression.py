@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _FOLDS = 5
 _RIDGE = 0.003
+_BLOCK_ROWS = 1024
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """The weights, bias last, of a logistic regression with a slight ridge penalty, by damped Newton steps."""
-    design = np.column_stack([features, np.ones(len(features))])
-    weights = np.zeros(design.shape[1]) if start is None else start
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, start: np.ndarray | None = None, chosen: np.ndarray | None = None
+) -> np.ndarray:
+    """The weights, bias last, of a logistic regression with a slight ridge penalty, by damped Newton steps.
+
+    Only the ``chosen`` rows count. They are taken a block at a time, so that the sample is never copied.
+    """
+    rows = np.arange(len(features)) if chosen is None else np.flatnonzero(chosen)
+    weights = np.zeros(features.shape[1] + 1) if start is None else start
+
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for block in np.array_split(rows, len(rows) // _BLOCK_ROWS + 1):
+            yield np.column_stack([features[block], np.ones(len(block))]), targets[block]
 
     def loss(candidate: np.ndarray) -> float:
-        margins = design @ candidate
-        return np.logaddexp(0, margins).sum() - targets @ margins + _RIDGE * candidate @ candidate / 2
+        scored = ((design @ candidate, wanted) for design, wanted in blocks())
+        misfit = sum(np.logaddexp(0, margins).sum() - wanted @ margins for margins, wanted in scored)
+        return misfit + _RIDGE * candidate @ candidate / 2
 
     while True:
-        predicted = sigmoid(design @ weights)
-        gradient = design.T @ (predicted - targets) + _RIDGE * weights
-        scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(len(weights)), gradient)
+        gradient, curvature = _RIDGE * weights, _RIDGE * np.eye(len(weights))
+        for design, wanted in blocks():
+            predicted = sigmoid(design @ weights)
+            gradient += design.T @ (predicted - wanted)
+            design *= np.sqrt(predicted * (1 - predicted))[:, None]
+            curvature += design.T @ design
+        step = np.linalg.solve(curvature, gradient)
         while gradient @ step >= 1e-4 and loss(weights - step) >= loss(weights):
             step = step / 2
         if gradient @ step < 1e-4:
@@ -46,9 +62,10 @@ def fit_calibrated(
     if not good or not bad:
         return flat
 
+    rows, targets = np.vstack([features, extra_features]), np.append(labels, extra_labels)
+
     def fit(chosen: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-        rows, targets = np.vstack([features[chosen], extra_features]), np.append(labels[chosen], extra_labels)
-        return fit_logistic(rows, targets, start)
+        return fit_logistic(rows, targets, start, np.append(chosen, np.ones(len(extra_labels), bool)))
 
     weights = fit(np.ones(len(labels), bool))
     if min(good, bad) < _FOLDS:

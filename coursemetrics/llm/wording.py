@@ -53,15 +53,19 @@ def learn_wording(texts: DataFrame) -> Wording:
     use_small_batches(texts.sparkSession)
     summed = texts.mapInArrow(_count, "cell int, count long").groupBy("cell").agg(F.sum("count").cast("float"))
     counts = np.zeros(_SHAPE, np.float32)
-    np.put(counts, *(column.to_numpy() for column in summed.toArrow()))
+    for cells, sums in (batch.columns for batch in summed.toArrow().to_batches()):
+        np.put(counts, cells.to_numpy(), sums.to_numpy())
     counts[_CHANCE, _WORDS] = 1 + counts[_CORPUS, _WORDS].mean()
 
     bad, good = counts[0:_CORPUS:2], counts[1:_CORPUS:2]
     good_share = (good.sum(axis=-1, keepdims=True) + 1) / ((good + bad).sum(axis=-1, keepdims=True) + 2)
     good_share = np.clip(good_share, 0.001, 0.999)
     # Every slot starts with a few uses in the proportion of all, so that a rare gram leans nowhere.
-    leanings = np.log((good / good_share + 8) / (bad / (1 - good_share) + 8))
-    return Wording(counts[_CORPUS] <= counts[_CHANCE], leanings)
+    for uses, share in ((good, good_share), (bad, 1 - good_share)):
+        uses /= share
+        uses += 8
+        np.log(uses, out=uses)
+    return Wording(counts[_CORPUS] <= counts[_CHANCE], good - bad)
 
 
 def scrambled(data: bytes) -> bytes:
