@@ -80,8 +80,8 @@ def train_quality_model(
         wording = learn_wording(pages.select("data", "label"))
         describe = batched(partial(_described, wording), "struct<content: binary, metadata: binary, scrambled: binary>")
         described = pages.withColumn("views", describe("data", "values", "label"))
-        rows = stage(described.select("doc_id", "label", "views.*")).where("content IS NOT NULL")
-        rows = rows.withColumn("draw", F.xxhash64("doc_id", *VIEWS))
+        drawn = described.selectExpr("xxhash64(doc_id, data, `values`) AS draw", "label", "views.*")
+        rows = stage(drawn).where("content IS NOT NULL")
         examples = rows.where("label IS NOT NULL").orderBy("draw").limit(max_examples).toArrow()
         good_share = (sum(examples["label"].to_pylist()) + 1) / (len(examples) + 2)
 
@@ -90,7 +90,7 @@ def train_quality_model(
         for done in range(rounds):
             quota = (done + 1) * min(labels_per_round, len(examples) // 2)
             quotas = {1: round(quota * good_share), 0: round(quota * (1 - good_share))}
-            lessons = _exchange(rows.where("label IS NULL"), weights, quotas, min_confidence)
+            lessons = _exchange(rows.where("label IS NULL"), weights, _log_odds(good_share), quotas, min_confidence)
             weights = _fit_views(wording, examples, lessons)
     return QualityModel(columns, wording, weights, _log_odds(good_share), {view: len(lessons[view]) for view in VIEWS})
 
@@ -110,21 +110,22 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
 
 
 def _exchange(
-    unlabelled: DataFrame, weights: dict[str, np.ndarray], quotas: dict[int, int], min_confidence: float
+    unlabelled: DataFrame, weights: dict[str, np.ndarray], prior: float, quotas: dict[int, int], min_confidence: float
 ) -> dict[str, pa.Table]:
     """For each view, the documents that the other is surest about, with the other's labels.
 
     One on which the views are sure of opposite labels teaches neither, or they would just swap opinions.
+    Nor does a label against their combined verdict: a view that mostly repeats the ``prior`` would hide real junk.
     Documents are counted by their level of sureness, and only that histogram is sorted. Each level
     that it takes holds a document, so there are no more of them than the quotas allow.
     """
     margins = {f"{view}_margin": batched(partial(_margin, weights[view]), "double")(view) for view in VIEWS}
     sure = _log_odds(min_confidence)
     undisputed = unlabelled.withColumns(margins).where((F.greatest(*margins) < sure) | (F.least(*margins) > -sure))
-    offers = undisputed.selectExpr(
-        *VIEWS, "draw", "stack(2, 'metadata', content_margin, 'content', metadata_margin) AS (pupil, margin)"
+    offers = undisputed.withColumn("verdict", F.expr("content_margin + metadata_margin") - prior).selectExpr(
+        *VIEWS, "draw", "verdict", "stack(2, 'metadata', content_margin, 'content', metadata_margin) AS (pupil, margin)"
     )
-    rated = offers.where(F.abs("margin") >= sure).selectExpr(
+    rated = offers.where((F.abs("margin") >= sure) & F.expr("margin * verdict > 0")).selectExpr(
         "*", "int(margin > 0) AS label", "floor(4 * abs(margin)) AS level"
     )
     surer = F.sum("count").over(Window.partitionBy("pupil", "label").orderBy(F.desc("level"))) - F.col("count")
