@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemetrics.llm.frames import use_small_batches
+from coursemetrics.llm.frames import release_memory, use_small_batches, whole_text, with_fields
 from coursemetrics.llm.merge_trees import MergeTable, merge_pieces
 from coursemetrics.llm.pieces import split_pieces, valid_bytes
 from coursemetrics.llm.ragged import flat_bytes, joined_lists, lengths_of, lists, offsets_of
 
+# A round trip needs many times the size of its texts, so it takes about this much of a batch at a time.
+_ROUND_TRIP_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -63,6 +66,25 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``with_token_ids``, and a third column ``round_trip``: whether the ids spell the text again.
+
+    Both ways are one Python step. So a task needs one worker rather than two, and no decoded text leaves it.
+    """
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = MergeTable(vocabulary.merges)
+        for texts in batches:
+            yield pa.concat_arrays([_round_trip(part, vocabulary, table) for part in _parts(texts)])
+        release_memory()
+
+    use_small_batches(docs.sparkSession)
+    encoded = with_fields(docs, F.arrow_udf(encode, "struct<ids: array<int>, round_trip: boolean>")(valid_bytes()))
+    return encoded.withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "round_trip": F.col("round_trip") & F.is_valid_utf8(whole_text())}
+    )
+
+
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that ``ids`` spell, added tokens included; null for a null list.
 
@@ -86,6 +108,17 @@ def spelled(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
     return pc.if_else(ids.is_valid(), joined, None)
 
 
+def _parts(texts: pa.Array) -> list[pa.Array]:
+    """Consecutive runs of whole ``texts`` that end in the same stretch of ``_ROUND_TRIP_BYTES``; at least one."""
+    stretches = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _ROUND_TRIP_BYTES
+    return [texts[start:end] for start, end in pairwise([0, *np.flatnonzero(np.diff(stretches)) + 1, len(texts)])]
+
+
+def _round_trip(texts: pa.Array, vocabulary: Vocabulary, table: MergeTable) -> pa.StructArray:
+    ids = _encode(texts, vocabulary, table)
+    return pa.StructArray.from_arrays([ids, pc.equal(spelled(ids, vocabulary.spellings), texts)], ["ids", "round_trip"])
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary, table: MergeTable) -> pa.Array:
     """Number the distinct pieces of a batch, merge each once, and put the texts together from their tokens."""
     added = {text.encode(): number for number, text in enumerate(vocabulary.added)}

@@ -61,6 +61,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def release_memory() -> None:
+    """Inside a task, hand freed memory back to the system. An idle worker would keep it for as long as it lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as it takes to differ from all columns of ``rows``."""
     taken = {column.lower() for column in rows.columns}

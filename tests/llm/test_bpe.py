@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from coursemetrics.llm import bpe, queries
 from coursemetrics.llm.merge_trees import MergeTable, merge_pieces
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from tests.llm.test_pieces import every_character
 
@@ -46,6 +47,26 @@ def test_every_character_is_encoded_as_the_library_does(spark, library, vocabula
         assert ids.values.to_numpy().tolist() == encoding.ids
 
 
+def test_a_round_trip_takes_one_python_step_and_gives_the_library_s_ids(spark, library, vocabulary):
+    texts = [None, "", "a🧪 <|endoftext|>it's", "long text " * 150_000, "", "twice", "twice", "ends here " * 120_000]
+    docs = documents(spark, texts).withColumn("ids", F.lit("clashes")).coalesce(1)
+    encoded = bpe.with_round_trip(docs, vocabulary)
+    found = encoded.toArrow().sort_by("doc_id")
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert found["ids"].to_pylist() == expected
+    assert found["n_tokens"].to_pylist() == list(map(len, expected))
+    assert all(found["round_trip"].to_pylist())
+    assert plan_of(encoded).count(") ArrowEvalPython") == 1
+    assert bpe.with_round_trip(docs.limit(0), vocabulary).isEmpty()
+
+
+def test_a_round_trip_fails_where_the_ids_spell_something_else(spark, vocabulary):
+    # The vocabulary is damaged for the test: only its tokens of a single byte still spell anything.
+    damaged = replace(vocabulary, spellings=vocabulary.spellings[:256])
+    encoded = bpe.with_round_trip(documents(spark, ["a", "the"]), damaged)
+    assert_rows(encoded.select("text", "round_trip"), [("a", True), ("the", False)])
+
+
 def test_broken_ids_are_decoded_as_the_library_does(spark, library, vocabulary):
     cut_character = library.encode("a🧪").ids[:-1]
     lists = [[], [50256, 64], cut_character, [64, 99_999, 65]]
