@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemetrics.llm import bpe, mixing, repeats
-from coursemetrics.llm.frames import text_bytes, whole_text
+from coursemetrics.llm.frames import text_bytes
 from coursemetrics.llm.near_duplicates import drop_near_duplicates
 from coursemetrics.llm.quality_classifier import train_quality_model, with_quality
 from coursemetrics.llm.queries import SOURCE_WEIGHTS, read_documents, read_labels, read_vocabulary
@@ -64,10 +64,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, and repeated rows get the same ids. Of equal pairs, the leftmost merges first.
     """
-    vocabulary = read_vocabulary()
-    round_trip = bpe.decoded(F.col("ids"), vocabulary) == whole_text()
-    encoded = bpe.with_token_ids(docs, vocabulary)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", round_trip.alias("round_trip"))
+    encoded = bpe.with_round_trip(docs, read_vocabulary())
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", "round_trip")
 
 
 STAGES = [
