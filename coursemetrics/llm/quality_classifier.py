@@ -31,6 +31,7 @@ from coursemetrics.llm.ragged import flat_bytes
 from coursemetrics.llm.regression import fit_calibrated, sigmoid
 from coursemetrics.llm.sequences import run_hashes, word_hashes
 from coursemetrics.llm.wording import Wording, learn_wording, scrambled
+from coursemetrics.storage.workspace import Stage, materialise
 
 VIEWS = ("content", "metadata")
 
@@ -45,6 +46,8 @@ _SCRAMBLED_EVERY = 4
 
 _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 
+_VERDICT = "struct<content_score: double, metadata_score: double, score: double, kept: boolean>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -57,16 +60,34 @@ class QualityModel:
     pseudo_labels: dict[str, int]
 
 
-def train_quality_model(
+def train_quality_model(docs: DataFrame, labels: DataFrame, **options) -> QualityModel:
+    """The model that ``co_train`` learns with those ``options``, for ``with_quality``."""
+    with lean_staging(docs.sparkSession) as stage:
+        return co_train(docs, labels, stage, **options)[0]
+
+
+def co_trained_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:
+    """Each row's ``doc_id`` and the four columns of ``with_quality``, by a model trained on ``docs`` themselves.
+
+    Training has described every text, so this scores those descriptions instead of reading the texts again.
+    """
+    with lean_staging(docs.sparkSession) as stage:
+        model, described = co_train(docs, labels, stage, **options)
+        verdict = batched(partial(_verdict, model.weights, model.prior, threshold), _VERDICT)
+        return materialise(with_fields(described, verdict(*VIEWS)).drop(*VIEWS))
+
+
+def co_train(
     docs: DataFrame,
     labels: DataFrame,
+    stage: Stage,
     metadata_columns: Sequence[str] = ("source", "lang"),
     max_examples: int = 20_000,
     rounds: int = 3,
     labels_per_round: int = 1_000,
     min_confidence: float = 0.95,
-) -> QualityModel:
-    """Co-train on ``docs`` and ``(doc_id, label)``, where 1 means good.
+) -> tuple[QualityModel, DataFrame]:
+    """The model of ``docs`` and ``(doc_id, label)``, where 1 means good, and each row's id and staged views.
 
     The models are fitted on at most ``max_examples`` labelled documents and, per view, about
     ``labels_per_round`` more pseudo-labels in each round, or half as many as there are true ones if that
@@ -74,25 +95,25 @@ def train_quality_model(
     Without labels every text with a word scores 0.5; with one class only, each is put in it.
     """
     columns = tuple(metadata_columns)
-    with lean_staging(docs.sparkSession) as stage:
-        pages = docs.select("doc_id", text_bytes().alias("data"), _metadata(columns).alias("values"))
-        pages = pages.join(sample_labels(docs, labels, max_examples, stage), "doc_id", "left")
-        wording = learn_wording(pages.select("data", "label"))
-        describe = batched(partial(_described, wording), "struct<content: binary, metadata: binary, scrambled: binary>")
-        described = pages.withColumn("views", describe("data", "values", "label"))
-        drawn = described.selectExpr("xxhash64(doc_id, data, `values`) AS draw", "label", "views.*")
-        rows = stage(drawn).where("content IS NOT NULL")
-        examples = rows.where("label IS NOT NULL").orderBy("draw").limit(max_examples).toArrow()
-        good_share = (sum(examples["label"].to_pylist()) + 1) / (len(examples) + 2)
-
-        lessons = dict.fromkeys(VIEWS, examples.slice(0, 0))
+    pages = docs.select("doc_id", text_bytes().alias("data"), _metadata(columns).alias("values"))
+    pages = pages.join(sample_labels(docs, labels, max_examples, stage), "doc_id", "left")
+    wording = learn_wording(pages.select("data", "label"))
+    describe = batched(partial(_described, wording), "struct<content: binary, metadata: binary, scrambled: binary>")
+    described = pages.withColumn("views", describe("data", "values", "label"))
+    drawn = stage(described.selectExpr("doc_id", "xxhash64(doc_id, data, `values`) AS draw", "label", "views.*"))
+    rows = drawn.drop("doc_id").where("content IS NOT NULL")
+    examples = rows.where("label IS NOT NULL").orderBy("draw").limit(max_examples).toArrow()
+    good_share = (sum(examples["label"].to_pylist()) + 1) / (len(examples) + 2)
+
+    lessons = dict.fromkeys(VIEWS, examples.slice(0, 0))
+    weights = _fit_views(wording, examples, lessons)
+    for done in range(rounds):
+        quota = (done + 1) * min(labels_per_round, len(examples) // 2)
+        quotas = {1: round(quota * good_share), 0: round(quota * (1 - good_share))}
+        lessons = _exchange(rows.where("label IS NULL"), weights, _log_odds(good_share), quotas, min_confidence)
         weights = _fit_views(wording, examples, lessons)
-        for done in range(rounds):
-            quota = (done + 1) * min(labels_per_round, len(examples) // 2)
-            quotas = {1: round(quota * good_share), 0: round(quota * (1 - good_share))}
-            lessons = _exchange(rows.where("label IS NULL"), weights, _log_odds(good_share), quotas, min_confidence)
-            weights = _fit_views(wording, examples, lessons)
-    return QualityModel(columns, wording, weights, _log_odds(good_share), {view: len(lessons[view]) for view in VIEWS})
+    taught = {view: len(lessons[view]) for view in VIEWS}
+    return QualityModel(columns, wording, weights, _log_odds(good_share), taught), drawn.select("doc_id", *VIEWS)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -104,8 +125,7 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
     a content score and a score of 0. A null is a metadata value like any other. The four columns
     replace any of their names.
     """
-    result_type = "struct<content_score: double, metadata_score: double, score: double, kept: boolean>"
-    judge = batched(partial(_judge, model, threshold), result_type)
+    judge = batched(partial(_judge, model, threshold), _VERDICT)
     return with_fields(docs, judge(text_bytes(), _metadata(model.metadata_columns)))
 
 
@@ -152,9 +172,12 @@ def _fit_views(wording: Wording, examples: pa.Table, lessons: dict[str, pa.Table
 
 
 def _judge(model: QualityModel, threshold: float, data: bytes, values: list[str | None]) -> tuple:
-    content, metadata = map(_margin, map(model.weights.get, VIEWS), _views(model.wording, data, values))
-    content = content if _has_words(data) else -math.inf
-    scores = sigmoid(np.array([content, metadata, content + metadata - model.prior])).tolist()
+    return _verdict(model.weights, model.prior, threshold, *_described(model.wording, data, values, None)[:2])
+
+
+def _verdict(weights: dict[str, np.ndarray], prior: float, threshold: float, *views: bytes | None) -> tuple:
+    content, metadata = (_margin(weights[view], packed) if packed else -math.inf for view, packed in zip(VIEWS, views))
+    scores = sigmoid(np.array([content, metadata, content + metadata - prior])).tolist()
     return *scores, scores[-1] >= threshold
 
 
@@ -174,12 +197,13 @@ def _has_words(data: bytes) -> bool:
     return bool(_LETTER_OR_DIGIT.search(data.decode(errors="replace")))
 
 
-def _described(wording: Wording, data: bytes, values: list[str | None], label: int | None) -> tuple | None:
-    """Both views, and for some good examples the content of a scrambled copy. A wordless text teaches nothing."""
+def _described(wording: Wording, data: bytes, values: list[str | None], label: int | None) -> tuple:
+    """Both views, and for some good examples the content of a scrambled copy. A wordless text has no content."""
+    content, metadata = _views(wording, data, values)
     if not _has_words(data):
-        return None
+        return None, metadata, None
     copied = label == 1 and xxhash.xxh32_intdigest(data) % _SCRAMBLED_EVERY == 0
-    return *_views(wording, data, values), _views(wording, scrambled(data), values)[0] if copied else None
+    return content, metadata, _views(wording, scrambled(data), values)[0] if copied else None
 
 
 def _views(wording: Wording, data: bytes, values: list[str | None]) -> tuple[bytes, bytes]:

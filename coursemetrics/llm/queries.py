@@ -14,7 +14,7 @@ from coursemetrics.llm.merge_replay import Ranks
 from coursemetrics.llm.minhash import MinHash
 from coursemetrics.llm.near_duplicates import with_components
 from coursemetrics.llm.ppm import bits_per_byte, train_ppm
-from coursemetrics.llm.quality_classifier import train_quality_model, with_quality
+from coursemetrics.llm.quality_classifier import co_trained_scores
 from coursemetrics.llm.scoring import score_texts, train_unigrams
 from coursemetrics.llm.toxicity import train_toxicity_model, with_toxicity
 from coursemetrics.storage.workspace import materialise
@@ -46,9 +46,8 @@ def read_ranks(folder: str | None = None) -> Ranks:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, by both co-trained views and by each alone."""
-    docs = read_documents(spark, data_dir)
-    model = train_quality_model(docs, read_labels(spark, data_dir, "quality"))
-    return with_quality(docs, model).select("doc_id", "score", "kept", "content_score", "metadata_score")
+    scores = co_trained_scores(read_documents(spark, data_dir), read_labels(spark, data_dir, "quality"))
+    return scores.select("doc_id", "score", "kept", "content_score", "metadata_score")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
