@@ -45,5 +45,5 @@ def csv_line(types: Mapping[str, str]) -> Column:
 def _cell_text(column: str, sql_type: str) -> str:
     if sql_type == "string":
         quoted = f"""'"' || replace({column}, '"', '""') || '"'"""
-        return rf"""if({column} RLIKE r'[",\r\n]|^\s|\s\z', {quoted}, {column})"""
+        return rf"""if({column} RLIKE r'\A(?!\s)[^",\r\n]*+(?<!\s)\z', {column}, {quoted})"""
     return f"initcap(string({column}))" if sql_type == "boolean" else f"string({column})"

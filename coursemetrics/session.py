@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ROWS_PER_TASK = 250_000
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -42,6 +44,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Count ``rows``, and give enough tasks for ``rows_per_task`` each; up to 25 times more while cores are idle."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(count // rows_per_task + 1, min(25 * count // rows_per_task, cores))
+
+
 def compute(rows: DataFrame) -> None:
     """Run all tasks behind ``rows`` for what they do, and discard the rows."""
     rows.write.format("noop").mode("append").save()

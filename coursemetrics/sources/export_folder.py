@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from coursemetrics.sources.activity_files import (
     with_header,
 )
 from coursemetrics.sources.csv_pieces import LINES_PER_RUN, csv_pieces
+from coursemetrics.sources.many_files import folder_entries, modification_time, with_content
 from coursemetrics.storage import folders
 from coursemetrics.storage.csv_files import COURSE_FOLDER
 from coursemetrics.storage.workspace import Stage, materialise, staged_with
@@ -36,6 +39,8 @@ WHOLE_FILE_BYTES = 8 << 20
 _BROADCAST_FILES = 2_000_000
 
 _STATUS = pa.schema({"file_path": "string", "file_size": "int64", "file_modification_time": pa.timestamp("us", "UTC")})
+_STATUS_COLUMNS = [f"_metadata.{name}" for name in _STATUS.names]
+_ANY_COURSE_FOLDER = COURSE_FOLDER % "-?[0-9]+"
 
 
 def files_in_folder(
@@ -53,63 +58,121 @@ def files_in_folder(
     """
     if not folders.exists(spark, folder):
         raise SettingError(f"the export folder {folder} does not exist; run the export first")
-    depth = len(re.findall("[^/]+", folders.full_uri(spark, folder)))
-    path = F.regexp_replace("file_path", f"^([^/]++/++){{{depth}}}", "")
-    status = [F.col(f"_metadata.{name}") for name in _STATUS.names]
+    in_tasks = course_id is None and folders.opens_in_tasks(spark, folder)
+    reader = (_TaskReader if in_tasks else _SourceReader)(spark, folder, course_id, whole_file_bytes, lines_per_run)
+    arrived = reader.as_arrivals(reader.listing(course_folders)).where("course_id IS NOT NULL")
+    if course_folders is None:
+        arrived = arrived.where(F.col("subfolder").rlike(f"^({_ANY_COURSE_FOLDER})?$"))
+    else:
+        arrived = matching(arrived, course_folders, ["course_id", "subfolder"])
+    return CurrentFiles(current_files(arrived).select(*FILE, "file_size", "path"), reader.load)
+
+
+def read_activity_csv(spark: SparkSession, folder: str, kinds: Iterable[Kind] = KINDS) -> Facts:
+    """The typed rows of all activity files of these kinds in an export folder."""
+    return concurrently(spark, files_in_folder(spark, folder).rows, list(kinds))
+
 
-    def scan(source: str) -> DataFrame:
-        reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
-        return reader.load(folders.literal(folder))
+@dataclass
+class _Reader:
+    """What both ways of reading a folder share. A file's ``path`` is relative to the folder."""
 
-    def as_arrivals(files: DataFrame) -> DataFrame:
+    spark: SparkSession
+    folder: str
+    course_id: int | None
+    whole_file_bytes: int
+    lines_per_run: int
+
+    @cached_property
+    def uri(self) -> str:
+        return folders.full_uri(self.spark, self.folder)
+
+    def as_arrivals(self, files: DataFrame) -> DataFrame:
         """From a file's status, the columns that it would have in a table of arrived files."""
-        in_course_folder = F.regexp_extract(path, f"{COURSE_FOLDER % '(-?[0-9]+)'}/[^/]*$", 1).try_cast("long")
+        in_course_folder = F.regexp_extract("path", f"{COURSE_FOLDER % '(-?[0-9]+)'}/[^/]*$", 1).try_cast("long")
         return files.withColumns(
             {
-                "course_id": F.when(path.contains("/"), in_course_folder).otherwise(course_id),
-                "subfolder": F.regexp_extract(path, "(.*)/", 1),
-                "file_name": F.substring_index(path, "/", -1),
-                "file_id": F.xxhash64(path, "file_size"),
+                "course_id": F.when(F.col("path").contains("/"), in_course_folder).otherwise(self.course_id),
+                "subfolder": F.regexp_extract("path", "(.*)/", 1),
+                "file_name": F.substring_index("path", "/", -1),
+                "file_id": F.xxhash64("path", "file_size"),
                 "written_at": F.col("file_modification_time"),
             }
         )
 
-    def load(files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
+    def _with_path(self, scanned: DataFrame) -> DataFrame:
+        depth = len(re.findall("[^/]+", self.uri))
+        return scanned.withColumn("path", F.regexp_replace("file_path", f"^([^/]++/++){{{depth}}}", ""))
+
+    def _of_files(self, scanned: DataFrame, files: DataFrame, count: int) -> DataFrame:
+        """The scanned pieces that belong to the ``count`` listed ``files``."""
+        keys = files.select(*ACTIVITY, "file_id")
+        keys = F.broadcast(keys) if count <= _BROADCAST_FILES else keys
+        return matching(with_activity(self.as_arrivals(self._with_path(scanned))), keys, keys.columns)
+
+
+class _TaskReader(_Reader):
+    """For a whole site. Tasks list the course folders and open the files; only large ones are named to the driver."""
+
+    def listing(self, course_folders: DataFrame | None) -> DataFrame:
+        if course_folders is None:
+            top = folder_entries(self.spark.sql("SELECT '' AS path"), self.uri)
+            courses = top.where(~F.col("is_file") & F.col("path").rlike(f"^{_ANY_COURSE_FOLDER}$"))
+        else:
+            courses = course_folders.selectExpr("subfolder AS path").dropna().distinct()
+        entries = folder_entries(courses.repartition(self.spark.sparkContext.defaultParallelism), self.uri)
+        return materialise(entries.where("is_file").drop("is_file"))
+
+    def load(self, files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
+        large = F.col("file_size") > self.whole_file_bytes
+        extent = F.struct(F.count("*"), F.zeroifnull(F.sum(F.when(~large, F.col("file_size")))), F.count_if(large))
+        files, (count, size, n_large) = staged_with(stage, files, extent)
+        ordinary = files.where(~large).select(*ACTIVITY, "written_at", "path", "file_size")
+        whole = with_content(ordinary, self.uri, count, size)
+        pieces = with_header(whole.withColumn("content", F.col("content").cast("string")))
+        if not n_large:
+            return pieces
+        paths = [folders.literal(f"{self.folder}/{row.path}") for row in files.where(large).select("path").collect()]
+        scanned = csv_pieces(self.spark.read.text(paths, lineSep="\n"), stage, self.lines_per_run)
+        return pieces.union(self._of_files(scanned, files.where(large), n_large).select(*pieces.columns))
+
+
+class _SourceReader(_Reader):
+    """For one course's folder, or a file system that only Hadoop can open. Spark's file sources do the work."""
+
+    @cached_property
+    def _whole(self) -> DataFrame:
+        return self._scan("binaryFile")
+
+    def listing(self, course_folders: DataFrame | None) -> DataFrame:
+        listed, count = staged_with(materialise, self._whole.select(*_STATUS_COLUMNS), F.count("*"))
+        if count < folders.count_input_files(self._whole):
+            # Spark lists files of no bytes, but its scans skip them.
+            known = self.spark.createDataFrame(pa.table({"file_path": self._whole.inputFiles()}))
+            empty = without(self._with_path(known), self._with_path(listed).select("path"), ["path"])
+            listed = listed.union(materialise(empty.mapInArrow(_statuses, listed.schema)))
+        return self._with_path(listed)
+
+    def load(self, files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
         extent = F.expr("struct(count(*), unix_micros(min(written_at)), zeroifnull(max(file_size)))")
         files, (count, since, largest) = staged_with(stage, files, extent)
         # Conditions on a file's name, time and size keep Spark from opening it.
         recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since).cast("long"))
         wanted = recent & named_like("_metadata.file_name", kind)
-        large = F.col("_metadata.file_size") > whole_file_bytes
-        pieces = [with_header(whole.where(wanted & ~large).select(*status, F.col("content").cast("string")))]
-        if largest > whole_file_bytes:
-            pieces.append(csv_pieces(scan("text").where(wanted & large), stage, lines_per_run))
-        keys = files.select(*ACTIVITY, "file_id")
-        keys = F.broadcast(keys) if count <= _BROADCAST_FILES else keys
-        return matching(with_activity(as_arrivals(union_all(pieces))), keys, keys.columns)
-
-    whole = scan("binaryFile")
-    listed, count = staged_with(materialise, whole.select(*status), F.count("*"))
-    if count < folders.count_input_files(whole):
-        # Spark lists files of no bytes, but its scans skip them.
-        known = spark.createDataFrame(pa.table({"file_path": whole.inputFiles()}))
-        empty = without(known.withColumn("path", path), listed.select(path.alias("path")), ["path"])
-        listed = listed.union(materialise(empty.mapInArrow(_statuses, listed.schema)))
-    arrived = as_arrivals(listed).where("course_id IS NOT NULL")
-    if course_folders is None:
-        arrived = arrived.where(F.col("subfolder").rlike(f"^({COURSE_FOLDER % '-?[0-9]+'})?$"))
-    else:
-        arrived = matching(arrived, course_folders, ["course_id", "subfolder"])
-    return CurrentFiles(current_files(arrived).select(*FILE, "file_size"), load)
-
+        large = F.col("_metadata.file_size") > self.whole_file_bytes
+        whole = self._whole.where(wanted & ~large).select(*_STATUS_COLUMNS, F.col("content").cast("string"))
+        pieces = [with_header(whole)]
+        if largest > self.whole_file_bytes:
+            pieces.append(csv_pieces(self._scan("text").where(wanted & large), stage, self.lines_per_run))
+        return self._of_files(union_all(pieces), files, count)
 
-def read_activity_csv(spark: SparkSession, folder: str, kinds: Iterable[Kind] = KINDS) -> Facts:
-    """The typed rows of all activity files of these kinds in an export folder."""
-    return concurrently(spark, files_in_folder(spark, folder).rows, list(kinds))
+    def _scan(self, source: str) -> DataFrame:
+        reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+        return reader.load(folders.literal(self.folder))
 
 
 def _statuses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [files.get_file_info(path) for files, path in map(folders.open_in_task, batch["file_path"].to_pylist())]
-        columns = batch["file_path"], [each.size for each in found], [each.mtime for each in found]
+        columns = batch["file_path"], [each.size for each in found], list(map(modification_time, found))
         yield pa.record_batch(dict(zip(_STATUS.names, columns)), schema=_STATUS)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions.csv_text import BYTE_ORDER_MARK, csv_line
 from coursemetrics.model import ACTIVITY, Kind
-from coursemetrics.storage.text_files import write_text_files, write_whole_files
+from coursemetrics.operators.skew import ORDINARY_ROWS, ordinary_and_huge
+from coursemetrics.session import tasks_for
+from coursemetrics.storage.text_files import write_short_files, write_text_files, write_whole_files
+from coursemetrics.storage.workspace import staging
 
 COURSE_FOLDER = "course_%s"
 POSTS_PER_USER_FILE = "forum_%s_summary.csv"
@@ -21,10 +24,9 @@ def activity_path(file_name: str) -> Column:
     return F.format_string(f"{COURSE_FOLDER}/{file_name}", *ACTIVITY)
 
 
-def write_activity_csv(rows: DataFrame, kind: Kind, folder: str) -> None:
+def write_activity_csv(rows: DataFrame, kind: Kind, folder: str, max_rows: int = ORDINARY_ROWS) -> None:
     """One file per activity with rows, holding the kind's columns in the order of ``position``."""
-    order = [*ACTIVITY, "position"]
-    write_text_files(rows, folder, activity_path(kind.file_name), csv_line(kind.types), order, _header(kind.columns))
+    _write_per_activity(rows, folder, kind.file_name, csv_line(kind.types), "position", kind.columns, max_rows)
 
 
 def unpack_files(files: DataFrame, kind: Kind, folder: str) -> None:
@@ -36,8 +38,8 @@ def write_posts_per_user_csv(counts: DataFrame, folder: str) -> None:
     """One file per forum, ordered by student. A row without a student only makes the file exist."""
     types = {"anon_user": "string", "posts": "bigint"}
     line = F.when(F.col("anon_user").isNotNull(), csv_line(types)).otherwise("")
-    order = [*ACTIVITY, "anon_user"]
-    write_text_files(counts, folder, activity_path(POSTS_PER_USER_FILE), line, order, _header(list(types)))
+    with staging(counts.sparkSession) as stage:
+        _write_per_activity(stage(counts), folder, POSTS_PER_USER_FILE, line, "anon_user", list(types), ORDINARY_ROWS)
 
 
 def write_summary_csv(summary: DataFrame, folder: str, file_name: str) -> None:
@@ -51,5 +53,19 @@ def write_csv(rows: DataFrame, folder: str, file_name: str, order: Sequence[Colu
     write_text_files(rows, folder, F.lit(file_name), csv_line(dict(rows.dtypes)), order, _header(rows.columns))
 
 
+def _write_per_activity(
+    rows: DataFrame, folder: str, file_name: str, line: Column, place: str, names: Sequence[str], max_rows: int
+) -> None:
+    """One shuffle brings an ordinary file's rows together. Only a file above ``max_rows`` is cut into ranges."""
+    path, order, head = activity_path(file_name), [*ACTIVITY, place], _header(names)
+    ordinary, huge = ordinary_and_huge(rows, ACTIVITY, max_rows)
+    by_file = ordinary.repartition(tasks_for(ordinary), *ACTIVITY).sortWithinPartitions(*order)
+    write_short_files(by_file, folder, path, line, head)
+    if not huge.isEmpty():
+        # Staging fixes each row's place, and so its range, in case a task runs again.
+        with staging(rows.sparkSession) as stage:
+            write_text_files(stage(huge), folder, path, line, order, head)
+
+
 def _header(names: Sequence[str]) -> str:
     return BYTE_ORDER_MARK + ",".join(names) + "\n"

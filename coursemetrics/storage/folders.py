@@ -10,6 +10,7 @@ from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 from urllib.parse import quote
 
+from pyarrow import ArrowException
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,6 +93,15 @@ def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1))
 
 
+def opens_in_tasks(spark: SparkSession, folder: str) -> bool:
+    """Whether ``open_in_task`` finds this folder; some file systems are known only to Hadoop."""
+    try:
+        files, path = open_in_task(full_uri(spark, folder))
+        return files.get_file_info(path).type == arrow_fs.FileType.Directory
+    except (OSError, ArrowException):
+        return False
+
+
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """A new folder below ``parent`` that is removed, with all put into it, when the application ends."""
     path = f"{parent}/{prefix}-{unique_name()}"

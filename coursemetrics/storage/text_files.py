@@ -50,6 +50,14 @@ def write_text_files(
         compute(pieces.groupBy("path").applyInArrow(lambda group: target().join_pieces(group), _PIECES_SCHEMA))
 
 
+def write_short_files(rows: DataFrame, folder: str, path: Column, text: Column, head: str = "") -> None:
+    """Like ``write_text_files``, for ``rows`` that already lie file by file, in order, and each file in one task."""
+    spark, lines = rows.sparkSession, rows.select(path.alias("path"), text.alias("text"))
+    with temporary_folder(spark, folder, "_pieces") as scratch:
+        target = partial(_Target, full_uri(spark, folder), posixpath.basename(scratch), head.encode(), b"")
+        compute(lines.mapInArrow(lambda batches: target().write_complete(batches), _PIECES_SCHEMA))
+
+
 def write_whole_files(files: DataFrame, folder: str, path: Column, text: Column) -> None:
     """Write each row's ``text`` as the file ``folder/path``, with no shuffle. Rows of one path must be equal."""
     spark, named = files.sparkSession, files.select(path.alias("path"), text.alias("text"))
@@ -85,6 +93,14 @@ class _Target:
             else:
                 self._put_in_place(piece, path)
 
+    def write_complete(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, runs in groupby(_runs(batches), itemgetter(0)):
+            with self.files.open_output_stream(piece := self._new_piece()) as stream:
+                stream.write(self.head)
+                stream.writelines(map(itemgetter(1), runs))
+            self._put_in_place(piece, path)
+        return iter(())
+
     def write_each(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, text in (row for batch in batches for row in zip(*batch.columns)):
             with self.files.open_output_stream(piece := self._new_piece()) as stream:

@@ -16,11 +16,13 @@ from coursemetrics.plans.analysis import take_in
 from coursemetrics.plans.upkeep import write_activity_files
 from coursemetrics.sources.export_folder import files_in_folder, read_activity_csv
 from coursemetrics.storage import folders, workspace
+from coursemetrics.storage.csv_files import write_activity_csv
 from coursemetrics.storage.store import Store
 from coursemetrics.storage.table import AppendTable, KeyedTable
 from coursemetrics.storage.text_files import write_text_files
 from tests.building import START, code, frame, stored, write_tables
 from tests.comparing import assert_rows, plan_of, rows_of
+from tests.counting import work_of
 
 
 @pytest.fixture
@@ -250,3 +252,41 @@ def test_a_file_of_no_bytes_clears_its_activity(spark, tmp_path):
 
     assert taken_in(quiz_1="state\nopen", quiz_2="state\nopen") == [(1, "open"), (2, "open")]
     assert taken_in(quiz_1="") == [(2, "open")]
+
+
+def many_courses(folder: Path, courses: int) -> str:
+    for course in range(courses):
+        (folder / f"course_{course}").mkdir(parents=True)
+        (folder / f"course_{course}/quiz_1.csv").write_text(f"attemptid\n{course}\n")
+    return str(folder)
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    folder = many_courses(tmp_path, 1500)
+    work = work_of(spark, lambda: rows_of(files_in_folder(spark, folder).rows(QUIZ).select("course_id", "attemptid")))
+    assert sorted(work.result) == [(course, course) for course in range(1500)]
+    assert 0 < work.tasks < 20 + 6 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_a_folder_has_the_same_files_whoever_lists_it(spark, tmp_path, monkeypatch, in_tasks):
+    monkeypatch.setattr(folders, "opens_in_tasks", lambda spark, folder: in_tasks or folder != str(tmp_path))
+    strays = ["quiz_3.csv", "_draft/course_1/quiz_4.csv", "course_1/old/quiz_5.csv", "course_x/quiz_6.csv"]
+    for name in ["course_1/quiz_1.csv", "course_1/quiz_2.csv", "course_1/quiz_7.txt", *strays]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("" if "quiz_2" in name else "state\nopen\n")
+    found = files_in_folder(spark, str(tmp_path))
+    times = [(cmid, (tmp_path / f"course_1/quiz_{cmid}.csv").stat().st_mtime_ns // 10**6 * 1000) for cmid in (1, 2)]
+    assert sorted(map(tuple, found.listing.selectExpr("cmid", "unix_micros(written_at)").collect())) == times
+    assert_rows(found.rows(QUIZ).select("course_id", "cmid", "state"), [(1, 1, "open")])
+
+
+def test_ordinary_and_huge_activities_get_their_rows_in_order(spark, tmp_path):
+    attempts = [(1 + (n % 10 == 0), n) for n in range(200)]
+    rows = stored(spark, QUIZ, "cmid attemptid", attempts).withColumn("position", -F.col("attemptid"))
+    write_activity_csv(rows.repartition(3), QUIZ, str(tmp_path), max_rows=50)
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["course_1", "quiz_1.csv", "quiz_2.csv"]
+    for cmid in (1, 2):
+        with open(tmp_path / f"course_1/quiz_{cmid}.csv", encoding="utf-8-sig", newline="") as file:
+            written = [int(row["attemptid"]) for row in csv.DictReader(file)]
+        assert written == [n for activity, n in reversed(attempts) if activity == cmid]
