@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coursemetrics.functions.times import period
 from coursemetrics.operators.joins import lookup, union_all
 from coursemetrics.operators.skew import ORDINARY_ROWS, ordinary_and_huge
+from coursemetrics.session import ROWS_PER_TASK, tasks_for
 
 
 def with_preceding(
@@ -63,11 +64,15 @@ def sessions(
     max_gap: int,
     aggregates: Sequence[Column],
     max_rows: int = ORDINARY_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``session_start`` and ``aggregates`` over the distinct rows of each key's sessions.
 
     A pause of more than ``max_gap`` seconds starts a new session. None can start inside a slot of that
     length except at its first row, so for a huge key just one row per occupied slot is sorted.
+
+    There may be nearly as many sessions as rows, so a task holds its rows several times over. The number
+    of tasks therefore follows that of the rows, which are counted at the call.
     """
 
     def with_start(spans: DataFrame, first: str, last: str) -> DataFrame:
@@ -80,9 +85,10 @@ def sessions(
     slot = [*keys, "_slot"]
     huge = huge.withColumn("_slot", period(time, max_gap))
     slots = huge.groupBy(*slot).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    tasks = max(tasks_for(ordinary, rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
     parts = [
         # One shuffle by key serves the removal of repeats, the window and the aggregates.
-        with_start(ordinary.repartition(*keys).distinct(), time, time),
+        with_start(ordinary.repartition(tasks, *keys).distinct(), time, time),
         lookup(huge.distinct(), with_start(slots, "_first", "_last"), slot),
     ]
     return union_all(part.groupBy(*keys, "session_start").agg(*aggregates) for part in parts)

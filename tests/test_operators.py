@@ -123,6 +123,15 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark, max_rows):
     assert_rows(result, [(0, 1, 21, 3), (0, 32, 49, 3), (0, 500, 500, 1), (1, 25, 25, 1)])
 
 
+def test_a_task_s_share_of_the_sessions_is_bounded_whatever_the_shuffle_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    rows = session.range(600_000).selectExpr("id % 5000 AS key", "id AS time")
+    result = sessions(rows, ["key"], "time", 10, [F.count("*")])
+    shares = Counter(result.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    assert shares.total() == 600_000 and max(shares.values()) <= 250_000
+
+
 def test_history_stops_before_the_rows_own_step(spark):
     events = frame(spark, "key int, time int, x int", [(1, 9, 1), (1, 10, 10), (1, 25, 100), (2, 1, 1000)])
     rows = frame(spark, "key int, time int", [(1, 9), (1, 10), (1, 19), (1, 99), (3, 99)])
