@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coursemetrics.config import Site
 from coursemetrics.exporting.selection import rejected_selection
 from coursemetrics.model import Kind
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import shuffled, union_all
 
 NO_ANSWER = "no_answer"
 
@@ -30,7 +30,7 @@ def found_and_skipped(
     )
     entries = {
         "modules_found": done.selectExpr("course_id", "modules AS n"),
-        "kind_skipped": each_kind.join(selection, ["course_id", "kind"], "left_anti"),
+        "kind_skipped": each_kind.join(shuffled(selection), ["course_id", "kind"], "left_anti"),
         "cmid_skipped": rejected_selection(selection).join(done, "course_id", "left_semi"),
         NO_ANSWER: unanswered.select("course_id", request.alias("detail")),
     }

@@ -13,7 +13,7 @@ from coursemetrics.config import Site
 from coursemetrics.exporting.selection import selected
 from coursemetrics.functions import measures
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, DATABASE, FORUM, H5P, QUIZ, Kind
-from coursemetrics.operators.joins import lookup
+from coursemetrics.operators.joins import lookup, shuffled
 from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.sources import entities
 from coursemetrics.sources.entities import INSTANCE
@@ -21,9 +21,10 @@ from coursemetrics.sources.entities import INSTANCE
 
 def quiz_attempts(selection: DataFrame, answers: DataFrame, site: Site) -> DataFrame:
     """Every attempt, in any state, that an enrolled user made at a selected quiz."""
-    quizzes = selected(selection, QUIZ).join(entities.scan_quizzes(answers), INSTANCE, "left")
-    enrolled = lookup(entities.scan_quiz_attempts(answers), entities.scan_enrolments(answers), ["course_id", "userid"])
-    attempts = lookup(enrolled, quizzes.where("instance IS NOT NULL"), INSTANCE).withColumns(_timing(site))
+    quizzes = selected(selection, QUIZ).join(shuffled(entities.scan_quizzes(answers)), INSTANCE, "left")
+    roster = shuffled(entities.scan_enrolments(answers))
+    enrolled = lookup(entities.scan_quiz_attempts(answers), roster, ["course_id", "userid"])
+    attempts = lookup(enrolled, shuffled(quizzes.where("instance IS NOT NULL")), INSTANCE).withColumns(_timing(site))
     return _laid_out(
         attempts,
         QUIZ,
@@ -38,10 +39,12 @@ def quiz_attempts(selection: DataFrame, answers: DataFrame, site: Site) -> DataF
 
 def assignment_submissions(selection: DataFrame, answers: DataFrame, site: Site) -> DataFrame:
     """Every submission, in any status, to a selected assignment, with its dates and grade."""
-    assignments = selected(selection, ASSIGNMENT).join(entities.scan_assignments(answers), INSTANCE, "left")
+    assignments = selected(selection, ASSIGNMENT).join(shuffled(entities.scan_assignments(answers)), INSTANCE, "left")
     since_opening = measures.duration_seconds("allowsubmissionsfromdate", "submitted_unix", zero_is_missing=True)
     submissions = (
-        graded_submissions(answers).join(assignments, INSTANCE).withColumn("time_to_submit_seconds", since_opening)
+        graded_submissions(answers)
+        .join(shuffled(assignments), INSTANCE)
+        .withColumn("time_to_submit_seconds", since_opening)
     )
     return _laid_out(
         submissions,
@@ -56,17 +59,17 @@ def assignment_submissions(selection: DataFrame, answers: DataFrame, site: Site)
 def graded_submissions(answers: DataFrame) -> DataFrame:
     """Submissions with their user's standing grade. User 0 marks group work and has no grade."""
     grades = entities.scan_grades(answers).where("userid != 0").select(*INSTANCE, "userid", "grade")
-    return entities.scan_submissions(answers).join(grades, [*INSTANCE, "userid"], "left")
+    return entities.scan_submissions(answers).join(shuffled(grades), [*INSTANCE, "userid"], "left")
 
 
 def h5p_attempts(selection: DataFrame, answers: DataFrame, site: Site) -> DataFrame:
     """Every attempt at a selected interactive activity, with the score of its last result."""
-    activities = _last_listed(selection, H5P).join(entities.scan_h5p_activities(answers), INSTANCE)
+    activities = _last_listed(selection, H5P).join(shuffled(entities.scan_h5p_activities(answers)), INSTANCE)
     # Nulls match here, so an attempt without an id finds a result without one.
     attempt = [*INSTANCE, "attemptid"]
     results = last_per_key(entities.scan_h5p_results(answers), attempt, ["position"]).drop("position")
-    scored = lookup(entities.scan_h5p_attempts(answers), results, attempt, "left")
-    attempts = scored.join(activities, INSTANCE).withColumns(_timing(site))
+    scored = lookup(entities.scan_h5p_attempts(answers), shuffled(results), attempt, "left")
+    attempts = scored.join(shuffled(activities), INSTANCE).withColumns(_timing(site))
     return _laid_out(attempts, H5P, site, h5p_name=F.col("name"), score_pct=measures.score_pct("score", "maxscore"))
 
 
@@ -80,11 +83,11 @@ def forum_posts(selection: DataFrame, answers: DataFrame, site: Site) -> DataFra
         .agg(F.max_by("cmid", "first_listing").alias("cmid"))
     )
     discussions = (
-        owners.join(selected(selection, FORUM), ACTIVITY, "left_semi")
-        .join(entities.scan_forums(answers), INSTANCE)
-        .join(entities.scan_discussions(answers), INSTANCE)
+        owners.join(shuffled(selected(selection, FORUM)), ACTIVITY, "left_semi")
+        .join(shuffled(entities.scan_forums(answers)), INSTANCE)
+        .join(shuffled(entities.scan_discussions(answers)), INSTANCE)
     )
-    posts = entities.scan_posts(answers).join(discussions, ["course_id", "discussionid"])
+    posts = entities.scan_posts(answers).join(shuffled(discussions), ["course_id", "discussionid"])
     return _laid_out(
         posts,
         FORUM,
@@ -97,8 +100,8 @@ def forum_posts(selection: DataFrame, answers: DataFrame, site: Site) -> DataFra
 
 def database_entries(selection: DataFrame, answers: DataFrame, site: Site) -> DataFrame:
     """Every entry, approved or not, of a selected database activity, without its content."""
-    databases = _last_listed(selection, DATABASE).join(entities.scan_databases(answers), INSTANCE)
-    entries = entities.scan_entries(answers).join(databases, INSTANCE)
+    databases = _last_listed(selection, DATABASE).join(shuffled(entities.scan_databases(answers)), INSTANCE)
+    entries = entities.scan_entries(answers).join(shuffled(databases), INSTANCE)
     return _laid_out(
         entries, DATABASE, site, database_name=F.col("name"), created_at=site.local_text(F.col("created_unix"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.exporting.selection import filled_in, selected
 from coursemetrics.model import ASSIGNMENT, DATABASE, FORUM, H5P, KINDS, QUIZ, Kind
-from coursemetrics.operators.joins import fan_out, union_all
+from coursemetrics.operators.joins import fan_out, shuffled, union_all
 from coursemetrics.sources import endpoints
 from coursemetrics.sources.endpoints import ENDPOINTS, Endpoint
 from coursemetrics.sources.entities import INSTANCE, scan_discussions, scan_enrolments
@@ -104,14 +104,14 @@ def _needs(settings: DataFrame, selection: DataFrame, answers: DataFrame, kinds:
     )
     if QUIZ in kinds:
         quizzes = selected(selection, QUIZ).where("instance != 0").select(*INSTANCE)
-        takers = fan_out(quizzes, scan_enrolments(answers), ["course_id"], spread_by="userid")
+        takers = fan_out(quizzes, shuffled(scan_enrolments(answers)), ["course_id"], spread_by="userid")
         yield calls(takers, endpoints.QUIZ_ATTEMPTS, "instance AS item_id", "userid AS user_id")
     if ASSIGNMENT in kinds:
         listing_any = selection.where(F.col("kind") == ASSIGNMENT.name)
         having_any = answered(answers, endpoints.ASSIGNMENTS).where("has_records")
         yield calls(having_any.join(listing_any, "course_id", "left_semi"), endpoints.GRADES)
     if FORUM in kinds:
-        forums = selected(selection, FORUM).where("instance != 0")
+        forums = shuffled(selected(selection, FORUM).where("instance != 0"))
         discussions = scan_discussions(answers).where("discussionid IS NOT NULL").join(forums, INSTANCE, "left_semi")
         yield calls(discussions, endpoints.POSTS, "discussionid AS item_id")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics.functions.parsing import as_id_list
 from coursemetrics.model import ACTIVITY, KINDS, Kind
+from coursemetrics.operators.joins import shuffled
 from coursemetrics.sources.endpoints import MODULES
 from coursemetrics.sources.entities import scan_modules
 from coursemetrics.sources.replies import answered
@@ -46,7 +47,7 @@ def resolve_selection(settings: DataFrame, answers: DataFrame, kinds: Sequence[K
     return (
         select_activities(settings, kinds)
         .join(catalogued, "course_id", "left")
-        .join(scan_modules(answers), ACTIVITY, "left")
+        .join(shuffled(scan_modules(answers)), ACTIVITY, "left")
         .withColumn("verdict", verdict)
         .selectExpr(
             "course_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.model import ACTIVITY, ASSIGNMENT, DATABASE, FORUM, H5P, KIND_AND_ACTIVITY, QUIZ, Facts
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import shuffled, union_all
 from coursemetrics.sources import endpoints
 from coursemetrics.sources.entities import scan_modules
 
@@ -49,7 +49,7 @@ def export_manifest(statuses: DataFrame, facts: Facts) -> DataFrame:
     """Each course's status with one row per activity file; a course without files has a null kind."""
     rows = union_all(rows.select(F.lit(kind.name).alias("kind"), *ACTIVITY) for kind, rows in facts.items())
     files = rows.groupBy(*KIND_AND_ACTIVITY).agg(F.count("*").alias("n_rows"))
-    return statuses.join(files, "course_id", "left")
+    return statuses.join(shuffled(files), "course_id", "left")
 
 
 def course_totals(manifest: DataFrame) -> DataFrame:

@@ -14,6 +14,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """One side of a join in which neither is to be broadcast, because both grow with the site.
+
+    Spark judges a side by the bytes of its files. Records unpacked from lists, and values that repeat, take
+    many times more as rows, and a broadcast would bring them all to the driver.
+    """
+    return side.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to the one row of their key in ``table``; two nulls match.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemetrics.config import Site
-from coursemetrics.operators.joins import lookup, matching, union_all, without
+from coursemetrics.operators.joins import lookup, matching, shuffled, union_all, without
 from coursemetrics.operators.ranking import last_per_key
 from coursemetrics.session import shuffle_partitions
 from coursemetrics.sources.bodies import SET_ASIDE, parse_bodies
@@ -107,7 +107,7 @@ def without_leftovers(slices: DataFrame) -> DataFrame:
 def quarantined(outcomes: DataFrame, site: Site) -> DataFrame:
     """The bad tries among parsed ones, without parameters, bodies or raw user ids."""
     recovered = outcomes.where("reason IS NULL").selectExpr(*REQUEST, "true AS recovered").distinct()
-    return lookup(outcomes.where("reason IS NOT NULL"), recovered, REQUEST, "left").select(
+    return lookup(outcomes.where("reason IS NOT NULL"), shuffled(recovered), REQUEST, "left").select(
         "response_id",
         "course_id",
         "wsfunction",

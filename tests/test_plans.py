@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from coursemetrics.analysis.statistics import activity_statistics
 from coursemetrics.analysis.summaries import SUMMARIES
 from coursemetrics.cli import QUERIES
+from coursemetrics.exporting.facts import BUILDERS
+from coursemetrics.exporting.selection import resolve_selection
 from coursemetrics.model import ASSIGNMENT, QUIZ
 from coursemetrics.operators.joins import lookup
 from coursemetrics.sources.activity_files import files_in_table
-from coursemetrics.sources.endpoints import GRADES
+from coursemetrics.sources.endpoints import ENDPOINTS, GRADES
 from coursemetrics.sources.export_folder import files_in_folder
 from coursemetrics.sources.replies import latest_answers, records
 from coursemetrics.sources.tables import read_table
 from coursemetrics.storage.store import Store
 from coursemetrics.storage.workspace import Stage, materialise
-from tests.comparing import plan_of
+from tests import sample_site
+from tests.building import table
+from tests.comparing import SITE, plan_of
 
 
 def columns_read(result: DataFrame) -> list[set[str]]:
@@ -135,3 +139,10 @@ def test_the_title_needs_no_scan_of_its_own(spark, small_data):
 @pytest.mark.parametrize(("name", "scans"), [("study_sessions", 5), ("histogram_markers", 6)])
 def test_without_huge_groups_no_scan_is_planned_for_them(spark, small_data, name, scans):
     assert len(columns_read(QUERIES[name](spark, small_data))) == scans
+
+
+def test_the_records_of_an_export_are_not_broadcast_however_small_their_files(spark):
+    answers = latest_answers(table(spark, "ws_responses", sample_site.replies(1)), ENDPOINTS)
+    selection = materialise(resolve_selection(table(spark, "course_settings", [sample_site.settings(1)]), answers))
+    for build in BUILDERS.values():
+        assert "BroadcastExchange" not in plan_of(build(selection, answers, SITE))
