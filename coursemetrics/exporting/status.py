@@ -65,8 +65,8 @@ def refresh_outcomes(before: DataFrame, after: DataFrame, files: DataFrame) -> D
     return (
         after.select("course_id", "status", "run")
         .distinct()
-        .join(earlier, "course_id", "left")
+        .join(shuffled(earlier), "course_id", "left")
         .selectExpr("course_id", "earlier_status", "status", "NOT run <=> earlier_run AS refreshed")
-        .join(totals, "course_id", "left")
+        .join(shuffled(totals), "course_id", "left")
         .fillna(0, ["activity_files", "n_rows"])
     )

@@ -36,7 +36,7 @@ from coursemetrics.exporting.selection import resolve_selection
 from coursemetrics.exporting.status import course_status, export_manifest
 from coursemetrics.functions.parsing import as_id_list
 from coursemetrics.model import FORUM, KINDS, Facts, Kind
-from coursemetrics.operators.joins import union_all
+from coursemetrics.operators.joins import shuffled, union_all
 from coursemetrics.session import concurrently, run_all
 from coursemetrics.sources.activity_files import CurrentFiles
 from coursemetrics.sources.endpoints import ENDPOINTS_BY_KIND, MODULES, Endpoint
@@ -220,7 +220,7 @@ class _Run:
             swap_course_folders(entries, draft, f"{self.output}/{EXPORTS}", replaced)
         self.log.add(events.saved(entries))
         if self.ledger.exists():
-            digests = checked.select("course_id", "tries", "answers")
+            digests = shuffled(checked.select("course_id", "tries", "answers"))
             entries = entries.unionByName(self.ledger.read().drop("tries").join(digests, ["course_id", "answers"]))
         self.ledger.replace(entries)
 
@@ -228,7 +228,9 @@ class _Run:
         return f"{self.folder}/{table}/wave={wave}"
 
     def _unrecorded(self, courses: DataFrame, digest: str) -> DataFrame:
-        return courses.join(self.ledger.read(), ["course_id", digest], "left_anti") if self.ledger.exists() else courses
+        if not self.ledger.exists():
+            return courses
+        return courses.join(shuffled(self.ledger.read()), ["course_id", digest], "left_anti")
 
     def _with_digest(self, settings: DataFrame, replies: DataFrame, name: str) -> DataFrame:
         """Add a digest of the options, the course's settings and those of its ``replies`` that these settings need."""

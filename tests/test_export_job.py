@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coursemetrics import cli
 from coursemetrics.config import SALT_VARIABLE, SettingError, Site
-from coursemetrics.model import DATABASE, QUIZ
+from coursemetrics.model import DATABASE, KINDS, QUIZ
 from coursemetrics.plans import export as export_plan
 from coursemetrics.plans.analysis import all_findings
 from coursemetrics.plans.export import exported_files, read_manifest, run_export
@@ -28,7 +28,7 @@ from coursemetrics.sources.tables import read_export_inputs
 from coursemetrics.storage import folders
 from tests import sample_site
 from tests.building import code, reply, table, write_tables
-from tests.comparing import SITE, assert_rows, rows_of, stated_result
+from tests.comparing import SITE, assert_rows, plan_of, rows_of, stated_result
 from tests.sample_site import ANNA, BEN, LEFT
 
 
@@ -299,3 +299,11 @@ def test_nothing_is_written_without_a_salt(tmp_path, small_data):
 
 def test_the_flow_copes_with_no_courses_at_all(spark, empty_data):
     assert exports.export_and_analyse(spark, empty_data).count() == 0
+
+
+def test_changed_courses_are_found_without_broadcasting_the_ledger(spark, output):
+    settings, responses = read_export_inputs(spark, str(output.parent / "in"))
+    edited = settings.withColumn("quiz_cmids", F.expr("if(course_id = 3, '', quiz_cmids)"))
+    suspects = export_plan._Run(spark, str(output), SITE, KINDS).suspects(edited, responses)
+    assert re.findall(r"(\w+) LeftAnti", plan_of(suspects).partition("\n\n")[0]) == ["SortMergeJoin"]
+    assert_rows(suspects.select("course_id"), [(3,)])
