@@ -65,7 +65,7 @@ def files_in_folder(
         arrived = arrived.where(F.col("subfolder").rlike(f"^({_ANY_COURSE_FOLDER})?$"))
     else:
         arrived = matching(arrived, course_folders, ["course_id", "subfolder"])
-    return CurrentFiles(current_files(arrived).select(*FILE, "file_size", "path"), reader.load)
+    return CurrentFiles(materialise(current_files(arrived).select(*FILE, "file_size", "path")), reader.load)
 
 
 def read_activity_csv(spark: SparkSession, folder: str, kinds: Iterable[Kind] = KINDS) -> Facts:
@@ -121,7 +121,7 @@ class _TaskReader(_Reader):
         else:
             courses = course_folders.selectExpr("subfolder AS path").dropna().distinct()
         entries = folder_entries(courses.repartition(self.spark.sparkContext.defaultParallelism), self.uri)
-        return materialise(entries.where("is_file").drop("is_file"))
+        return entries.where("is_file").drop("is_file")
 
     def load(self, files: DataFrame, kind: Kind, stage: Stage) -> DataFrame:
         large = F.col("file_size") > self.whole_file_bytes

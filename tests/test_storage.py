@@ -290,3 +290,10 @@ def test_ordinary_and_huge_activities_get_their_rows_in_order(spark, tmp_path):
         with open(tmp_path / f"course_1/quiz_{cmid}.csv", encoding="utf-8-sig", newline="") as file:
             written = [int(row["attemptid"]) for row in csv.DictReader(file)]
         assert written == [n for activity, n in reversed(attempts) if activity == cmid]
+
+
+def test_many_small_files_are_chosen_once_and_make_few_files_in_the_store(spark, tmp_path):
+    found = files_in_folder(spark, many_courses(tmp_path / "exports", 400))
+    assert "Aggregate" not in plan_of(found.of(QUIZ))
+    attempts = take_in(found, Store(spark, f"{tmp_path}/store"), QUIZ)
+    assert attempts.count() == 400 and len(attempts.inputFiles()) == 1
