@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemetrics.operators.joins import matching
 from coursemetrics.operators.ranking import top_per_key
 from coursemetrics.sources.replies import RECENCY, REQUEST, with_request_ids
 from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy, Reply
@@ -27,7 +28,9 @@ class RecordedService:
         return {}
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        tries = self._with_key(self.responses).select("key", "fetched_at", *Reply._fields).distinct()
+        # A service has few functions and a wave calls only some, so the others' bodies need not be shuffled.
+        called = matching(self.responses, F.broadcast(requests.select("wsfunction").distinct()), ["wsfunction"])
+        tries = self._with_key(called).select("key", "fetched_at", *Reply._fields).distinct()
         recorded = (
             top_per_key(tries, ["key"], RECENCY, self.max_tries)
             .groupBy("key")

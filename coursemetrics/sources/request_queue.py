@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy, Service, send_requests
+from coursemetrics.session import compute
+from coursemetrics.sources.service import REQUEST_COLUMNS, TRIES_SCHEMA, FetchPolicy, Service, work_through
 from coursemetrics.storage import folders
 from coursemetrics.storage.table import AppendTable
 from coursemetrics.storage.workspace import staged_with, staging
 
 QUEUES = "_queues"
 
+# Enough to outweigh the start of a job, and a bound on what a task has to sort.
+_SLICES_PER_JOB = 32
+
 
 class RequestQueue:
     """A queue below the table that its replies are ``landed`` in. Its requests hold raw user ids, like those.
 
-    The queue itself never changes. A slice is done when the table has its batch, so landing the replies
-    and ticking off the requests are one commit.
+    The queue itself never changes. Each slice is dealt over the sending tasks' *lanes*, and a task lands its
+    *share* of one slice before it begins the next, without waiting for the other tasks. A share is done when
+    the table has its file, so landing the replies and ticking off the requests are one commit.
     """
 
     def __init__(self, landed: AppendTable, name: str):
@@ -41,12 +54,45 @@ class RequestQueue:
             sliced.write.option("maxRecordsPerFile", policy.slice_requests).parquet(f"{self._folder}/{attempt}")
         names = folders.children(self._spark, f"{self._folder}/{attempt}")
         files = [f"{attempt}/{name}" for name in names if name.endswith(".parquet")]
-        folders.write_note(self._spark, self._note, json.dumps({"schema": sliced.schema.toDDL(), "files": files}))
+        note = {"schema": sliced.schema.toDDL(), "files": files, "lanes": policy.tasks}
+        folders.write_note(self._spark, self._note, json.dumps(note))
 
     def drain(self, service: Service, policy: FetchPolicy) -> DataFrame:
-        """Send and land the slices that are not done, one after another; return the tries of all slices."""
+        """Send and land the shares that are not done; return the tries of all slices."""
         note = json.loads(folders.read_note(self._spark, self._note))
-        for number, file in enumerate(note["files"]):
-            requests = self._spark.read.schema(note["schema"]).parquet(f"{self._folder}/{file}")
-            self.landed.append(send_requests(requests, service, policy), f"{self.name}.{number:06d}")
+        no_tries = self._spark.createDataFrame([], TRIES_SCHEMA).limit(0)
+        batch = folders.full_uri(self._spark, self.landed.begin(no_tries, f"{self.name}.tries"))
+        land = partial(_land_shares, service, policy, to_arrow_schema(no_tries.schema), batch)
+        lane = (F.col("_metadata.row_index") % note["lanes"]).cast("int")
+        share = F.format_string("lane-%s-%s", lane, "_metadata.file_name")
+        for start in range(0, len(note["files"]), _SLICES_PER_JOB):
+            slices = (f"{self._folder}/{file}" for file in note["files"][start : start + _SLICES_PER_JOB])
+            requests = self._spark.read.schema(note["schema"]).parquet(*slices)
+            lanes = requests.withColumns({"_lane": lane, "_share": share}).repartitionById(policy.tasks, "_lane")
+            compute(lanes.drop("_lane").sortWithinPartitions("_share").mapInArrow(land, no_tries.schema))
         return self.landed.read(f"{self.name}.")
+
+
+def _land_shares(
+    service: Service, policy: FetchPolicy, schema: pa.Schema, uri: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A share's file is written under a name that readers skip, so it appears whole or not at all."""
+    files, folder = folders.open_in_task(uri)
+    for share, runs in groupby(_runs(batches), itemgetter(0)):
+        if files.get_file_info(f"{folder}/{share}").is_file:
+            continue
+        tries = work_through(service, policy, schema, map(itemgetter(1), runs))
+        draft = f"{folder}/_{folders.unique_name()}"
+        with pq.ParquetWriter(draft, schema, filesystem=files) as writer:
+            for batch in tries:
+                writer.write_batch(batch)
+        files.move(draft, f"{folder}/{share}")
+    return iter(())
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each run of requests that belong to the same share."""
+    for batch in batches:
+        shares, requests = pc.run_end_encode(batch["_share"]), batch.drop_columns("_share")
+        for share, (start, end) in zip(shares.values.to_pylist(), pairwise([0, *shares.run_ends.to_pylist()])):
+            yield share, requests.slice(start, end - start)

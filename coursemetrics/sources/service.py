@@ -25,6 +25,7 @@ from coursemetrics.sources.json_text import JsonText
 from coursemetrics.sources.tables import SCHEMAS
 
 REQUEST_COLUMNS = ["course_id", "wsfunction", "params"]
+TRIES_SCHEMA = SCHEMAS["ws_responses"] + ", outcome string"
 
 # The REST protocol of the learning platform: its path and the form fields of every call.
 REST_PATH = "/webservice/rest/server.php"
@@ -103,7 +104,7 @@ class HttpService:
 class FetchPolicy:
     """How hard to press the service. At most ``tasks * threads_per_task`` requests are in flight.
 
-    Replies are landed after at most ``slice_requests`` requests, so no more than these are sent again after a crash.
+    At most ``slice_requests`` requests are sent but not landed, so no more than these are sent again after a crash.
     """
 
     tasks: int = 4
@@ -118,16 +119,17 @@ def send_requests(requests: DataFrame, service: Service, policy: FetchPolicy) ->
     """One ``ws_responses`` row per try of each request that the service has prepared. A failure is a row too.
 
     A request's last try has the ``outcome`` ``answered`` or ``failed``, and any before it ``retried``.
-    Evaluating the result sends the requests, so write it once and read what was written, as ``RequestQueue`` does.
+    Evaluating the result sends the requests, so write it once and read what was written, or use a ``RequestQueue``.
     """
-    schema = StructType.fromDDL(SCHEMAS["ws_responses"] + ", outcome string")
+    schema = StructType.fromDDL(TRIES_SCHEMA)
     queues = requests.repartition(policy.tasks, *REQUEST_COLUMNS)
-    return queues.mapInArrow(partial(_work_through, service, policy, to_arrow_schema(schema)), schema)
+    return queues.mapInArrow(partial(work_through, service, policy, to_arrow_schema(schema)), schema)
 
 
-def _work_through(
+def work_through(
     service: Service, policy: FetchPolicy, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One task's part of ``send_requests``: the tries of its batches of requests."""
     with ThreadPoolExecutor(policy.threads_per_task) as pool:
         for_each = pool.map if policy.threads_per_task > 1 else map
         for batch in batches:

@@ -41,13 +41,17 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str | int) -> DataFrame:
         """Add a batch and return its rows as written."""
+        return self.spark.read.schema(rows.schema).parquet(self.begin(rows, batch))
+
+    def begin(self, rows: DataFrame, batch: str | int) -> str:
+        """Add a batch and return its folder. Whole Parquet files that are moved there later become part of it."""
         for attempt in count(1):
             name = f"batch-{batch}_attempt-{attempt}"
             if not folders.exists(self.spark, f"{self.path}/{name}"):
                 rows.write.parquet(f"{self.path}/{name}")
                 folders.touch(self.spark, f"{self.path}/{name}/{_MARKER}")
             if self._is_committed(name):
-                return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+                return f"{self.path}/{name}"
 
     def read(self, prefix: str = "") -> DataFrame:
         """The rows of the batches whose names start with ``prefix``."""

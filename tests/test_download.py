@@ -20,12 +20,14 @@ from coursemetrics.queries import replies as queries
 from coursemetrics.sources import endpoints, service
 from coursemetrics.sources.recorded import RecordedService
 from coursemetrics.sources.replies import parse_tries
+from coursemetrics.sources.request_queue import RequestQueue
 from coursemetrics.sources.service import FetchPolicy, HttpService, Reply, send_requests
 from coursemetrics.sources.tables import read_table
 from coursemetrics.storage.table import AppendTable
 from tests import sample_site
 from tests.building import frame, reply, table, write_tables
 from tests.comparing import SITE, assert_rows, rows_of, stated_result
+from tests.counting import work_of
 
 # A made-up token for a made-up address.
 TOKEN = "made-up-token"
@@ -166,6 +168,18 @@ def test_after_a_crash_in_mid_wave_only_the_unfinished_slice_is_sent_again(spark
     assert tries.count() == landed.read().count() == len(sent) == 16
 
 
+def test_many_slices_are_sent_by_few_jobs_and_only_once(spark, tmp_path):
+    recording = table(spark, "ws_responses", [reply(endpoints.ROSTER, [n], course_id=n) for n in range(200)])
+    recorded, policy = RecordedService(recording), replace(HASTY, slice_requests=5)
+    queue = RequestQueue(AppendTable(spark, str(tmp_path)), "all")
+    queue.fill(recording, recorded, policy)
+    work = work_of(spark, lambda: queue.drain(recorded, policy))
+    assert 0 < work.jobs <= 10
+    assert_rows(work.result.select("course_id", "body"), [(n, f"[{n}]") for n in range(200)])
+    landed = rows_of(work.result)
+    assert rows_of(queue.drain(recorded, replace(policy, tasks=3))) == landed
+
+
 def test_a_rehearsed_download_reaches_the_posts_in_its_third_wave(spark, tmp_path):
     folder = write_tables(
         tmp_path, course_settings=[sample_site.settings(n) for n in (0, 1, 2)], ws_responses=sample_site.replies(1)
