@@ -10,6 +10,9 @@ from coursemetrics.operators.ranking import top_per_key
 from coursemetrics.sources.replies import RECENCY, REQUEST, with_request_ids
 from coursemetrics.sources.service import REQUEST_COLUMNS, FetchPolicy, Reply
 
+# Sorting by a number first spares nearly all comparisons of the structs.
+_KEY = ["key_hash", "key"]
+
 
 class RecordedService:
     """A ``Service`` that gives a request's n-th try its n-th recorded reply, and then times out.
@@ -30,13 +33,13 @@ class RecordedService:
     def prepare(self, requests: DataFrame) -> DataFrame:
         # A service has few functions and a wave calls only some, so the others' bodies need not be shuffled.
         called = matching(self.responses, F.broadcast(requests.select("wsfunction").distinct()), ["wsfunction"])
-        tries = self._with_key(called).select("key", "fetched_at", *Reply._fields).distinct()
+        tries = self._with_key(called).select(*_KEY, "fetched_at", *Reply._fields).distinct()
         recorded = (
-            top_per_key(tries, ["key"], RECENCY, self.max_tries)
-            .groupBy("key")
+            top_per_key(tries, _KEY, RECENCY, self.max_tries)
+            .groupBy(*_KEY)
             .agg(F.sort_array(F.collect_list(F.struct("place", *Reply._fields))).alias("recorded"))
         )
-        return self._with_key(requests).join(recorded, "key", "left").select(*REQUEST_COLUMNS, "recorded")
+        return self._with_key(requests).join(recorded, _KEY, "left").select(*REQUEST_COLUMNS, "recorded")
 
     def send(self, request: dict, try_no: int, timeout: float) -> Reply:
         recorded = request["recorded"] or []
@@ -46,5 +49,7 @@ class RecordedService:
 
     def _with_key(self, requests: DataFrame) -> DataFrame:
         if self.by_ids:
-            return with_request_ids(requests).withColumn("key", F.struct(*REQUEST))
-        return requests.withColumn("key", F.struct(*REQUEST_COLUMNS))
+            keyed = with_request_ids(requests).withColumn("key", F.struct(*REQUEST))
+        else:
+            keyed = requests.withColumn("key", F.struct(*REQUEST_COLUMNS))
+        return keyed.withColumn("key_hash", F.xxhash64("key"))

@@ -108,6 +108,15 @@ def test_sender_and_reader_agree_on_what_a_good_reply_is(spark, awkward_data):
     assert all(Reply(status, body).is_good() == (reason is None) for status, body, reason in tries)
 
 
+def test_a_reply_is_searched_for_an_exception_only_if_it_may_name_one(monkeypatch):
+    searched, members = [], service.JsonText.members
+    monkeypatch.setattr(service.JsonText, "members", lambda text, at: searched.append(at) or members(text, at))
+    assert Reply(200, '{"attempts": [{"id": 1}]}').is_good() and not searched
+    # Error replies and a cut-off one, made up for the test.
+    bodies = ['{"exception": "e"}', r'{"e\u0078ception": "e"}', '{"a": [', '{"a": {"exception": "e"}}']
+    assert [Reply(200, body).is_good() for body in bodies] == [False, False, False, True]
+
+
 def test_every_request_has_one_outcome_whatever_its_body(spark, tmp_path):
     # Bodies at the limits of JSON parsers, made up for the test.
     bodies = ["[" * 1500 + "]" * 1500, "1" * 5000, '{"exception": 1e-999}', '{},"coursemetrics: end of body"']
